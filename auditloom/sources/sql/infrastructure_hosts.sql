@@ -1,0 +1,2 @@
+-- The monitor and the audited server.
+SELECT setting, value FROM folded_settings WHERE setting IN ('monitoringserver', 'sqlinstancename')

@@ -35,7 +35,9 @@ def accepted_events(trace: DataFrame, tracer_application: str = TRACER_APPLICATI
 
 def normalize_events(events: DataFrame) -> DataFrame:
     """Cut names and statement to the audit table's widths. Their spelling is unchanged."""
-    return events.withColumns({name: keep_left(name, width) for name, width in AUDIT_WIDTHS.items()})
+    return events.withColumns(
+        {name: keep_left(name, width) for name, width in AUDIT_WIDTHS.items()}
+    )
 
 
 def audit_rows(trace: DataFrame) -> DataFrame:

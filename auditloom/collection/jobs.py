@@ -31,7 +31,7 @@ def hourly_collection_cycle(
     trace = read_trace(spark, trace_dir) if trace_dir else Tables(spark, data_dir)["trace_events"]
     store = _open_store(spark, data_dir, store_dir)
     store.collect(trace)
-    return store.summary.rows()
+    return store.summary.read()
 
 
 def import_trace(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def summarize_latest_batch(
     batch_id = events.latest_batch_id(trace)
     summary = _open_store(spark, data_dir, store_dir).summary
     summary.add(events.accepted_events(events.select_batch(trace, batch_id)), [batch_id])
-    return summary.rows()
+    return summary.read()
 
 
 def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def reset_collection(
     store.reset()
     store.collect_as_next_batch(latest)
     last_batch_id = events.latest_batch_id(store.audit.read())
-    return store.summary.rows().withColumn("last_batch_id", F.lit(last_batch_id).cast("long"))
+    return store.summary.read().withColumn("last_batch_id", F.lit(last_batch_id).cast("long"))
 
 
 def upsert_last_access(
@@ -157,6 +157,4 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> AuditStore:
     """A store whose summary, on first use, starts from the one in the data folder."""
-    store = AuditStore(spark, store_dir or new_folder(spark, "store"))
-    store.summary.take_over(data_dir)
-    return store
+    return AuditStore(spark, store_dir or new_folder(spark, "store"), opening_dir=data_dir)

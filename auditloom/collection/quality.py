@@ -22,7 +22,7 @@ _WIDTHS = (
 
 
 def import_counts(trace: DataFrame) -> DataFrame:
-    """Account for every raw row of each batch: imported, or dropped for the first reason to apply."""
+    """Account for each batch's raw rows: imported, or dropped for the first reason to apply."""
     fates = ("system_rows", "tracer_rows", "incomplete_rows", "imported_rows")
     fate = (
         F.when(~F.coalesce(in_user_database(), F.lit(False)), fates.index("system_rows"))
@@ -86,7 +86,9 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     Each such hour is reopened by the merge; ``max_hours_late`` is how far back it must reach.
     """
     scratch = Scratch(events.sparkSession)
-    hours = scratch.table(events.groupBy("batch_id", hour_number("start_time").alias("hour")).count())
+    hours = scratch.table(
+        events.groupBy("batch_id", hour_number("start_time").alias("hour")).count()
+    )
     batches = hours.groupBy("batch_id").agg(F.max("hour").alias("newest"))
     order = GlobalOrder(batches, ["batch_id"], scratch)
     reached = order.rows.select("batch_id", order.earlier_max("newest").alias("reached"))

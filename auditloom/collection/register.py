@@ -13,7 +13,7 @@ _SCHEMA = f"{PATH_SCHEMA}, last_access timestamp_ntz, inserted_by int, changed_b
 
 
 class LastAccessRegister:
-    """One row per access path. Each row notes which upsert inserted it and which last changed it."""
+    """One row per access path, noting which upsert inserted it and which last changed it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = MergedTable(spark, folder, "last_access", _SCHEMA, PATH)
@@ -26,7 +26,9 @@ class LastAccessRegister:
     def upsert(self, events: DataFrame) -> None:
         """Enter new paths and move known ones forward. Late or repeated events change nothing."""
         number = self._last_upsert() + 1
-        changes = events.groupBy(*summary_path()).agg(hour_bucket(F.max("start_time")).alias("seen"))
+        changes = events.groupBy(*summary_path()).agg(
+            hour_bucket(F.max("start_time")).alias("seen")
+        )
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
             is_change = F.isnull("last_access") | (F.col("seen") > F.col("last_access"))
@@ -47,7 +49,7 @@ class LastAccessRegister:
             .when(F.col("changed_by") == number, "updated")
             .otherwise("kept")
         )
-        return self._table.rows().select(*PATH, "last_access", outcome.alias("outcome"))
+        return self._table.read().select(*PATH, "last_access", outcome.alias("outcome"))
 
     def _last_upsert(self) -> int:
-        return max(self._table.merged_batches(), default=0)
+        return max(self._table.recover(), default=0)

@@ -14,8 +14,9 @@ UNPIVOT (
         count(*) FILTER (length(text_data) > 1000) AS "width:text_data:1000",
         count(*) - count(DISTINCT source_seq) AS "key:trace_events",
         (
-            SELECT count(*)
-                - count(DISTINCT (date_hour, database_name, host_name, login_name, application_name))
+            SELECT count(*) - count(
+                DISTINCT (date_hour, database_name, host_name, login_name, application_name)
+            )
             FROM folded_summary
         ) AS "key:stored_summary"
     FROM trace_events

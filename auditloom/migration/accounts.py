@@ -32,7 +32,7 @@ def active_principals(principals: DataFrame) -> DataFrame:
 
 
 def direct_members(principals: DataFrame) -> DataFrame:
-    """``host_name``, ``group_name`` and ``member_name`` for each listed member, repeats included."""
+    """``host_name``, ``group_name`` and ``member_name`` of each listed member, with repeats."""
     return (
         principals.filter(is_kind(GROUP))
         .select(
@@ -60,7 +60,9 @@ def classify_memberships(principals: DataFrame, domain_prefix: str) -> DataFrame
     return classified.filter(F.isnotnull("member_class")).distinct()
 
 
-def account_migration_plan(principals: DataFrame, moves: DataFrame, domain_prefix: str) -> DataFrame:
+def account_migration_plan(
+    principals: DataFrame, moves: DataFrame, domain_prefix: str
+) -> DataFrame:
     """What to create on each moving host's target, with its own accounts renamed to the target."""
     accounts = active_principals(principals).select(
         F.col("host_name").alias("source_host"),

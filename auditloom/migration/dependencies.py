@@ -22,7 +22,7 @@ def migration_impact(actions: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def database_affinity(actions: DataFrame) -> DataFrame:
-    """The pairs of databases with client hosts in common, and the Jaccard similarity of those hosts.
+    """The pairs of databases that share client hosts, with the Jaccard similarity of their hosts.
 
     Hosts are never paired, however many a database has. Hosts that use the same databases are
     counted as one footprint, and each footprint adds its count to the result rows it belongs to.
@@ -57,7 +57,7 @@ def cutover_groups(actions: DataFrame) -> DataFrame:
     """Each client host with the group of hosts that chains of shared logins tie it to.
 
     A group is named after its smallest host. Each host of a login is linked to that login's
-    smallest host only, so a login used on a million hosts gives a million links and not their pairs.
+    smallest host only, so a login used on a million hosts gives a million links, not their pairs.
     """
     with Scratch(actions.sparkSession) as scratch:
         named = actions.select(*folded("host_name", "login_name"))

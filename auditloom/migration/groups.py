@@ -30,12 +30,16 @@ class GroupDirectory:
         self._subgroups = shortest_paths(nesting, scratch).withColumnsRenamed(
             {"source": "group_name", "target": "member_name"}
         )
-        self._direct_accounts = members.filter(~F.col("is_group")).select("group_name", "member_name")
+        self._direct_accounts = members.filter(~F.col("is_group")).select(
+            "group_name", "member_name"
+        )
 
     def mark_groups(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``is_group``: whether the folded name in ``column`` is that of a group."""
         groups = self._names.select(F.col("name").alias(column), F.lit(True).alias("is_group"))
-        return skew_join(rows, groups, [column], "left").withColumn("is_group", F.isnotnull("is_group"))
+        return skew_join(rows, groups, [column], "left").withColumn(
+            "is_group", F.isnotnull("is_group")
+        )
 
     def members(self) -> DataFrame:
         """Every group with all groups and accounts in it, and the fewest steps as ``depth``."""

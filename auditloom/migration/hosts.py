@@ -29,7 +29,7 @@ def rejected_moves(host_map: DataFrame) -> DataFrame:
 
 
 def validate_host_map(host_map: DataFrame) -> DataFrame:
-    """A verdict on each distinct move: its own defect, else a conflict with another, else ``ok``."""
+    """A verdict on each distinct move: its defect, else a conflict with another, else ``ok``."""
     pairs = _checked_rows(host_map).groupBy("source_host", "target_host", "defect").count()
     checked = pairs
     for end, rivals in (("source_host", "targets"), ("target_host", "sources")):

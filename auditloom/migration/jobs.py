@@ -171,7 +171,7 @@ def relocate_audit_store(
     target_dir = target_dir or new_folder(spark, "store")
     store = relocate_store(spark, data_dir, target_dir, instance_name, trace_path)
     store.collect_as_next_batch(Tables(spark, data_dir)["trace_events"])
-    return filters.legit_actions(store.summary.rows(), Tables(spark, target_dir).settings())
+    return filters.legit_actions(store.summary.read(), Tables(spark, target_dir).settings())
 
 
 def _read_host_map(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.names import fold
-from auditloom.operators.joins import skew_join
+from auditloom.operators.joins import broadcast_if_few, skew_join
 from auditloom.sources.scratch import Scratch
 from auditloom.sources.tables import replace_table, table_path
 
@@ -58,7 +58,7 @@ def write_manifest(
     page_counts = entries.groupBy(*key).agg(F.ceil(F.count("*") / page_size).alias("page_count"))
 
     with Scratch(shares.sparkSession) as scratch:
-        oversized = scratch.table(page_counts.filter(F.col("page_count") > 1))
+        oversized = broadcast_if_few(scratch.table(page_counts.filter(F.col("page_count") > 1)))
 
         def with_page_count(rows: DataFrame) -> DataFrame:
             return skew_join(rows, oversized, list(key), "left").fillna({"page_count": 1})
@@ -106,7 +106,9 @@ def flatten_permissions(manifest: DataFrame, keep_empty_shares: bool = False) ->
 
     def entries_of(layer: str) -> Column:
         def widen(entry: Column) -> Column:
-            values = {name: entry[name] for name in _LIST_FIELDS[layer]} | {"acl_layer": F.lit(layer)}
+            values = {
+                name: entry[name] for name in _LIST_FIELDS[layer]
+            } | {"acl_layer": F.lit(layer)}
             absent = F.lit(None).cast("string")
             return F.struct(*(values.get(name, absent).alias(name) for name in ENTRY_COLUMNS))
 

@@ -46,7 +46,9 @@ def share_migration_plan(
     Those are all entries of the share layer and the folder rules left standing. A share without
     entries still gives a row.
     """
-    moving = skew_join(manifest.withColumn("source_host", fold("host_name")), moves, ["source_host"])
+    moving = skew_join(
+        manifest.withColumn("source_host", fold("host_name")), moves, ["source_host"]
+    )
     entries = flatten_permissions(moving, keep_empty_shares=True)
     unless_replaceable = F.when(F.col("acl_layer") != FILE_LAYER, F.col("ordinal"))
     kept = _last_applied(entries, *_SHARE, fold("account_name"), "access_type", unless_replaceable)
@@ -124,7 +126,9 @@ def effective_share_access(
 
     to_groups = grants.filter("is_group").withColumnRenamed("account_name", "group_name")
     members = directory.accounts(to_groups.select("group_name").distinct())
-    members = scratch.table(members.select("group_name", F.col("member_name").alias("account_name")))
+    members = scratch.table(
+        members.select("group_name", F.col("member_name").alias("account_name"))
+    )
     inherited = fan_out_join(to_groups, members, "group_name").drop("group_name")
     return (
         inherited.unionByName(grants.filter(~F.col("is_group")))
@@ -137,7 +141,7 @@ def effective_share_access(
 
 
 def _last_applied(entries: DataFrame, *identity: Column | str) -> DataFrame:
-    """The entry with the highest ordinal per identity; each task keeps only that before the shuffle."""
+    """The entry with the highest ordinal per identity. Each task shuffles only its own highest."""
     newest_first = Window.partitionBy(*identity).orderBy(F.desc("ordinal"))
     ranked = entries.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.filter(F.col("_rank") == 1).drop("_rank")

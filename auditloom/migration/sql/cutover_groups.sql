@@ -20,7 +20,9 @@ SELECT *
 FROM labels
 JOIN (
     SELECT
-        group_host, count(DISTINCT host_name) AS group_hosts, count(DISTINCT login_name) AS group_logins
+        group_host,
+        count(DISTINCT host_name) AS group_hosts,
+        count(DISTINCT login_name) AS group_logins
     FROM labels
     JOIN uses USING (host_name)
     GROUP BY ALL

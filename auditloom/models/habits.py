@@ -91,4 +91,6 @@ def _aspect_values() -> dict[str, Column]:
 
 
 def _by_aspect(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(_aspect_values()).unpivot("login_name", list(ASPECTS), "aspect", "value")
+    return rows.withColumns(_aspect_values()).unpivot(
+        "login_name", list(ASPECTS), "aspect", "value"
+    )

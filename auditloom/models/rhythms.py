@@ -35,7 +35,9 @@ def login_profiles(summary: DataFrame) -> DataFrame:
         .groupBy("login_name")
         .agg(
             F.sum("hits").alias("total_hits"),
-            F.array(*(F.sum(F.when(hour == each, hits).otherwise(0)) for each in _HOURS)).alias("day"),
+            F.array(
+                *(F.sum(F.when(hour == each, hits).otherwise(0)) for each in _HOURS)
+            ).alias("day"),
         )
         .filter(F.col("total_hits") > 0)
     )

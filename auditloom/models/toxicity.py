@@ -31,7 +31,9 @@ class Quality:
 
 def labelled_statements(stats: DataFrame, texts: DataFrame) -> DataFrame:
     """Each readable text that has statistics, with ``is_toxic`` and ``is_held_out``."""
-    labels = classify(stats).groupBy("sql_handle").agg(F.bool_or(F.col("concern") != "").alias("is_toxic"))
+    labels = classify(stats).groupBy("sql_handle").agg(
+        F.bool_or(F.col("concern") != "").alias("is_toxic")
+    )
     is_held_out = F.substring(F.sha2("query_text", 256), 1, 1).isin(*_HELD_OUT_DIGITS)
     readable = texts.filter(F.isnotnull("query_text"))
     return readable.join(labels, "sql_handle").withColumn("is_held_out", is_held_out)
@@ -42,7 +44,7 @@ def train(statements: DataFrame) -> PipelineModel:
     examples = statements.filter(~F.col("is_held_out")).select(
         "query_text", F.col("is_toxic").cast("double").alias("label")
     )
-    # An empty text of each label is a weak prior, so a cache with one label only still gives a model.
+    # An empty text of each label is a weak prior, so even a cache of one label gives a model.
     prior = literal_table(
         statements.sparkSession, [("", 0.0), ("", 1.0)], "query_text string, label double"
     )

@@ -1,4 +1,4 @@
-"""Joins for keys that may be hot. None of them forces a broadcast."""
+"""Joins for keys that may be hot."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from auditloom.functions import ColumnOrName
 
 
+def broadcast_if_few(names: DataFrame, max_rows: int = 50_000) -> DataFrame:
+    """Mark a written table of short names for broadcast, if counting shows it to be small.
+
+    A larger one is returned as it is, and so joins through a shuffle.
+    """
+    return F.broadcast(names) if names.count() <= max_rows else names
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

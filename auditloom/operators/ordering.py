@@ -58,7 +58,9 @@ class GlobalOrder:
         totals = dict(self.rows.groupBy(self._range).agg(aggregate).dropna().collect())
         carried = accumulate(
             range(max(totals, default=0) + 1),
-            lambda before, index: combine(before, int(totals[index])) if index in totals else before,
+            lambda before, index: combine(
+                before, int(totals[index])
+            ) if index in totals else before,
             initial=initial,
         )
         lookup = F.split(F.lit(",".join(map(str, carried))), ",").cast("array<decimal(36,0)>")

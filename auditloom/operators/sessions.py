@@ -65,7 +65,9 @@ def peak_overlap(sessions: DataFrame, key: str) -> DataFrame:
         )
 
     instants = (
-        sessions.select(key, F.inline(F.array(edge("session_start", 1, 0), edge("session_end", 0, 1))))
+        sessions.select(
+            key, F.inline(F.array(edge("session_start", 1, 0), edge("session_end", 0, 1)))
+        )
         .groupBy(key, "time")
         .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
         .withColumn("slot", slot_number("time", _SWEEP_SLOT))

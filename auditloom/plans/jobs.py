@@ -58,7 +58,7 @@ def toxic_plans_by_hash(
 def toxic_plans_only(
     spark: SparkSession, data_dir: str, *, search: str = defaults.TOXIC_PLAN_SEARCH
 ) -> DataFrame:
-    """Show only the toxic plans for a search, without those that monitoring programs are running."""
+    """Show only the toxic plans for a search, without those that monitoring programs run."""
     return toxic_plans(spark, data_dir, search=search, toxic_only=True, exclude_monitoring=True)
 
 
@@ -71,7 +71,9 @@ def plan_eviction_script(
 ) -> DataFrame:
     """Write a script for review that evicts each toxic plan once, worst first; return its lines."""
     tables = Tables(spark, data_dir)
-    stats = requests.exclude_own_session(tables["query_stats"], tables["exec_requests"], own_session)
+    stats = requests.exclude_own_session(
+        tables["query_stats"], tables["exec_requests"], own_session
+    )
     toxic = triage.toxic_workload(stats, triage.exclude_diagnostics(tables["sql_text"]))
     lines = triage.eviction_plan(toxic)
     script_dir = script_dir or new_folder(spark, "eviction-script")
@@ -96,7 +98,9 @@ def running_plan_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which program is running each plan, and whether it is a listed monitoring program."""
     tables = Tables(spark, data_dir)
     programs = tables.settings().values(IGNORE_PROGRAM)
-    return requests.running_plan_programs(tables["exec_requests"], tables["exec_sessions"], programs)
+    return requests.running_plan_programs(
+        tables["exec_requests"], tables["exec_sessions"], programs
+    )
 
 
 def toxicity_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

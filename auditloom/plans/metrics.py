@@ -3,6 +3,8 @@
 All rules compare whole microseconds. A test on a null, as for a statement that never ran, fails.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,12 +72,18 @@ def toxicity_score() -> Column:
     It is null if a divisor is 0 or the sum is too large. Rounding is half up and exact: the sum is
     first floored to half-hundredths in integer arithmetic, since floating point misplaces ties.
     """
-    slowest, average, cpu = wide("max_elapsed_time"), wide("avg_elapsed_us"), wide("avg_cpu_us")
-    spread, spread_rest = _floor_divide(slowest * 200, average)
-    waiting, waiting_rest = _floor_divide(average * 200, cpu)
-    rests_reach_one = spread_rest * F.abs(cpu) >= wide(F.abs(cpu) - waiting_rest) * F.abs(average)
-    half_hundredths = spread + waiting + rests_reach_one.cast("int")
-    return F.when((average != 0) & (cpu != 0), (half_hundredths / 200).try_cast("decimal(10,2)"))
+    times = [F.col(name) for name in ("max_elapsed_time", "avg_elapsed_us", "avg_cpu_us")]
+    slowest, average, cpu = times
+    estimate = F.try_divide(slowest, average) + F.try_divide(average, cpu)
+    # Decimal division is many times slower, so it is kept for times whose products exceed 64 bits.
+    half_hundredths = F.when(F.greatest(*times) < 1 << 31, _half_hundredths(*times)).otherwise(
+        _half_hundredths(*map(wide, times))
+    )
+    exact = half_hundredths.cast("decimal(12,0)") * F.lit(Decimal("0.005"))
+    return (
+        F.when(F.least(*times) < 0, estimate.try_cast("decimal(10,2)"))  # a corrupt counter
+        .when(estimate < 1e9, exact.try_cast("decimal(10,2)"))
+    )
 
 
 def eviction_statement(plan_handle: str = "plan_handle") -> Column:
@@ -99,8 +107,10 @@ def plan_metrics(stats: DataFrame) -> DataFrame:
     )
 
 
-def _floor_divide(dividend: Column, divisor: Column) -> tuple[Column, Column]:
-    """The floored quotient of two whole decimals, and what remains of ``abs(divisor)``."""
-    signed = F.when(divisor < 0, -dividend).otherwise(dividend)
-    rest = wide(F.pmod(signed, F.abs(divisor)))
-    return ((signed - rest) / F.abs(divisor)).cast("decimal(24,0)"), rest
+def _half_hundredths(slowest: Column, average: Column, cpu: Column) -> Column:
+    """``floor(200 * (slowest / average + average / cpu))``, from quotients and remainders."""
+    spread, waiting = slowest * 200, average * 200
+    rests_reach_one = (spread % average) * cpu >= (cpu - waiting % cpu) * average
+    return (
+        whole_quotient(spread, average) + whole_quotient(waiting, cpu) + rests_reach_one.cast("int")
+    )

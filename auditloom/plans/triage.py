@@ -25,7 +25,9 @@ def exclude_diagnostics(texts: DataFrame) -> DataFrame:
 
 def toxic_workload(stats: DataFrame, texts: DataFrame) -> DataFrame:
     """The toxic statements whose text is among ``texts``. ``stats`` may be a stream."""
-    return skew_join(metrics.toxic_only(stats), texts.select("sql_handle"), ["sql_handle"], "left_semi")
+    return skew_join(
+        metrics.toxic_only(stats), texts.select("sql_handle"), ["sql_handle"], "left_semi"
+    )
 
 
 def search_plans(
@@ -35,7 +37,9 @@ def search_plans(
 
     The hash is hexadecimal and the search may hold wildcards. With neither there are no rows.
     """
-    has_hash = F.col("query_hash") == binary_handle(F.lit(query_hash)) if query_hash else F.lit(False)
+    has_hash = F.col("query_hash") == binary_handle(F.lit(query_hash)) if query_hash else F.lit(
+        False
+    )
     has_text = text_contains("query_text", search) if search else F.lit(False)
     # With one criterion the optimizer moves it to its own side, below the join.
     return skew_join(stats, texts, ["sql_handle"]).filter(has_hash | has_text)

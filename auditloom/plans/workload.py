@@ -79,7 +79,7 @@ def plan_regressions(stats: DataFrame, factor: int = 5) -> DataFrame:
 def approx_plan_percentiles(
     stats: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
-    """Estimated percentiles of time, CPU and reads over the statements that have run, in one pass."""
+    """Estimated percentiles of time, CPU and reads over the statements that have run."""
     names = ["max_elapsed_us", "avg_elapsed_us", "avg_cpu_us", "avg_logical_reads"]
     fractions = [percent / 100 for percent in percents]
     estimates = (
@@ -87,7 +87,10 @@ def approx_plan_percentiles(
         .withColumnRenamed("max_elapsed_time", "max_elapsed_us")
         .agg(
             F.count("*").alias("statements"),
-            *(F.percentile_approx(name, fractions, _PERCENTILE_ACCURACY).alias(name) for name in names),
+            *(
+                F.percentile_approx(name, fractions, _PERCENTILE_ACCURACY).alias(name)
+                for name in names
+            ),
         )
     )
     return (

@@ -38,7 +38,9 @@ def approx_distinct_clients(summary: DataFrame) -> DataFrame:
         "approx_logins": ("login_name",),
         "approx_clients": ("host_name", "login_name", "application_name"),
     }
-    return summary.groupBy(*folded("database_name"), month_of("date_hour").alias("month_start")).agg(
+    return summary.groupBy(
+        *folded("database_name"), month_of("date_hour").alias("month_start")
+    ).agg(
         F.sum("hits").alias("hits"),
         *(F.hll_sketch_estimate(_sketch(*names)).alias(label) for label, names in counted.items()),
     )

@@ -45,7 +45,9 @@ def daily_hits(catalog: DataFrame, summary: DataFrame, start: datetime, end: dat
     """
     # Hours outside the period fall into one undated group, so a single scan tells both cases apart.
     day = F.when(F.col("date_hour").between(moment(start), moment(end)), day_of("date_hour"))
-    days = summary.groupBy(_database_key(), day.alias("event_date")).agg(F.sum("hits").alias("hits"))
+    days = summary.groupBy(_database_key(), day.alias("event_date")).agg(
+        F.sum("hits").alias("hits")
+    )
     return (
         catalog.select("database_name", _database_key())
         .join(days, "database_key", "left")

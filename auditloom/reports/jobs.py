@@ -254,7 +254,7 @@ def disabled_login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def object_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which tables of each database the audited statements still use, and by how many logins."""
+    """Show which tables of each database are still used, and by how many logins."""
     return statements.object_usage(accepted_events(Tables(spark, data_dir)["trace_events"]))
 
 

@@ -7,7 +7,8 @@ WITH
         GROUP BY ALL
     ),
     calendar AS (
-        SELECT database_name, unnest(range(366)) AS x FROM (SELECT DISTINCT database_name FROM active)
+        SELECT database_name, unnest(range(366)) AS x
+        FROM (SELECT DISTINCT database_name FROM active)
     )
 SELECT
     database_name,

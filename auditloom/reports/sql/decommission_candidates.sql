@@ -1,7 +1,9 @@
 -- Every user database graded by its use.
 WITH
     listed AS (SELECT *, lower(rtrim(database_name, ' ')) AS name FROM db_catalog),
-    ever AS (SELECT database_name AS name, max(date_hour) AS last_access FROM legit_summary GROUP BY ALL),
+    ever AS (
+        SELECT database_name AS name, max(date_hour) AS last_access FROM legit_summary GROUP BY ALL
+    ),
     lately AS (
         SELECT database_name AS name, sum(hits) AS hits, count(DISTINCT login_name) AS logins
         FROM recent_use

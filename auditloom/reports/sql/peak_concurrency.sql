@@ -4,15 +4,19 @@ WITH
         SELECT
             database_name,
             start_time,
-            coalesce(start_time - lag(start_time) OVER connection > INTERVAL 30 MINUTE, true) AS opens,
-            coalesce(lead(start_time) OVER connection - start_time > INTERVAL 30 MINUTE, true) AS closes
-        FROM (SELECT DISTINCT database_name, host_name, login_name, spid, start_time FROM folded_events)
-        WINDOW connection AS (
+            start_time - lag(start_time) OVER client > INTERVAL 30 MINUTE IS NOT FALSE AS opens,
+            lead(start_time) OVER client - start_time > INTERVAL 30 MINUTE IS NOT FALSE AS closes
+        FROM (
+            SELECT DISTINCT database_name, host_name, login_name, spid, start_time
+            FROM folded_events
+        )
+        WINDOW client AS (
             PARTITION BY database_name, host_name, login_name, spid ORDER BY start_time
         )
     ),
     sweep AS (
-        SELECT *, sum(step) OVER (PARTITION BY database_name ORDER BY start_time, step DESC) AS active
+        SELECT
+            *, sum(step) OVER (PARTITION BY database_name ORDER BY start_time, step DESC) AS active
         FROM (
             SELECT database_name, start_time, 1 AS step FROM instants WHERE opens
             UNION ALL

@@ -1,7 +1,8 @@
 -- The rows and hits of each standing report.
 SELECT
     *,
-    (SELECT min(param_value) FROM folded_settings WHERE setting = 'sqlinstancename') AS instance_name
+    (SELECT min(param_value) FROM folded_settings WHERE setting = 'sqlinstancename')
+        AS instance_name
 FROM (
     SELECT 'legit_actions', count(*), sum(hits)::BIGINT FROM legit_summary
     UNION ALL
@@ -19,7 +20,9 @@ FROM (
     WHERE database_name NOT IN ('master', 'model', 'msdb', 'tempdb')
     UNION ALL
     SELECT
-        'database_trends', count(DISTINCT (listed.database_name, date_hour::DATE)), sum(hits)::BIGINT
+        'database_trends',
+        count(DISTINCT (listed.database_name, date_hour::DATE)),
+        sum(hits)::BIGINT
     FROM db_catalog AS listed
     LEFT JOIN folded_summary AS used ON used.database_name = lower(rtrim(listed.database_name, ' '))
     WHERE lower(rtrim(listed.database_name, ' ')) = 'orders_live'

@@ -67,7 +67,8 @@ def approx_frequent_statements(events: DataFrame, min_share: float = 0.001) -> D
             F.count("*").alias("events"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant spares tasks without sketches from merging nothing, which would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", F.lit(tracked)).alias("sketch"),
         F.sum("events").alias("total_events"),
     )

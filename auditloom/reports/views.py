@@ -12,14 +12,22 @@ from auditloom.settings import INSTANCE_NAME
 from auditloom.sources.schemas import SUMMARY_KEY
 from auditloom.sources.tables import Tables
 
+# The settings become one small map. A subquery that mentioned the argument would instead be joined
+# to every query that calls the function.
 _SETTING_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION audit_setting(setting STRING, fallback STRING DEFAULT NULL)
 RETURNS STRING
 RETURN coalesce(
-    (
-        SELECT min(param_value)
-        FROM audit_settings
-        WHERE lower(rtrim(param_name)) = lower(rtrim(setting))
+    try_element_at(
+        (
+            SELECT map_from_entries(collect_list(struct(name, value)))
+            FROM (
+                SELECT lower(rtrim(param_name)) AS name, min(param_value) AS value
+                FROM audit_settings
+                GROUP BY name
+            )
+        ),
+        lower(rtrim(setting))
     ),
     fallback
 )
@@ -89,7 +97,9 @@ def register_sql(tables: Tables) -> None:
     tables.spark.sql(_TRENDS_FUNCTION)
 
 
-def report_overview(spark: SparkSession, database: str, start: datetime, end: datetime) -> DataFrame:
+def report_overview(
+    spark: SparkSession, database: str, start: datetime, end: datetime
+) -> DataFrame:
     """Rows and hits of each report that :func:`register_sql` offers, asked for through SQL."""
     arguments = {
         "instance": INSTANCE_NAME,

@@ -12,6 +12,8 @@ _CONFIG = {
     # Results do not depend on the zone; fixing it only keeps logs and ad hoc SQL predictable.
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

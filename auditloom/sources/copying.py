@@ -38,7 +38,9 @@ def copy_tables(
     outcomes = {}
     for name in available if names is None else names:
         excluded = name in exclude
-        outcomes[name] = "excluded" if excluded else _copy(spark, source_dir, target_dir, name, replace)
+        outcomes[name] = "excluded" if excluded else _copy(
+            spark, source_dir, target_dir, name, replace
+        )
         log.info("Table %s: %s.", name, outcomes[name])
     return outcomes
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditloom.sources import files
 from auditloom.sources.schemas import SCHEMAS
-from auditloom.sources.tables import replace_table, table_path
+from auditloom.sources.tables import store_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -65,12 +65,13 @@ def load_trace_exports(
     """Parse every export below a folder, whatever its format; return events and unreadable records.
 
     The format is told by the file's extension, and compressed files are read too. The files are
-    parsed once, into a table of ``store_dir`` that keeps the records that could not be read in a
-    partition of their own, each with the name of its file.
+    parsed once, into a table of ``store_dir`` that also keeps the text and the file of each record
+    that could not be read.
     """
     target = table_path(store_dir, LOADED_TABLE)
     files.refuse_overlap(spark, export_dir, target)
     schema = f"{SCHEMAS['trace_events']}, {_UNREADABLE} string"
+    is_unreadable = F.isnotnull(_UNREADABLE)
 
     def records(file_format: str) -> DataFrame:
         parsed = (
@@ -79,19 +80,11 @@ def load_trace_exports(
             .options(recursiveFileLookup="true", pathGlobFilter=f"*.{file_format}*")
             .load(export_dir)
         )
-        is_broken = F.isnotnull(_UNREADABLE)
-        return parsed.withColumns(
-            {
-                "file_path": F.when(is_broken, F.col("_metadata.file_path")),
-                "status": F.when(is_broken, "unreadable").otherwise("read"),
-            }
-        )
+        return parsed.withColumn("file_path", F.when(is_unreadable, F.col("_metadata.file_path")))
 
-    parsed = reduce(DataFrame.unionByName, map(records, FORMATS))
-    replace_table(parsed, store_dir, LOADED_TABLE, partition_by=["status"])
-    stored = spark.read.schema(parsed.schema).parquet(target)
-    unreadable = stored.filter(F.col("status") == "unreadable").select("file_path", _UNREADABLE)
+    all_records = reduce(DataFrame.unionByName, map(records, FORMATS))
+    stored = store_table(all_records, store_dir, LOADED_TABLE)
+    unreadable = stored.filter(is_unreadable).select("file_path", _UNREADABLE)
     if count := unreadable.count():
         log.warning("%d unreadable trace records were set aside in %s.", count, target)
-    events = stored.filter(F.col("status") == "read").drop("status", "file_path", _UNREADABLE)
-    return events, unreadable
+    return stored.filter(~is_unreadable).drop("file_path", _UNREADABLE), unreadable

@@ -30,6 +30,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob pattern."""
     system, location = locate(spark, pattern)

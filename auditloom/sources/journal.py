@@ -37,16 +37,23 @@ class Journal:
         self._spark = spark
         self._folder = folder
 
+    def __len__(self) -> int:
+        """Found by bisection, since listing the folder would get slower with every cycle."""
+        bound = 1
+        while not self._is_missing(bound):
+            bound *= 2
+        return bisect.bisect_left(range(1, bound), True, lo=bound // 2, key=self._is_missing)
+
     def is_empty(self) -> bool:
         """Whether nothing has been noted yet."""
-        return self._is_missing(0)
+        return self._is_missing(1)
 
-    def read(self) -> Progress:
-        """The newest note."""
-        length = self._length()
-        if not length:
+    def read(self, number: int | None = None) -> Progress:
+        """A note, by default the newest. They are numbered from 1; before them lies no progress."""
+        number = len(self) if number is None else number
+        if not number:
             return Progress()
-        note = json.loads(files.read_text(self._spark, self._note(length - 1)))
+        note = json.loads(files.read_text(self._spark, self._note(number)))
         done, staged = (
             frozenset(number for first, last in note[key] for number in range(first, last + 1))
             for key in ("done", "staged")
@@ -60,17 +67,10 @@ class Journal:
             "staged": consecutive_runs(progress.staged),
             "last_id": progress.last_id,
         }
-        files.create_text(self._spark, self._note(self._length()), json.dumps(note))
+        files.create_text(self._spark, self._note(len(self) + 1), json.dumps(note))
 
     def _note(self, number: int) -> str:
         return files.join(self._folder, f"{number:010d}.json")
 
     def _is_missing(self, number: int) -> bool:
         return not files.exists(self._spark, self._note(number))
-
-    def _length(self) -> int:
-        """Found by bisection, since listing the folder would get slower with every cycle."""
-        bound = 1
-        while not self._is_missing(bound):
-            bound *= 2
-        return bisect.bisect_left(range(bound), True, lo=bound // 2, key=self._is_missing)

@@ -22,7 +22,9 @@ def export_snapshot(table: DataFrame, path: str, file_format: str = "json") -> N
     write_export(table.withColumns(as_text), path, file_format)
 
 
-def read_snapshot(spark: SparkSession, name: str, path: str, file_format: str = "json") -> DataFrame:
+def read_snapshot(
+    spark: SparkSession, name: str, path: str, file_format: str = "json"
+) -> DataFrame:
     """A text export with the declared columns and types of the table ``name``."""
     schema = StructType.fromDDL(SCHEMAS[name])
     binary = _binary_columns(schema)

@@ -1,6 +1,8 @@
 -- Every group's members at any depth, found breadth first.
 WITH RECURSIVE
-    steps AS (SELECT host_name || '\' || group_name AS parent, member_name AS child FROM listed_members),
+    steps AS (
+        SELECT host_name || '\' || group_name AS parent, member_name AS child FROM listed_members
+    ),
     found (group_name, member_name, depth) USING KEY (group_name, member_name) AS (
         SELECT DISTINCT parent, child, 1 FROM steps
         UNION ALL

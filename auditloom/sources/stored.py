@@ -6,18 +6,48 @@ has one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.functions.times import day_of
+from auditloom.functions.times import day_of, month_of
 from auditloom.sources import files
 from auditloom.sources.journal import Journal, Progress
 from auditloom.sources.tables import literal_table, replace_table, table_path
 
 # Readers of a table skip folders whose names start with an underscore.
 _BOOKKEEPING = "_progress"
-_KEY_BUCKETS = 16
+_STAGED_TABLE = "staged"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """A table's partition column, and its value for a row."""
+
+    column: str
+    data_type: str
+    value: Column
+
+
+def by_number(column: str) -> Partitioning:
+    """One partition per value of a number that the writer stamps on its rows."""
+    return Partitioning(column, "bigint", F.col(column))
+
+
+def by_day(time: str) -> Partitioning:
+    """One partition per calendar day."""
+    return Partitioning("event_date", "date", day_of(time))
+
+
+def by_month(time: str) -> Partitioning:
+    """One partition per calendar month."""
+    return Partitioning("event_month", "date", month_of(time))
+
+
+def by_hash(key: Sequence[str], buckets: int = 16) -> Partitioning:
+    """A fixed number of partitions, for a table whose keys have no date."""
+    return Partitioning("key_bucket", "int", F.pmod(F.hash(*key), F.lit(buckets)))
 
 
 def table_journal(spark: SparkSession, folder: str, name: str) -> Journal:
@@ -26,40 +56,53 @@ def table_journal(spark: SparkSession, folder: str, name: str) -> Journal:
 
 
 class StoredTable:
-    """A table of a data folder with a declared schema, partitioned by one of its columns."""
+    """A table of a data folder. Its declared schema need not include the partition column."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, partition: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: str, partitioning: Partitioning
+    ):
         self.path = table_path(folder, name)
         self.journal = table_journal(spark, folder, name)
         self._spark = spark
         self._folder = folder
         self._name = name
-        self._partition = partition
-        self._empty = literal_table(spark, [], schema).limit(0)
+        self._partitioning = partitioning
+        self._column = partitioning.column
+        self._no_rows = literal_table(spark, [], schema).limit(0)
+        self._no_stored_rows = self._no_rows.withColumn(
+            partitioning.column, F.lit(None).cast(partitioning.data_type)
+        )
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the files of the others."""
-        paths = [self.path]
-        if partitions is not None:
-            paths = [files.join(self.path, f"{self._partition}={value}") for value in partitions]
-        paths = [path for path in paths if files.exists(self._spark, path)]
+        wanted = [self.path] if partitions is None else map(self._partition_path, partitions)
+        paths = [path for path in wanted if files.exists(self._spark, path)]
         if not paths:
-            return self._empty
-        reader = self._spark.read.schema(self._empty.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(self._empty.columns)
+            return self._no_rows
+        reader = self._spark.read.schema(self._no_stored_rows.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(self._no_rows.columns)
+
+    def replace_partition(self, value: object, rows: DataFrame) -> None:
+        """Make ``rows``, in their present order, the content of one partition."""
+        content = rows.select([name for name in self._no_rows.columns if name != self._column])
+        content.write.mode("overwrite").parquet(self._partition_path(value))
 
     def replace_partitions(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Overwrite the partitions that ``rows`` fall into, so that a repeat changes nothing."""
-        ordered = rows.select(self._empty.columns).sortWithinPartitions(self._partition, *order)
-        replace_table(
-            ordered, self._folder, self._name, [self._partition], keep_other_partitions=True
-        )
+        """Overwrite the partitions that ``rows`` fall into, and keep the others."""
+        column = self._column
+        placed = rows.select(self._no_rows.columns).withColumn(column, self._partitioning.value)
+        # Rebalancing gathers a quiet partition in one file and spreads a busy one over many tasks.
+        ordered = placed.hint("rebalance", column).sortWithinPartitions(column, *order)
+        replace_table(ordered, self._folder, self._name, [column], keep_other_partitions=True)
 
     def truncate(self) -> None:
         """Empty the table and start its journal afresh. The schema stays."""
-        replace_table(self._empty, self._folder, self._name, [self._partition])
+        replace_table(self._no_stored_rows, self._folder, self._name, [self._column])
         self.journal.write(Progress())
 
+    def _partition_path(self, value: object) -> str:
+        return files.join(self.path, f"{self._column}={value}")
+
 
 class MergedTable(StoredTable):
     """A keyed table into which batches of changes are merged, each exactly once.
@@ -76,40 +119,31 @@ class MergedTable(StoredTable):
         name: str,
         schema: str,
         key: Sequence[str],
-        dated_by: str | None = None,
+        partitioning: Partitioning | None = None,
     ):
-        """Partition by the day of the column ``dated_by``, or else by a hash of the key."""
-        if dated_by:
-            partition, data_type, value = "event_date", "date", day_of(dated_by)
-        else:
-            partition, data_type, value = "key_bucket", "int", F.pmod(F.hash(*key), _KEY_BUCKETS)
-        super().__init__(spark, folder, name, f"{schema}, {partition} {data_type}", partition)
+        super().__init__(spark, folder, name, schema, partitioning or by_hash(key))
         self._key = key
-        self._partition_value: Column = value
         self._staging_folder = files.join(self.path, _BOOKKEEPING)
 
-    def rows(self) -> DataFrame:
-        """The table without its partition column."""
-        return self.read().drop(self._partition)
-
-    def rows_near(self, changes: DataFrame) -> DataFrame:
+    def read_near(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``changes`` fall into."""
         # One value per calendar day or key bucket, however many rows change.
-        touched = changes.select(self._partition_value).distinct().collect()
-        return self.read(row[0] for row in touched).drop(self._partition)
+        touched = changes.select(self._partitioning.value).distinct().collect()
+        return self.read(row[0] for row in touched)
 
-    def start_from(self, rows: DataFrame) -> None:
+    def start_from(self, rows: DataFrame, batch_ids: Collection[int] = ()) -> None:
         """Fill a table that has never been used. One that has stays as it is."""
         if self.journal.is_empty():
-            self._write(rows)
-            self.journal.write(Progress())
+            self.replace_partitions(rows, self._key)
+            self.journal.write(Progress(frozenset(batch_ids)))
 
-    def merged_batches(self) -> frozenset[int]:
-        """The batches that are in the table, after completing any merge that was stopped."""
+    def recover(self) -> frozenset[int]:
+        """Publish any merge that is still staged, and return the batches now in the table."""
         progress = self.journal.read()
         if progress.staged:
-            staged = self._spark.read.schema(self._empty.drop(self._partition).schema)
-            self._write(staged.parquet(table_path(self._staging_folder, "staged")))
+            path = table_path(self._staging_folder, _STAGED_TABLE)
+            staged = self._spark.read.schema(self._no_rows.schema).parquet(path)
+            self.replace_partitions(staged, self._key)
             progress = Progress(progress.done | progress.staged)
             self.journal.write(progress)
         return progress.done
@@ -125,20 +159,20 @@ class MergedTable(StoredTable):
         ``batch_ids`` names the batches that ``changes`` come from. ``combine`` must leave every
         row in the partition it came from.
         """
-        done, batches = self.merged_batches(), frozenset(batch_ids)
+        done, batches = self.recover(), frozenset(batch_ids)
         if batches <= done:
             return
         if batches & done:
             raise ValueError(f"Batches {sorted(batches & done)} are already in {self.path}.")
+        if self.journal.is_empty():
+            self.start_from(combine(self._no_rows, changes), batches)
+            return
+
         changes.persist()
         try:
-            replace_table(combine(self.rows_near(changes), changes), self._staging_folder, "staged")
+            merged = combine(self.read_near(changes), changes)
+            replace_table(merged, self._staging_folder, _STAGED_TABLE)
         finally:
             changes.unpersist()
         self.journal.write(Progress(done, staged=batches))
-        self.merged_batches()
-
-    def _write(self, rows: DataFrame) -> None:
-        # Rebalancing gathers a quiet partition into one file and spreads a busy one over many tasks.
-        placed = rows.withColumn(self._partition, self._partition_value)
-        self.replace_partitions(placed.hint("rebalance", self._partition), self._key)
+        self.recover()

@@ -11,7 +11,7 @@ from auditloom.functions.times import day_of
 from auditloom.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from auditloom.sources.schemas import PATH, PATH_SCHEMA, SUMMARY_KEY
 from auditloom.sources.scratch import Scratch
-from auditloom.sources.stored import MergedTable
+from auditloom.sources.stored import MergedTable, by_day
 from auditloom.streaming.base import CycleJob
 
 
@@ -37,7 +37,7 @@ class LastAccess(CycleJob):
         with Scratch(self.spark) as scratch:
             added = scratch.table(hourly_rollup(accepted_events(rows)))
             self._hours.merge(added, [cycle_id], merge_summary)
-            totals = self._hours.rows_near(added).withColumnRenamed("hits", "peak_hourly_hits")
+            totals = self._hours.read_near(added).withColumnRenamed("hits", "peak_hourly_hits")
             hours = added.join(totals, list(SUMMARY_KEY)).select(
                 *PATH,
                 F.col("date_hour").alias("first_access"),
@@ -52,7 +52,7 @@ class LastAccess(CycleJob):
             )
 
     def result(self) -> DataFrame:
-        return self._paths.rows()
+        return self._paths.read()
 
     @staticmethod
     def _per_path(figures: DataFrame) -> DataFrame:
@@ -80,8 +80,8 @@ class LoginSessions(CycleJob):
             "host_name string, login_name string, session_start timestamp_ntz, "
             "session_end timestamp_ntz, event_count bigint"
         )
-        key = (*self._CLIENT, "session_start")
-        self._pieces = MergedTable(spark, self.folder, "daily_sessions", schema, key, "session_start")
+        key, days = (*self._CLIENT, "session_start"), by_day("session_start")
+        self._pieces = MergedTable(spark, self.folder, "daily_sessions", schema, key, days)
 
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
         events = accepted_events(rows).select(
@@ -91,7 +91,7 @@ class LoginSessions(CycleJob):
         self._pieces.merge(spans, [cycle_id], self._merge_within_days)
 
     def result(self) -> DataFrame:
-        return merge_spans(self._pieces.rows(), self._CLIENT, SESSION_GAP)
+        return merge_spans(self._pieces.read(), self._CLIENT, SESSION_GAP)
 
     def _merge_within_days(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
         pieces = stored.unionByName(spans).withColumn("day", day_of("session_start"))

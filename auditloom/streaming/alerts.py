@@ -10,6 +10,7 @@ from auditloom.collection.events import accepted_events
 from auditloom.collection.rollup import summary_name
 from auditloom.functions.handles import hex_handle
 from auditloom.functions.names import folded, is_one_of
+from auditloom.operators.joins import broadcast_if_few
 from auditloom.plans.triage import exclude_diagnostics, toxic_workload
 from auditloom.reports.filters import ADMIN_DATABASES, exclude_databases, past_year
 from auditloom.settings import Settings
@@ -45,7 +46,7 @@ class IdleDatabaseAlerts(StreamJob):
         # A missing host setting must not silence the alerts, as it does the reports.
         self._is_client = ~is_one_of("host_name", settings.infrastructure_hosts)
         used = past_year(summary, as_of).filter(self._is_client).select(*folded("database_name"))
-        self._databases_in_use = materialize(used.distinct())
+        self._databases_in_use = broadcast_if_few(materialize(used.distinct()))
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         accesses = (
@@ -61,7 +62,9 @@ class IdleDatabaseAlerts(StreamJob):
         alerts = exclude_databases(accesses, ADMIN_DATABASES).join(
             self._databases_in_use, "database_name", "left_anti"
         )
-        return alerts.select(accesses.columns).writeStream.format("parquet").option("path", self._path)
+        return alerts.select(accesses.columns).writeStream.format("parquet").option(
+            "path", self._path
+        )
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self._SCHEMA).parquet(self._path)
@@ -83,7 +86,9 @@ class ToxicPlanWatch(CycleJob):
         self._watch_list = MergedTable(spark, self.folder, self.name, self._SCHEMA, ["query_hash"])
 
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
-        toxic = toxic_workload(rows.filter(F.isnotnull("query_hash")), self._workload_handles).select(
+        toxic = toxic_workload(
+            rows.filter(F.isnotnull("query_hash")), self._workload_handles
+        ).select(
             hex_handle("query_hash").alias("query_hash"),
             F.lit(1).alias("toxic_rows"),
             F.col("max_elapsed_time").alias("worst_elapsed_us"),
@@ -97,7 +102,7 @@ class ToxicPlanWatch(CycleJob):
         )
 
     def result(self) -> DataFrame:
-        return self._watch_list.rows()
+        return self._watch_list.read()
 
     @staticmethod
     def _per_query(findings: DataFrame) -> DataFrame:

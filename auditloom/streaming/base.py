@@ -64,7 +64,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", intake.files_per_cycle)
         if intake.archive_dir:
             reader = reader.options(cleanSource="archive", sourceArchiveDir=intake.archive_dir)
-        # By default Spark ignores a file dated a week before the newest, such as one copied in late.
+        # By default Spark ignores a file a week older than the newest, as one copied in late is.
         reader = reader.option("maxFileAge", "36500d")
         path = intake.source_dir
         if files.is_file(self.spark, path):
@@ -82,7 +82,9 @@ class CycleJob(StreamJob):
     """
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(lambda rows, index: self.run_cycle(rows, index + 1))
+        return arrivals.writeStream.foreachBatch(
+            lambda rows, index: self.run_cycle(rows, index + 1)
+        )
 
     @abstractmethod
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:

@@ -1,11 +1,10 @@
 """Import and summary as a continuous job."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from auditloom.collection.events import audit_rows
 from auditloom.collection.store import AUDIT_TABLE, EVENT_SCHEMA, SummaryTable
-from auditloom.sources.stored import StoredTable
+from auditloom.sources.stored import StoredTable, by_number
 from auditloom.streaming.base import CycleJob
 
 
@@ -20,11 +19,10 @@ class Ingest(CycleJob):
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
         schema = f"source_seq bigint, batch_id bigint, cycle_id bigint, {EVENT_SCHEMA}"
-        self.audit = StoredTable(spark, self.folder, AUDIT_TABLE, schema, partition="cycle_id")
+        self.audit = StoredTable(spark, self.folder, AUDIT_TABLE, schema, by_number("cycle_id"))
 
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
-        stamped = audit_rows(rows).withColumn("cycle_id", F.lit(cycle_id))
-        self.audit.replace_partitions(stamped, order=["start_time"])
+        self.audit.replace_partition(cycle_id, audit_rows(rows))
 
     def result(self) -> DataFrame:
         return self.audit.read()
@@ -35,13 +33,13 @@ class RunningSummary(Ingest):
 
     name = "summary"
 
-    def __init__(self, spark: SparkSession, store_dir: str):
+    def __init__(self, spark: SparkSession, store_dir: str, opening_dir: str | None = None):
         super().__init__(spark, store_dir)
-        self.summary = SummaryTable(spark, self.folder)
+        self.summary = SummaryTable(spark, self.folder, opening_dir)
 
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
         super().run_cycle(rows, cycle_id)
         self.summary.add(self.audit.read([cycle_id]), [cycle_id])
 
     def result(self) -> DataFrame:
-        return self.summary.rows()
+        return self.summary.read()

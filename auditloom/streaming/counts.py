@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from auditloom.collection.events import accepted_events
 from auditloom.collection.rollup import merge_summary, summary_name
 from auditloom.functions.times import as_instant, as_wall_clock, hour_bucket
-from auditloom.sources.stored import MergedTable
+from auditloom.sources.stored import MergedTable, by_day
 from auditloom.sources.tables import table_path
 from auditloom.streaming.base import CycleJob, StreamJob
 
@@ -25,8 +25,8 @@ class HourlyCounts(CycleJob):
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        key = ("window_start", *_NAMES)
-        self._counts = MergedTable(spark, self.folder, self.name, _SCHEMA, key, "window_start")
+        key, days = ("window_start", *_NAMES), by_day("window_start")
+        self._counts = MergedTable(spark, self.folder, self.name, _SCHEMA, key, days)
 
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
         counts = (
@@ -38,7 +38,7 @@ class HourlyCounts(CycleJob):
         self._counts.merge(counts, [cycle_id], merge_summary)
 
     def result(self) -> DataFrame:
-        return self._counts.rows()
+        return self._counts.read()
 
 
 class ClosedHourCounts(StreamJob):

@@ -33,8 +33,7 @@ def stream_summary(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, intake: Intake = _DRAIN
 ) -> DataFrame:
     """Import arriving trace files and keep the hourly summary current, however late events are."""
-    job = RunningSummary(spark, _store(spark, store_dir))
-    job.summary.take_over(data_dir)
+    job = RunningSummary(spark, _store(spark, store_dir), opening_dir=data_dir)
     return _run(job, data_dir, intake)
 
 

@@ -2,7 +2,9 @@
 WITH
     marked AS (
         SELECT *, start_time - lag(start_time) OVER client > INTERVAL 30 MINUTE AS after_pause
-        FROM (SELECT host_name, coalesce(login_name, '') AS login_name, start_time FROM folded_events)
+        FROM (
+            SELECT host_name, coalesce(login_name, '') AS login_name, start_time FROM folded_events
+        )
         WINDOW client AS (PARTITION BY host_name, login_name ORDER BY start_time)
     ),
     numbered AS (

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, or with each other, as multisets of rows."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable
@@ -36,7 +38,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def sort_rows(rows: Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples, in an order that tiny differences between floats do not disturb."""
     plain = [tuple(map(_plain, row)) for row in rows]
-    return sorted(plain, key=lambda row: [f"{v:.6g}" if isinstance(v, float) else repr(v) for v in row])
+    return sorted(
+        plain, key=lambda row: [f"{v:.6g}" if isinstance(v, float) else repr(v) for v in row]
+    )
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[Iterable]) -> None:
@@ -57,6 +61,13 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, expected.fetchall())
 
 
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    """The plan as text. After the frame has been collected, it is the plan that really ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

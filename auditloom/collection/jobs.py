@@ -84,15 +84,23 @@ def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return idle.daily_balance(tables["stored_summary"])
 
 
-def reset_collection(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
-) -> DataFrame:
-    """Collect the backlog, empty the store, and collect the latest batch as a new first cycle.
+def reset_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Empty a store's audit and summary tables, so that its numbering starts at 1 again."""
+    store = AuditStore(spark, store_dir)
+    if store.audit.journal.is_empty():
+        raise FileNotFoundError(f"Nothing has been imported into {store_dir}; it is left as it is.")
+    store.reset()
+    return store.summary.read()
 
-    Returns the new summary with ``last_batch_id``, the highest batch number in the audit table.
+
+def reset_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a reset: collect the backlog, empty the store, then collect the latest batch.
+
+    Works on a store of its own. Returns the new summary with ``last_batch_id``, the highest batch
+    number in the audit table, which shows that the numbering has restarted.
     """
     backlog, latest = events.split_latest_batch(Tables(spark, data_dir)["trace_events"])
-    store = _open_store(spark, data_dir, store_dir)
+    store = _open_store(spark, data_dir, None)
     store.collect(backlog)
     store.reset()
     store.collect_as_next_batch(latest)

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Collection
 from functools import partial, reduce
 from itertools import takewhile
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +41,7 @@ EVENT_SCHEMA = (
 _EVENT_ORDER = ("batch_id", "start_time", "source_seq")
 
 # A summary that opens smaller than this would fall into hundreds of tiny daily files.
-DAILY_PARTITIONS_FROM_BYTES = 1 << 30
+DAILY_PARTITIONS_FROM_BYTES = 128 << 20
 
 
 class AuditTable(StoredTable):
@@ -166,6 +165,14 @@ class AuditStore:
         return ledger.groupBy("event_date").agg(*totals)
 
 
+def retained_audit(tables: Tables) -> DataFrame:
+    """A folder's audit table if it is a store, and otherwise its trace as it would be imported."""
+    if files.exists(tables.spark, table_path(tables.folder, AUDIT_TABLE)):
+        reader = tables.spark.read.schema(EVENT_SCHEMA)
+        return reader.parquet(table_path(tables.folder, AUDIT_TABLE))
+    return audit_rows(tables["trace_events"])
+
+
 def replace_latest_events(trace: DataFrame, folder: str) -> DataFrame:
     """Import in the older mode: the table keeps only this import, and no statement texts."""
     events = audit_rows(trace).drop("spid", "text_data")
@@ -187,5 +194,6 @@ def replace_latest_events(trace: DataFrame, folder: str) -> DataFrame:
 
 def _in_batches(batch_ids: Collection[int]) -> Column:
     """Range tests, which let the scan skip the files of other batches."""
-    tests = (F.col("batch_id").between(first, last) for first, last in consecutive_runs(batch_ids))
-    return reduce(or_, tests, F.lit(False))
+    # As SQL text, since the parser nests a long chain of ORs evenly and Python would not.
+    tests = (f"batch_id BETWEEN {first} AND {last}" for first, last in consecutive_runs(batch_ids))
+    return F.expr(" OR ".join(tests) or "false")

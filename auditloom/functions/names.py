@@ -33,8 +33,9 @@ def is_one_of(name: ColumnOrName, names: Iterable[str]) -> Column:
 
 
 def keep_left(text: ColumnOrName, width: int) -> Column:
-    """The first ``width`` characters."""
-    return F.substring(text, 1, width)
+    """The first ``width`` characters. Most texts have fewer bytes and need not be decoded."""
+    text = as_column(text)
+    return F.when(F.octet_length(text) > width, F.substring(text, 1, width)).otherwise(text)
 
 
 def keep_right(text: ColumnOrName, width: int) -> Column:

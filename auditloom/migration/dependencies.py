@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.names import fold, folded
 from auditloom.operators.graphs import connected_components
-from auditloom.operators.joins import skew_join
+from auditloom.operators.joins import skew_join, spread
 from auditloom.sources.scratch import Scratch, materialize
 
+_FOOTPRINT_BLOCK = 32
+
 
 def migration_impact(actions: DataFrame, moves: DataFrame) -> DataFrame:
     """The databases that each moving host uses, whose access must be checked from its target."""
@@ -26,7 +28,7 @@ def database_affinity(actions: DataFrame) -> DataFrame:
 
     Hosts are never paired, however many a database has. Hosts that use the same databases are
     counted as one footprint, and each footprint adds its count to the result rows it belongs to.
-    A footprint is no longer than the server's catalog.
+    A footprint is no longer than the server's catalog, and a long one is shared out in blocks.
     """
     footprints = materialize(
         actions.select(*folded("host_name", "database_name"))
@@ -36,14 +38,24 @@ def database_affinity(actions: DataFrame) -> DataFrame:
         .groupBy("databases")
         .agg(F.count("*").alias("hosts"))
     )
-    members = footprints.select("*", F.posexplode("databases").alias("position", "database_a"))
-    later_members = F.slice("databases", F.col("position") + 2, F.size("databases"))
+    size, first = F.size("databases"), F.col("first")
+    block = F.slice("databases", first, _FOOTPRINT_BLOCK)
+    later = F.slice("databases", first + F.col("offset") + 1, size)
     pairs = (
-        members.select("database_a", F.explode(later_members).alias("database_b"), "hosts")
+        footprints.withColumn(
+            "first", F.explode(F.sequence(F.lit(1), size, F.lit(_FOOTPRINT_BLOCK)))
+        )
+        .transform(spread, "databases", "first")
+        .select("*", F.posexplode(block).alias("offset", "database_a"))
+        .select("database_a", F.explode(later).alias("database_b"), "hosts")
         .groupBy("database_a", "database_b")
         .agg(F.sum("hosts").alias("shared_hosts"))
     )
-    clients = members.groupBy("database_a").agg(F.sum("hosts").alias("hosts_a"))
+    clients = (
+        footprints.select(F.explode("databases").alias("database_a"), "hosts")
+        .groupBy("database_a")
+        .agg(F.sum("hosts").alias("hosts_a"))
+    )
     either = F.col("hosts_a") + F.col("hosts_b") - F.col("shared_hosts")
     return (
         pairs.join(clients, "database_a")

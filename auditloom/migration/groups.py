@@ -46,6 +46,19 @@ class GroupDirectory:
         subgroups = self._subgroups.withColumn("is_group", F.lit(True))
         return subgroups.unionByName(self.accounts().withColumn("is_group", F.lit(False)))
 
+    def cycles(self) -> DataFrame:
+        """The groups that contain one another, with the smallest name and the size of each ring."""
+        contains = self._subgroups.select("group_name", "member_name")
+        is_inside = contains.select("member_name", "group_name")
+        return (
+            contains.intersect(is_inside)
+            .groupBy("group_name")
+            .agg(
+                F.least("group_name", F.min("member_name")).alias("cycle_name"),
+                (F.count("*") + 1).alias("cycle_groups"),
+            )
+        )
+
     def accounts(self, wanted: DataFrame | None = None) -> DataFrame:
         """The accounts at any depth of every group, or of the ``group_name`` rows in ``wanted``."""
         direct, subgroups = self._direct_accounts, self._subgroups

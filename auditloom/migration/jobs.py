@@ -47,6 +47,11 @@ def nested_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return GroupDirectory(Tables(spark, data_dir)["host_principals"], Scratch(spark)).members()
 
 
+def group_nesting_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find rings of groups that contain one another, so that a grant to one reaches them all."""
+    return GroupDirectory(Tables(spark, data_dir)["host_principals"], Scratch(spark)).cycles()
+
+
 def account_migration_plan(
     spark: SparkSession,
     data_dir: str,
@@ -117,6 +122,22 @@ def remap_permissions(
     return permissions.remap_permissions(Tables(spark, data_dir)["acl_entries"], moves)
 
 
+def stranded_permissions(
+    spark: SparkSession, data_dir: str, *, host_map: str | None = None
+) -> DataFrame:
+    """Find permission entries on other hosts that a move breaks, since they name its accounts."""
+    moves = hosts.host_moves(_read_host_map(spark, data_dir, host_map))
+    return permissions.stranded_permissions(Tables(spark, data_dir)["acl_entries"], moves)
+
+
+def share_name_conflicts(
+    spark: SparkSession, data_dir: str, *, host_map: str | None = None
+) -> DataFrame:
+    """Find shares that cannot be created on their target because the name is taken there."""
+    moves = hosts.host_moves(_read_host_map(spark, data_dir, host_map))
+    return permissions.share_name_conflicts(Tables(spark, data_dir)["file_shares"], moves)
+
+
 def orphaned_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find permission entries for local accounts that would not exist after a move."""
     tables = Tables(spark, data_dir)

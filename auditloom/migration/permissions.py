@@ -77,6 +77,41 @@ def remap_permissions(entries: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
+def stranded_permissions(entries: DataFrame, moves: DataFrame) -> DataFrame:
+    """The entries on other hosts that name a moving host's accounts, each with its new name.
+
+    :func:`remap_permissions` renames only a host's own accounts, so these entries would go on
+    naming a host that is gone.
+    """
+    foreign = (
+        entries.select("ordinal", *folded(*_GRANTEE), "acl_layer")
+        .withColumn("source_host", F.substring_index("account_name", "\\", 1))
+        .filter(F.col("account_name").contains("\\") & (F.col("source_host") != F.col("host_name")))
+        .distinct()
+    )
+    new_name = moved_account("account_name").alias("new_account_name")
+    return skew_join(foreign, moves, ["source_host"]).select(
+        "ordinal", *_SHARE, "acl_layer", "account_name", new_name
+    )
+
+
+def share_name_conflicts(shares: DataFrame, moves: DataFrame) -> DataFrame:
+    """The share names that more than one host would claim on a target after the moves.
+
+    ``is_on_target`` says that one of the claims is the target's own, because it stays where it is.
+    """
+    named = visible_shares(shares).select(
+        fold("host_name").alias("source_host"), *folded("share_name")
+    )
+    return (
+        skew_join(named.distinct(), moves, ["source_host"], "left")
+        .withColumn("stays", F.isnull("target_host"))
+        .groupBy(F.coalesce("target_host", "source_host").alias("target_host"), "share_name")
+        .agg(F.count("*").alias("claims"), F.bool_or("stays").alias("is_on_target"))
+        .filter(F.col("claims") > 1)
+    )
+
+
 def orphaned_permissions(entries: DataFrame, principals: DataFrame) -> DataFrame:
     """The entries for accounts of their own host that are ``missing`` or ``disabled`` there."""
     local_entries = (

@@ -4,6 +4,7 @@ import json
 import logging
 from dataclasses import asdict
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from auditloom.collection.events import accepted_events
@@ -48,3 +49,21 @@ def toxic_statement_classifier(
     files.create_text(spark, files.join(model_dir, "quality.json"), json.dumps(asdict(quality)))
     log.info("The model is in %s. %s", model_dir, quality)
     return scored.withColumn("sql_handle", hex_handle("sql_handle"))
+
+
+def screen_new_statements(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """Estimate for each audited statement without a cached plan how likely it is to turn toxic.
+
+    Uses the classifier stored in ``model_dir``, or else learns one from the plan cache first.
+    """
+    tables = Tables(spark, data_dir)
+    if model_dir:
+        model = PipelineModel.load(model_dir)
+    else:
+        labelled = toxicity.labelled_statements(tables["query_stats"], tables["sql_text"])
+        with Scratch(spark) as scratch:
+            model = toxicity.train(scratch.table(labelled))
+    events = accepted_events(tables["trace_events"])
+    return toxicity.screen_statements(model, events, tables["sql_text"])

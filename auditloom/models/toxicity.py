@@ -10,6 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.collection.events import audited_statement
+from auditloom.functions.names import folded
+from auditloom.operators.joins import skew_join
 from auditloom.plans.metrics import classify
 from auditloom.sources.tables import literal_table
 
@@ -65,6 +68,21 @@ def score(model: PipelineModel, statements: DataFrame) -> DataFrame:
     )
 
 
+def screen_statements(model: PipelineModel, events: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each database's audited statements that the plan cache lacks, with their risk and calls.
+
+    They have no statistics for the toxicity rules to judge. Each is scored once per database,
+    however often it was sent.
+    """
+    cached = texts.select(audited_statement("query_text").alias("query_text")).distinct()
+    sent = (
+        events.filter(F.isnotnull("text_data"))
+        .groupBy(*folded("database_name"), audited_statement().alias("query_text"))
+        .agg(F.count("*").alias("event_count"), F.max("start_time").alias("last_seen"))
+    )
+    return score(model, skew_join(sent, cached, ["query_text"], "left_anti").select(sent.columns))
+
+
 def held_out_quality(scored: DataFrame) -> Quality:
     """Evaluate scored, labelled statements on those that training did not see."""
     held_out = scored.filter("is_held_out").withColumn("label", F.col("is_toxic").cast("double"))

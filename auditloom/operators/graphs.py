@@ -27,10 +27,8 @@ def shortest_paths(edges: DataFrame, scratch: Scratch) -> DataFrame:
             "via",
         ).select("source", "target", (F.col("depth") + reach).alias("depth"))
         candidates = paths.unionByName(extended.filter(~is_loop))
-        paths = scratch.table(
-            candidates.groupBy("source", "target").agg(F.min("depth").alias("depth"))
-        )
-        reach *= 2
+        shortest = candidates.groupBy("source", "target").agg(F.min("depth").alias("depth"))
+        paths, reach = scratch.table(shortest, superseding=paths), reach * 2
     return paths
 
 
@@ -50,7 +48,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         .withColumn("moved", F.lit(True))
     )
     while not links.filter("moved").isEmpty():
-        links = scratch.table(_small_star(_large_star(links)))
+        links = scratch.table(_small_star(_large_star(links)), superseding=links)
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -16,6 +16,11 @@ def broadcast_if_few(names: DataFrame, max_rows: int = 50_000) -> DataFrame:
     return F.broadcast(names) if names.count() <= max_rows else names
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply over all partitions, however small they still are."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -51,7 +56,6 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, tile: int = 1000)
         return skew_join(left, right, [key])
 
     tile_key = [key, "_rows", "_columns"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(side: DataFrame, split_axis: str, copied_axis: str) -> DataFrame:
         splits, copies = (F.coalesce(F.ceil(axis), F.lit(1)) for axis in (split_axis, copied_axis))
@@ -59,7 +63,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, tile: int = 1000)
             skew_join(side, crowded, [key], "left")
             .withColumn(split_axis, F.pmod(F.xxhash64(*side.columns), splits))
             .withColumn(copied_axis, F.explode(F.sequence(F.lit(0), copies - 1)))
-            .repartition(partitions, *tile_key)
+            .transform(spread, *tile_key)
         )
 
     joined = tiled(left, "_rows", "_columns").join(tiled(right, "_columns", "_rows"), tile_key)

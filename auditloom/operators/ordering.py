@@ -15,6 +15,11 @@ from auditloom.sources.scratch import Scratch
 _POSITION_BITS = 33
 
 
+def sort_evenly(frame: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Sort, breaking ties by input partition so that many equal rows can span several tasks."""
+    return frame.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
+
+
 class GlobalOrder:
     """A table sorted into ranges, over which order-dependent columns can be computed in parallel.
 
@@ -26,8 +31,7 @@ class GlobalOrder:
     """
 
     def __init__(self, frame: DataFrame, order: Sequence[ColumnOrName], scratch: Scratch):
-        # Breaking ties by input partition lets a long run of equal rows span several ranges.
-        ranged = frame.withColumn("_place", F.spark_partition_id()).orderBy(*order, "_place")
+        ranged = sort_evenly(frame, *order)
         self.rows = scratch.table(ranged.withColumn("_place", F.monotonically_increasing_id()))
         self._range = F.shiftright("_place", _POSITION_BITS).cast("int")
         self._position = F.col("_place") % (1 << _POSITION_BITS)

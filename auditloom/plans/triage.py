@@ -9,7 +9,7 @@ from auditloom.functions.names import folded
 from auditloom.functions.numbers import seconds
 from auditloom.functions.patterns import text_contains
 from auditloom.operators.joins import skew_join
-from auditloom.operators.ordering import GlobalOrder
+from auditloom.operators.ordering import GlobalOrder, sort_evenly
 from auditloom.plans import metrics
 from auditloom.sources.schemas import PATH
 from auditloom.sources.scratch import Scratch
@@ -24,7 +24,7 @@ def exclude_diagnostics(texts: DataFrame) -> DataFrame:
 
 
 def toxic_workload(stats: DataFrame, texts: DataFrame) -> DataFrame:
-    """The toxic statements whose text is among ``texts``. ``stats`` may be a stream."""
+    """The toxic statements whose text is among ``texts``."""
     return skew_join(
         metrics.toxic_only(stats), texts.select("sql_handle"), ["sql_handle"], "left_semi"
     )
@@ -63,7 +63,7 @@ def rank_plans(statements: DataFrame, toxic_only: bool = False) -> DataFrame:
         metrics.eviction_statement().alias("eviction_statement"),
         "query_text",
     )
-    return report.orderBy(F.desc_nulls_last("toxicity_score"), "plan_handle", "query_hash")
+    return sort_evenly(report, F.desc_nulls_last("toxicity_score"), "plan_handle", "query_hash")
 
 
 def eviction_plan(toxic_statements: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from auditloom.plans.metrics import classify, with_averages
 from auditloom.sources.scratch import Scratch
 
 # A percentile's rank is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 10_000
+_PERCENTILE_ACCURACY = 4000
+# One task merges the digests of all others, so their number must not grow with the input.
+_MAX_DIGESTS = 4000
 
 
 def toxicity_breakdown(stats: DataFrame) -> DataFrame:
@@ -85,6 +87,7 @@ def approx_plan_percentiles(
     estimates = (
         with_averages(stats.filter(F.col("execution_count") > 0))
         .withColumnRenamed("max_elapsed_time", "max_elapsed_us")
+        .coalesce(_MAX_DIGESTS)
         .agg(
             F.count("*").alias("statements"),
             *(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditloom import defaults
 from auditloom.collection.events import accepted_events, audit_rows, select_batch
+from auditloom.collection.store import retained_audit
 from auditloom.functions.times import years_before
 from auditloom.reports import (
     access,
@@ -66,7 +67,7 @@ def legit_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count calls per hour and client from all audited events, without infrastructure hosts."""
     tables = Tables(spark, data_dir)
-    return access.transaction_summary(audit_rows(tables["trace_events"]), tables.settings())
+    return access.transaction_summary(retained_audit(tables), tables.settings())
 
 
 def transaction_summary_all_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

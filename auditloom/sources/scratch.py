@@ -27,18 +27,26 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        self._paths: dict[DataFrame, str] = {}
 
-    def table(self, frame: DataFrame) -> DataFrame:
-        """Write a frame and return it as read back."""
+    def table(self, frame: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
+        """Write a frame and return it as read back, then drop the earlier table it supersedes."""
         path = files.join(self._folder, uuid.uuid4().hex)
         frame.write.parquet(path)
-        return self._spark.read.schema(frame.schema).parquet(path)
+        written = self._spark.read.schema(frame.schema).parquet(path)
+        self._paths[written] = path
+        if superseding is not None:
+            self._remove(self._paths.pop(superseding))
+        return written
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_error: object) -> None:
-        system, location = files.locate(self._spark, self._folder)
+        self._remove(self._folder)
+
+    def _remove(self, own_path: str) -> None:
+        system, location = files.locate(self._spark, own_path)
         system.delete(location, True)
 
 

@@ -1,4 +1,4 @@
-"""Text exports of the catalog and plan-cache snapshots, in which binary values are hexadecimal."""
+"""Exports of the catalog and the plan cache. In text formats, binary values are hexadecimal."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -17,23 +17,23 @@ SNAPSHOT_TABLES = ("db_catalog", "query_stats", "sql_text", "exec_requests", "ex
 
 
 def export_snapshot(table: DataFrame, path: str, file_format: str = "json") -> None:
-    """Write a snapshot table as JSON lines or CSV."""
-    as_text = {name: hex_handle(name) for name in _binary_columns(table.schema)}
+    """Write a snapshot table as JSON lines, CSV or Parquet."""
+    as_text = {name: hex_handle(name) for name in _hexadecimal_columns(table.schema, file_format)}
     write_export(table.withColumns(as_text), path, file_format)
 
 
 def read_snapshot(
     spark: SparkSession, name: str, path: str, file_format: str = "json"
 ) -> DataFrame:
-    """A text export with the declared columns and types of the table ``name``."""
+    """An export, in any of Spark's file formats, with the columns and types of table ``name``."""
     schema = StructType.fromDDL(SCHEMAS[name])
-    binary = _binary_columns(schema)
+    binary = _hexadecimal_columns(schema, file_format)
     text_schema = ", ".join(
         f"{field.name} {'string' if field.name in binary else field.dataType.simpleString()}"
         for field in schema
     )
     exported = export_reader(spark, file_format, text_schema).load(path)
-    return exported.withColumns({name: binary_handle(name) for name in binary})
+    return exported.withColumns({column: binary_handle(column) for column in binary})
 
 
 def load_snapshots(
@@ -71,5 +71,6 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (profile(name, table) for name, table in tables.items()))
 
 
-def _binary_columns(schema: StructType) -> list[str]:
-    return [field.name for field in schema if field.dataType == BinaryType()]
+def _hexadecimal_columns(schema: StructType, file_format: str) -> list[str]:
+    is_text = file_format in ("csv", "json")
+    return [field.name for field in schema if is_text and field.dataType == BinaryType()]

@@ -84,11 +84,13 @@ class StoredTable:
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Make ``rows``, in their present order, the content of one partition."""
+        self._claim()
         content = rows.select([name for name in self._no_rows.columns if name != self._column])
         content.write.mode("overwrite").parquet(self._partition_path(value))
 
     def replace_partitions(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Overwrite the partitions that ``rows`` fall into, and keep the others."""
+        self._claim()
         column = self._column
         placed = rows.select(self._no_rows.columns).withColumn(column, self._partitioning.value)
         # Rebalancing gathers a quiet partition in one file and spreads a busy one over many tasks.
@@ -100,6 +102,13 @@ class StoredTable:
         replace_table(self._no_stored_rows, self._folder, self._name, [self._column])
         self.journal.write(Progress())
 
+    def _claim(self) -> None:
+        """Mark a new table as kept by this class, and refuse to write into anybody else's."""
+        bookkeeping = files.join(self.path, _BOOKKEEPING)
+        if files.exists(self._spark, self.path) and not files.exists(self._spark, bookkeeping):
+            raise FileExistsError(f"{self.path} is not a table of a store. Choose another folder.")
+        files.make_folder(self._spark, bookkeeping)
+
     def _partition_path(self, value: object) -> str:
         return files.join(self.path, f"{self._column}={value}")
 

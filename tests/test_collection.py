@@ -148,13 +148,23 @@ def test_a_store_never_overwrites_the_summary_it_starts_from(spark, tmp_path):
     data_dir = write_tables(tmp_path, stored_summary=[hour()])
     with pytest.raises(ValueError, match="apart from the source"):
         AuditStore(spark, data_dir, opening_dir=data_dir)
+    with pytest.raises(FileExistsError, match="not a table of a store"):
+        SummaryTable(spark, data_dir).add(trace(spark, FIRST), [1])
+    with pytest.raises(FileNotFoundError, match="left as it is"):
+        jobs.reset_store(spark, data_dir)
+
+
+def test_thousands_of_scattered_batch_numbers_are_remembered(spark, tmp_path):
+    events = trace(spark, [event(batch_id=3 * number, source_seq=number) for number in range(2000)])
+    audit = AuditTable(spark, tmp_path)
+    assert [audit.append(events.filter("batch_id > 0")), audit.append(events)] == [1999, 1]
 
 
 def test_reset_keeps_the_schemas_and_restarts_the_numbers(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", stored_summary=[hour("2024-01-01")])
     collection = AuditStore(spark, tmp_path / "store", opening_dir=data_dir)
     collection.collect(trace(spark, FIRST + SECOND))
-    collection.reset()
+    jobs.reset_store(spark, tmp_path / "store")
     for table in (collection.audit, collection.summary):
         stored = spark.read.parquet(table.path)
         assert stored.isEmpty()

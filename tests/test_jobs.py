@@ -2,6 +2,7 @@
 
 import re
 from importlib.resources import files
+from inspect import signature
 
 import pytest
 
@@ -9,7 +10,7 @@ from auditloom.cli import all_jobs
 from auditloom.plain_sql import plain_sql
 from tests.compare import assert_matches_sql, physical_plan
 
-JOBS = {name: job for name, job in all_jobs().items() if "sources" not in job.__module__}
+JOBS = {name: job for name, job in all_jobs().items() if "data_dir" in signature(job).parameters}
 SAME_RESULT = {
     "hourly_collection_cycle": ("collection", "collected_summary"),
     "stream_summary": ("collection", "collected_summary"),

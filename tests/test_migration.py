@@ -1,12 +1,13 @@
 """Migration planning: accounts, shares, permissions and the relocation of the audit."""
 
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from auditloom.collection.store import AuditStore
-from auditloom.migration import accounts, hosts, jobs, manifest, permissions
+from auditloom.migration import accounts, dependencies, hosts, jobs, manifest, permissions
 from auditloom.plain_sql import plain_sql
 from auditloom.sources.tables import Tables
 from tests.builders import (
@@ -179,3 +180,13 @@ def test_relocation_starts_the_target_afresh_and_leaves_the_source_alone(spark,
 
     with pytest.raises(ValueError, match="apart from the source"):
         jobs.relocate_audit_store(spark, source_dir, target_dir=source_dir)
+
+
+def test_a_host_that_uses_many_databases_counts_in_every_pair_once(spark):
+    names = [f"db{number:03d}" for number in range(70)]
+    rows = [hour(database_name=name, host_name=host) for name in names for host in ("a", "b")]
+    rows.append(hour(database_name=names[0], host_name="c"))
+    assert_rows(
+        dependencies.database_affinity(frame(spark, "stored_summary", rows)),
+        [(a, b, 2, 2 / 3 if a == names[0] else 1.0) for a, b in combinations(names, 2)],
+    )

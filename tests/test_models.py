@@ -7,12 +7,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from auditloom.models import habits, jobs, rhythms, toxicity
 from auditloom.sources.tables import Tables
-from tests.builders import frame, hour
+from tests.builders import at, event, frame, hour, statistic, write_tables
 from tests.compare import assert_rows, duckdb_over, rows_of
 
 
@@ -96,9 +95,30 @@ def test_the_classifier_ranks_unseen_statements_and_can_be_reloaded(spark, sampl
     reported = json.loads((tmp_path / "model" / "quality.json").read_text())
     assert reported["area_under_roc"] == pytest.approx(area, abs=0.005)
 
-    new_texts = frame(spark, "sql_text", [(b"", texts[rows[0].sql_handle])])
-    rescored = toxicity.score(PipelineModel.load(str(tmp_path / "model")), new_texts)
-    assert rescored.first().toxic_probability == pytest.approx(rows[0].toxic_probability)
+    known = min(rows, key=lambda row: len(texts[row.sql_handle]))
+    sent = [texts[known.sql_handle]] * 2 + ["x" * 1000 + "is cached", None]
+    other_server = write_tables(
+        tmp_path / "other",
+        trace_events=[event(text_data=text) for text in sent],
+        sql_text=[(b"a", "x" * 1000), (b"b", None)],
+    )
+    assert_rows(
+        jobs.screen_new_statements(spark, other_server, model_dir=str(tmp_path / "model")),
+        [("sales", sent[0], 2, at("10:00"), known.toxic_probability)],
+    )
+
+
+def test_screening_ranks_a_new_statement_like_its_cached_kin(spark, tmp_path):
+    texts = [f"delete from big where n < {n}" if n % 2 else f"select {n}" for n in range(80)]
+    data_dir = write_tables(
+        tmp_path,
+        sql_text=[(bytes([n]), text) for n, text in enumerate(texts)],
+        query_stats=[statistic(slowest=9 * (n % 2), sql_handle=bytes([n])) for n in range(80)],
+        trace_events=[event(text_data=text) for text in ["DELETE FROM new", "SELECT 99", *texts]],
+    )
+    screened = jobs.screen_new_statements(spark, data_dir)
+    risks = dict(screened.select("query_text", "toxic_probability").collect())
+    assert len(risks) == 2 and risks["SELECT 99"] < 0.5 < risks["DELETE FROM new"]
 
 
 def test_held_out_labels_do_not_influence_the_classifier(spark, awkward_dir):

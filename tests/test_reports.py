@@ -19,7 +19,7 @@ from auditloom.reports import (
 )
 from auditloom.settings import Settings
 from auditloom.sources.tables import Tables
-from tests.builders import AS_OF, INFRASTRUCTURE, at, frame, hour, settings, write_tables
+from tests.builders import AS_OF, INFRASTRUCTURE, at, event, frame, hour, settings, write_tables
 from tests.compare import assert_rows, duckdb_over, physical_plan
 
 
@@ -157,6 +157,14 @@ def test_the_access_report_reads_only_the_past_year_of_a_store(spark, tmp_path,
     assert report.count() == 1
 
 
+def test_calls_are_counted_from_the_audit_table_of_a_store(spark, tmp_path):
+    store_dir = write_tables(tmp_path, audit_settings=INFRASTRUCTURE)
+    events = [event(login_name=None), event(host_name="MON01", source_seq=2)]
+    store.AuditTable(spark, store_dir).append(frame(spark, "trace_events", events))
+    calls = jobs.transaction_summary(spark, store_dir)
+    assert_rows(calls, [(at("10:00"), "sales", "web1", None, "shop", 1)])
+
+
 def assert_close(estimate, exact):
     assert abs(estimate - exact) <= max(2, 0.05 * exact)
 

@@ -18,24 +18,7 @@ from tests.compare import assert_rows, rows_of
 from tests.failures import stopped_at
 
 # Pieces of text made up to trip text formats.
-TRICKY = [
-    '"',
-    '""',
-    "\\",
-    '\\"',
-    ",",
-    "\r",
-    "\n",
-    "\r\n",
-    " ",
-    "\t",
-    "#",
-    "null",
-    "\\N",
-    "é",
-    "📦",
-    "a",
-]
+TRICKY = [*'"\\,\r\n \t#é📦a\x00\x1a\x85\u2028\ufeff', '""', '\\"', "\r\n", "null", "\\N"]
 
 
 def tricky_events(count):
@@ -91,7 +74,7 @@ def test_foreign_exports_are_read_and_broken_records_reported(spark, tmp_path, c
     assert "2 unreadable trace records" in caplog.text
 
 
-@pytest.mark.parametrize("file_format", ["json", "csv"])
+@pytest.mark.parametrize("file_format", exports.FORMATS)
 def test_snapshots_come_back_with_their_types(spark, tmp_path, awkward_dir, file_format):
     originals = Tables(spark, awkward_dir)
     for name in snapshots.SNAPSHOT_TABLES:

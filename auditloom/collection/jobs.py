@@ -8,12 +8,13 @@ session's checkpoint folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.collection import events, quality, rollup
+from auditloom.collection import constraints, events, quality, rollup
+from auditloom.collection.audit import AuditTable, replace_latest_events
 from auditloom.collection.register import LastAccessRegister
-from auditloom.collection.store import AuditStore, AuditTable, replace_latest_events
-from auditloom.sources.exports import read_trace
+from auditloom.collection.store import AuditStore
+from auditloom.sources.exports import read_export
 from auditloom.sources.scratch import new_folder
-from auditloom.sources.tables import Tables
+from auditloom.sources.tables import Tables, table_path
 
 
 def hourly_collection_cycle(
@@ -21,16 +22,18 @@ def hourly_collection_cycle(
     data_dir: str,
     *,
     trace_dir: str | None = None,
+    file_format: str = "parquet",
+    crlf: bool = False,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Import every new batch of the trace, then add its counts to the stored hourly summary.
 
-    ``trace_dir`` names the Parquet trace files if they lie outside the data folder. Returns the
-    summary as stored. Batches that an earlier run collected change neither table.
+    ``trace_dir`` names the trace files if they lie outside the data folder. Returns the summary as
+    stored. Batches that an earlier run collected change neither table.
     """
-    trace = read_trace(spark, trace_dir) if trace_dir else Tables(spark, data_dir)["trace_events"]
+    trace_dir = trace_dir or table_path(data_dir, "trace_events")
     store = _open_store(spark, data_dir, store_dir)
-    store.collect(trace)
+    store.collect(read_export(spark.read, "trace_events", trace_dir, file_format, crlf))
     return store.summary.read()
 
 
@@ -65,23 +68,25 @@ def summarize_latest_batch(
     return summary.read()
 
 
+def balance_store(spark: SparkSession, data_dir: str, *, store_dir: str) -> DataFrame:
+    """Check day by day that a store's summary equals its opening hits plus its audit rows."""
+    return AuditStore(spark, store_dir).daily_balance(Tables(spark, data_dir)["stored_summary"])
+
+
 def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a stop between import and summary, and balance the recovered tables day by day.
 
     Works on a store of its own. Each restart opens it anew and knows only what is stored.
     """
-    tables = Tables(spark, data_dir)
-    trace, store_dir = tables["trace_events"], new_folder(spark, "store")
+    trace, store_dir = Tables(spark, data_dir)["trace_events"], new_folder(spark, "store")
     backlog, latest = events.split_latest_batch(trace)
-
     stopped = _open_store(spark, data_dir, store_dir)
     stopped.collect(backlog)
     stopped.audit.append(latest)
 
-    AuditStore(spark, store_dir).collect(trace)
-    idle = AuditStore(spark, store_dir)
-    idle.collect(trace)
-    return idle.daily_balance(tables["stored_summary"])
+    hourly_collection_cycle(spark, data_dir, store_dir=store_dir)  # finds the unfinished batch
+    hourly_collection_cycle(spark, data_dir, store_dir=store_dir)  # finds nothing to do
+    return balance_store(spark, data_dir, store_dir=store_dir)
 
 
 def reset_store(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -126,7 +131,8 @@ def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the legacy summary insert, to reconcile summaries that were built with it."""
-    return rollup.distinct_summary_rows(events.audit_rows(Tables(spark, data_dir)["trace_events"]))
+    accepted = events.accepted_events(Tables(spark, data_dir)["trace_events"])
+    return rollup.distinct_summary_rows(accepted)
 
 
 def summary_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +150,10 @@ def import_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the input rows that break each key, not-null and width rule of the stored tables."""
     tables = Tables(spark, data_dir)
-    return quality.constraint_violations(tables["trace_events"], tables["stored_summary"])
+    trace, summary = tables["trace_events"], tables["stored_summary"]
+    of_trace = constraints.count_violations(trace, constraints.TRACE_CONSTRAINTS)
+    of_summary = constraints.count_violations(summary, constraints.SUMMARY_CONSTRAINTS)
+    return of_trace.unionByName(of_summary)
 
 
 def summary_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.collection.events import AUDIT_WIDTHS, in_user_database, is_complete, is_tracer
-from auditloom.collection.rollup import SUMMARY_HOST_WIDTH, SUMMARY_LOGIN_WIDTH, summary_name
-from auditloom.functions.names import fold, folded
-from auditloom.functions.numbers import or_zero
+from auditloom.collection.events import in_user_database, is_complete, is_tracer
+from auditloom.collection.rollup import summary_name
+from auditloom.functions.names import fold
 from auditloom.functions.times import hour_number, hour_start
 from auditloom.operators.ordering import GlobalOrder
 from auditloom.sources.schemas import PATH
 from auditloom.sources.scratch import Scratch
 
-# The constraints that a relational copy of the audit and summary tables would enforce.
-_NOT_NULL = ("host_name", "login_name", "database_name", "database_id", "start_time")
-_WIDTHS = (
-    ("host_name", SUMMARY_HOST_WIDTH),
-    ("login_name", SUMMARY_LOGIN_WIDTH),
-    *AUDIT_WIDTHS.items(),
-)
-
 
 def import_counts(trace: DataFrame) -> DataFrame:
     """Account for each batch's raw rows: imported, or dropped for the first reason to apply."""
@@ -42,23 +33,6 @@ def import_counts(trace: DataFrame) -> DataFrame:
     )
 
 
-def constraint_violations(trace: DataFrame, summary: DataFrame) -> DataFrame:
-    """How many rows break each not-null, width and key rule; 0 where a rule holds."""
-    breaks = {f"not_null:{column}": F.isnull(column) for column in _NOT_NULL}
-    breaks |= {f"width:{column}:{width}": F.length(column) > width for column, width in _WIDTHS}
-    row_rules = trace.agg(*(F.count_if(test).alias(rule) for rule, test in breaks.items()))
-
-    def key_rule(rule: str, table: DataFrame, *key: Column | str) -> DataFrame:
-        surplus = or_zero(F.sum(F.col("count") - 1))
-        return table.groupBy(*key).count().select(F.lit(rule), surplus)
-
-    return (
-        row_rules.unpivot([], list(breaks), "rule_name", "violations")
-        .union(key_rule("key:trace_events", trace, "source_seq"))
-        .union(key_rule("key:stored_summary", summary, "date_hour", *folded(*PATH)))
-    )
-
-
 def summary_key_collisions(events: DataFrame) -> DataFrame:
     """The summary names that stand for several different names, through cutting or for null."""
     spellings = events.groupBy(*PATH).agg(F.count("*").alias("event_count"))

@@ -3,53 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.collection.rollup import summary_path
-from auditloom.functions.names import folded
-from auditloom.functions.times import hour_bucket
+from auditloom.collection.rollup import fold_summary, keyed_hits
 from auditloom.sources.schemas import PATH, PATH_SCHEMA
-from auditloom.sources.stored import MergedTable
+from auditloom.sources.stored import RegisterTable
 
-_SCHEMA = f"{PATH_SCHEMA}, last_access timestamp_ntz, inserted_by int, changed_by int"
 
-
-class LastAccessRegister:
-    """One row per access path, noting which upsert inserted it and which last changed it."""
+class LastAccessRegister(RegisterTable):
+    """One row per access path, with the ``outcome`` of the last upsert: inserted, updated, kept."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergedTable(spark, folder, "last_access", _SCHEMA, PATH)
+        schema = f"{PATH_SCHEMA}, last_access timestamp_ntz, outcome string"
+        super().__init__(spark, folder, "last_access", schema, _apply_changes)
 
     def start_from(self, summary: DataFrame) -> None:
         """On first use, enter every path of a summary with its latest hour."""
-        paths = summary.groupBy(*folded(*PATH)).agg(F.max("date_hour").alias("last_access"))
-        self._table.start_from(paths.withColumns({"inserted_by": F.lit(0), "changed_by": F.lit(0)}))
+        self.merge(_entries(fold_summary(summary), outcome="kept"), batch_ids=())
 
     def upsert(self, events: DataFrame) -> None:
         """Enter new paths and move known ones forward. Late or repeated events change nothing."""
-        number = self._last_upsert() + 1
-        changes = events.groupBy(*summary_path()).agg(
-            hour_bucket(F.max("start_time")).alias("seen")
-        )
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            is_change = F.isnull("last_access") | (F.col("seen") > F.col("last_access"))
-            return stored.join(changes, list(PATH), "full").select(
-                *PATH,
-                F.greatest("last_access", "seen").alias("last_access"),
-                F.coalesce("inserted_by", F.lit(number)).alias("inserted_by"),
-                F.when(is_change, number).otherwise(F.col("changed_by")).alias("changed_by"),
-            )
-
-        self._table.merge(changes, [number], combine)
-
-    def read(self) -> DataFrame:
-        """The register, with the ``outcome`` of the last upsert: inserted, updated or kept."""
-        number = max(self._last_upsert(), 1)
-        outcome = (
-            F.when(F.col("inserted_by") == number, "inserted")
-            .when(F.col("changed_by") == number, "updated")
-            .otherwise("kept")
-        )
-        return self._table.read().select(*PATH, "last_access", outcome.alias("outcome"))
-
-    def _last_upsert(self) -> int:
-        return max(self._table.recover(), default=0)
+        number = max(self.recover(), default=0) + 1
+        self.merge(_entries(keyed_hits(events), outcome=None), [number])
+
+
+def _entries(hours: DataFrame, outcome: str | None) -> DataFrame:
+    last_access = F.col("date_hour").alias("last_access")
+    return hours.select(*PATH, last_access, F.lit(outcome).cast("string").alias("outcome"))
+
+
+def _apply_changes(entries: DataFrame) -> DataFrame:
+    """One row per path, from registered rows and from changes, which have no outcome yet."""
+    registered = F.max(F.when(F.isnotnull("outcome"), F.col("last_access")))
+    latest = F.max("last_access")
+    outcome = (
+        F.when(registered.isNull(), "inserted")
+        .when(latest > registered, "updated")
+        .otherwise("kept")
+    )
+    return entries.groupBy(*PATH).agg(latest.alias("last_access"), outcome.alias("outcome"))

@@ -1,12 +1,14 @@
 """Hourly counts of audit rows, and how they are added to the running summary."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditloom.collection.events import AUDIT_WIDTHS
+from auditloom.collection.events import AUDIT_WIDTHS, normalize_events
 from auditloom.functions.names import fold, folded, keep_left, keep_right, or_blank
 from auditloom.functions.numbers import or_zero
-from auditloom.functions.times import hour_bucket
+from auditloom.functions.times import slot_start
 from auditloom.operators.joins import skew_join
 from auditloom.sources.schemas import PATH, SUMMARY_KEY
 
@@ -28,8 +30,23 @@ def summary_path() -> list[Column]:
 
 
 def event_hour() -> Column:
-    """The hour in which an event counts, however late it arrives."""
-    return hour_bucket("start_time").alias("date_hour")
+    """The hour in which an accepted event counts, however late it arrives."""
+    return slot_start("start_time", timedelta(hours=1)).alias("date_hour")
+
+
+def keyed_hits(events: DataFrame, *also_by: str) -> DataFrame:
+    """Each accepted event as a summary row of one hit."""
+    return events.select(*also_by, event_hour(), *summary_path(), F.lit(1).alias("hits"))
+
+
+def sum_hits(rows: DataFrame) -> DataFrame:
+    """Add up ``hits`` by all other columns.
+
+    Over stored and new rows together this is the merge: matched keys add, new keys insert and the
+    others stay.
+    """
+    key = [column for column in rows.columns if column != "hits"]
+    return rows.groupBy(*key).agg(F.sum("hits").alias("hits"))
 
 
 def hourly_rollup(events: DataFrame, *also_by: str) -> DataFrame:
@@ -37,15 +54,19 @@ def hourly_rollup(events: DataFrame, *also_by: str) -> DataFrame:
 
     Names are shortened before counting, so names that become equal share a row and no hit is lost.
     """
-    return events.groupBy(*also_by, event_hour(), *summary_path()).agg(F.count("*").alias("hits"))
+    return sum_hits(keyed_hits(events, *also_by))
+
 
+def hourly_calls(events: DataFrame) -> DataFrame:
+    """Count accepted events as ``calls`` per hour and folded path as the audit table keeps it.
 
-def hourly_calls(audit: DataFrame) -> DataFrame:
-    """Count audit rows as ``calls`` per hour and folded path, at full width and keeping nulls."""
-    return audit.groupBy(event_hour(), *folded(*PATH)).agg(F.count("*").alias("calls"))
+    Unlike in the summary, host and login are not shortened further and null stays null.
+    """
+    audited = normalize_events(events)
+    return audited.groupBy(event_hour(), *folded(*PATH)).agg(F.count("*").alias("calls"))
 
 
-def distinct_summary_rows(audit: DataFrame) -> DataFrame:
+def distinct_summary_rows(events: DataFrame) -> DataFrame:
     """The rows that the legacy summary insert produced, for reconciling old summaries.
 
     It counted first, shortened the names afterwards and kept the distinct rows, so it lost hits
@@ -56,18 +77,12 @@ def distinct_summary_rows(audit: DataFrame) -> DataFrame:
         "login_name": or_blank(keep_right("login_name", SUMMARY_LOGIN_WIDTH)),
         "application_name": or_blank("application_name"),
     }
-    return hourly_calls(audit).withColumns(shortened).withColumnRenamed("calls", "hits").distinct()
+    return hourly_calls(events).withColumns(shortened).withColumnRenamed("calls", "hits").distinct()
 
 
 def fold_summary(summary: DataFrame) -> DataFrame:
-    """A summary of mixed spelling with one row per folded key."""
-    return summary.groupBy("date_hour", *folded(*PATH)).agg(F.sum("hits").alias("hits"))
-
-
-def merge_summary(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``hits`` by all other columns: matched keys add, new keys insert, the others stay."""
-    key = [column for column in counts.columns if column != "hits"]
-    return stored.unionByName(counts).groupBy(*key).agg(F.sum("hits").alias("hits"))
+    """A summary of mixed spelling with its names folded. Rows may then share a key."""
+    return summary.select("date_hour", *folded(*PATH), "hits")
 
 
 def merge_changes(summary: DataFrame, events: DataFrame) -> DataFrame:
@@ -77,9 +92,7 @@ def merge_changes(summary: DataFrame, events: DataFrame) -> DataFrame:
     after. The running total sees one row per batch of a key, whatever the key's traffic.
     """
     touched_hours = events.select(event_hour()).distinct()
-    opening = skew_join(summary, touched_hours, ["date_hour"], "left_semi").select(
-        F.lit(None).cast("long").alias("batch_id"), "date_hour", *folded(*PATH), "hits"
-    )
+    opening = fold_summary(skew_join(summary, touched_hours, ["date_hour"], "left_semi"))
     before = (
         Window.partitionBy(*SUMMARY_KEY)
         .orderBy(F.asc_nulls_first("batch_id"))
@@ -87,7 +100,7 @@ def merge_changes(summary: DataFrame, events: DataFrame) -> DataFrame:
     )
     return (
         hourly_rollup(events, "batch_id")
-        .unionByName(opening)
+        .unionByName(opening, allowMissingColumns=True)
         .withColumn("old_hits", F.sum("hits").over(before))
         .filter(F.isnotnull("batch_id"))
         .select(

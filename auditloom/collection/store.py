@@ -1,124 +1,25 @@
 """The audit store: the stored audit and summary tables, and the cycle that fills them."""
 
 import logging
-from collections.abc import Collection
 from functools import partial, reduce
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.collection import rollup
-from auditloom.collection.events import audit_rows
+from auditloom.collection.audit import AuditTable
+from auditloom.collection.summary import SummaryTable
 from auditloom.functions.numbers import or_zero
 from auditloom.functions.times import day_of
-from auditloom.operators.ordering import GlobalOrder
-from auditloom.sources import files
-from auditloom.sources.journal import Progress, consecutive_runs
-from auditloom.sources.schemas import SCHEMAS, SUMMARY_KEY
-from auditloom.sources.scratch import Scratch
-from auditloom.sources.stored import (
-    MergedTable,
-    StoredTable,
-    by_day,
-    by_month,
-    by_number,
-    table_journal,
-)
-from auditloom.sources.tables import Tables, store_table, table_path
 
 log = logging.getLogger(__name__)
 
-AUDIT_TABLE = "audit_events"
-SUMMARY_TABLE = "stored_summary"
-LATEST_EVENTS_TABLE = "latest_events"
 
-# What the audit keeps of an event, apart from its numbers.
-EVENT_SCHEMA = (
-    "host_name string, application_name string, login_name string, start_time timestamp_ntz, "
-    "database_name string, database_id bigint, text_data string"
-)
-_EVENT_ORDER = ("batch_id", "start_time", "source_seq")
-
-# A summary that opens smaller than this would fall into hundreds of tiny daily files.
-DAILY_PARTITIONS_FROM_BYTES = 128 << 20
-
-
-class AuditTable(StoredTable):
-    """One numbered row per accepted event.
+class AuditStore:
+    """A data folder that holds an audit table and the summary kept from it.
 
-    Each import is a partition: one batch in the hourly routine, and many in a backfill.
+    On first use the summary starts from the one in ``opening_dir``, or else empty.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = f"id bigint, batch_id bigint, {EVENT_SCHEMA}, event_date date"
-        super().__init__(spark, folder, AUDIT_TABLE, schema, by_number("import_id"))
-
-    def batches(self) -> frozenset[int]:
-        """The batches whose import is complete."""
-        return self.journal.read().done
-
-    def read_batches(self, batch_ids: frozenset[int]) -> DataFrame:
-        """The rows of some batches. The imports before the oldest of them are not opened."""
-        newest_first = range(len(self.journal), 0, -1)
-        imports = takewhile(lambda number: self.journal.read(number).done & batch_ids, newest_first)
-        return self.read(imports).filter(_in_batches(batch_ids))
-
-    def append(self, trace: DataFrame) -> int:
-        """Import the batches of a trace that are not in the table yet; return the rows added.
-
-        A batch is imported once, so the trace must hold it whole. Ids continue from the last import
-        without gaps, by batch and then by time. An import that was stopped is simply done again.
-        """
-        progress, import_id = self.journal.read(), len(self.journal) + 1
-        events = audit_rows(trace.filter(~_in_batches(progress.done))).drop("spid")
-        if events.isEmpty():
-            log.info("0 rows imported: the trace has no new batch.")
-            return 0
-
-        with Scratch(self._spark) as scratch:
-            order = GlobalOrder(events, _EVENT_ORDER, scratch)
-            numbered = order.rows.withColumns(
-                {"id": order.row_number(progress.last_id + 1), "event_date": day_of("start_time")}
-            )
-            self.replace_partition(import_id, numbered.sortWithinPartitions("id"))
-            batch_sizes = dict(order.rows.groupBy("batch_id").count().collect())
-
-        imported = sum(batch_sizes.values())
-        done = progress.done.union(batch_sizes)
-        self.journal.write(Progress(done, last_id=progress.last_id + imported))
-        log.info("%d rows imported from %d new batches.", imported, len(batch_sizes))
-        return imported
-
-
-class SummaryTable(MergedTable):
-    """Hits per hour and folded access path, partitioned by day or, if small, by month."""
-
-    def __init__(self, spark: SparkSession, folder: str, opening_dir: str | None = None):
-        """On first use the table starts from the summary in ``opening_dir``, or else empty."""
-        path, monthly = table_path(folder, SUMMARY_TABLE), by_month("date_hour")
-        takes_over = opening_dir and table_journal(spark, folder, SUMMARY_TABLE).is_empty()
-        if takes_over:
-            opening_path = table_path(opening_dir, SUMMARY_TABLE)
-            files.refuse_overlap(spark, opening_path, path)
-            is_small = files.size(spark, opening_path) < DAILY_PARTITIONS_FROM_BYTES
-        else:
-            is_small = files.matches_any(spark, files.join(path, f"{monthly.column}=*"))
-
-        partitioning = monthly if is_small else by_day("date_hour")
-        schema = SCHEMAS[SUMMARY_TABLE]
-        super().__init__(spark, folder, SUMMARY_TABLE, schema, SUMMARY_KEY, partitioning)
-        if takes_over:
-            self.start_from(rollup.fold_summary(Tables(spark, opening_dir)[SUMMARY_TABLE]))
-
-    def add(self, events: DataFrame, batch_ids: Collection[int]) -> None:
-        """Count the accepted events of some batches in, unless that has been done before."""
-        self.merge(rollup.hourly_rollup(events), batch_ids, rollup.merge_summary)
-
-
-class AuditStore:
-    """A data folder that holds an audit table and the summary kept from it."""
-
     def __init__(self, spark: SparkSession, folder: str, opening_dir: str | None = None):
         self.audit = AuditTable(spark, folder)
         self.summary = SummaryTable(spark, folder, opening_dir)
@@ -137,8 +38,7 @@ class AuditStore:
     def summarize(self) -> None:
         """Add every imported batch that the summary lacks, including any a stopped run left."""
         pending = self.audit.batches() - self.summary.recover()
-        if pending:
-            self.summary.add(self.audit.read_batches(pending), pending)
+        self.summary.add(self.audit.read_batches(pending), pending)
         log.info("%d batches summarized.", len(pending))
 
     def reset(self) -> None:
@@ -156,44 +56,10 @@ class AuditStore:
         ledger = reduce(
             partial(DataFrame.unionByName, allowMissingColumns=True),
             [
-                amounts(self.audit.read(), "start_time", F.lit(1), "audit_rows"),
+                amounts(self.audit.read(), "event_date", F.lit(1), "audit_rows"),
                 amounts(opening_summary, "date_hour", F.col("hits"), "earlier_hits"),
                 amounts(self.summary.read(), "date_hour", F.col("hits"), "summary_hits"),
             ],
         )
         totals = [or_zero(F.sum(name)).alias(name) for name in ledger.columns[1:]]
         return ledger.groupBy("event_date").agg(*totals)
-
-
-def retained_audit(tables: Tables) -> DataFrame:
-    """A folder's audit table if it is a store, and otherwise its trace as it would be imported."""
-    if files.exists(tables.spark, table_path(tables.folder, AUDIT_TABLE)):
-        reader = tables.spark.read.schema(EVENT_SCHEMA)
-        return reader.parquet(table_path(tables.folder, AUDIT_TABLE))
-    return audit_rows(tables["trace_events"])
-
-
-def replace_latest_events(trace: DataFrame, folder: str) -> DataFrame:
-    """Import in the older mode: the table keeps only this import, and no statement texts."""
-    events = audit_rows(trace).drop("spid", "text_data")
-    kept = [
-        "host_name",
-        "application_name",
-        "login_name",
-        "start_time",
-        "database_name",
-        "database_id",
-    ]
-    with Scratch(trace.sparkSession) as scratch:
-        order = GlobalOrder(events, _EVENT_ORDER, scratch)
-        numbered = order.rows.select(order.row_number().alias("id"), *kept)
-        stored = store_table(numbered.sortWithinPartitions("id"), folder, LATEST_EVENTS_TABLE)
-    log.info("%d rows imported in place of the earlier ones.", stored.count())
-    return stored
-
-
-def _in_batches(batch_ids: Collection[int]) -> Column:
-    """Range tests, which let the scan skip the files of other batches."""
-    # As SQL text, since the parser nests a long chain of ORs evenly and Python would not.
-    tests = (f"batch_id BETWEEN {first} AND {last}" for first, last in consecutive_runs(batch_ids))
-    return F.expr(" OR ".join(tests) or "false")

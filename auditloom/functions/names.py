@@ -4,13 +4,21 @@ Two names mean the same when they are equal *folded*: without trailing spaces an
 Accents and leading spaces matter.
 """
 
+import re
 from collections.abc import Iterable
+from functools import reduce
+from itertools import product
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from auditloom.functions import ColumnOrName, as_column
 
+# Leading characters that have no spelling but their ASCII upper and lower case. That rules out
+# "i" and "k", to which the dotted capital I and the kelvin sign fold as well.
+_PLAIN_START = re.compile(r"[a-hjl-z0-9_]{0,3}")
+
 
 def fold(name: ColumnOrName) -> Column:
     """The form in which a name is compared and reported."""
@@ -32,6 +40,18 @@ def is_one_of(name: ColumnOrName, names: Iterable[str]) -> Column:
     return F.coalesce(fold(name).isin(sorted({fold_text(each) for each in names})), F.lit(False))
 
 
+def is_named(column: str, name: str) -> Column:
+    """Whether a stored column holds one name, in a form that lets the scan skip other names.
+
+    File statistics cannot answer a test on the folded column. They can answer whether it starts
+    with one of the few spellings of the name's first letters, so that is tested as well.
+    """
+    start = _PLAIN_START.match(fold_text(name)).group()
+    spellings = product(*(sorted({letter, letter.upper()}) for letter in start))
+    may_match = reduce(or_, (F.col(column).startswith("".join(each)) for each in spellings))
+    return may_match & (fold(column) == fold_text(name))
+
+
 def keep_left(text: ColumnOrName, width: int) -> Column:
     """The first ``width`` characters. Most texts have fewer bytes and need not be decoded."""
     text = as_column(text)
@@ -40,7 +60,8 @@ def keep_left(text: ColumnOrName, width: int) -> Column:
 
 def keep_right(text: ColumnOrName, width: int) -> Column:
     """The last ``width`` characters."""
-    return F.substring(text, -width, width)
+    text = as_column(text)
+    return F.when(F.octet_length(text) > width, F.substring(text, -width, width)).otherwise(text)
 
 
 def or_blank(text: ColumnOrName) -> Column:

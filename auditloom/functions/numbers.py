@@ -12,6 +12,12 @@ def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return F.when(divisor != 0, F.call_function("div", dividend, divisor))
 
 
+def reaches_multiple(number: ColumnOrName, factor: int, base: ColumnOrName) -> Column:
+    """Whether ``number >= factor * base`` for a positive factor, even if the product overflows."""
+    multiple = F.try_multiply(base, F.lit(factor))
+    return F.coalesce(as_column(number) >= multiple, as_column(base) < 0)
+
+
 def wide(number: ColumnOrName) -> Column:
     """A ``bigint`` as an exact decimal, so that its sums and products may exceed 64 bits."""
     return as_column(number).cast("decimal(19,0)")

@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from auditloom.functions import ColumnOrName, as_column
-from auditloom.functions.numbers import whole_quotient
 
 _EPOCH = datetime(1970, 1, 1)
 
@@ -57,10 +56,13 @@ def hour_start(number: ColumnOrName) -> Column:
     return F.timestamp_add("HOUR", number, moment(_EPOCH))
 
 
-def slot_number(time: ColumnOrName, length: timedelta) -> Column:
-    """Cut time into consecutive slots of a whole number of seconds and number them."""
-    seconds = (as_column(time) - moment(datetime.min)).cast("long")
-    return whole_quotient(seconds, F.lit(int(length.total_seconds())))
+def slot_start(time: ColumnOrName, length: timedelta) -> Column:
+    """The start of the tumbling window of a whole number of seconds in which a time lies.
+
+    This is plain arithmetic and several times faster than :func:`hour_bucket`. As with any time
+    window, Spark allows one per projection and drops the rows whose time is null.
+    """
+    return F.window(time, f"{int(length.total_seconds())} seconds")["start"]
 
 
 def as_instant(time: ColumnOrName) -> Column:

@@ -11,6 +11,10 @@ LOCAL_USER = "local_user"
 DB_LOGIN = "db_login"
 GROUP = "group"
 
+# How the operating system's own accounts begin, as logins and as group members.
+_BUILT_IN_LOGIN = "nt "
+_BUILT_IN_MEMBER = "nt"
+
 
 def is_kind(*kinds: str) -> Column:
     """Whether a principal is of one of the kinds."""
@@ -22,13 +26,7 @@ def active_principals(principals: DataFrame) -> DataFrame:
 
     A host collected twice may disagree with itself; one row that qualifies is enough.
     """
-    is_built_in = F.col("is_system").eqNullSafe(True) | fold("principal_name").startswith("nt ")
-    qualifies = F.col("is_enabled") & (is_kind(LOCAL_USER) | (is_kind(DB_LOGIN) & ~is_built_in))
-    return (
-        principals.filter(qualifies)
-        .select(*folded("host_name"), "principal_kind", *folded("principal_name"))
-        .distinct()
-    )
+    return _active_rows(principals).distinct()
 
 
 def direct_members(principals: DataFrame) -> DataFrame:
@@ -51,26 +49,20 @@ def classify_memberships(principals: DataFrame, domain_prefix: str) -> DataFrame
     A member is a domain account if its name is qualified and not built in, and a local one if it
     lacks the domain prefix. The tests overlap, so a member may have both classes or neither.
     """
-    member = F.col("member_name")
-    classes = F.array(
-        F.when(member.contains("\\") & ~member.startswith("nt"), "domain"),
-        F.when(~member.startswith(fold_text(domain_prefix)), "local"),
-    )
-    classified = direct_members(principals).withColumn("member_class", F.explode(classes))
-    return classified.filter(F.isnotnull("member_class")).distinct()
+    return _classified_rows(principals, domain_prefix).distinct()
 
 
 def account_migration_plan(
     principals: DataFrame, moves: DataFrame, domain_prefix: str
 ) -> DataFrame:
     """What to create on each moving host's target, with its own accounts renamed to the target."""
-    accounts = active_principals(principals).select(
+    accounts = _active_rows(principals).select(
         F.col("host_name").alias("source_host"),
         F.col("principal_kind").alias("item_kind"),
         F.lit(None).cast("string").alias("group_name"),
         F.col("principal_name").alias("account_name"),
     )
-    memberships = classify_memberships(principals, domain_prefix).select(
+    memberships = _classified_rows(principals, domain_prefix).select(
         F.col("host_name").alias("source_host"),
         F.concat("member_class", F.lit("_member")).alias("item_kind"),
         "group_name",
@@ -82,3 +74,22 @@ def account_migration_plan(
         .select("source_host", "target_host", "item_kind", "group_name", "account_name")
         .distinct()
     )
+
+
+def _active_rows(principals: DataFrame) -> DataFrame:
+    name = fold("principal_name")
+    is_built_in = F.col("is_system").eqNullSafe(True) | name.startswith(_BUILT_IN_LOGIN)
+    qualifies = F.col("is_enabled") & (is_kind(LOCAL_USER) | (is_kind(DB_LOGIN) & ~is_built_in))
+    return principals.filter(qualifies).select(
+        *folded("host_name"), "principal_kind", name.alias("principal_name")
+    )
+
+
+def _classified_rows(principals: DataFrame, domain_prefix: str) -> DataFrame:
+    member = F.col("member_name")
+    classes = F.array(
+        F.when(member.contains("\\") & ~member.startswith(_BUILT_IN_MEMBER), "domain"),
+        F.when(~member.startswith(fold_text(domain_prefix)), "local"),
+    )
+    classified = direct_members(principals).withColumn("member_class", F.explode(classes))
+    return classified.filter(F.isnotnull("member_class"))

@@ -9,42 +9,34 @@ from auditloom.operators.graphs import shortest_paths
 from auditloom.operators.joins import fan_out_join, skew_join
 from auditloom.sources.scratch import Scratch
 
+_MEMBERSHIP = ("group_name", "member_name")
+
 
 class GroupDirectory:
     """The fleet's groups, each named ``host\\group``, and who belongs to them.
 
-    Nesting is resolved among the groups alone, to any depth and through cycles. The far more
+    Nesting is resolved once, among the groups alone, to any depth and through cycles. The far more
     numerous accounts are attached in a single join afterwards.
     """
 
-    def __init__(self, principals: DataFrame, scratch: Scratch):
+    def __init__(self, principals: DataFrame):
+        self._scratch = Scratch(principals.sparkSession)
         name = F.concat(account_prefix(fold("host_name")), fold("principal_name"))
         self._names = principals.filter(is_kind(GROUP)).select(name.alias("name")).distinct()
+
         listed = direct_members(principals).select(
             F.concat(account_prefix("host_name"), "group_name").alias("group_name"), "member_name"
         )
-        members = scratch.table(self.mark_groups(listed.distinct(), "member_name"))
-        nesting = members.filter("is_group").select(
-            F.col("group_name").alias("source"), F.col("member_name").alias("target")
-        )
-        self._subgroups = shortest_paths(nesting, scratch).withColumnsRenamed(
-            {"source": "group_name", "target": "member_name"}
-        )
-        self._direct_accounts = members.filter(~F.col("is_group")).select(
-            "group_name", "member_name"
-        )
-
-    def mark_groups(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add ``is_group``: whether the folded name in ``column`` is that of a group."""
-        groups = self._names.select(F.col("name").alias(column), F.lit(True).alias("is_group"))
-        return skew_join(rows, groups, [column], "left").withColumn(
-            "is_group", F.isnotnull("is_group")
-        )
+        members = self._scratch.table(self._mark_groups(listed.distinct(), "member_name"))
+        nesting = members.filter("is_group").select(*_MEMBERSHIP).toDF("source", "target")
+        self._subgroups = shortest_paths(nesting, self._scratch).toDF(*_MEMBERSHIP, "depth")
+        self._direct_accounts = members.filter(~F.col("is_group")).select(*_MEMBERSHIP)
 
     def members(self) -> DataFrame:
         """Every group with all groups and accounts in it, and the fewest steps as ``depth``."""
         subgroups = self._subgroups.withColumn("is_group", F.lit(True))
-        return subgroups.unionByName(self.accounts().withColumn("is_group", F.lit(False)))
+        accounts = self._accounts(self._direct_accounts, self._subgroups)
+        return subgroups.unionByName(accounts.withColumn("is_group", F.lit(False)))
 
     def cycles(self) -> DataFrame:
         """The groups that contain one another, with the smallest name and the size of each ring."""
@@ -59,20 +51,37 @@ class GroupDirectory:
             )
         )
 
-    def accounts(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The accounts at any depth of every group, or of the ``group_name`` rows in ``wanted``."""
-        direct, subgroups = self._direct_accounts, self._subgroups
-        if wanted is not None:
-            direct, subgroups = (
-                skew_join(rows, wanted, ["group_name"], "left_semi") for rows in (direct, subgroups)
-            )
+    def pass_on(self, grants: DataFrame) -> DataFrame:
+        """Replace each row whose ``account_name`` is a group by one for every account in it.
+
+        Only the groups that the rows name are expanded.
+        """
+        marked = self._scratch.table(self._mark_groups(grants, "account_name"))
+        to_groups = marked.filter("is_group").withColumnRenamed("account_name", "group_name")
+        named = to_groups.select("group_name").distinct()
+        accounts = self._accounts(
+            skew_join(self._direct_accounts, named, ["group_name"], "left_semi"),
+            skew_join(self._subgroups, named, ["group_name"], "left_semi"),
+        ).select("group_name", F.col("member_name").alias("account_name"))
+        inherited = fan_out_join(to_groups, self._scratch.table(accounts), "group_name")
+        direct = marked.filter(~F.col("is_group"))
+        return inherited.select(grants.columns).unionByName(direct.select(grants.columns))
+
+    def _mark_groups(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add ``is_group``: whether the folded name in ``column`` is that of a group."""
+        groups = self._names.select(F.col("name").alias(column), F.lit(True).alias("is_group"))
+        marked = skew_join(rows, groups, [column], "left")
+        return marked.withColumn("is_group", F.isnotnull("is_group"))
+
+    def _accounts(self, direct: DataFrame, subgroups: DataFrame) -> DataFrame:
+        """Some groups' direct accounts together with those of their subgroups, each once."""
         inherited = fan_out_join(
             subgroups.withColumnRenamed("member_name", "subgroup"),
             self._direct_accounts.withColumnRenamed("group_name", "subgroup"),
             "subgroup",
-        ).select("group_name", "member_name", (F.col("depth") + 1).alias("depth"))
+        ).select(*_MEMBERSHIP, (F.col("depth") + 1).alias("depth"))
         return (
             inherited.unionByName(direct.withColumn("depth", F.lit(1)))
-            .groupBy("group_name", "member_name")
+            .groupBy(*_MEMBERSHIP)
             .agg(F.min("depth").alias("depth"))
         )

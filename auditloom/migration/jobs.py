@@ -12,12 +12,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from auditloom import defaults
-from auditloom.migration import accounts, dependencies, hosts, manifest, permissions
+from auditloom.migration import access, accounts, dependencies, hosts, manifest, permissions
 from auditloom.migration.groups import GroupDirectory
 from auditloom.migration.relocation import relocate_store
 from auditloom.reports import filters
 from auditloom.sources.schemas import SCHEMAS
-from auditloom.sources.scratch import Scratch, new_folder
+from auditloom.sources.scratch import new_folder
 from auditloom.sources.tables import Tables, store_table
 
 log = logging.getLogger(__name__)
@@ -44,12 +44,12 @@ def classify_memberships(
 
 def nested_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand nested local and domain groups to every direct and indirect member."""
-    return GroupDirectory(Tables(spark, data_dir)["host_principals"], Scratch(spark)).members()
+    return GroupDirectory(Tables(spark, data_dir)["host_principals"]).members()
 
 
 def group_nesting_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rings of groups that contain one another, so that a grant to one reaches them all."""
-    return GroupDirectory(Tables(spark, data_dir)["host_principals"], Scratch(spark)).cycles()
+    return GroupDirectory(Tables(spark, data_dir)["host_principals"]).cycles()
 
 
 def account_migration_plan(
@@ -147,9 +147,24 @@ def orphaned_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def effective_share_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each account's share-level access through nested groups; denies take precedence."""
     tables = Tables(spark, data_dir)
-    return permissions.effective_share_access(
-        tables["file_shares"], tables["acl_entries"], tables["host_principals"]
-    )
+    directory = GroupDirectory(tables["host_principals"])
+    return access.effective_share_access(tables["file_shares"], tables["acl_entries"], directory)
+
+
+def effective_folder_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out each account's rights on shared folders through nested groups, less any denied."""
+    tables = Tables(spark, data_dir)
+    directory = GroupDirectory(tables["host_principals"])
+    return access.effective_folder_access(tables["file_shares"], tables["acl_entries"], directory)
+
+
+def folder_rights_lost(
+    spark: SparkSession, data_dir: str, *, host_map: str | None = None
+) -> DataFrame:
+    """Find the folder rights and denies that a move drops, as later entries replace earlier."""
+    tables = Tables(spark, data_dir)
+    moves = hosts.host_moves(_read_host_map(spark, data_dir, host_map))
+    return access.folder_rights_lost(tables["file_shares"], tables["acl_entries"], moves)
 
 
 def migration_impact(

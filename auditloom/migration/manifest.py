@@ -106,9 +106,8 @@ def flatten_permissions(manifest: DataFrame, keep_empty_shares: bool = False) ->
 
     def entries_of(layer: str) -> Column:
         def widen(entry: Column) -> Column:
-            values = {
-                name: entry[name] for name in _LIST_FIELDS[layer]
-            } | {"acl_layer": F.lit(layer)}
+            values = {name: entry[name] for name in _LIST_FIELDS[layer]}
+            values["acl_layer"] = F.lit(layer)
             absent = F.lit(None).cast("string")
             return F.struct(*(values.get(name, absent).alias(name) for name in ENTRY_COLUMNS))
 

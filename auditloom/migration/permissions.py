@@ -1,4 +1,4 @@
-"""Permission entries of shares and folders: which stand, whom they reach and how they move."""
+"""Permission entries of shares and folders: which of them stand, and how they move."""
 
 from collections.abc import Mapping
 
@@ -7,23 +7,12 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.names import account_prefix, fold, folded
 from auditloom.migration.accounts import GROUP, LOCAL_USER, is_kind
-from auditloom.migration.groups import GroupDirectory
 from auditloom.migration.hosts import moved_account, moved_path
-from auditloom.migration.manifest import (
-    ENTRY_COLUMNS,
-    FILE_LAYER,
-    SHARE_LAYER,
-    flatten_permissions,
-    visible_shares,
-)
-from auditloom.operators.joins import fan_out_join, skew_join
-from auditloom.sources.scratch import Scratch
+from auditloom.migration.manifest import ENTRY_COLUMNS, FILE_LAYER, flatten_permissions, visible_shares
+from auditloom.operators.joins import skew_join
 
-# The rights of the share layer, from the least to the most.
-SHARE_RIGHTS = ("Read", "Change", "Full")
-
-_SHARE = ("host_name", "share_name")
-_GRANTEE = (*_SHARE, "account_name")
+SHARE = ("host_name", "share_name")
+GRANTEE = (*SHARE, "account_name")
 
 
 def final_file_rules(entries: DataFrame) -> DataFrame:
@@ -33,9 +22,9 @@ def final_file_rules(entries: DataFrame) -> DataFrame:
     deny for one account both stand and rights are never combined.
     """
     rules = entries.filter(F.col("acl_layer") == FILE_LAYER).select(
-        *folded(*_GRANTEE), "access_type", "ordinal", "rights", "inheritance", "propagation"
+        *folded(*GRANTEE), "access_type", "ordinal", "rights", "inheritance", "propagation"
     )
-    return _last_applied(rules, *_GRANTEE, "access_type")
+    return _last_applied(rules, *GRANTEE, "access_type")
 
 
 def share_migration_plan(
@@ -51,9 +40,9 @@ def share_migration_plan(
     )
     entries = flatten_permissions(moving, keep_empty_shares=True)
     unless_replaceable = F.when(F.col("acl_layer") != FILE_LAYER, F.col("ordinal"))
-    kept = _last_applied(entries, *_SHARE, fold("account_name"), "access_type", unless_replaceable)
+    kept = _last_applied(entries, *SHARE, fold("account_name"), "access_type", unless_replaceable)
     return kept.select(
-        *_SHARE,
+        *SHARE,
         "target_host",
         moved_path("share_path", drive_map).alias("target_path"),
         "share_description",
@@ -63,7 +52,7 @@ def share_migration_plan(
 
 def remap_permissions(entries: DataFrame, moves: DataFrame) -> DataFrame:
     """Every entry with the host and account names in force after the moves."""
-    named = entries.select("ordinal", *folded(*_GRANTEE)).distinct()
+    named = entries.select("ordinal", *folded(*GRANTEE)).distinct()
     moved = skew_join(
         named.withColumnRenamed("host_name", "source_host"), moves, ["source_host"], "left"
     ).withColumn("target_host", F.coalesce("target_host", "source_host"))
@@ -84,15 +73,13 @@ def stranded_permissions(entries: DataFrame, moves: DataFrame) -> DataFrame:
     naming a host that is gone.
     """
     foreign = (
-        entries.select("ordinal", *folded(*_GRANTEE), "acl_layer")
+        entries.select("ordinal", *folded(*GRANTEE), "acl_layer")
         .withColumn("source_host", F.substring_index("account_name", "\\", 1))
         .filter(F.col("account_name").contains("\\") & (F.col("source_host") != F.col("host_name")))
-        .distinct()
     )
     new_name = moved_account("account_name").alias("new_account_name")
-    return skew_join(foreign, moves, ["source_host"]).select(
-        "ordinal", *_SHARE, "acl_layer", "account_name", new_name
-    )
+    stranded = skew_join(foreign, moves, ["source_host"])
+    return stranded.select("ordinal", *SHARE, "acl_layer", "account_name", new_name).distinct()
 
 
 def share_name_conflicts(shares: DataFrame, moves: DataFrame) -> DataFrame:
@@ -114,11 +101,8 @@ def share_name_conflicts(shares: DataFrame, moves: DataFrame) -> DataFrame:
 
 def orphaned_permissions(entries: DataFrame, principals: DataFrame) -> DataFrame:
     """The entries for accounts of their own host that are ``missing`` or ``disabled`` there."""
-    local_entries = (
-        entries.select("ordinal", *folded(*_GRANTEE), "acl_layer")
-        .filter(F.col("account_name").startswith(account_prefix("host_name")))
-        .distinct()
-    )
+    named = entries.select("ordinal", *folded(*GRANTEE), "acl_layer")
+    local_entries = named.filter(F.col("account_name").startswith(account_prefix("host_name")))
     account_name = F.concat(account_prefix(fold("host_name")), fold("principal_name"))
     would_move = is_kind(GROUP) | F.col("is_enabled").eqNullSafe(True)
     accounts = (
@@ -129,49 +113,9 @@ def orphaned_permissions(entries: DataFrame, principals: DataFrame) -> DataFrame
     problem = F.when(F.isnull("would_move"), "missing").when(~F.col("would_move"), "disabled")
     return (
         skew_join(local_entries, accounts, ["host_name", "account_name"], "left")
-        .select("ordinal", *_SHARE, "acl_layer", "account_name", problem.alias("problem"))
+        .select("ordinal", *SHARE, "acl_layer", "account_name", problem.alias("problem"))
         .filter(F.isnotnull("problem"))
-    )
-
-
-def effective_share_access(
-    shares: DataFrame, entries: DataFrame, principals: DataFrame
-) -> DataFrame:
-    """Each account's access to each visible share, granted directly or through nested groups.
-
-    One deny makes it ``None``; otherwise the highest rights count. Entries are merged per grantee
-    before groups are expanded, and only groups that hold a grant are expanded at all.
-    """
-    scratch = Scratch(entries.sparkSession)
-    directory = GroupDirectory(principals, scratch)
-    levels = F.lit([*SHARE_RIGHTS, "None"])
-    level = F.when(F.col("access_type") == "Deny", "None").otherwise(F.col("rights"))
-
-    granted = (
-        entries.filter((F.col("acl_layer") == SHARE_LAYER) & F.col("rights").isin(*SHARE_RIGHTS))
-        .groupBy(*folded(*_GRANTEE))
-        .agg(
-            F.max(F.array_position(levels, level)).cast("int").alias("precedence"),
-            F.count_distinct("ordinal").alias("entry_count"),
-        )
-    )
-    visible = visible_shares(shares).select(*folded(*_SHARE)).distinct()
-    granted = skew_join(granted, visible, _SHARE, "left_semi")
-    grants = scratch.table(directory.mark_groups(granted, "account_name"))
-
-    to_groups = grants.filter("is_group").withColumnRenamed("account_name", "group_name")
-    members = directory.accounts(to_groups.select("group_name").distinct())
-    members = scratch.table(
-        members.select("group_name", F.col("member_name").alias("account_name"))
-    )
-    inherited = fan_out_join(to_groups, members, "group_name").drop("group_name")
-    return (
-        inherited.unionByName(grants.filter(~F.col("is_group")))
-        .groupBy(*_GRANTEE)
-        .agg(
-            F.element_at(levels, F.max("precedence")).alias("access_level"),
-            F.sum("entry_count").alias("entry_count"),
-        )
+        .distinct()
     )
 
 

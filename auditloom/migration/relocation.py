@@ -2,7 +2,9 @@
 
 from pyspark.sql import SparkSession
 
-from auditloom.collection.store import AUDIT_TABLE, SUMMARY_TABLE, AuditStore
+from auditloom.collection.audit import AUDIT_TABLE
+from auditloom.collection.store import AuditStore
+from auditloom.collection.summary import SUMMARY_TABLE
 from auditloom.functions.names import fold
 from auditloom.operators.joins import upsert_by_key
 from auditloom.settings import INSTANCE_NAME, TRACE_PATH

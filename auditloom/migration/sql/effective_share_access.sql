@@ -11,13 +11,9 @@ SELECT
     END AS access_level,
     count(DISTINCT ordinal) AS entry_count
 FROM folded_entries AS entries
-SEMI JOIN (
-    SELECT lower(rtrim(host_name, ' ')) AS host_name, lower(rtrim(share_name, ' ')) AS share_name
-    FROM file_shares
-) USING (host_name, share_name)
+SEMI JOIN shown_shares USING (host_name, share_name)
 LEFT JOIN reachable_members ON group_name = entries.account_name
 WHERE acl_layer = 'share'
     AND rights IN ('Read', 'Change', 'Full')
-    AND NOT ends_with(share_name, '$')
     AND coalesce(member_name, entries.account_name) NOT IN (SELECT name FROM qualified_groups)
 GROUP BY ALL

@@ -7,6 +7,7 @@ from dataclasses import asdict
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from auditloom.collection.audit import retained_events
 from auditloom.collection.events import accepted_events
 from auditloom.collection.rollup import hourly_rollup
 from auditloom.functions.handles import hex_handle
@@ -65,5 +66,4 @@ def screen_new_statements(
         labelled = toxicity.labelled_statements(tables["query_stats"], tables["sql_text"])
         with Scratch(spark) as scratch:
             model = toxicity.train(scratch.table(labelled))
-    events = accepted_events(tables["trace_events"])
-    return toxicity.screen_statements(model, events, tables["sql_text"])
+    return toxicity.screen_statements(model, retained_events(tables), tables["sql_text"])

@@ -1,8 +1,8 @@
 """Row numbers and running totals over a whole table, without moving it to one task."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,33 +39,35 @@ class GlobalOrder:
 
     def row_number(self, start: int = 1) -> Column:
         """Consecutive numbers from ``start``."""
-        return self._carried(F.count("*"), add, start).cast("long") + self._position
+        first_numbers = accumulate(self._per_range(F.count("*"), 0), initial=start)
+        return self._of_range(first_numbers, "bigint") + self._position
 
     def running_share(self, column: str) -> Column:
         """The share of an integer column's total that this and all earlier rows hold."""
         total = F.sum(wide(column))
-        running = total.over(self._window.rowsBetween(Window.unboundedPreceding, 0))
-        grand_total = F.lit(self.rows.agg(total.cast("double")).first()[0]).cast("double")
-        return F.try_divide((self._carried(total, add, 0) + running).cast("double"), grand_total)
+        *carried, grand_total = accumulate(self._per_range(total, 0), initial=0)
+        within = total.over(self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        running = self._of_range(carried, "decimal(36,0)") + within
+        return F.try_divide(running.cast("double"), F.lit(float(grand_total)))
 
     def earlier_max(self, column: str) -> Column:
         """The largest value of an integer column on earlier rows; null on the first row."""
-        below_all = -(1 << 64)
-        carried = F.nullif(self._carried(F.max(column), max, below_all), F.expr(str(below_all)))
+        carried = accumulate([None, *self._per_range(F.max(column), None)], _larger)
         within = F.max(column).over(self._window.rowsBetween(Window.unboundedPreceding, -1))
-        return F.greatest(carried.cast("long"), within)
-
-    def _carried(
-        self, aggregate: Column, combine: Callable[[int, int], int], initial: int
-    ) -> Column:
-        """What each row's range takes over from the ranges before it."""
-        totals = dict(self.rows.groupBy(self._range).agg(aggregate).dropna().collect())
-        carried = accumulate(
-            range(max(totals, default=0) + 1),
-            lambda before, index: combine(
-                before, int(totals[index])
-            ) if index in totals else before,
-            initial=initial,
-        )
-        lookup = F.split(F.lit(",".join(map(str, carried))), ",").cast("array<decimal(36,0)>")
-        return F.get(lookup, F.least(self._range, F.size(lookup) - 1))
+        return F.greatest(self._of_range(carried, "bigint"), within)
+
+    def _per_range(self, aggregate: Column, if_empty: int | None) -> list[int | None]:
+        """An integer aggregate of each range, in order. A range is one shuffle partition."""
+        values = dict(self.rows.groupBy(self._range).agg(aggregate).dropna().collect())
+        ranges = range(max(values, default=-1) + 1)
+        return [int(values[index]) if index in values else if_empty for index in ranges]
+
+    def _of_range(self, values: Iterable[int | None], data_type: str) -> Column:
+        """The value that belongs to each row's range."""
+        # As one JSON literal, since a list literal costs a call into the JVM for every element.
+        lookup = F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>")
+        return F.get(lookup, self._range)
+
+
+def _larger(first: int | None, second: int | None) -> int | None:
+    return max((value for value in (first, second) if value is not None), default=None)

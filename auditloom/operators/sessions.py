@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditloom.functions.times import slot_number
+from auditloom.functions.times import slot_start
 
 SESSION_GAP = timedelta(minutes=30)
 _SWEEP_SLOT = timedelta(minutes=1)
@@ -22,7 +22,7 @@ def activity_spans(events: DataFrame, keys: Sequence[str], gap: timedelta) -> Da
     happens before the shuffle, and leaves even the busiest key one row per slot of the calendar.
     """
     return (
-        events.groupBy(*keys, slot_number("start_time", gap).alias("_slot"))
+        events.groupBy(*keys, slot_start("start_time", gap).alias("_slot"))
         .agg(
             F.min("start_time").alias("session_start"),
             F.max("start_time").alias("session_end"),
@@ -70,7 +70,7 @@ def peak_overlap(sessions: DataFrame, key: str) -> DataFrame:
         )
         .groupBy(key, "time")
         .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
-        .withColumn("slot", slot_number("time", _SWEEP_SLOT))
+        .withColumn("slot", slot_start("time", _SWEEP_SLOT))
     )
     change = F.col("opened") - F.col("closed")
     within_slot = Window.partitionBy(key, "slot").orderBy("time")

@@ -2,31 +2,29 @@
 
 Each package keeps these statements in its ``sql`` folder. They use the jobs' default arguments, are
 written for clarity instead of scale, and share no code with the jobs, so the tests can compare the
-two. The definitions that several of them use are in ``sources/sql``.
+two. A statement may use the *terms* of any ``sql/terms`` folder as if they were tables.
 """
 
 import re
-from importlib.resources import files
+from pathlib import Path
 
-_PACKAGE = files("auditloom")
+_PACKAGE = Path(__file__).parent
 
 
 def plain_sql(package: str, name: str) -> str:
     """A self-contained query over the input tables, each a view under its own name."""
-    shared = {
-        entry.name.removesuffix(".sql"): entry.read_text()
-        for entry in (_PACKAGE / "sources" / "sql").iterdir()
-    }
+    terms = {path.stem: path for path in _PACKAGE.glob("*/sql/terms/*.sql")}
     needed: dict[str, str] = {}
 
-    def add_definitions(statement: str) -> None:
+    def define_terms_of(statement: str) -> None:
         for word in re.findall(r"\w+", statement):
-            if word in shared and word not in needed:
-                add_definitions(shared[word])
-                needed[word] = shared[word]
+            if word in terms and word not in needed:
+                definition = terms[word].read_text()
+                define_terms_of(definition)
+                needed[word] = definition
 
     query = (_PACKAGE / package / "sql" / f"{name}.sql").read_text()
-    add_definitions(query)
+    define_terms_of(query)
     if not needed:
         return query
     definitions = ",\n".join(f"{word} AS (\n{text})" for word, text in needed.items())

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from auditloom import defaults
-from auditloom.collection.events import accepted_events
+from auditloom.collection.audit import retained_events
 from auditloom.plans import metrics, requests, triage, workload
 from auditloom.settings import IGNORE_PROGRAM
 from auditloom.sources.scratch import new_folder
@@ -34,10 +34,11 @@ def toxic_plans(
     texts, running = tables["sql_text"], tables["exec_requests"]
     if exclude_diagnostics:
         texts = triage.exclude_diagnostics(texts)
-    stats = requests.exclude_own_session(tables["query_stats"], running, own_session)
+    spared = requests.own_requests(running, own_session)
     if exclude_monitoring:
-        programs = tables.settings().values(IGNORE_PROGRAM)
-        stats = requests.exclude_programs(stats, running, tables["exec_sessions"], programs)
+        sessions, programs = tables["exec_sessions"], tables.settings().values(IGNORE_PROGRAM)
+        spared = spared.unionByName(requests.program_requests(running, sessions, programs))
+    stats = requests.exclude_requested(tables["query_stats"], spared)
     return triage.rank_plans(triage.search_plans(stats, texts, query_hash, search), toxic_only)
 
 
@@ -71,9 +72,8 @@ def plan_eviction_script(
 ) -> DataFrame:
     """Write a script for review that evicts each toxic plan once, worst first; return its lines."""
     tables = Tables(spark, data_dir)
-    stats = requests.exclude_own_session(
-        tables["query_stats"], tables["exec_requests"], own_session
-    )
+    spared = requests.own_requests(tables["exec_requests"], own_session)
+    stats = requests.exclude_requested(tables["query_stats"], spared)
     toxic = triage.toxic_workload(stats, triage.exclude_diagnostics(tables["sql_text"]))
     lines = triage.eviction_plan(toxic)
     script_dir = script_dir or new_folder(spark, "eviction-script")
@@ -85,7 +85,7 @@ def plan_eviction_script(
 def toxic_plan_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the clients in the access audit that send the statements behind toxic plans."""
     tables = Tables(spark, data_dir)
-    events = accepted_events(tables["trace_events"])
+    events = retained_events(tables)
     return triage.toxic_plan_callers(tables["query_stats"], tables["sql_text"], events)
 
 

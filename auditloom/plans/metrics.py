@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.handles import hex_handle
-from auditloom.functions.numbers import seconds, whole_quotient, wide
+from auditloom.functions.numbers import reaches_multiple, seconds, whole_quotient, wide
 
 _SECOND = 1_000_000
 
@@ -43,17 +43,17 @@ def classify(stats: DataFrame) -> DataFrame:
 
     The two rule sets can disagree: a statement that mostly waits has a reason but no concern.
     """
-    slowest, average = wide("max_elapsed_time"), wide("avg_elapsed_us")
+    slowest, average = F.col("max_elapsed_time"), F.col("avg_elapsed_us")
     is_rare = F.col("execution_count") <= RARE_EXECUTIONS
     reason = (
-        F.when(slowest >= average * OUTLIER_FACTOR, "outlier")
+        F.when(reaches_multiple(slowest, OUTLIER_FACTOR, average), "outlier")
         .when(slowest >= VERY_SLOW_US, "very_slow")
         .when(is_rare & (average >= EXPENSIVE_US), "rare_expensive")
-        .when(average >= wide("avg_cpu_us") * WAITING_FACTOR, "waiting")
+        .when(reaches_multiple(average, WAITING_FACTOR, "avg_cpu_us"), "waiting")
         .otherwise("ok")
     )
     concern = (
-        F.when(slowest >= average * CONCERN_FACTOR, "max_5x_avg")
+        F.when(reaches_multiple(slowest, CONCERN_FACTOR, average), "max_5x_avg")
         .when(slowest >= CONCERN_MAX_US, "max_10s")
         .when(is_rare & (average >= CONCERN_RARE_US), "rare_3s")
         .otherwise("")

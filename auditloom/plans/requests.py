@@ -22,19 +22,20 @@ def running_plan_programs(
     )
 
 
-def exclude_own_session(stats: DataFrame, requests: DataFrame, session_id: int) -> DataFrame:
-    """Drop the plans that the session which took the snapshot was running."""
-    return _exclude_plans(stats, requests.filter(F.col("session_id") == session_id))
+def own_requests(requests: DataFrame, session_id: int) -> DataFrame:
+    """The requests of the session that took the snapshot."""
+    return requests.filter(F.col("session_id") == session_id)
 
 
-def exclude_programs(
-    stats: DataFrame, requests: DataFrame, sessions: DataFrame, programs: Collection[str]
+def program_requests(
+    requests: DataFrame, sessions: DataFrame, programs: Collection[str]
 ) -> DataFrame:
-    """Drop the plans that any of the listed programs is running."""
+    """The requests of any of the listed programs."""
     listed = sessions.filter(is_one_of("program_name", programs))
-    return _exclude_plans(stats, skew_join(requests, listed, ["session_id"], "left_semi"))
+    return skew_join(requests, listed, ["session_id"], "left_semi")
 
 
-def _exclude_plans(stats: DataFrame, requests: DataFrame) -> DataFrame:
+def exclude_requested(stats: DataFrame, requests: DataFrame) -> DataFrame:
+    """Drop the statements of every plan that one of the requests is running."""
     plans = requests.select("plan_handle").distinct()
     return skew_join(stats, plans, ["plan_handle"], "left_anti")

@@ -37,10 +37,11 @@ def search_plans(
 
     The hash is hexadecimal and the search may hold wildcards. With neither there are no rows.
     """
-    has_hash = F.col("query_hash") == binary_handle(F.lit(query_hash)) if query_hash else F.lit(
-        False
-    )
-    has_text = text_contains("query_text", search) if search else F.lit(False)
+    has_hash = has_text = F.lit(False)
+    if query_hash:
+        has_hash = F.col("query_hash") == binary_handle(F.lit(query_hash))
+    if search:
+        has_text = text_contains("query_text", search)
     # With one criterion the optimizer moves it to its own side, below the join.
     return skew_join(stats, texts, ["sql_handle"]).filter(has_hash | has_text)
 
@@ -48,7 +49,10 @@ def search_plans(
 def rank_plans(statements: DataFrame, toxic_only: bool = False) -> DataFrame:
     """Classify and score the statements that :func:`search_plans` found, worst first."""
     judged = metrics.toxic_only(statements) if toxic_only else metrics.classify(statements)
-    report = judged.select(
+    scored = judged.withColumn("toxicity_score", metrics.toxicity_score())
+    # Handles are spelled out only after the sort, whose shuffle they would otherwise dominate.
+    ranked = sort_evenly(scored, F.desc_nulls_last("toxicity_score"), "plan_handle", "query_hash")
+    return ranked.select(
         hex_handle("plan_handle").alias("plan_handle"),
         hex_handle("query_hash").alias("query_hash"),
         "execution_count",
@@ -59,11 +63,10 @@ def rank_plans(statements: DataFrame, toxic_only: bool = False) -> DataFrame:
         "last_execution_time",
         "toxicity_reason",
         "concern",
-        metrics.toxicity_score().alias("toxicity_score"),
+        "toxicity_score",
         metrics.eviction_statement().alias("eviction_statement"),
         "query_text",
     )
-    return sort_evenly(report, F.desc_nulls_last("toxicity_score"), "plan_handle", "query_hash")
 
 
 def eviction_plan(toxic_statements: DataFrame) -> DataFrame:

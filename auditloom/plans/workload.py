@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.handles import hex_handle
-from auditloom.functions.numbers import whole_quotient, wide
+from auditloom.functions.numbers import reaches_multiple, whole_quotient, wide
 from auditloom.operators.joins import skew_join
 from auditloom.operators.ordering import GlobalOrder
 from auditloom.plans.metrics import classify, with_averages
@@ -65,7 +65,7 @@ def plan_regressions(stats: DataFrame, factor: int = 5) -> DataFrame:
     )
     return (
         skew_join(plans, best_plans, ["query_hash"])
-        .filter(wide("avg_elapsed_us") >= wide("best.avg_elapsed_us") * factor)
+        .filter(reaches_multiple("avg_elapsed_us", factor, "best.avg_elapsed_us"))
         .select(
             hex_handle("query_hash").alias("query_hash"),
             hex_handle("plan_handle").alias("plan_handle"),

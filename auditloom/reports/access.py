@@ -1,28 +1,15 @@
-"""The access report, and the ignore rules that keep noise out of it."""
+"""The two standing reports on who reaches which database."""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.collection.rollup import hourly_calls
-from auditloom.functions.names import fold_text, folded, is_one_of
-from auditloom.functions.numbers import or_zero
-from auditloom.functions.patterns import name_matches
-from auditloom.reports import filters
-from auditloom.settings import (
-    IGNORE_APPLICATION,
-    IGNORE_DATABASE,
-    IGNORE_HOST,
-    IGNORE_LOGIN,
-    Settings,
-)
+from auditloom.functions.names import folded
+from auditloom.reports import filters, ignore_rules
+from auditloom.settings import Settings
 from auditloom.sources.schemas import PATH
-from auditloom.sources.tables import literal_table
-
-# The ignore lists and the column that each tests, by plain name or by wildcard pattern.
-_NAME_LISTS = {IGNORE_DATABASE: "database_name", IGNORE_HOST: "host_name"}
-_PATTERN_LISTS = {IGNORE_LOGIN: "login_name", IGNORE_APPLICATION: "application_name"}
 
 
 def access_report(
@@ -35,64 +22,16 @@ def access_report(
     """
     rows = filters.recent_legit_actions(summary, settings, as_of)
     rows = filters.match_database(rows, database_pattern)
-    for setting, column in _NAME_LISTS.items():
-        rows = rows.filter(~is_one_of(column, settings.values(setting)))
-
+    rows = ignore_rules.exclude_ignored_names(rows, settings)
     paths = rows.groupBy(*folded(*PATH)).agg(
         F.max("date_hour").alias("last_access"), F.max("hits").alias("peak_hourly_hits")
     )
-    patterns = [
-        name_matches(column, pattern)
-        for setting, column in _PATTERN_LISTS.items()
-        for pattern in settings.values(setting)
-    ]
     # Mentioning an aggregate, which is never null here, keeps the optimizer from moving the
     # patterns below the grouping. They then run once per path instead of once per hour.
-    is_ignored = F.array_max(F.array(F.isnull("last_access"), *patterns))
-    return paths.filter(~is_ignored).orderBy(*PATH)
-
-
-def transaction_summary(audit: DataFrame, settings: Settings | None = None) -> DataFrame:
-    """Calls per hour and path straight from audit rows; given settings, of client hosts only."""
-    return hourly_calls(audit.filter(filters.is_client_host(settings)) if settings else audit)
-
-
-def ignore_rule_coverage(summary: DataFrame, settings: Settings) -> DataFrame:
-    """How many summary rows and hits each ignore rule matches, and how many rows it alone does.
-
-    A rule that matches nothing is dead, and one with no ``sole_rows`` is covered by the others.
-    """
-    rules = [
-        (name, value, test)
-        for name, value in settings.pairs
-        if (test := _rule_test(name, value)) is not None
-    ]
-    listed = literal_table(
-        summary.sparkSession,
-        [(number, name, value) for number, (name, value, _) in enumerate(rules)],
-        "rule int, param_name string, param_value string",
-    )
-    numbers = F.array(*(F.when(test, number) for number, (_, _, test) in enumerate(rules)))
-    coverage = (
-        summary.groupBy(*PATH)
-        .agg(F.count("*").alias("rows"), F.sum("hits").alias("hits"))
-        .withColumn("rules", F.array_compact(numbers.cast("array<int>")))
-        .withColumn("rule", F.explode_outer("rules"))
-        .groupBy("rule")
-        .agg(
-            F.sum("rows").alias("matched_rows"),
-            F.sum("hits").alias("matched_hits"),
-            F.sum(F.when(F.size("rules") == 1, F.col("rows"))).alias("sole_rows"),
-        )
-    )
-    figures = [or_zero(name).alias(name) for name in ("matched_rows", "matched_hits", "sole_rows")]
-    return listed.join(coverage, "rule", "left").select("param_name", "param_value", *figures)
+    matches = F.array(F.isnull("last_access"), *ignore_rules.pattern_matches(settings))
+    return paths.filter(~F.array_max(matches)).orderBy(*PATH)
 
 
-def _rule_test(name: str, value: str) -> Column | None:
-    """The predicate of a setting that is an ignore rule of the access report."""
-    for setting, column in (_NAME_LISTS | _PATTERN_LISTS).items():
-        if fold_text(setting) == fold_text(name):
-            is_pattern = setting in _PATTERN_LISTS
-            return name_matches(column, value) if is_pattern else is_one_of(column, [value])
-    return None
+def transaction_summary(events: DataFrame, settings: Settings | None = None) -> DataFrame:
+    """Calls per hour and path straight from the events; given settings, of client hosts only."""
+    return hourly_calls(events.filter(filters.is_client_host(settings)) if settings else events)

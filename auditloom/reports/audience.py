@@ -12,19 +12,28 @@ _SKETCH_PRECISION = 14
 
 def top_database_users(actions: DataFrame, count: int = 5) -> DataFrame:
     """The logins with the most hits in each database, with their share of all its hits."""
-    logins = actions.groupBy(*folded("database_name", "login_name")).agg(
-        F.sum("hits").alias("hits"), F.max("date_hour").alias("last_access")
+    user = ["database_name", "login_name"]
+    figures = (
+        actions.select(*folded(*user), "date_hour", "hits")
+        .groupingSets([user, ["database_name"]], *user)
+        .agg(
+            F.grouping("login_name").alias("is_total"),
+            F.sum("hits").alias("hits"),
+            F.max("date_hour").alias("last_access"),
+        )
+    )
+    # A database's total ranks ahead of its logins. Spark cuts each task's rows to the first places
+    # before the shuffle, whereas a sum over the window would need all logins in one task.
+    places = Window.partitionBy("database_name").orderBy(
+        F.desc("is_total"), F.desc("hits"), "login_name"
     )
-    # Spark cuts each task's rows to the leaders before the ranking shuffle. The totals are
-    # aggregated apart, since summing in the window would send it every login of a busy database.
-    ranking = Window.partitionBy("database_name").orderBy(F.desc("hits"), "login_name")
-    leaders = logins.withColumn("user_rank", F.row_number().over(ranking))
-    totals = actions.groupBy(*folded("database_name")).agg(F.sum("hits").alias("total_hits"))
     return (
-        leaders.filter(F.col("user_rank") <= count)
-        .join(totals, "database_name")
-        .withColumn("hit_share", F.try_divide("hits", "total_hits"))
-        .select("database_name", "login_name", "user_rank", "hits", "hit_share", "last_access")
+        figures.withColumn("place", F.row_number().over(places))
+        .filter(F.col("place") <= count + 1)
+        .withColumn("hit_share", F.try_divide("hits", F.first("hits").over(places)))
+        .withColumn("user_rank", F.col("place") - 1)
+        .filter(F.col("user_rank") > 0)
+        .select(*user, "user_rank", "hits", "hit_share", "last_access")
     )
 
 

@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.functions.names import is_one_of
+from auditloom.functions.names import is_named, is_one_of
 from auditloom.functions.patterns import name_matches
 from auditloom.functions.times import moment, years_before
 from auditloom.settings import IGNORE_HOST, Settings
+from auditloom.sources.partitions import skip_periods_before
 
 # The server's own databases, and those that hold the audit and the administrators' tools.
 SYSTEM_DATABASES = ("master", "model", "msdb", "tempdb")
@@ -49,8 +50,8 @@ def exclude_ignored_hosts(rows: DataFrame, settings: Settings) -> DataFrame:
 
 
 def filter_database(rows: DataFrame, name: str) -> DataFrame:
-    """The rows of one database."""
-    return rows.filter(is_one_of("database_name", [name]))
+    """The rows of one database. A store is sorted by database, so little else of it is read."""
+    return rows.filter(is_named("database_name", name))
 
 
 def match_database(rows: DataFrame, pattern: str = "") -> DataFrame:
@@ -59,11 +60,10 @@ def match_database(rows: DataFrame, pattern: str = "") -> DataFrame:
 
 
 def since(summary: DataFrame, start: datetime, inclusive: bool = True) -> DataFrame:
-    """The summary from a time on. Of a summary partitioned by day, earlier days are not read."""
-    if "event_date" in summary.columns:
-        summary = summary.filter(F.col("event_date") >= start.date())
+    """The summary from a time on. Of a store's summary, the earlier partitions are not read."""
     hour = F.col("date_hour")
-    return summary.filter(hour >= moment(start) if inclusive else hour > moment(start))
+    is_later = hour >= moment(start) if inclusive else hour > moment(start)
+    return skip_periods_before(summary, start.date()).filter(is_later)
 
 
 def past_year(summary: DataFrame, as_of: datetime, inclusive: bool = False) -> DataFrame:

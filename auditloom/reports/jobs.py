@@ -1,4 +1,4 @@
-"""Report jobs. Each reads its tables from ``data_dir`` and writes nothing.
+"""Report jobs. Each reads its tables from ``data_dir`` and changes none.
 
 *Legitimate* use leaves out the administrative databases and the traffic of the monitor and of the
 audited server itself. *The past year* is counted back from ``as_of``.
@@ -9,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from auditloom import defaults
-from auditloom.collection.events import accepted_events, audit_rows, select_batch
-from auditloom.collection.store import retained_audit
+from auditloom.collection.audit import retained_events
+from auditloom.collection.events import accepted_events, select_batch
+from auditloom.collection.rollup import fold_summary, keyed_hits
 from auditloom.functions.times import years_before
 from auditloom.reports import (
     access,
@@ -20,7 +21,9 @@ from auditloom.reports import (
     connections,
     drilldown,
     filters,
+    ignore_rules,
     logins,
+    paths,
     statements,
     views,
 )
@@ -54,7 +57,15 @@ def access_report_by_pattern(
 def ignore_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much activity each ignore rule hides, exposing dead and overly broad rules."""
     tables = Tables(spark, data_dir)
-    return access.ignore_rule_coverage(tables["stored_summary"], tables.settings())
+    return ignore_rules.ignore_rule_coverage(tables["stored_summary"], tables.settings())
+
+
+def ignore_rule_candidates(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF, min_databases: int = 5
+) -> DataFrame:
+    """Find reported clients that sweep many databases, and so may deserve an ignore rule."""
+    report = access_report(spark, data_dir, as_of=as_of)
+    return ignore_rules.ignore_rule_candidates(report, min_databases)
 
 
 def legit_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +78,13 @@ def legit_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count calls per hour and client from all audited events, without infrastructure hosts."""
     tables = Tables(spark, data_dir)
-    return access.transaction_summary(retained_audit(tables), tables.settings())
+    return access.transaction_summary(retained_events(tables), tables.settings())
 
 
 def transaction_summary_all_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count calls per hour and client in the older mode: the newest batch only, from every host."""
     latest = select_batch(Tables(spark, data_dir)["trace_events"])
-    return access.transaction_summary(audit_rows(latest))
+    return access.transaction_summary(accepted_events(latest))
 
 
 def sql_report_views(
@@ -236,7 +247,27 @@ def new_access_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the access paths in the new trace that the summary has never seen."""
     tables = Tables(spark, data_dir)
     events = accepted_events(tables["trace_events"])
-    return logins.new_access_paths(events, tables["stored_summary"])
+    return paths.new_access_paths(events, tables["stored_summary"])
+
+
+def lapsed_access_paths(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    min_days: int = 5,
+    factor: int = 2,
+) -> DataFrame:
+    """Find regular clients that have gone silent, as those do that a migration has cut off.
+
+    Looks at the past year's legitimate use, in the summary and in the trace not yet summarized.
+    """
+    tables = Tables(spark, data_dir)
+    new_hits = keyed_hits(accepted_events(tables["trace_events"]))
+    history = fold_summary(filters.past_year(tables["stored_summary"], as_of))
+    hours = history.unionByName(filters.past_year(new_hits, as_of))
+    actions = filters.legit_actions(hours, tables.settings())
+    return paths.lapsed_access_paths(actions, as_of, min_days, factor)
 
 
 def dormant_logins(
@@ -250,23 +281,22 @@ def dormant_logins(
 def disabled_login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find audited activity by logins that the account inventory records as disabled."""
     tables = Tables(spark, data_dir)
-    events = accepted_events(tables["trace_events"])
-    return logins.disabled_login_activity(tables["host_principals"], events)
+    return logins.disabled_login_activity(tables["host_principals"], retained_events(tables))
 
 
 def object_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which tables of each database are still used, and by how many logins."""
-    return statements.object_usage(accepted_events(Tables(spark, data_dir)["trace_events"]))
+    return statements.object_usage(retained_events(Tables(spark, data_dir)))
 
 
 def statement_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group statements that differ only in literals, exposing those that flood the plan cache."""
-    return statements.statement_shapes(accepted_events(Tables(spark, data_dir)["trace_events"]))
+    return statements.statement_shapes(retained_events(Tables(spark, data_dir)))
 
 
 def approx_frequent_statements(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.001
 ) -> DataFrame:
     """Find the statements that dominate the trace, with approximate counts."""
-    events = accepted_events(Tables(spark, data_dir)["trace_events"])
+    events = retained_events(Tables(spark, data_dir))
     return statements.approx_frequent_statements(events, min_share)

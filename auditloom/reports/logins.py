@@ -1,16 +1,15 @@
-"""Signs that a login needs attention: shared, new, dormant, or disabled and still in use."""
+"""Signs that a login needs attention: shared, dormant, or disabled and still in use."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.collection.rollup import SUMMARY_LOGIN_WIDTH, summary_path
+from auditloom.collection.rollup import SUMMARY_LOGIN_WIDTH
 from auditloom.functions.names import fold, folded, keep_right
 from auditloom.functions.times import moment, years_before
 from auditloom.migration.accounts import DB_LOGIN, active_principals
 from auditloom.operators.joins import skew_join
-from auditloom.sources.schemas import PATH
 
 
 def shared_logins(actions: DataFrame) -> DataFrame:
@@ -31,18 +30,6 @@ def shared_logins(actions: DataFrame) -> DataFrame:
     )
 
 
-def new_access_paths(events: DataFrame, summary: DataFrame) -> DataFrame:
-    """The events' access paths that the summary has never seen, and whether it knows the login."""
-    paths = events.groupBy(*summary_path()).agg(
-        F.min("start_time").alias("first_seen"), F.count("*").alias("event_count")
-    )
-    new_paths = paths.join(summary.select(*folded(*PATH)).distinct(), list(PATH), "left_anti")
-    logins = summary.select(*folded("login_name"), F.lit(True).alias("known_login")).distinct()
-    return skew_join(new_paths, logins, ["login_name"], "left").select(
-        *PATH, "first_seen", "event_count", F.isnotnull("known_login").alias("known_login")
-    )
-
-
 def dormant_logins(principals: DataFrame, summary: DataFrame, as_of: datetime) -> DataFrame:
     """The enabled database logins with no access in the past year, by the host that holds them."""
     candidates = (

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditloom.collection.store import retained_audit
+from auditloom.collection.audit import retained_events
 from auditloom.reports.access import transaction_summary
 from auditloom.reports.catalog import unused_databases
 from auditloom.reports.filters import legit_actions
@@ -88,7 +88,7 @@ def register_sql(tables: Tables) -> None:
         "db_catalog": catalog,
         "audit_settings": tables["audit_settings"],
         "legit_actions": legit_actions(summary, settings).select(*SUMMARY_KEY, "hits"),
-        "transaction_summary": transaction_summary(retained_audit(tables), settings),
+        "transaction_summary": transaction_summary(retained_events(tables), settings),
         "unused_databases": unused_databases(catalog, summary),
     }
     for name, view in views.items():

@@ -1,20 +1,29 @@
-"""A Spark session configured for the library's jobs."""
+"""A Spark session configured for the library's jobs, and a way to keep it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 _CONFIG = {
     # Adaptive execution sizes the shuffles, picks broadcasts by measured size and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark records only the average size of a task's shuffle blocks, which
+    # would hide a hot key from adaptive execution. This keeps the true size of the outliers.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Results do not depend on the zone; fixing it only keeps logs and ad hoc SQL predictable.
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CONCURRENT_TABLES = 8
 
 
 def build_session(
@@ -25,3 +34,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def for_each_table(
+    spark: SparkSession, names: Iterable[str], step: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Run a step for several tables side by side, so that a small one leaves no executor idle.
+
+    If one step fails, the others still finish before the error is raised.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
+        runs = {name: pool.submit(inheritable_thread_target(spark)(step), name) for name in names}
+    return {name: run.result() for name, run in runs.items()}

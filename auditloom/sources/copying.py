@@ -2,18 +2,21 @@
 
 import logging
 from collections.abc import Collection, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from auditloom.session import for_each_table
 from auditloom.sources import files
-from auditloom.sources.journal import Journal, Progress
 from auditloom.sources.stored import table_journal
 from auditloom.sources.tables import literal_table, replace_table, table_names, table_path
 
 log = logging.getLogger(__name__)
 
-_REPORT_SCHEMA = "table_name string, outcome string, source_rows bigint, target_rows bigint"
+# Below the target, a folder per table in which every attempt marks its start and its end.
+_ATTEMPTS_FOLDER = "_copies"
 
 
 def copy_tables(
@@ -31,56 +34,63 @@ def copy_tables(
     The source is only read.
     """
     files.refuse_overlap(spark, source_dir, target_dir)
-    available = table_names(spark, source_dir)
-    if missing := sorted(set(names or ()) - set(available)):
+    available = set(table_names(spark, source_dir))
+    wanted = available if names is None else set(names)
+    if missing := sorted(wanted - available):
         raise FileNotFoundError(f"{source_dir} has no table {', '.join(missing)}.")
 
-    outcomes = {}
-    for name in available if names is None else names:
-        excluded = name in exclude
-        outcomes[name] = "excluded" if excluded else _copy(
-            spark, source_dir, target_dir, name, replace
-        )
-        log.info("Table %s: %s.", name, outcomes[name])
-    return outcomes
+    def handle(name: str) -> str:
+        if name in exclude:
+            return "excluded"
+        outcome = _copy(spark, source_dir, target_dir, name, replace)
+        log.info("Table %s: %s.", name, outcome)
+        return outcome
+
+    return for_each_table(spark, sorted(wanted), handle)
 
 
 def copy_report(
     spark: SparkSession, source_dir: str, target_dir: str, outcomes: Mapping[str, str]
 ) -> DataFrame:
     """Each table's outcome with the rows now found on both sides; null where there is no table."""
-
-    def rows_in(folder: str, name: str) -> int | None:
-        path = table_path(folder, name)
-        return spark.read.parquet(path).count() if files.exists(spark, path) else None
-
-    lines = [
-        (name, outcome, rows_in(source_dir, name), rows_in(target_dir, name))
-        for name, outcome in outcomes.items()
+    sides = {"source_rows": source_dir, "target_rows": target_dir}
+    lines = literal_table(
+        spark,
+        [(name, outcome, None, None) for name, outcome in outcomes.items()],
+        "table_name string, outcome string, source_rows bigint, target_rows bigint",
+    )
+    # Asking for no column lets the scan take the counts from the files' footers.
+    reader = spark.read.schema(StructType())
+    counts = [
+        reader.parquet(path).select(F.lit(name).alias("table_name"), F.count("*").alias(side))
+        for name in outcomes
+        for side, folder in sides.items()
+        if files.exists(spark, path := table_path(folder, name))
     ]
-    return literal_table(spark, lines, _REPORT_SCHEMA)
+    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts, lines)
+    figures = (F.max(column).alias(column) for column in ("outcome", *sides))
+    return parts.groupBy("table_name").agg(*figures)
 
 
 def _copy(spark: SparkSession, source_dir: str, target_dir: str, name: str, replace: bool) -> str:
-    attempts = Journal(spark, files.join(target_dir, "_copies", name))
-    progress = attempts.read()
-    is_there = files.exists(spark, table_path(target_dir, name)) and not progress.staged
+    marks = files.join(target_dir, _ATTEMPTS_FOLDER, name)
+    attempts = len(list(files.list_names(spark, marks, "*.started")))
+    was_stopped = attempts > 0 and not files.exists(spark, files.join(marks, f"{attempts}.ended"))
+    is_there = files.exists(spark, table_path(target_dir, name)) and not was_stopped
     if is_there and not replace:
         return "skipped"
+    if table_journal(spark, source_dir, name).read().staged:
+        raise RuntimeError(f"A merge into {name} is unfinished. Run its job again, then copy.")
 
-    attempt = frozenset([len(progress.done) + 1])
-    attempts.write(Progress(progress.done, staged=attempt))
+    files.create_text(spark, files.join(marks, f"{attempts + 1}.started"), str(source_dir))
     _copy_content(spark, source_dir, target_dir, name)
-    attempts.write(Progress(progress.done | attempt))
+    files.create_text(spark, files.join(marks, f"{attempts + 1}.ended"), str(source_dir))
     return "replaced" if is_there else "copied"
 
 
 def _copy_content(spark: SparkSession, source_dir: str, target_dir: str, name: str) -> None:
     """Copy rows, partition layout and journal, so that collection can carry on at the target."""
-    source, journal = table_path(source_dir, name), table_journal(spark, source_dir, name)
-    progress = journal.read()
-    if progress.staged:
-        raise RuntimeError(f"A merge into {source} is unfinished. Run its job again, then copy.")
+    source = table_path(source_dir, name)
     partition_by = _partition_columns(spark, source)
     # Partition values are read as text, so that the folder names stay exactly as they are.
     fields = [
@@ -89,12 +99,14 @@ def _copy_content(spark: SparkSession, source_dir: str, target_dir: str, name: s
     ]
     rows = spark.read.schema(StructType(fields)).parquet(source)
     replace_table(rows, target_dir, name, partition_by)
+
+    journal = table_journal(spark, source_dir, name)
     if not journal.is_empty():
-        table_journal(spark, target_dir, name).write(progress)
+        table_journal(spark, target_dir, name).write(journal.read())
 
 
 def _partition_columns(spark: SparkSession, folder: str) -> list[str]:
-    for entry in files.list_names(spark, folder):
-        if "=" in entry:
-            return [entry.partition("=")[0], *_partition_columns(spark, files.join(folder, entry))]
-    return []
+    entry = next(files.list_names(spark, folder, "*=*"), None)
+    if entry is None:
+        return []
+    return [entry.partition("=")[0], *_partition_columns(spark, files.join(folder, entry))]

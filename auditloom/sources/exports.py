@@ -1,4 +1,7 @@
-"""Trace exports: rolled files in CSV, JSON lines or Parquet, read and written without loss."""
+"""Exports of the input tables: rolled CSV, JSON-lines or Parquet files that lose no value.
+
+In the two text formats, binary values are ``0x`` followed by hexadecimal digits.
+"""
 
 import logging
 import uuid
@@ -6,9 +9,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from auditloom.functions.handles import hex_handle
 from auditloom.sources import files
-from auditloom.sources.schemas import SCHEMAS
+from auditloom.sources.schemas import SCHEMAS, conform
 from auditloom.sources.tables import store_table, table_path
 
 log = logging.getLogger(__name__)
@@ -26,6 +31,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_TEXT_WRITE_OPTIONS = {"csv": _CSV | _TIME_FORMAT | {"lineSep": "\n"}, "json": _TIME_FORMAT}
 _UNREADABLE = "unreadable_record"
 
 
@@ -37,31 +43,34 @@ def write_export(
     CSV with line breaks in its values cannot be split for reading, so the size of a file is what
     bounds the size of a task.
     """
-    options = {"csv": _CSV | _TIME_FORMAT | {"lineSep": "\n"}, "json": _TIME_FORMAT, "parquet": {}}
-    writer = rows.write.mode("append").format(file_format).options(**options[file_format])
-    writer.option("maxRecordsPerFile", rows_per_file).save(folder)
-
-
-def export_reader(
-    spark: SparkSession, file_format: str, schema: str, csv_line_end: str = "\n"
-) -> DataFrameReader:
-    """A reader for files like those of :func:`write_export`. A malformed record fails the job."""
-    reader = spark.read.format(file_format).schema(schema).option("mode", "FAILFAST")
-    if file_format != "csv":
-        return reader
-    # Spark reads an empty field as nullValue and then any text equal to nullValue as null. With a
-    # value that no file holds, only empty fields become null and "" stays the empty string.
-    null_value = uuid.uuid4().hex
-    return reader.options(**_CSV, multiLine="true", lineSep=csv_line_end, nullValue=null_value)
-
-
-def read_trace(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Trace files of one format as a typed relation."""
-    return export_reader(spark, file_format, SCHEMAS["trace_events"]).load(path)
+    if file_format in _TEXT_WRITE_OPTIONS:
+        binary = [name for name, data_type in rows.dtypes if data_type == "binary"]
+        rows = rows.withColumns({name: hex_handle(name) for name in binary})
+    options = {**_TEXT_WRITE_OPTIONS.get(file_format, {}), "maxRecordsPerFile": rows_per_file}
+    rows.write.mode("append").format(file_format).options(**options).save(folder)
+
+
+def read_export(
+    reader: DataFrameReader | DataStreamReader,
+    table: str,
+    path: str,
+    file_format: str = "parquet",
+    crlf: bool = False,
+) -> DataFrame:
+    """Files in any of Spark's formats, with the declared columns and types of an input table.
+
+    ``reader`` is ``spark.read`` or ``spark.readStream``. Set ``crlf`` for CSV files whose lines end
+    in a carriage return and a line feed. A malformed record fails the job.
+    """
+    schema = SCHEMAS[table]
+    if file_format in _TEXT_WRITE_OPTIONS:
+        schema = schema.replace(" binary", " string")
+    options = {**_read_options(file_format, crlf), "mode": "FAILFAST"}
+    return conform(reader.format(file_format).schema(schema).options(**options).load(path), table)
 
 
 def load_trace_exports(
-    spark: SparkSession, export_dir: str, store_dir: str, csv_line_end: str = "\n"
+    spark: SparkSession, export_dir: str, store_dir: str, crlf: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Parse every export below a folder, whatever its format; return events and unreadable records.
 
@@ -71,12 +80,13 @@ def load_trace_exports(
     """
     target = table_path(store_dir, LOADED_TABLE)
     files.refuse_overlap(spark, export_dir, target)
-    schema = f"{SCHEMAS['trace_events']}, {_UNREADABLE} string"
     is_unreadable = F.isnotnull(_UNREADABLE)
 
     def records(file_format: str) -> DataFrame:
         parsed = (
-            export_reader(spark, file_format, schema, csv_line_end)
+            spark.read.format(file_format)
+            .schema(f"{SCHEMAS['trace_events']}, {_UNREADABLE} string")
+            .options(**_read_options(file_format, crlf))
             .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_UNREADABLE)
             .options(recursiveFileLookup="true", pathGlobFilter=f"*.{file_format}*")
             .load(export_dir)
@@ -89,3 +99,15 @@ def load_trace_exports(
     if count := unreadable.count():
         log.warning("%d unreadable trace records were set aside in %s.", count, target)
     return stored.filter(~is_unreadable).drop("file_path", _UNREADABLE), unreadable
+
+
+def _read_options(file_format: str, crlf: bool) -> dict[str, str]:
+    if file_format != "csv":
+        return {}
+    return _CSV | {
+        "multiLine": "true",
+        "lineSep": "\r\n" if crlf else "\n",
+        # Spark reads an empty field as nullValue and then any text equal to nullValue as null. With
+        # a value that no file holds, only empty fields become null and "" stays the empty string.
+        "nullValue": uuid.uuid4().hex,
+    }

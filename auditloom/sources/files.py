@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -13,9 +14,8 @@ def join(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in that system's terms."""
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _hadoop(spark).Path(str(path))
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,18 +36,12 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
-    system, location = locate(spark, pattern)
-    return bool(system.globStatus(location))
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if there is no such folder."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names directly inside a folder that match a glob; none if there is no such folder."""
     system, location = locate(spark, folder)
-    if not system.isDirectory(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    if system.isDirectory(location):
+        for status in system.listStatus(location, _hadoop(spark).GlobFilter(pattern)):
+            yield status.getPath().getName()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -86,6 +80,11 @@ def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"The target {target} must lie apart from the source {source}.")
 
 
+def _hadoop(spark: SparkSession):
+    """Hadoop's file-system package. PySpark has no file operations of its own."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs
+
+
 def _canonical(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     uri = system.makeQualified(location).toUri()

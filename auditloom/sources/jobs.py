@@ -17,16 +17,25 @@ def read_trace_exports(
     of the CSV files end in a carriage return and a line feed.
     """
     store_dir = store_dir or new_folder(spark, "exports")
-    events, _ = exports.load_trace_exports(spark, export_dir, store_dir, "\r\n" if crlf else "\n")
+    events, _ = exports.load_trace_exports(spark, export_dir, store_dir, crlf)
     return events
 
 
 def load_snapshots(
-    spark: SparkSession, export_dir: str, *, store_dir: str | None = None, file_format: str = "json"
+    spark: SparkSession,
+    export_dir: str,
+    *,
+    store_dir: str | None = None,
+    names: Sequence[str] = snapshots.SNAPSHOT_TABLES,
+    file_format: str = "json",
+    crlf: bool = False,
 ) -> DataFrame:
-    """Load text exports of the catalog and the plan cache into typed tables, and profile them."""
+    """Load text exports of the catalog and the plan cache into typed tables, and profile them.
+
+    Each export is a file or folder named after its table. ``names`` may list any input tables.
+    """
     store_dir = store_dir or new_folder(spark, "snapshots")
-    loaded = snapshots.load_snapshots(spark, export_dir, store_dir, file_format=file_format)
+    loaded = snapshots.load_snapshots(spark, export_dir, store_dir, names, file_format, crlf)
     return snapshots.profile_tables(loaded)
 
 

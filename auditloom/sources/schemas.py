@@ -1,5 +1,11 @@
 """The declared schemas of the input tables. No reader infers a schema."""
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+
+from auditloom.functions.handles import binary_handle
+
 # An access path says who reached which database from where. With an hour it is the summary's key.
 PATH = ("database_name", "host_name", "login_name", "application_name")
 SUMMARY_KEY = ("date_hour", *PATH)
@@ -36,3 +42,19 @@ SCHEMAS = {
         "propagation string"
     ),
 }
+
+
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """Rows from any source, such as JDBC, with exactly the columns and types of an input table.
+
+    Columns are matched by name. Text is accepted for a binary column if it is hexadecimal.
+    """
+    texts = {field.name.lower() for field in rows.schema if field.dataType == StringType()}
+
+    def typed(field: StructField) -> Column:
+        if field.dataType == BinaryType() and field.name in texts:
+            return binary_handle(field.name)
+        return F.col(field.name).cast(field.dataType)
+
+    declared = StructType.fromDDL(SCHEMAS[table])
+    return rows.select(*(typed(field).alias(field.name) for field in declared))

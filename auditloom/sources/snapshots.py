@@ -1,76 +1,50 @@
-"""Exports of the catalog and the plan cache. In text formats, binary values are hexadecimal."""
+"""Snapshots of the catalog and the plan cache: loading their exports, and profiling them."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
-from auditloom.functions.handles import binary_handle, hex_handle
+from auditloom.session import for_each_table
 from auditloom.sources import files
-from auditloom.sources.exports import export_reader, write_export
-from auditloom.sources.schemas import SCHEMAS
+from auditloom.sources.exports import read_export
 from auditloom.sources.tables import store_table
 
 SNAPSHOT_TABLES = ("db_catalog", "query_stats", "sql_text", "exec_requests", "exec_sessions")
 
 
-def export_snapshot(table: DataFrame, path: str, file_format: str = "json") -> None:
-    """Write a snapshot table as JSON lines, CSV or Parquet."""
-    as_text = {name: hex_handle(name) for name in _hexadecimal_columns(table.schema, file_format)}
-    write_export(table.withColumns(as_text), path, file_format)
-
-
-def read_snapshot(
-    spark: SparkSession, name: str, path: str, file_format: str = "json"
-) -> DataFrame:
-    """An export, in any of Spark's file formats, with the columns and types of table ``name``."""
-    schema = StructType.fromDDL(SCHEMAS[name])
-    binary = _hexadecimal_columns(schema, file_format)
-    text_schema = ", ".join(
-        f"{field.name} {'string' if field.name in binary else field.dataType.simpleString()}"
-        for field in schema
-    )
-    exported = export_reader(spark, file_format, text_schema).load(path)
-    return exported.withColumns({column: binary_handle(column) for column in binary})
-
-
 def load_snapshots(
     spark: SparkSession,
     export_dir: str,
     data_dir: str,
     names: Sequence[str] = SNAPSHOT_TABLES,
     file_format: str = "json",
+    crlf: bool = False,
 ) -> dict[str, DataFrame]:
     """Load the export in ``export_dir/<name>`` of each table into a data folder."""
-    return {
-        name: store_table(
-            read_snapshot(spark, name, files.join(export_dir, name), file_format), data_dir, name
-        )
-        for name in names
-    }
 
+    def load(name: str) -> DataFrame:
+        exported = read_export(spark.read, name, files.join(export_dir, name), file_format, crlf)
+        return store_table(exported, data_dir, name)
 
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact row, null and distinct counts of every column, in one scan per table."""
+    return for_each_table(spark, names, load)
 
-    def profile(name: str, table: DataFrame) -> DataFrame:
-        columns = [
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(column)).alias("null_count"),
-                F.count_distinct(column).alias("distinct_count"),
-            )
-            for column in table.columns
-        ]
-        return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    return reduce(DataFrame.unionByName, (profile(name, table) for name, table in tables.items()))
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Exact row, null and distinct counts of every column, in one scan per table."""
+    return reduce(DataFrame.unionByName, (_profile(name, table) for name, table in tables.items()))
 
 
-def _hexadecimal_columns(schema: StructType, file_format: str) -> list[str]:
-    is_text = file_format in ("csv", "json")
-    return [field.name for field in schema if is_text and field.dataType == BinaryType()]
+def _profile(name: str, table: DataFrame) -> DataFrame:
+    columns = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(column)).alias("null_count"),
+            F.count_distinct(column).alias("distinct_count"),
+        )
+        for column in table.columns
+    ]
+    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -1,55 +1,28 @@
-"""Partitioned Parquet tables that jobs update batch by batch.
+"""Parquet tables that jobs update batch by batch.
 
-They are plain Parquet folders that any engine can read. Updates use Spark's dynamic partition
-overwrite, so their cost follows the partitions touched and not the size of the table. Each table
-has one writer at a time.
+They are plain Parquet folders that any engine can read, and every update is an ordinary Spark
+write that overwrites some partitions. Each table has one writer at a time.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.functions.times import day_of, month_of
-from auditloom.sources import files
+from auditloom.sources import files, partitions
 from auditloom.sources.journal import Journal, Progress
-from auditloom.sources.tables import literal_table, replace_table, table_path
+from auditloom.sources.partitions import Partitioning
+from auditloom.sources.tables import NULL_PARTITION, literal_table, replace_table, table_path
+
+# Reduces rows of a table's schema to one row per key.
+Consolidate = Callable[[DataFrame], DataFrame]
 
 # Readers of a table skip folders whose names start with an underscore.
 _BOOKKEEPING = "_progress"
 _STAGED_TABLE = "staged"
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """A table's partition column, and its value for a row."""
-
-    column: str
-    data_type: str
-    value: Column
-
-
-def by_number(column: str) -> Partitioning:
-    """One partition per value of a number that the writer stamps on its rows."""
-    return Partitioning(column, "bigint", F.col(column))
-
-
-def by_day(time: str) -> Partitioning:
-    """One partition per calendar day."""
-    return Partitioning("event_date", "date", day_of(time))
-
-
-def by_month(time: str) -> Partitioning:
-    """One partition per calendar month."""
-    return Partitioning("event_month", "date", month_of(time))
-
-
-def by_hash(key: Sequence[str], buckets: int = 16) -> Partitioning:
-    """A fixed number of partitions, for a table whose keys have no date."""
-    return Partitioning("key_bucket", "int", F.pmod(F.hash(*key), F.lit(buckets)))
-
-
 def table_journal(spark: SparkSession, folder: str, name: str) -> Journal:
     """The journal that lives inside a table's folder and so shares the table's fate."""
     return Journal(spark, files.join(table_path(folder, name), _BOOKKEEPING, "journal"))
@@ -66,21 +39,20 @@ class StoredTable:
         self._spark = spark
         self._folder = folder
         self._name = name
-        self._partitioning = partitioning
+        self._bookkeeping = files.join(self.path, _BOOKKEEPING)
         self._column = partitioning.column
         self._no_rows = literal_table(spark, [], schema).limit(0)
         self._no_stored_rows = self._no_rows.withColumn(
             partitioning.column, F.lit(None).cast(partitioning.data_type)
         )
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """All rows, or those of some partitions without listing the files of the others."""
-        wanted = [self.path] if partitions is None else map(self._partition_path, partitions)
-        paths = [path for path in wanted if files.exists(self._spark, path)]
-        if not paths:
-            return self._no_rows
-        reader = self._spark.read.schema(self._no_stored_rows.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(self._no_rows.columns)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._read_folders([self.path])
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        return self._read_folders(map(self._partition_path, values))
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Make ``rows``, in their present order, the content of one partition."""
@@ -88,32 +60,39 @@ class StoredTable:
         content = rows.select([name for name in self._no_rows.columns if name != self._column])
         content.write.mode("overwrite").parquet(self._partition_path(value))
 
-    def replace_partitions(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Overwrite the partitions that ``rows`` fall into, and keep the others."""
-        self._claim()
-        column = self._column
-        placed = rows.select(self._no_rows.columns).withColumn(column, self._partitioning.value)
-        # Rebalancing gathers a quiet partition in one file and spreads a busy one over many tasks.
-        ordered = placed.hint("rebalance", column).sortWithinPartitions(column, *order)
-        replace_table(ordered, self._folder, self._name, [column], keep_other_partitions=True)
-
     def truncate(self) -> None:
         """Empty the table and start its journal afresh. The schema stays."""
-        replace_table(self._no_stored_rows, self._folder, self._name, [self._column])
+        self._write_empty()
         self.journal.write(Progress())
 
+    def _read_folders(self, wanted: Iterable[str]) -> DataFrame:
+        paths = [path for path in wanted if files.exists(self._spark, path)]
+        if not paths:
+            return self._no_rows
+        reader = self._spark.read.schema(self._no_stored_rows.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(self._no_rows.columns)
+
+    def _write_empty(self) -> None:
+        replace_table(self._no_stored_rows, self._folder, self._name, [self._column])
+
     def _claim(self) -> None:
         """Mark a new table as kept by this class, and refuse to write into anybody else's."""
-        bookkeeping = files.join(self.path, _BOOKKEEPING)
-        if files.exists(self._spark, self.path) and not files.exists(self._spark, bookkeeping):
+        if files.exists(self._spark, self._bookkeeping):
+            return
+        if self._has_content():
             raise FileExistsError(f"{self.path} is not a table of a store. Choose another folder.")
-        files.make_folder(self._spark, bookkeeping)
+        files.make_folder(self._spark, self._bookkeeping)
+
+    def _has_content(self) -> bool:
+        schema_only = f"{self._column}={NULL_PARTITION}"
+        visible = files.list_names(self._spark, self.path, "[!_.]*")
+        return files.is_file(self._spark, self.path) or any(name != schema_only for name in visible)
 
     def _partition_path(self, value: object) -> str:
         return files.join(self.path, f"{self._column}={value}")
 
 
-class MergedTable(StoredTable):
+class MergedTable(StoredTable, ABC):
     """A keyed table into which batches of changes are merged, each exactly once.
 
     A merge first writes the new content of the touched partitions to a staging folder, notes that
@@ -127,61 +106,114 @@ class MergedTable(StoredTable):
         folder: str,
         name: str,
         schema: str,
-        key: Sequence[str],
-        partitioning: Partitioning | None = None,
+        partitioning: Partitioning,
+        consolidate: Consolidate,
     ):
-        super().__init__(spark, folder, name, schema, partitioning or by_hash(key))
-        self._key = key
-        self._staging_folder = files.join(self.path, _BOOKKEEPING)
+        super().__init__(spark, folder, name, schema, partitioning)
+        self._consolidate = consolidate
 
-    def read_near(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``changes`` fall into."""
-        # One value per calendar day or key bucket, however many rows change.
-        touched = changes.select(self._partitioning.value).distinct().collect()
-        return self.read(row[0] for row in touched)
+    def merge(self, changes: DataFrame, batch_ids: Collection[int]) -> None:
+        """Consolidate the rows of some batches with the stored ones, unless that is already done.
 
-    def start_from(self, rows: DataFrame, batch_ids: Collection[int] = ()) -> None:
-        """Fill a table that has never been used. One that has stays as it is."""
+        ``changes`` has the table's columns and may repeat a key. It is read more than once.
+        """
+        batches = frozenset(batch_ids)
         if self.journal.is_empty():
-            self.replace_partitions(rows, self._key)
-            self.journal.write(Progress(frozenset(batch_ids)))
+            self._create(changes)
+            self.journal.write(Progress(batches))
+            return
+
+        done = self.recover()
+        if batches <= done:
+            return
+        if batches & done:
+            raise ValueError(f"Batches {sorted(batches & done)} are already in {self.path}.")
+        merged = self._consolidate(self.read_near(changes).unionByName(changes))
+        replace_table(merged, self._bookkeeping, _STAGED_TABLE)
+        self.journal.write(Progress(done, staged=batches))
+        self.recover()
 
     def recover(self) -> frozenset[int]:
         """Publish any merge that is still staged, and return the batches now in the table."""
         progress = self.journal.read()
         if progress.staged:
-            path = table_path(self._staging_folder, _STAGED_TABLE)
-            staged = self._spark.read.schema(self._no_rows.schema).parquet(path)
-            self.replace_partitions(staged, self._key)
+            staged = table_path(self._bookkeeping, _STAGED_TABLE)
+            self._publish(self._spark.read.schema(self._no_rows.schema).parquet(staged))
             progress = Progress(progress.done | progress.staged)
             self.journal.write(progress)
         return progress.done
 
-    def merge(
+    @abstractmethod
+    def read_near(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``changes`` fall into."""
+
+    @abstractmethod
+    def _publish(self, rows: DataFrame) -> None:
+        """Overwrite the partitions that ``rows`` fall into, and keep the others."""
+
+    def _create(self, rows: DataFrame) -> None:
+        """The first merge reads nothing of the table, so it can do without staging."""
+        self._claim()
+        if self._has_content():  # left by a first merge that was stopped
+            self._write_empty()
+        self._publish(self._consolidate(rows))
+
+
+class DatedTable(MergedTable):
+    """A merged table partitioned by the day of its ``time`` column.
+
+    A merge costs as much as the days it touches, however long the history. Each file is sorted by
+    the columns in ``order``, so that readers who filter on them can skip most of it.
+    """
+
+    def __init__(
         self,
-        changes: DataFrame,
-        batch_ids: Collection[int],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        """Replace the touched partitions by ``combine(stored, changes)``, unless already done.
-
-        ``batch_ids`` names the batches that ``changes`` come from. ``combine`` must leave every
-        row in the partition it came from.
-        """
-        done, batches = self.recover(), frozenset(batch_ids)
-        if batches <= done:
-            return
-        if batches & done:
-            raise ValueError(f"Batches {sorted(batches & done)} are already in {self.path}.")
-        if self.journal.is_empty():
-            self.start_from(combine(self._no_rows, changes), batches)
-            return
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: str,
+        consolidate: Consolidate,
+        *,
+        time: str,
+        order: Sequence[str],
+    ):
+        super().__init__(spark, folder, name, schema, partitions.by_day(time), consolidate)
+        self._time = time
+        self._order = order
 
-        changes.persist()
-        try:
-            merged = combine(self.read_near(changes), changes)
-            replace_table(merged, self._staging_folder, _STAGED_TABLE)
-        finally:
-            changes.unpersist()
-        self.journal.write(Progress(done, staged=batches))
-        self.recover()
+    def read_near(self, changes: DataFrame) -> DataFrame:
+        return self.read_partitions(self._periods().values_in(changes))
+
+    def _publish(self, rows: DataFrame) -> None:
+        self._claim()
+        period = self._column
+        placed = rows.select(*self._no_rows.columns, self._periods().value.alias(period))
+        # Rebalancing gathers a quiet day in one file and spreads a busy one over many tasks.
+        ordered = placed.hint("rebalance", period).sortWithinPartitions(period, *self._order)
+        replace_table(ordered, self._folder, self._name, [period], keep_other_partitions=True)
+
+    def _periods(self) -> Partitioning:
+        return partitions.by_day(self._time, self._whole_months())
+
+    def _whole_months(self) -> Collection[str]:
+        return partitions.stored_months(self._spark, self.path)
+
+
+class RegisterTable(MergedTable):
+    """A merged table whose keys have no date, such as access paths or queries.
+
+    Any batch touches keys all over it, so a merge rewrites it whole. It grows with the number of
+    keys and not with the history.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: str, consolidate: Consolidate
+    ):
+        # The rows lie in a partition folder of their own so that overwriting spares the journal.
+        super().__init__(spark, folder, name, schema, partitions.by_number("part"), consolidate)
+
+    def read_near(self, changes: DataFrame) -> DataFrame:
+        return self.read()
+
+    def _publish(self, rows: DataFrame) -> None:
+        self.replace_partition(0, rows)

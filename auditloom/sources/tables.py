@@ -11,6 +11,8 @@ from auditloom.sources import files
 from auditloom.sources.schemas import SCHEMAS
 
 _SUFFIX = ".parquet"
+# What Spark puts in a partition folder's name for a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,8 +22,8 @@ def table_path(folder: str, name: str) -> str:
 
 def table_names(spark: SparkSession, folder: str) -> list[str]:
     """The tables that a data folder holds."""
-    entries = files.list_names(spark, folder)
-    return [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
+    entries = files.list_names(spark, folder, f"*{_SUFFIX}")
+    return sorted(entry.removesuffix(_SUFFIX) for entry in entries)
 
 
 def replace_table(
@@ -36,9 +38,9 @@ def replace_table(
     scope = "dynamic" if keep_other_partitions else "static"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*partition_by).parquet(path)
-    if partition_by and not files.matches_any(rows.sparkSession, files.join(path, "*=*")):
+    if partition_by and not any(files.list_names(rows.sparkSession, path, "*=*")):
         # Without rows there is no partition, so no file would carry the table's schema.
-        null_partition = (f"{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
+        null_partition = (f"{column}={NULL_PARTITION}" for column in partition_by)
         rows.drop(*partition_by).limit(0).write.parquet(files.join(path, *null_partition))
 
 

@@ -4,65 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.collection.events import accepted_events
-from auditloom.collection.rollup import hourly_rollup, merge_summary
-from auditloom.collection.store import SummaryTable
+from auditloom.collection.rollup import keyed_hits, sum_hits
+from auditloom.collection.summary import SummaryTable
 from auditloom.functions.names import fold, folded, or_blank
 from auditloom.functions.times import day_of
 from auditloom.operators.sessions import SESSION_GAP, activity_spans, merge_spans
-from auditloom.sources.schemas import PATH, PATH_SCHEMA, SUMMARY_KEY
+from auditloom.sources.schemas import PATH, PATH_SCHEMA
 from auditloom.sources.scratch import Scratch
-from auditloom.sources.stored import MergedTable, by_day
+from auditloom.sources.stored import DatedTable, RegisterTable
 from auditloom.streaming.base import CycleJob
 
+_CLIENT = ("host_name", "login_name")
+
 
 class LastAccess(CycleJob):
     """Each access path's first and last hour, total hits and busiest hour.
 
     An hour's hits may arrive over several cycles, so they are added up in an hourly table first.
-    Since counts only grow, a path's peak is the larger of its old peak and the hours just touched.
+    Since counts only grow, a path's peak is the larger of its old peak and its hours on the days
+    just touched.
     """
 
     name = "last_access"
+    _SCHEMA = (
+        f"{PATH_SCHEMA}, first_access timestamp_ntz, last_access timestamp_ntz, "
+        "total_hits bigint, peak_hourly_hits bigint"
+    )
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        schema = (
-            f"{PATH_SCHEMA}, first_access timestamp_ntz, last_access timestamp_ntz, "
-            "total_hits bigint, peak_hourly_hits bigint"
-        )
         self._hours = SummaryTable(spark, self.folder)
-        self._paths = MergedTable(spark, self.folder, "access_paths", schema, PATH)
+        self._paths = RegisterTable(spark, self.folder, "access_paths", self._SCHEMA, _per_path)
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return keyed_hits(accepted_events(arrivals))
 
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            added = scratch.table(hourly_rollup(accepted_events(rows)))
-            self._hours.merge(added, [cycle_id], merge_summary)
-            totals = self._hours.read_near(added).withColumnRenamed("hits", "peak_hourly_hits")
-            hours = added.join(totals, list(SUMMARY_KEY)).select(
+            added = scratch.table(sum_hits(rows))
+            self._hours.merge(added, [cycle_id])
+            accesses = added.select(
                 *PATH,
                 F.col("date_hour").alias("first_access"),
                 F.col("date_hour").alias("last_access"),
                 F.col("hits").alias("total_hits"),
-                "peak_hourly_hits",
-            )
-            self._paths.merge(
-                self._per_path(hours),
-                [cycle_id],
-                lambda stored, changes: self._per_path(stored.unionByName(changes)),
             )
+            totals = self._hours.read_near(added)
+            peaks = totals.select(*PATH, F.col("hits").alias("peak_hourly_hits"))
+            self._paths.merge(accesses.unionByName(peaks, allowMissingColumns=True), [cycle_id])
 
     def result(self) -> DataFrame:
         return self._paths.read()
 
-    @staticmethod
-    def _per_path(figures: DataFrame) -> DataFrame:
-        return figures.groupBy(*PATH).agg(
-            F.min("first_access").alias("first_access"),
-            F.max("last_access").alias("last_access"),
-            F.sum("total_hits").alias("total_hits"),
-            F.max("peak_hourly_hits").alias("peak_hourly_hits"),
-        )
-
 
 class LoginSessions(CycleJob):
     """Each login's sessions per host. A late event of any age extends or joins them.
@@ -72,27 +65,43 @@ class LoginSessions(CycleJob):
     """
 
     name = "login_sessions"
-    _CLIENT = ("host_name", "login_name")
+    _SCHEMA = (
+        "host_name string, login_name string, session_start timestamp_ntz, "
+        "session_end timestamp_ntz, event_count bigint"
+    )
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        schema = (
-            "host_name string, login_name string, session_start timestamp_ntz, "
-            "session_end timestamp_ntz, event_count bigint"
+        self._pieces = DatedTable(
+            spark,
+            self.folder,
+            "daily_sessions",
+            self._SCHEMA,
+            _merge_within_days,
+            time="session_start",
+            order=_CLIENT,
         )
-        key, days = (*self._CLIENT, "session_start"), by_day("session_start")
-        self._pieces = MergedTable(spark, self.folder, "daily_sessions", schema, key, days)
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        login = or_blank(fold("login_name")).alias("login_name")
+        return accepted_events(arrivals).select(*folded("host_name"), login, "start_time")
 
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
-        events = accepted_events(rows).select(
-            *folded("host_name"), or_blank(fold("login_name")).alias("login_name"), "start_time"
-        )
-        spans = activity_spans(events, self._CLIENT, SESSION_GAP)
-        self._pieces.merge(spans, [cycle_id], self._merge_within_days)
+        self._pieces.merge(activity_spans(rows, _CLIENT, SESSION_GAP), [cycle_id])
 
     def result(self) -> DataFrame:
-        return merge_spans(self._pieces.read(), self._CLIENT, SESSION_GAP)
+        return merge_spans(self._pieces.read(), _CLIENT, SESSION_GAP)
+
+
+def _per_path(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(*PATH).agg(
+        F.min("first_access").alias("first_access"),
+        F.max("last_access").alias("last_access"),
+        F.sum("total_hits").alias("total_hits"),
+        F.max("peak_hourly_hits").alias("peak_hourly_hits"),
+    )
+
 
-    def _merge_within_days(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
-        pieces = stored.unionByName(spans).withColumn("day", day_of("session_start"))
-        return merge_spans(pieces, [*self._CLIENT, "day"], SESSION_GAP).drop("day")
+def _merge_within_days(spans: DataFrame) -> DataFrame:
+    dated = spans.withColumn("day", day_of("session_start"))
+    return merge_spans(dated, [*_CLIENT, "day"], SESSION_GAP).drop("day")

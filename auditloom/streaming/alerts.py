@@ -4,23 +4,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from auditloom.collection.events import accepted_events
 from auditloom.collection.rollup import summary_name
 from auditloom.functions.handles import hex_handle
 from auditloom.functions.names import folded, is_one_of
-from auditloom.operators.joins import broadcast_if_few
-from auditloom.plans.triage import exclude_diagnostics, toxic_workload
+from auditloom.operators.joins import broadcast_if_few, skew_join
+from auditloom.plans.metrics import toxic_only
+from auditloom.plans.triage import exclude_diagnostics
 from auditloom.reports.filters import ADMIN_DATABASES, exclude_databases, past_year
 from auditloom.settings import Settings
 from auditloom.sources.scratch import materialize
-from auditloom.sources.stored import MergedTable
-from auditloom.sources.tables import table_path
-from auditloom.streaming.base import CycleJob, StreamJob
+from auditloom.sources.stored import RegisterTable
+from auditloom.streaming.base import AppendJob, CycleJob
 
 
-class IdleDatabaseAlerts(StreamJob):
+class IdleDatabaseAlerts(AppendJob):
     """One alert per event in which a client touches a database that no client used for a year.
 
     The databases in use are worked out once, at the start. The stream itself keeps no state: an
@@ -28,7 +27,7 @@ class IdleDatabaseAlerts(StreamJob):
     """
 
     name = "idle_database_alerts"
-    _SCHEMA = (
+    schema = (
         "source_seq bigint, database_name string, host_name string, login_name string, "
         "start_time timestamp_ntz"
     )
@@ -42,13 +41,12 @@ class IdleDatabaseAlerts(StreamJob):
         as_of: datetime,
     ):
         super().__init__(spark, store_dir)
-        self._path = table_path(self.folder, self.name)
         # A missing host setting must not silence the alerts, as it does the reports.
         self._is_client = ~is_one_of("host_name", settings.infrastructure_hosts)
         used = past_year(summary, as_of).filter(self._is_client).select(*folded("database_name"))
         self._databases_in_use = broadcast_if_few(materialize(used.distinct()))
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+    def transform(self, arrivals: DataFrame) -> DataFrame:
         accesses = (
             accepted_events(arrivals)
             .filter(self._is_client)
@@ -62,12 +60,7 @@ class IdleDatabaseAlerts(StreamJob):
         alerts = exclude_databases(accesses, ADMIN_DATABASES).join(
             self._databases_in_use, "database_name", "left_anti"
         )
-        return alerts.select(accesses.columns).writeStream.format("parquet").option(
-            "path", self._path
-        )
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(self._path)
+        return alerts.select(accesses.columns)
 
 
 class ToxicPlanWatch(CycleJob):
@@ -83,33 +76,32 @@ class ToxicPlanWatch(CycleJob):
     def __init__(self, spark: SparkSession, store_dir: str, texts: DataFrame):
         super().__init__(spark, store_dir)
         self._workload_handles = materialize(exclude_diagnostics(texts).select("sql_handle"))
-        self._watch_list = MergedTable(spark, self.folder, self.name, self._SCHEMA, ["query_hash"])
+        self._watch_list = RegisterTable(spark, self.folder, self.name, self._SCHEMA, _per_query)
 
-    def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
-        toxic = toxic_workload(
-            rows.filter(F.isnotnull("query_hash")), self._workload_handles
-        ).select(
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return toxic_only(arrivals.filter(F.isnotnull("query_hash"))).select(
+            "sql_handle",
             hex_handle("query_hash").alias("query_hash"),
             F.lit(1).alias("toxic_rows"),
             F.col("max_elapsed_time").alias("worst_elapsed_us"),
             hex_handle("plan_handle").alias("worst_plan_handle"),
             "last_execution_time",
         )
-        self._watch_list.merge(
-            self._per_query(toxic),
-            [cycle_id],
-            lambda stored, changes: self._per_query(stored.unionByName(changes)),
-        )
+
+    def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
+        # Joined here, as a batch, so that adaptive execution can split a hot handle.
+        findings = skew_join(rows, self._workload_handles, ["sql_handle"], "left_semi")
+        self._watch_list.merge(findings.drop("sql_handle"), [cycle_id])
 
     def result(self) -> DataFrame:
         return self._watch_list.read()
 
-    @staticmethod
-    def _per_query(findings: DataFrame) -> DataFrame:
-        slowest_first = F.struct(-F.col("worst_elapsed_us"), "worst_plan_handle")
-        return findings.groupBy("query_hash").agg(
-            F.sum("toxic_rows").alias("toxic_rows"),
-            F.max("worst_elapsed_us").alias("worst_elapsed_us"),
-            F.min_by("worst_plan_handle", slowest_first).alias("worst_plan_handle"),
-            F.max("last_execution_time").alias("last_execution_time"),
-        )
+
+def _per_query(findings: DataFrame) -> DataFrame:
+    slowest_first = F.struct(-F.col("worst_elapsed_us"), "worst_plan_handle")
+    return findings.groupBy("query_hash").agg(
+        F.sum("toxic_rows").alias("toxic_rows"),
+        F.max("worst_elapsed_us").alias("worst_elapsed_us"),
+        F.min_by("worst_plan_handle", slowest_first).alias("worst_plan_handle"),
+        F.max("last_execution_time").alias("last_execution_time"),
+    )

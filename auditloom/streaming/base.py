@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from auditloom.sources import files
-from auditloom.sources.schemas import SCHEMAS
+from auditloom.sources.exports import read_export
+from auditloom.sources.tables import table_path
 
 
 @dataclass(frozen=True)
 class Intake:
-    """How a stream takes in its Parquet files."""
+    """How a stream takes in its files."""
 
     # The folder to watch, if not the input table of the job's data folder.
     source_dir: str | None = None
+    # The files' format, and for CSV whether lines end in a carriage return and a line feed.
+    file_format: str = "parquet"
+    crlf: bool = False
     # The interval between cycles, such as "1 hour". Without one, drain what is there and stop.
     every: str | None = None
     # The most files that one cycle takes. The rest wait for the following cycles.
@@ -42,7 +46,7 @@ class StreamJob(ABC):
     def start(self, intake: Intake) -> StreamingQuery:
         """Start consuming ``intake.source_dir`` in the background."""
         trigger = {"processingTime": intake.every} if intake.every else {"availableNow": True}
-        writer = self.writer(self._arrivals(intake)).trigger(**trigger)
+        writer = self.writer(self.transform(self._arrivals(intake))).trigger(**trigger)
         return writer.option("checkpointLocation", files.join(self.folder, "checkpoint")).start()
 
     def run(self, intake: Intake) -> DataFrame:
@@ -51,27 +55,42 @@ class StreamJob(ABC):
         return self.result()
 
     @abstractmethod
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """What to do with the arriving rows."""
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        """The streaming query. Only what it filters and selects is pushed into the file scan."""
+
+    @abstractmethod
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """Where the transformed rows go."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the stream has stored so far."""
 
     def _arrivals(self, intake: Intake) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
+        # By default Spark ignores a file a week older than the newest, as one copied in late is.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if intake.files_per_cycle:
             reader = reader.option("maxFilesPerTrigger", intake.files_per_cycle)
         if intake.archive_dir:
             reader = reader.options(cleanSource="archive", sourceArchiveDir=intake.archive_dir)
-        # By default Spark ignores a file a week older than the newest, as one copied in late is.
-        reader = reader.option("maxFileAge", "36500d")
         path = intake.source_dir
         if files.is_file(self.spark, path):
             # The file source takes a single file only in the form of a pattern.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        return reader.parquet(path)
+        return read_export(reader, self.source_table, path, intake.file_format, intake.crlf)
+
+
+class AppendJob(StreamJob):
+    """A stream whose rows are final, so that Spark's file sink can append them exactly once."""
+
+    schema: ClassVar[str]
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.format("parquet").option("path", table_path(self.folder, self.name))
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(table_path(self.folder, self.name))
 
 
 class CycleJob(StreamJob):
@@ -81,10 +100,8 @@ class CycleJob(StreamJob):
     bound its memory, and an event of any age still lands where it belongs.
     """
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(
-            lambda rows, index: self.run_cycle(rows, index + 1)
-        )
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(lambda batch, index: self.run_cycle(batch, index + 1))
 
     @abstractmethod
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:

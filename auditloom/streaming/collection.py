@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditloom.collection.audit import AUDIT_TABLE, EVENT_COLUMNS, EVENT_SCHEMA
 from auditloom.collection.events import audit_rows
-from auditloom.collection.store import AUDIT_TABLE, EVENT_SCHEMA, SummaryTable
-from auditloom.sources.stored import StoredTable, by_number
+from auditloom.collection.summary import SummaryTable
+from auditloom.sources.partitions import by_number
+from auditloom.sources.stored import StoredTable
 from auditloom.streaming.base import CycleJob
 
 
@@ -21,8 +23,11 @@ class Ingest(CycleJob):
         schema = f"source_seq bigint, batch_id bigint, cycle_id bigint, {EVENT_SCHEMA}"
         self.audit = StoredTable(spark, self.folder, AUDIT_TABLE, schema, by_number("cycle_id"))
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return audit_rows(arrivals).select("source_seq", "batch_id", *EVENT_COLUMNS)
+
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
-        self.audit.replace_partition(cycle_id, audit_rows(rows))
+        self.audit.replace_partition(cycle_id, rows)
 
     def result(self) -> DataFrame:
         return self.audit.read()
@@ -39,7 +44,7 @@ class RunningSummary(Ingest):
 
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
         super().run_cycle(rows, cycle_id)
-        self.summary.add(self.audit.read([cycle_id]), [cycle_id])
+        self.summary.add(self.audit.read_partitions([cycle_id]), [cycle_id])
 
     def result(self) -> DataFrame:
         return self.summary.read()

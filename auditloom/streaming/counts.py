@@ -2,14 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from auditloom.collection.events import accepted_events
-from auditloom.collection.rollup import merge_summary, summary_name
-from auditloom.functions.times import as_instant, as_wall_clock, hour_bucket
-from auditloom.sources.stored import MergedTable, by_day
-from auditloom.sources.tables import table_path
-from auditloom.streaming.base import CycleJob, StreamJob
+from auditloom.collection.rollup import sum_hits, summary_name
+from auditloom.functions.times import as_instant, as_wall_clock
+from auditloom.sources.stored import DatedTable
+from auditloom.streaming.base import AppendJob, CycleJob
 
 _NAMES = ("database_name", "application_name")
 _SCHEMA = (
@@ -25,23 +23,27 @@ class HourlyCounts(CycleJob):
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        key, days = ("window_start", *_NAMES), by_day("window_start")
-        self._counts = MergedTable(spark, self.folder, self.name, _SCHEMA, key, days)
+        self._counts = DatedTable(
+            spark, self.folder, self.name, _SCHEMA, sum_hits, time="window_start", order=_NAMES
+        )
 
-    def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
-        counts = (
-            accepted_events(rows)
-            .groupBy(hour_bucket("start_time").alias("window_start"), *_names())
-            .agg(F.count("*").alias("hits"))
-            .withColumn("window_end", F.timestamp_add("HOUR", F.lit(1), "window_start"))
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        hours = accepted_events(arrivals).select(F.window("start_time", "1 hour"), *_names())
+        return hours.select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            *_NAMES,
+            F.lit(1).alias("hits"),
         )
-        self._counts.merge(counts, [cycle_id], merge_summary)
+
+    def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
+        self._counts.merge(rows, [cycle_id])
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
 
-class ClosedHourCounts(StreamJob):
+class ClosedHourCounts(AppendJob):
     """Counts that are written once and never change, for consumers that cannot take updates.
 
     An hour closes when an event ``lateness`` past its end has been seen. Events that arrive for it
@@ -50,14 +52,14 @@ class ClosedHourCounts(StreamJob):
     """
 
     name = "closed_hour_counts"
+    schema = _SCHEMA
 
     def __init__(self, spark: SparkSession, store_dir: str, lateness: str = "2 hours"):
         super().__init__(spark, store_dir)
         self._lateness = lateness
-        self._path = table_path(self.folder, self.name)
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        counts = (
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return (
             accepted_events(arrivals)
             .select(as_instant("start_time").alias("event_time"), *_names())
             .withWatermark("event_time", self._lateness)
@@ -70,10 +72,6 @@ class ClosedHourCounts(StreamJob):
                 "hits",
             )
         )
-        return counts.writeStream.outputMode("append").format("parquet").option("path", self._path)
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(self._path)
 
 
 def _names() -> list[Column]:

@@ -21,8 +21,7 @@ def stopped_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
             raise Stopped("stopped on purpose")
         return original(*args, **kwargs)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(
-        Exception, match="stopped on purpose"
-    ):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, method, fail_once)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield

@@ -8,12 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from auditloom.collection import jobs, rollup, store
+from auditloom.collection import jobs, rollup
+from auditloom.collection.audit import AuditTable
+from auditloom.collection.constraints import Constraints, count_violations
 from auditloom.collection.events import accepted_events
 from auditloom.collection.register import LastAccessRegister
-from auditloom.collection.store import AuditStore, AuditTable, SummaryTable
+from auditloom.collection.store import AuditStore
+from auditloom.collection.summary import SummaryTable
+from auditloom.sources.exports import write_export
 from auditloom.sources.journal import Journal
-from auditloom.sources.stored import StoredTable
+from auditloom.sources.stored import DatedTable
 from tests.builders import at, event, frame, hour, write_tables
 from tests.compare import assert_rows, rows_of
 from tests.failures import stopped_at
@@ -101,7 +105,7 @@ def test_a_batch_summarized_alone_is_not_counted_again_by_the_cycle(spark, tmp_p
         pytest.param((Journal, "write", 1), id="events written but not noted"),
         pytest.param((SummaryTable, "add", 1), id="between import and summary"),
         pytest.param((Journal, "write", 2), id="merge staged but not noted"),
-        pytest.param((StoredTable, "replace_partitions", 1), id="merge noted but not published"),
+        pytest.param((DatedTable, "_publish", 1), id="merge noted but not published"),
         pytest.param((Journal, "write", 3), id="merge published but not noted"),
     ],
 )
@@ -124,19 +128,62 @@ def test_a_stopped_first_summary_is_rebuilt_from_the_audit_table_alone(spark, tm
     assert_rows(restarted.summary.read().select("date_hour", "hits"), BOTH_BY_HOUR)
 
 
+def test_what_a_stopped_first_merge_left_is_not_counted(spark, tmp_path):
+    summary = SummaryTable(spark, tmp_path)
+    with stopped_at(Journal, "write"):
+        summary.add(trace(spark, SECOND), [2])
+    summary.add(trace(spark, FIRST), [1])
+    summary.add(trace(spark, SECOND), [2])
+    assert_rows(summary.read().select("date_hour", "hits"), BOTH_BY_HOUR)
+
+
 def test_a_large_summary_is_rewritten_only_on_the_days_touched(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "DAILY_PARTITIONS_FROM_BYTES", 0)
-    opening = [hour("2025-01-05 10:00"), hour("10:00", host_name="WEB1"), hour("10:00")]
+    monkeypatch.setattr("auditloom.collection.summary.DAILY_HISTORY_FROM_BYTES", 0)
+    opening = [hour("2024-12-05 10:00"), hour("10:00", host_name="WEB1"), hour("10:00")]
     data_dir = write_tables(tmp_path / "data", stored_summary=opening)
     collection = AuditStore(spark, tmp_path / "store", opening_dir=data_dir)
+    collection.summarize()
     before = data_files(tmp_path / "store")
     collection.collect(trace(spark, FIRST))
 
-    assert {path.parent.name for path in before if path.exists()} == {"event_date=2025-01-05"}
-    expected = [(at("2025-01-05 10:00"), 1), (at("10:00"), 4), (at("11:00"), 1)]
+    assert {path.parent.name for path in before if path.exists()} == {"period=2024-12-05"}
+    expected = [(at("2024-12-05 10:00"), 1), (at("10:00"), 4), (at("11:00"), 1)]
     assert_rows(collection.summary.read().select("date_hour", "hits"), expected)
 
 
+def test_a_small_history_is_kept_by_month_and_everything_after_it_by_day(spark, tmp_path):
+    days = ["2024-11-01", "2024-11-30", "2025-01-02"]
+    data_dir = write_tables(tmp_path / "data", stored_summary=map(hour, days))
+    summary = SummaryTable(spark, tmp_path / "store", data_dir)
+    assert_rows(summary.read().select("date_hour"), zip(map(at, days)))
+
+    for batch_id, day in enumerate(["2025-01-06", "2024-11-30", "2024-11-15", "2025-02-01"]):
+        reopened = SummaryTable(spark, tmp_path / "store", data_dir)
+        reopened.add(trace(spark, [event(day)]), [batch_id])
+        days.append(day)
+    periods = {path.parent.name.removeprefix("period=") for path in data_files(tmp_path / "store")}
+    assert periods == {"2024-11", "2025-01-02", "2025-01-06", "2025-02-01"}
+    assert_rows(summary.read().select("date_hour", "hits"), Counter(map(at, days)).items())
+
+
+def test_the_cycle_collects_text_exports_and_the_store_then_balances(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", stored_summary=[hour(hits=5)])
+    inbox, store_dir = str(tmp_path / "inbox"), str(tmp_path / "store")
+    write_export(trace(spark, FIRST), inbox, "csv")
+    jobs.hourly_collection_cycle(
+        spark, data_dir, trace_dir=inbox, file_format="csv", store_dir=store_dir
+    )
+    balance = jobs.balance_store(spark, data_dir, store_dir=store_dir)
+    assert_rows(balance, [(at("10:00").date(), 3, 5, 8)])
+
+
+def test_constraints_apply_to_any_table(spark):
+    rows = frame(spark, "n int, name string", [(1, "éé"), (1, "ÉÉ "), (2, None), (2, None)])
+    rules = Constraints("names", key=["n", "name"], not_null=["n", "name"], widths=[("name", 2)])
+    expected = {"key:names": 2, "not_null:n": 0, "not_null:name": 2, "width:name:2": 1}
+    assert_rows(count_violations(rows, rules), expected.items())
+
+
 def test_summarizing_opens_only_the_imports_it_needs(spark, tmp_path):
     audit = AuditTable(spark, tmp_path)
     audit.append(trace(spark, FIRST))

@@ -3,12 +3,14 @@
 import fnmatch
 import random
 from datetime import date, datetime, timedelta
+from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from auditloom.functions import handles, names, numbers, patterns, statements, times
+from auditloom.functions import handles, names, numbers, patterns, rights, statements, times
 from auditloom.settings import MAX_SETTINGS, Settings
 from tests.builders import at, frame
 
@@ -34,6 +36,14 @@ def test_a_null_name_is_in_no_list_and_nothing_is_in_an_empty_one(spark):
     assert evaluate(spark, lambda name: names.is_one_of(name, []), ["a", None]) == [False, False]
 
 
+@pytest.mark.parametrize("name", ["Sales", "a", "A_1 ", "ak", "a b", " a", "éa", "i\u0307", ""])
+def test_the_test_that_lets_a_scan_skip_misses_no_spelling(spark, name):
+    stored = ["sales", "sALES  ", "sal", "a", "A ", "a_1", "A\u212a", "A B", " A", "ÉA", "İ", " "]
+    matches = evaluate(spark, lambda column: names.is_named(column, name), stored)
+    assert matches == [names.fold_text(each) == names.fold_text(name) for each in stored]
+    assert any(matches)
+
+
 def test_cutting_counts_code_points(spark):
     texts = ["📦é📦x", "a", None]
     assert evaluate(spark, lambda text: names.keep_left(text, 2), texts) == ["📦é", "a", None]
@@ -65,10 +75,19 @@ def test_days_months_and_slots(spark):
     moments = [at("2024-01-05 23:29:59.9"), at("2024-01-05 23:30"), at("2024-01-05 23:59")]
     assert set(evaluate(spark, times.day_label, moments, "timestamp_ntz")) == {"01/05/24"}
     assert set(evaluate(spark, times.month_of, moments, "timestamp_ntz")) == {date(2024, 1, 1)}
-    first, *rest = evaluate(
-        spark, lambda time: times.slot_number(time, timedelta(minutes=30)), moments, "timestamp_ntz"
-    )
-    assert rest == [first + 1, first + 1]
+
+
+def test_slots_ignore_the_zone_and_reach_back_before_1970(spark):
+    slots = {
+        "2024-01-05 23:29:59.9": "2024-01-05 23:00",
+        "2024-01-05 23:30": "2024-01-05 23:30",
+        "2024-03-10 02:59": "2024-03-10 02:30",
+        "1900-01-01 00:00:00.000001": "1900-01-01 00:00",
+        "1969-12-31 23:59:59": "1969-12-31 23:30",
+    }
+    half_hour = partial(times.slot_start, length=timedelta(minutes=30))
+    starts = evaluate(spark, half_hour, map(at, slots), "timestamp_ntz")
+    assert starts == list(map(at, slots.values()))
 
 
 def test_a_year_before_a_leap_day():
@@ -80,6 +99,31 @@ def test_division_truncates_and_survives_zero(spark):
     assert quotients == [3, -3, None]
 
 
+def test_multiples_are_compared_exactly_even_beyond_64_bits(spark):
+    values = [-(2**63), -(2**62), -5, -1, 0, 1, 4, 5, 2**62, 2**63 - 1]
+    pairs = frame(spark, "number bigint, base bigint", product(values, [*values, None]))
+    for row in pairs.withColumn("holds", numbers.reaches_multiple("number", 5, "base")).collect():
+        assert row.holds == (None if row.base is None else row.number >= 5 * row.base)
+
+
+def test_rights_are_read_as_names_lists_numbers_and_generic_bits(spark):
+    levels = {
+        "FullControl": "FullControl",
+        "268435456": "FullControl",
+        "Modify, Synchronize": "Modify",
+        "ReadAndExecute,Write, Delete": "Modify",
+        "-1610612736": "ReadAndExecute",
+        "Read, Write": "Read",
+        "278": "Write",
+        "ListDirectory": "Special",
+        "Unheard Of": "None",
+        "": "None",
+    }
+    found = evaluate(spark, lambda text: rights.rights_level(rights.rights_mask(text)), levels)
+    assert found == list(levels.values())
+    assert evaluate(spark, rights.rights_names, [0x10001, 0], "bigint") == ["ReadData, Delete", ""]
+
+
 def test_handles_convert_both_ways(spark):
     assert evaluate(spark, handles.hex_handle, [b"\x00\xab", b"", None], "binary") == [
         "0x00AB",

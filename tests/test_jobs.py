@@ -10,7 +10,13 @@ from auditloom.cli import all_jobs
 from auditloom.plain_sql import plain_sql
 from tests.compare import assert_matches_sql, physical_plan
 
-JOBS = {name: job for name, job in all_jobs().items() if "data_dir" in signature(job).parameters}
+
+def needs_only_a_data_folder(job):
+    parameters = signature(job).parameters.values()
+    return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
+
+
+JOBS = {name: job for name, job in all_jobs().items() if needs_only_a_data_folder(job)}
 SAME_RESULT = {
     "hourly_collection_cycle": ("collection", "collected_summary"),
     "stream_summary": ("collection", "collected_summary"),

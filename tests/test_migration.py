@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditloom.collection.store import AuditStore
-from auditloom.migration import accounts, dependencies, hosts, jobs, manifest, permissions
+from auditloom.migration import access, accounts, dependencies, hosts, jobs, manifest, permissions
+from auditloom.migration.groups import GroupDirectory
 from auditloom.plain_sql import plain_sql
 from auditloom.sources.tables import Tables
 from tests.builders import (
@@ -131,30 +132,51 @@ def test_a_deny_reaches_through_a_cycle_of_groups(spark):
         entry(3, "CY"),
         entry(4, "host1\\empty", rights="Full"),
     ]
-    access = permissions.effective_share_access(
+    levels = access.effective_share_access(
         frame(spark, "file_shares", [share()]),
         frame(spark, "acl_entries", entries),
-        frame(spark, "host_principals", principals),
+        GroupDirectory(frame(spark, "host_principals", principals)),
     )
-    assert_rows(
-        access.drop("host_name", "share_name"), [
-            ("ann", "None", 1),
-            ("bob", "None", 2),
-            ("cy", "Change", 2),
-        ]
+    expected = [("ann", "None", 1), ("bob", "None", 2), ("cy", "Change", 2)]
+    assert_rows(levels.drop("host_name", "share_name"), expected)
+
+
+def test_a_folder_deny_takes_away_only_the_rights_it_names(spark):
+    entries = [
+        entry(1, "host1\\staff", "file", rights="Modify"),
+        entry(2, "Ann ", "file", rights="Write", access_type="Deny"),
+        entry(3, "bob", "file", rights="FullControl", propagation="InheritOnly"),
+        entry(4, "cy", "file", rights="268435456", access_type="Deny"),
+        entry(5, "dee", "share", rights="Full"),
+        entry(6, "dee", "file", share_name="removed"),
+    ]
+    principals = [group("staff", "ann", "host1\\temps"), group("temps", "bob", "cy", None)]
+    levels = access.effective_folder_access(
+        frame(spark, "file_shares", [share()]),
+        frame(spark, "acl_entries", entries),
+        GroupDirectory(frame(spark, "host_principals", principals)),
     )
+    expected = [("ann", "ReadAndExecute"), ("bob", "Modify"), ("cy", "None")]
+    assert_rows(levels.select("account_name", "access_level"), expected)
+
+
+def test_rights_are_lost_only_where_a_narrower_entry_comes_last(spark):
+    listed = [("ann", "Modify"), ("ANN", "Read, Write"), ("bob", "Read"), ("bob", "Modify")]
+    entries = [entry(n, name, "file", rights=text) for n, (name, text) in enumerate(listed)]
+    lost = access.folder_rights_lost(
+        frame(spark, "file_shares", [share()]),
+        frame(spark, "acl_entries", entries),
+        moves(spark, ("host1", "node1")),
+    )
+    assert_rows(lost, [("host1", "data", "ann", "Allow", "node1", "ExecuteFile, Delete")])
 
 
 def test_relocation_starts_the_target_afresh_and_leaves_the_source_alone(spark, tmp_path):
     events = [
         event(batch_id=7, host_name=host, source_seq=n) for n, host in enumerate(["db01", "NEW"])
     ]
-    source_dir = write_tables(
-        tmp_path / "old", trace_events=events, audit_settings=[
-            *INFRASTRUCTURE,
-            ("sqlinstancename", "older"),
-        ]
-    )
+    settings = [*INFRASTRUCTURE, ("sqlinstancename", "older")]
+    source_dir = write_tables(tmp_path / "old", trace_events=events, audit_settings=settings)
     AuditStore(spark, source_dir).collect(frame(spark, "trace_events", [event("2020-01-01")]))
     before = set(Path(source_dir).rglob("*"))
     target_dir = write_tables(

@@ -2,18 +2,22 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from auditloom.collection import store
+from auditloom.collection.audit import AuditTable
+from auditloom.collection.store import AuditStore
 from auditloom.reports import (
     access,
     audience,
     capacity,
     catalog,
     drilldown,
+    ignore_rules,
     jobs,
+    paths,
     statements,
     views,
 )
@@ -140,29 +144,70 @@ def test_rows_come_in_order(spark, sample_dir, many_partitions, job, order, desc
     assert keys == sorted(keys, reverse=descending)
 
 
-def test_the_access_report_reads_only_the_past_year_of_a_store(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "DAILY_PARTITIONS_FROM_BYTES", 0)
-    opening_dir = write_tables(tmp_path / "old", stored_summary=[hour(), hour("2023-01-01")])
-    store_dir = write_tables(
-        tmp_path / "new", audit_settings=[*INFRASTRUCTURE, ("IgnoreLogin", "_")]
-    )
-    store.SummaryTable(spark, store_dir, opening_dir)
+@pytest.fixture
+def store_dir(spark, tmp_path):
+    """A store with two whole months and one day. The past year starts inside the second month."""
+    opening = [hour(), hour("2023-01-01"), hour("2024-01-09", 9), hour("2024-01-11", 5)]
+    opening_dir = write_tables(tmp_path / "old", stored_summary=opening)
+    folder = write_tables(tmp_path / "new", audit_settings=[*INFRASTRUCTURE, ("IgnoreLogin", "_")])
+    AuditStore(spark, folder, opening_dir).summarize()
+    return folder
+
+
+def test_the_access_report_reads_only_the_past_year_of_a_store(spark, store_dir):
+    (old_file,) = Path(store_dir).glob("stored_summary.parquet/period=2023-01/part-*")
+    old_file.write_text("Corrupted for the test: opening this file would fail the report.")
 
     report = jobs.access_report(spark, store_dir)
     plan = physical_plan(report, "formatted")
-    assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2024-01-10", plan)
+    assert re.search(r"PartitionFilters: .*period#\d+ >= 2024-01-10", plan)
     assert "GreaterThan(date_hour,2024-01-10T00:00)" in plan
     assert "Join" not in plan
     assert plan.index("RLIKE") > plan.index("partial_max")
-    assert report.count() == 1
+    assert_rows(report.select("last_access", "peak_hourly_hits"), [(at("10:00"), 5)])
+
+
+def test_the_drill_down_pushes_its_database_into_the_scan(spark, store_dir):
+    rows = jobs.database_activity(spark, store_dir, database="SALES")
+    assert "StringStartsWith(database_name,sal)" in physical_plan(rows, "formatted")
+    assert rows.count() == 4
 
 
-def test_calls_are_counted_from_the_audit_table_of_a_store(spark, tmp_path):
+def test_event_reports_read_the_audit_table_of_a_store(spark, tmp_path):
     store_dir = write_tables(tmp_path, audit_settings=INFRASTRUCTURE)
     events = [event(login_name=None), event(host_name="MON01", source_seq=2)]
-    store.AuditTable(spark, store_dir).append(frame(spark, "trace_events", events))
+    AuditTable(spark, store_dir).append(frame(spark, "trace_events", events))
     calls = jobs.transaction_summary(spark, store_dir)
     assert_rows(calls, [(at("10:00"), "sales", "web1", None, "shop", 1)])
+    assert_rows(jobs.statement_shapes(spark, store_dir), [("sales", "select ?", 2, 1)])
+
+
+def test_only_the_leaders_of_a_database_are_shuffled_for_ranking(spark):
+    hits = {"a": 0, "b": 6, "c": 2, "d": 2}
+    actions = summary(spark, *(hour(hits=count, login_name=name) for name, count in hits.items()))
+    leaders = audience.top_database_users(actions, 2)
+    assert re.search(r"WindowGroupLimit .*Partial", physical_plan(leaders))
+    expected = [("b", 1, 0.6), ("c", 2, 0.2)]
+    assert_rows(leaders.select("login_name", "user_rank", "hit_share"), expected)
+
+
+def test_a_client_is_missed_according_to_its_own_rhythm(spark):
+    days = {
+        "daily, gone": ["2025-01-05", "2025-01-06", "2025-01-07"],
+        "daily, just in time": ["2025-01-06", "2025-01-07", "2025-01-08"],
+        "monthly": ["2024-10-01", "2024-11-01", "2024-12-01"],
+        "too rare to tell": ["2024-06-01", "2024-06-02", "2024-06-02 05:00"],
+    }
+    actions = summary(spark, *(hour(day, login_name=name) for name in days for day in days[name]))
+    lapsed = paths.lapsed_access_paths(actions, AS_OF, min_days=3, factor=2)
+    assert_rows(lapsed.select("login_name", "silent_days"), [("daily, gone", 3)])
+
+
+def test_a_scanner_is_proposed_with_the_databases_that_only_it_keeps_in_use(spark):
+    sweep = [hour(database_name=name, login_name="scan") for name in ("sales", "old1", "old2")]
+    report = access.access_report(summary(spark, hour(), *sweep), settings(), AS_OF)
+    candidates = ignore_rules.ignore_rule_candidates(report, min_databases=3)
+    assert_rows(candidates, [("scan", "shop", 3, 2, at("10:00"))])
 
 
 def assert_close(estimate, exact):

@@ -11,6 +11,7 @@ import pytest
 from auditloom.collection.store import AuditStore
 from auditloom.sources import copying, exports, files, jobs, snapshots
 from auditloom.sources.journal import Journal, Progress
+from auditloom.sources.schemas import conform
 from auditloom.sources.scratch import Scratch, materialize, new_folder
 from auditloom.sources.tables import Tables, table_path
 from tests.builders import at, event, frame, hour, write_tables
@@ -28,21 +29,14 @@ def tricky_events(count):
         return rng.choice([None, *["".join(rng.choices(TRICKY, k=rng.randrange(5)))] * 6])
 
     times = [None, datetime(1900, 1, 1), at("2024-03-10 02:30"), at("2024-11-03 01:30:00.000001")]
-    return [
-        (
-            number,
-            1,
-            text(),
-            text(),
-            text(),
-            text(),
-            rng.choice([None, 5]),
-            None,
-            rng.choice(times),
-            text(),
-        )
-        for number in range(count)
-    ]
+    names = ("host_name", "application_name", "login_name", "database_name", "text_data")
+
+    def tricky_event(number):
+        values = {name: text() for name in names}
+        values |= {"database_id": rng.choice([None, 5]), "start_time": rng.choice(times)}
+        return tuple(event(source_seq=number, spid=None, **values).values())
+
+    return list(map(tricky_event, range(count)))
 
 
 @pytest.mark.parametrize("file_format", exports.FORMATS)
@@ -55,7 +49,7 @@ def test_exports_come_back_unchanged_from_any_number_of_files(spark, tmp_path, f
     loaded, unreadable = exports.load_trace_exports(spark, export_dir, tmp_path / "store")
     assert_rows(loaded, events)
     assert unreadable.isEmpty()
-    assert_rows(exports.read_trace(spark, export_dir, file_format), events)
+    assert_rows(exports.read_export(spark.read, "trace_events", export_dir, file_format), events)
 
 
 def test_foreign_exports_are_read_and_broken_records_reported(spark, tmp_path, caplog):
@@ -78,13 +72,20 @@ def test_foreign_exports_are_read_and_broken_records_reported(spark, tmp_path, c
 def test_snapshots_come_back_with_their_types(spark, tmp_path, awkward_dir, file_format):
     originals = Tables(spark, awkward_dir)
     for name in snapshots.SNAPSHOT_TABLES:
-        snapshots.export_snapshot(originals[name], str(tmp_path / name), file_format)
+        exports.write_export(originals[name], str(tmp_path / name), file_format)
     loaded = snapshots.load_snapshots(spark, tmp_path, tmp_path / "data", file_format=file_format)
     for name, table in loaded.items():
         assert table.dtypes == originals[name].dtypes
         assert rows_of(table) == rows_of(originals[name])
 
 
+def test_rows_from_another_source_are_given_the_declared_schema(spark):
+    foreign = frame(spark, "extra int, Plan_Handle string, SESSION_ID int", [(1, "0x0aFF", 51)])
+    requests = conform(foreign, "exec_requests")
+    assert requests.dtypes == [("session_id", "bigint"), ("plan_handle", "binary")]
+    assert_rows(requests, [(51, b"\x0a\xff")])
+
+
 def test_profiles_count_exactly_and_as_written(spark):
     names = frame(spark, "name string", zip(["a", "a", "A", "a ", "", None]))
     profile = snapshots.profile_tables({"names": names, "nothing": names.limit(0)})
@@ -126,7 +127,8 @@ def test_tables_are_copied_skipped_excluded_or_replaced(spark, tmp_path, source_
 
 def test_a_half_copied_table_is_completed_by_a_rerun(spark, tmp_path, source_dir):
     target = tmp_path / "target"
-    with stopped_at(copying, "replace_table", 3):
+    copying.copy_tables(spark, source_dir, target, exclude=["trace_events"])
+    with stopped_at(copying, "replace_table"):
         copying.copy_tables(spark, source_dir, target)
     write_tables(target, trace_events=[event()])
 

@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from auditloom.plain_sql import plain_sql
+from auditloom.sources.exports import write_export
 from auditloom.sources.journal import Journal
-from auditloom.sources.tables import table_path
+from auditloom.sources.tables import Tables, table_path
 from auditloom.streaming import jobs
 from auditloom.streaming.base import Intake
 from auditloom.streaming.collection import Ingest
+from auditloom.streaming.counts import HourlyCounts
 from tests.builders import arrow_table, at, event, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 from tests.failures import stopped_at
@@ -126,6 +128,29 @@ def test_an_hour_is_emitted_once_and_events_after_its_close_are_dropped(inbox):
     assert closed_hours("02:50", "03:30", "07:00") == [(2, 3, 2), (3, 4, 1), (4, 5, 1)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "file_format"),
+    [
+        (jobs.stream_hourly_counts, "trace_events", "csv"),
+        (jobs.stream_toxic_plan_watch, "query_stats", "json"),
+    ],
+)
+def test_streams_read_text_exports(spark, inbox, awkward_dir, job, table, file_format):
+    write_export(Tables(spark, awkward_dir)[table], str(inbox.path), file_format)
+    result = inbox.drain(job, awkward_dir, file_format=file_format)
+    assert_matches_sql(result, plain_sql("streaming", job.__name__), awkward_dir)
+
+
+def test_a_stream_scans_only_the_rows_and_columns_it_needs(spark, inbox, capsys):
+    inbox.deliver_events("10:00")
+    query = HourlyCounts(spark, inbox.store_dir).start(Intake(source_dir=str(inbox.path)))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [IsNotNull(database_id)" in plan
+    assert "text_data" not in plan
+
+
 def test_a_file_with_an_old_date_is_still_consumed(inbox):
     inbox.deliver_events("10:00")
     inbox.drain(jobs.stream_ingest)

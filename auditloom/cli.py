@@ -3,11 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import tomllib
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import fields, is_dataclass
-from datetime import datetime
+from datetime import date, datetime
 from types import NoneType, UnionType
-from typing import get_args, get_origin
+from typing import NamedTuple, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from auditloom.plans import jobs as plan_jobs
 from auditloom.reports import jobs as report_jobs
 from auditloom.session import build_session
 from auditloom.sources import jobs as source_jobs
+from auditloom.sources.exports import FORMATS, write_export
 from auditloom.streaming import jobs as streaming_jobs
 
 Job = Callable[..., DataFrame]
@@ -33,6 +35,12 @@ _JOB_MODULES = (
 )
 
 
+class _Option(NamedTuple):
+    name: str
+    kind: object
+    default: object
+
+
 def all_jobs() -> dict[str, Job]:
     """The public functions of the ``jobs`` modules, by name."""
     return {
@@ -45,7 +53,7 @@ def all_jobs() -> dict[str, Job]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and write its result to a new folder or show its first rows."""
-    options = _parser().parse_args(argv)
+    options = _parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("auditloom").setLevel(logging.INFO)
 
@@ -53,34 +61,62 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"auditloom {options.job}")
     result = job(spark, options.folder, **_keyword_arguments(job, vars(options)))
     if options.output:
-        result.write.format(options.output_format).option("header", "true").save(options.output)
+        write_export(result, options.output, options.output_format, append=False)
     else:
         result.show(options.show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
+    common = argparse.ArgumentParser(prog="auditloom", add_help=False, allow_abbrev=False)
+    common.add_argument("--site", help="a TOML file with this site's defaults for any options")
+    common.add_argument("--output", help="a new folder for the whole result")
+    common.add_argument("--output-format", choices=FORMATS, default="parquet")
+    common.add_argument("--show", type=int, default=20, help="rows to show without --output")
+
+    jobs, site = all_jobs(), _read_site(common.parse_known_args(argv)[0].site)
+    known = {option.name for job in jobs.values() for option in _options(job)}
+    if unknown := sorted(site.keys() - known):
+        common.error(f"the site file sets {', '.join(unknown)}, which no job takes")
+
     parser = argparse.ArgumentParser(prog="auditloom")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        summary = inspect.getdoc(job)
-        command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
-        _, folder, *keywords = inspect.signature(job).parameters.values()
-        command.add_argument("folder", metavar=folder.name.upper())
-        for keyword in keywords:
-            if is_dataclass(keyword.annotation):
-                for field in fields(keyword.annotation):
-                    _add_option(command, field.name, field.type, field.default)
-            else:
-                _add_option(command, keyword.name, keyword.annotation, keyword.default)
-        command.add_argument("--output", help="a new folder for the whole result")
-        command.add_argument(
-            "--output-format", choices=["parquet", "csv", "json"], default="parquet"
+    for name, job in jobs.items():
+        description = inspect.getdoc(job)
+        command = commands.add_parser(
+            name, parents=[common], help=description.splitlines()[0], description=description
         )
-        command.add_argument("--show", type=int, default=20, help="rows to show without --output")
-    return parser
+        command.add_argument("folder", metavar=list(inspect.signature(job).parameters)[1].upper())
+        for option in _options(job):
+            _add_option(command, option._replace(default=site.get(option.name, option.default)))
+    return parser.parse_args(argv)
+
+
+def _read_site(path: str | None) -> dict[str, object]:
+    if path is None:
+        return {}
+    with open(path, "rb") as file:
+        site = tomllib.load(file)
+    # As text, a date is parsed like one given on the command line.
+    return {name: str(value) if isinstance(value, date) else value for name, value in site.items()}
+
+
+def _keywords(job: Job) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+
+
+def _options(job: Job) -> Iterator[_Option]:
+    """A job's keyword arguments, with the fields of a dataclass in place of the dataclass."""
+    for keyword in _keywords(job):
+        if is_dataclass(keyword.annotation):
+            for field in fields(keyword.annotation):
+                yield _Option(field.name, field.type, field.default)
+        else:
+            yield _Option(keyword.name, keyword.annotation, keyword.default)
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
+def _add_option(command: argparse.ArgumentParser, option: _Option) -> None:
+    kind = option.kind
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
     parsing = {
@@ -89,16 +125,16 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: object, defau
         Sequence: {"nargs": "*"},
         Mapping: {"nargs": "*", "type": _parse_pair, "metavar": "OLD=NEW"},
     }.get(get_origin(kind) or kind, {"type": kind})
-    if default is inspect.Parameter.empty:
+    if option.default is inspect.Parameter.empty:
         parsing["required"] = True
     else:
-        parsing |= {"default": default, "help": "default: %(default)s"}
-    command.add_argument("--" + name.replace("_", "-"), **parsing)
+        parsing |= {"default": option.default, "help": "default: %(default)s"}
+    command.add_argument("--" + option.name.replace("_", "-"), **parsing)
 
 
 def _keyword_arguments(job: Job, options: Mapping[str, object]) -> dict[str, object]:
     arguments = {}
-    for keyword in list(inspect.signature(job).parameters.values())[2:]:
+    for keyword in _keywords(job):
         kind = keyword.annotation
         if is_dataclass(kind):
             value = kind(**{field.name: options[field.name] for field in fields(kind)})

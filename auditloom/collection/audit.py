@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection
 from itertools import takewhile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,6 @@ from auditloom.operators.ordering import GlobalOrder
 from auditloom.sources import files
 from auditloom.sources.journal import Progress, consecutive_runs
 from auditloom.sources.partitions import by_number
-from auditloom.sources.scratch import Scratch
 from auditloom.sources.stored import StoredTable
 from auditloom.sources.tables import Tables, store_table, table_path
 
@@ -55,44 +55,38 @@ class AuditTable(StoredTable):
         """
         progress, import_id = self.journal.read(), len(self.journal) + 1
         events = audit_rows(trace.filter(~_in_batches(progress.done)))
-        if events.isEmpty():
+        batch_sizes = dict(events.groupBy("batch_id").count().collect())
+        imported = sum(batch_sizes.values())
+        if not imported:
             log.info("0 rows imported: the trace has no new batch.")
             return 0
 
-        with Scratch(self._spark) as scratch:
-            numbered = assign_event_ids(events, EVENT_COLUMNS, scratch, progress.last_id + 1)
-            batch_sizes = dict(numbered.groupBy("batch_id").count().collect())
-            dated = numbered.withColumn("event_date", day_of("start_time"))
-            self.replace_partition(import_id, dated)
-
-        imported = sum(batch_sizes.values())
+        numbered = assign_event_ids(events, imported, first_id=progress.last_id + 1)
+        self.replace_partition(import_id, numbered.withColumn("event_date", day_of("start_time")))
         done = progress.done.union(batch_sizes)
         self.journal.write(Progress(done, last_id=progress.last_id + imported))
         log.info("%d rows imported from %d new batches.", imported, len(batch_sizes))
         return imported
 
 
-def assign_event_ids(
-    events: DataFrame, columns: Collection[str], scratch: Scratch, first_id: int = 1
-) -> DataFrame:
-    """``id``, ``batch_id`` and the given columns, with each task's rows in the order of ``id``.
+def assign_event_ids(events: DataFrame, event_count: int, first_id: int = 1) -> DataFrame:
+    """The events with an ``id``, in its order. It rises by batch, time and the tracer's number.
 
-    Ids rise without gaps by batch, then by time, then by the tracer's event number. A batch or an
-    instant that holds most of the events is still numbered by many tasks.
+    There are no gaps. A batch, an instant or a run of copies that holds most of the events is still
+    numbered by many tasks.
     """
-    kept = events.select("batch_id", "source_seq", *columns)
-    order = GlobalOrder(kept, ["batch_id", "start_time", "source_seq"], scratch)
-    numbered = order.rows.select(order.row_number(first_id).alias("id"), "batch_id", *columns)
-    return numbered.sortWithinPartitions("id")
+    placed = events.withColumn("_place", _place_in_files(events))
+    order = GlobalOrder(placed, ["batch_id", "start_time", "source_seq", "_place"], event_count)
+    return order.rows.select(order.row_number(first_id).alias("id"), *events.columns)
 
 
 def replace_latest_events(trace: DataFrame, folder: str) -> DataFrame:
     """Import in the older mode: the table keeps only this import, and no statement texts."""
-    columns = [name for name in EVENT_COLUMNS if name != "text_data"]
-    with Scratch(trace.sparkSession) as scratch:
-        numbered = assign_event_ids(audit_rows(trace), columns, scratch)
-        stored = store_table(numbered.drop("batch_id"), folder, LATEST_EVENTS_TABLE)
-    log.info("%d rows imported in place of the earlier ones.", stored.count())
+    events = audit_rows(trace)
+    imported = events.count()
+    numbered = assign_event_ids(events, imported).select("id", *EVENT_COLUMNS)
+    stored = store_table(numbered.drop("text_data"), folder, LATEST_EVENTS_TABLE)
+    log.info("%d rows imported in place of the earlier ones.", imported)
     return stored
 
 
@@ -104,6 +98,19 @@ def retained_events(tables: Tables) -> DataFrame:
     return accepted_events(tables["trace_events"])
 
 
+def _place_in_files(rows: DataFrame) -> Column:
+    """A number that tells copies of a row apart and is the same on every read.
+
+    It is the row's position in a Parquet file, or else stands for its file. Other rows get 0.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(0)
+    has_position = "row_index" in rows.select(origin).schema[0].dataType.names
+    return origin["row_index"] if has_position else F.hash(origin["file_name"])
+
+
 def _in_batches(batch_ids: Collection[int]) -> Column:
     """Range tests, which let the scan skip the files of other batches."""
     # As SQL text, since the parser nests a long chain of ORs evenly and Python would not.

@@ -9,7 +9,7 @@ from auditloom.functions.names import fold
 from auditloom.functions.times import hour_number, hour_start
 from auditloom.operators.ordering import GlobalOrder
 from auditloom.sources.schemas import PATH
-from auditloom.sources.scratch import Scratch
+from auditloom.sources.scratch import materialize
 
 
 def import_counts(trace: DataFrame) -> DataFrame:
@@ -59,12 +59,9 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 
     Each such hour is reopened by the merge; ``max_hours_late`` is how far back it must reach.
     """
-    scratch = Scratch(events.sparkSession)
-    hours = scratch.table(
-        events.groupBy("batch_id", hour_number("start_time").alias("hour")).count()
-    )
+    hours = materialize(events.groupBy("batch_id", hour_number("start_time").alias("hour")).count())
     batches = hours.groupBy("batch_id").agg(F.max("hour").alias("newest"))
-    order = GlobalOrder(batches, ["batch_id"], scratch)
+    order = GlobalOrder(batches, ["batch_id"])
     reached = order.rows.select("batch_id", order.earlier_max("newest").alias("reached"))
     hours_late = F.col("reached") - F.col("hour")
     return (
@@ -82,8 +79,8 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 
 def collection_gaps(summary: DataFrame) -> DataFrame:
     """The runs of hours with no summary row at all, in which idleness cannot be proven."""
-    covered = summary.select(hour_number("date_hour").alias("hour")).distinct()
-    order = GlobalOrder(covered, ["hour"], Scratch(summary.sparkSession))
+    covered = materialize(summary.select(hour_number("date_hour").alias("hour")).distinct())
+    order = GlobalOrder(covered, ["hour"])
     steps = order.rows.select("hour", order.earlier_max("hour").alias("previous"))
     return steps.select(
         hour_start(F.col("previous") + 1).alias("gap_start"),

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from auditloom.functions.names import account_prefix, fold, folded
 from auditloom.migration.accounts import GROUP, LOCAL_USER, is_kind
 from auditloom.migration.hosts import moved_account, moved_path
-from auditloom.migration.manifest import ENTRY_COLUMNS, FILE_LAYER, flatten_permissions, visible_shares
+from auditloom.migration.manifest import (
+    ENTRY_COLUMNS,
+    FILE_LAYER,
+    flatten_permissions,
+    visible_shares,
+)
 from auditloom.operators.joins import skew_join
 
 SHARE = ("host_name", "share_name")

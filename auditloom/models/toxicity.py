@@ -34,28 +34,40 @@ class Quality:
 
 def labelled_statements(stats: DataFrame, texts: DataFrame) -> DataFrame:
     """Each readable text that has statistics, with ``is_toxic`` and ``is_held_out``."""
-    labels = classify(stats).groupBy("sql_handle").agg(
-        F.bool_or(F.col("concern") != "").alias("is_toxic")
-    )
+    is_toxic = F.bool_or(F.col("concern") != "").alias("is_toxic")
+    labels = classify(stats).groupBy("sql_handle").agg(is_toxic)
     is_held_out = F.substring(F.sha2("query_text", 256), 1, 1).isin(*_HELD_OUT_DIGITS)
     readable = texts.filter(F.isnotnull("query_text"))
     return readable.join(labels, "sql_handle").withColumn("is_held_out", is_held_out)
 
 
 def train(statements: DataFrame) -> PipelineModel:
-    """Fit a logistic regression on the words of the statements that are not held out."""
-    examples = statements.filter(~F.col("is_held_out")).select(
-        "query_text", F.col("is_toxic").cast("double").alias("label")
+    """Fit a logistic regression on the words of the statements that are not held out.
+
+    Statements that differ only in their numbers have the same words. They become one weighted
+    example, so each pass of the fit reads the workload's shapes and not all of its texts.
+    """
+    examples = (
+        statements.filter(~F.col("is_held_out"))
+        .groupBy(
+            F.regexp_replace("query_text", r"\d+", "0").alias("query_text"),
+            F.col("is_toxic").cast("double").alias("label"),
+        )
+        .agg(F.count("*").alias("weight"))
     )
     # An empty text of each label is a weak prior, so even a cache of one label gives a model.
     prior = literal_table(
-        statements.sparkSession, [("", 0.0), ("", 1.0)], "query_text string, label double"
+        statements.sparkSession,
+        [("", 0.0, 1), ("", 1.0, 1)],
+        "query_text string, label double, weight bigint",
     )
     stages = [
         RegexTokenizer(inputCol="query_text", outputCol="tokens", pattern=_TOKEN, gaps=False),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 14, binary=True),
         # Without standardization the penalty holds rare words, such as one table's name, near zero.
-        LogisticRegression(regParam=0.01, standardization=False, maxIter=30, tol=1e-4),
+        LogisticRegression(
+            weightCol="weight", regParam=0.01, standardization=False, maxIter=30, tol=1e-4
+        ),
     ]
     return Pipeline(stages=stages).fit(examples.unionByName(prior))
 

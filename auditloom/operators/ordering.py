@@ -1,6 +1,7 @@
 """Row numbers and running totals over a whole table, without moving it to one task."""
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
@@ -9,10 +10,16 @@ from pyspark.sql import functions as F
 
 from auditloom.functions import ColumnOrName
 from auditloom.functions.numbers import wide
-from auditloom.sources.scratch import Scratch
 
-# monotonically_increasing_id keeps the partition above, and the row's position below, this bit.
-_POSITION_BITS = 33
+# A range is the work of one task, and one file if the rows are written. Ranges are made small
+# enough to occupy every core, within these bounds. Past the largest number they grow instead.
+MIN_RANGE_ROWS = 25_000
+MAX_RANGE_ROWS = 2_000_000
+MAX_RANGES = 50_000
+
+_SAMPLES_PER_RANGE = 40
+_MIN_SAMPLES = 4000
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def sort_evenly(frame: DataFrame, *order: ColumnOrName) -> DataFrame:
@@ -21,52 +28,99 @@ def sort_evenly(frame: DataFrame, *order: ColumnOrName) -> DataFrame:
 
 
 class GlobalOrder:
-    """A table sorted into ranges, over which order-dependent columns can be computed in parallel.
+    """A table cut into ranges of an ascending order, for order-dependent columns in parallel.
 
-    Each range works out its own part and adds what the ranges before it carry over; only one number
-    per range leaves the executors. The ranges are written to ``scratch`` because their boundaries
-    are sampled: every later read, and every retry after a lost executor, must see the same ones.
+    Each range works out its own part and adds what the ranges before it carry over. Spark's own
+    range partitioning draws new boundaries for every action, so here they are drawn once and kept.
+    The carried values can then be found in narrow scans, the rows themselves are shuffled a single
+    time, and a task that is run again after a lost executor gets the same rows.
 
-    The methods return columns to be selected from :attr:`rows`.
+    The frame is read several times and must always give the same rows. The methods return columns
+    to be selected from :attr:`rows`, whose partitions then come out in order.
     """
 
-    def __init__(self, frame: DataFrame, order: Sequence[ColumnOrName], scratch: Scratch):
-        ranged = sort_evenly(frame, *order)
-        self.rows = scratch.table(ranged.withColumn("_place", F.monotonically_increasing_id()))
-        self._range = F.shiftright("_place", _POSITION_BITS).cast("int")
-        self._position = F.col("_place") % (1 << _POSITION_BITS)
-        self._window = Window.partitionBy(self._range).orderBy("_place")
+    def __init__(
+        self, frame: DataFrame, order: Sequence[ColumnOrName], row_count: int | None = None
+    ):
+        row_count = frame.count() if row_count is None else row_count
+        self._range_count = _range_count(frame, row_count)
+        keyed = frame.withColumn("_key", F.struct(*order))
+        self._ranged = _with_range(keyed, _draw_boundaries(keyed, row_count, self._range_count))
+        self._window = Window.partitionBy("_range").orderBy(*order)
+        self.rows = self._ranged.repartitionById(self._range_count, "_range")
 
     def row_number(self, start: int = 1) -> Column:
         """Consecutive numbers from ``start``."""
-        first_numbers = accumulate(self._per_range(F.count("*"), 0), initial=start)
-        return self._of_range(first_numbers, "bigint") + self._position
+        carried = accumulate(self._per_range(F.count("*"), 0), initial=start - 1)
+        return _of_range(carried, "bigint") + F.row_number().over(self._window)
 
     def running_share(self, column: str) -> Column:
         """The share of an integer column's total that this and all earlier rows hold."""
         total = F.sum(wide(column))
         *carried, grand_total = accumulate(self._per_range(total, 0), initial=0)
         within = total.over(self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        running = self._of_range(carried, "decimal(36,0)") + within
+        running = _of_range(carried, "decimal(36,0)") + within
         return F.try_divide(running.cast("double"), F.lit(float(grand_total)))
 
     def earlier_max(self, column: str) -> Column:
         """The largest value of an integer column on earlier rows; null on the first row."""
         carried = accumulate([None, *self._per_range(F.max(column), None)], _larger)
         within = F.max(column).over(self._window.rowsBetween(Window.unboundedPreceding, -1))
-        return F.greatest(self._of_range(carried, "bigint"), within)
+        return F.greatest(_of_range(carried, "bigint"), within)
 
     def _per_range(self, aggregate: Column, if_empty: int | None) -> list[int | None]:
-        """An integer aggregate of each range, in order. A range is one shuffle partition."""
-        values = dict(self.rows.groupBy(self._range).agg(aggregate).dropna().collect())
-        ranges = range(max(values, default=-1) + 1)
-        return [int(values[index]) if index in values else if_empty for index in ranges]
-
-    def _of_range(self, values: Iterable[int | None], data_type: str) -> Column:
-        """The value that belongs to each row's range."""
-        # As one JSON literal, since a list literal costs a call into the JVM for every element.
-        lookup = F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>")
-        return F.get(lookup, self._range)
+        """An integer aggregate of each range, in order."""
+        values = dict(self._ranged.groupBy("_range").agg(aggregate).dropna().collect())
+        return [
+            int(values[index]) if index in values else if_empty
+            for index in range(self._range_count)
+        ]
+
+
+def _range_count(frame: DataFrame, row_count: int) -> int:
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    range_rows = min(max(row_count / cores, MIN_RANGE_ROWS), MAX_RANGE_ROWS)
+    return min(max(math.ceil(row_count / range_rows), 2), MAX_RANGES)
+
+
+def _draw_boundaries(keyed: DataFrame, row_count: int, range_count: int) -> list:
+    """The keys at which all ranges but the first start, as JSON values.
+
+    They come from a sample, which decides how even the ranges are but not the result.
+    """
+    wanted = max(_SAMPLES_PER_RANGE * range_count, _MIN_SAMPLES)
+    sample = keyed.select("_key").sample(wanted / max(row_count, wanted), seed=0)
+    drawn = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    evenly_spaced = F.transform(
+        F.sequence(F.lit(1), F.lit(range_count - 1)),
+        lambda index: F.get("keys", (index / range_count * F.size("keys")).cast("int")),
+    )
+    return json.loads(drawn.select(F.to_json(evenly_spaced, _EXACT_TIMES)).first()[0])
+
+
+def _with_range(keyed: DataFrame, boundaries: list) -> DataFrame:
+    """Replace ``_key`` by ``_range``, the number of boundaries it has reached.
+
+    This is a binary search: each step tests the boundary in the middle of the row's present span.
+    """
+    key_type, first = keyed.schema["_key"].dataType.simpleString(), F.col("_range")
+    ranged = keyed.withColumn("_range", F.lit(0))
+    for bit in reversed(range(len(boundaries).bit_length())):
+        half = 1 << bit
+        middles = _literal_array(boundaries[half - 1 :: 2 * half], key_type)
+        is_reached = F.get(middles, F.shiftright(first, bit + 1)) <= F.col("_key")
+        ranged = ranged.withColumn("_range", F.when(is_reached, first + half).otherwise(first))
+    return ranged.drop("_key")
+
+
+def _of_range(values: Iterable[int | None], data_type: str) -> Column:
+    """The value that belongs to each row's range."""
+    return F.get(_literal_array(list(values), data_type), "_range")
+
+
+def _literal_array(values: list, data_type: str) -> Column:
+    """By way of JSON, since a list literal costs a call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{data_type}>", _EXACT_TIMES)
 
 
 def _larger(first: int | None, second: int | None) -> int | None:

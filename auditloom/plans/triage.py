@@ -12,7 +12,7 @@ from auditloom.operators.joins import skew_join
 from auditloom.operators.ordering import GlobalOrder, sort_evenly
 from auditloom.plans import metrics
 from auditloom.sources.schemas import PATH
-from auditloom.sources.scratch import Scratch
+from auditloom.sources.scratch import materialize
 
 # A statement that names the statistics view is somebody's diagnosis, not part of the workload.
 DIAGNOSTIC_PATTERN = "dm_exec_query_stats"
@@ -74,8 +74,8 @@ def eviction_plan(toxic_statements: DataFrame) -> DataFrame:
     plans = toxic_statements.groupBy("plan_handle").agg(
         F.count("*").alias("toxic_rows"), F.max(metrics.toxicity_score()).alias("worst_score")
     )
-    worst_first = [F.desc_nulls_last("worst_score"), "plan_handle"]
-    order = GlobalOrder(plans, worst_first, Scratch(plans.sparkSession))
+    worst_first = [F.isnull("worst_score"), -F.col("worst_score"), "plan_handle"]
+    order = GlobalOrder(materialize(plans), worst_first)
     return order.rows.select(
         hex_handle("plan_handle").alias("plan_handle"),
         order.row_number().alias("line_no"),

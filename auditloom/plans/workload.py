@@ -10,7 +10,7 @@ from auditloom.functions.numbers import reaches_multiple, whole_quotient, wide
 from auditloom.operators.joins import skew_join
 from auditloom.operators.ordering import GlobalOrder
 from auditloom.plans.metrics import classify, with_averages
-from auditloom.sources.scratch import Scratch
+from auditloom.sources.scratch import materialize
 
 # A percentile's rank is off by at most one part in this many.
 _PERCENTILE_ACCURACY = 4000
@@ -34,7 +34,7 @@ def query_hash_workload(stats: DataFrame) -> DataFrame:
         .groupBy("query_hash")
         .agg(*_totals(), F.max("max_elapsed_time").alias("max_elapsed_us"))
     )
-    order = GlobalOrder(queries, [F.desc("cpu_us"), "query_hash"], Scratch(stats.sparkSession))
+    order = GlobalOrder(materialize(queries), [-F.col("cpu_us"), "query_hash"])
     return order.rows.select(
         hex_handle("query_hash").alias("query_hash"),
         "plans",

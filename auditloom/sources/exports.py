@@ -36,9 +36,13 @@ _UNREADABLE = "unreadable_record"
 
 
 def write_export(
-    rows: DataFrame, folder: str, file_format: str, rows_per_file: int = 1_000_000
+    rows: DataFrame,
+    folder: str,
+    file_format: str,
+    rows_per_file: int = 1_000_000,
+    append: bool = True,
 ) -> None:
-    """Add rows to a folder as rolled files.
+    """Add rows to a folder as rolled files. Without ``append``, the folder must be new.
 
     CSV with line breaks in its values cannot be split for reading, so the size of a file is what
     bounds the size of a task.
@@ -47,7 +51,7 @@ def write_export(
         binary = [name for name, data_type in rows.dtypes if data_type == "binary"]
         rows = rows.withColumns({name: hex_handle(name) for name in binary})
     options = {**_TEXT_WRITE_OPTIONS.get(file_format, {}), "maxRecordsPerFile": rows_per_file}
-    rows.write.mode("append").format(file_format).options(**options).save(folder)
+    rows.write.save(folder, file_format, "append" if append else "errorifexists", **options)
 
 
 def read_export(

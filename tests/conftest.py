@@ -43,8 +43,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 
 @pytest.fixture
-def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
-    """Keep small shuffles spread over several partitions, as large ones are."""
+def many_partitions(
+    configure: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch
+) -> None:
+    """Keep small shuffles and orders spread over several partitions, as large ones are."""
+    monkeypatch.setattr("auditloom.operators.ordering.MAX_RANGE_ROWS", 5)
+    monkeypatch.setattr("auditloom.operators.ordering.MAX_RANGES", 11)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

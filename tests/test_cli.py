@@ -46,3 +46,23 @@ def test_stream_options_reach_the_stream(data_dir, tmp_path, capsys):
     inbox = write_tables(tmp_path / "inbox", trace_events=[event(login_name="from the inbox")])
     cli.main(["stream_ingest", data_dir, "--source-dir", inbox, "--files-per-cycle", "1"])
     assert "from the inbox" in capsys.readouterr().out
+
+
+def test_a_site_file_sets_defaults_that_options_override(data_dir, tmp_path, capsys):
+    site = tmp_path / "site.toml"
+    site.write_text('as_of = 2021-01-01\npattern = "other"\ndrive_map = { "E:" = "G:" }\n')
+    for options, expected, absent in [([], "other", "sales"), (["--pattern=s%"], "sales", "other")]:
+        cli.main(["access_report", data_dir, "--site", str(site), *options])
+        shown = capsys.readouterr().out
+        assert expected in shown and absent not in shown
+
+    cli.main(["share_migration_plan", data_dir, "--site", str(site)])
+    assert "G:" in capsys.readouterr().out
+
+
+def test_a_misspelled_site_setting_is_refused(tmp_path, capsys):
+    site = tmp_path / "site.toml"
+    site.write_text('as_off = "now"')
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["access_report", "unused", "--site", str(site)])
+    assert "as_off" in capsys.readouterr().err

@@ -79,6 +79,16 @@ def test_later_imports_continue_the_ids_and_repeats_add_nothing(spark, tmp_path,
         assert ids == sorted(ids)
 
 
+def test_a_long_run_of_copies_is_numbered_by_several_tasks(spark, tmp_path, many_partitions):
+    events = [event(source_seq=4000 if number % 2 else number) for number in range(9000)]
+    data_dir = write_tables(tmp_path / "data", trace_events=events)
+    jobs.import_trace(spark, data_dir, store_dir=str(tmp_path / "store"))
+
+    parts = [pq.read_table(path)["id"].to_pylist() for path in sorted(data_files(tmp_path))]
+    assert sum(parts, []) == list(range(1, 9001))
+    assert max(map(len, parts)) < 9000 / 4
+
+
 def test_a_repeated_cycle_touches_no_file(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", trace_events=FIRST, stored_summary=[hour(hits=5)])
     jobs.hourly_collection_cycle(spark, data_dir, store_dir=str(tmp_path / "store"))

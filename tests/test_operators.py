@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.names import fold
 from auditloom.operators import graphs, joins, sessions
-from auditloom.operators.ordering import GlobalOrder
+from auditloom.operators.ordering import GlobalOrder, sort_evenly
 from auditloom.sources.scratch import Scratch
 from tests.builders import at, frame
 from tests.compare import assert_rows, physical_plan
@@ -73,25 +73,39 @@ def test_upsert_replaces_every_row_of_a_key(spark):
     assert_rows(upserted, [("B", "3"), ("a", "4"), ("C", "5")])
 
 
-def test_running_columns_equal_a_single_pass(spark, scratch, many_partitions):
+def test_running_columns_equal_a_single_pass(spark, many_partitions):
     rng = random.Random(1)
     values = [rng.randrange(-(2**61), 2**62) for _ in range(500)]
     rows = list(enumerate(values))
-    order = GlobalOrder(frame(spark, "n int, value bigint", rng.sample(rows, 500)), ["n"], scratch)
+    order = GlobalOrder(frame(spark, "n int, value bigint", rng.sample(rows, 500)), ["n"])
     result = order.rows.select(
         "n", order.row_number(10), order.running_share("value"), order.earlier_max("value")
     )
+    assert physical_plan(result).count("Exchange") == 1
     shares = [running / sum(values) for running in accumulate(values)]
     assert_rows(result, zip(range(500), range(10, 510), shares, [None, *accumulate(values, max)]))
 
 
-def test_a_long_run_of_equal_rows_is_numbered_by_several_tasks(spark, scratch, many_partitions):
+def test_rows_are_numbered_as_sorted_whatever_the_types_and_nulls(spark, many_partitions):
+    pick = random.Random(3).choice
+    times = [None, at("1900-01-01"), at("2024-03-10 02:30"), at("2024-03-10 02:30:00.000001")]
+    rows = [
+        (pick(times), pick([None, "", "é", '"']), pick([None, b"\x00", b"\xff"]), n)
+        for n in range(400)
+    ]
+    table = frame(spark, "time timestamp_ntz, name string, handle binary, n int", rows)
+    key = [F.isnull("name"), "time", "name", "handle", -F.col("n").cast("decimal(10,2)")]
+    order = GlobalOrder(table, key)
+    numbered = order.rows.select(order.row_number(), "n").collect()
+    assert numbered == list(enumerate((row.n for row in table.orderBy(*key).collect()), start=1))
+    assert max(partition_sizes(order.rows)) < 400 / 8
+
+
+def test_a_long_run_of_equal_rows_is_sorted_by_several_tasks(spark, many_partitions):
     rows = spark.range(0, 9000, 1, 8).selectExpr("if(id % 2 = 0, 4000, id) AS key")
-    order = GlobalOrder(rows, ["key"], scratch)
-    numbered = order.rows.select(order.row_number().alias("number"), "key")
-    assert_rows(numbered, enumerate(sorted(row.key for row in rows.collect()), start=1))
-    file_sizes = order.rows.groupBy(F.input_file_name()).count().collect()
-    assert max(row["count"] for row in file_sizes) < 9000 / 4
+    placed = sort_evenly(rows, "key").withColumn("task", F.spark_partition_id()).collect()
+    assert [row.key for row in placed] == sorted(row.key for row in rows.collect())
+    assert max(Counter(row.task for row in placed).values()) < 9000 / 4
 
 
 def test_sessions_and_their_overlap_equal_brute_force(spark, many_partitions):

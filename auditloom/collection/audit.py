@@ -1,7 +1,6 @@
 """The audit table: one numbered row per accepted event."""
 
 import logging
-from collections.abc import Collection
 from itertools import takewhile
 
 from pyspark.errors import AnalysisException
@@ -9,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.collection.events import accepted_events, audit_rows
+from auditloom.functions.ranges import is_among
 from auditloom.functions.times import day_of
 from auditloom.operators.ordering import GlobalOrder
 from auditloom.sources import files
-from auditloom.sources.journal import Progress, consecutive_runs
+from auditloom.sources.journal import Progress
 from auditloom.sources.partitions import by_number
 from auditloom.sources.stored import StoredTable
 from auditloom.sources.tables import Tables, store_table, table_path
@@ -45,7 +45,7 @@ class AuditTable(StoredTable):
         """The rows of some batches. The imports before the oldest of them are not opened."""
         newest_first = range(len(self.journal), 0, -1)
         imports = takewhile(lambda number: self.journal.read(number).done & batch_ids, newest_first)
-        return self.read_partitions(imports).filter(_in_batches(batch_ids))
+        return self.read_partitions(imports).filter(is_among("batch_id", batch_ids))
 
     def append(self, trace: DataFrame) -> int:
         """Import the batches of a trace that are not in the table yet; return the rows added.
@@ -54,7 +54,8 @@ class AuditTable(StoredTable):
         without gaps. An import that was stopped is simply done again.
         """
         progress, import_id = self.journal.read(), len(self.journal) + 1
-        events = audit_rows(trace.filter(~_in_batches(progress.done)))
+        events = audit_rows(trace.filter(~is_among("batch_id", progress.done)))
+        # One row per hourly batch, so even a backfill of years brings back few.
         batch_sizes = dict(events.groupBy("batch_id").count().collect())
         imported = sum(batch_sizes.values())
         if not imported:
@@ -109,10 +110,3 @@ def _place_in_files(rows: DataFrame) -> Column:
         return F.lit(0)
     has_position = "row_index" in rows.select(origin).schema[0].dataType.names
     return origin["row_index"] if has_position else F.hash(origin["file_name"])
-
-
-def _in_batches(batch_ids: Collection[int]) -> Column:
-    """Range tests, which let the scan skip the files of other batches."""
-    # As SQL text, since the parser nests a long chain of ORs evenly and Python would not.
-    tests = (f"batch_id BETWEEN {first} AND {last}" for first, last in consecutive_runs(batch_ids))
-    return F.expr(" OR ".join(tests) or "false")

@@ -1,15 +1,13 @@
 """Hourly counts of audit rows, and how they are added to the running summary."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.collection.events import AUDIT_WIDTHS, normalize_events
 from auditloom.functions.names import fold, folded, keep_left, keep_right, or_blank
 from auditloom.functions.numbers import or_zero
-from auditloom.functions.times import slot_start
-from auditloom.operators.joins import skew_join
+from auditloom.functions.ranges import is_on_days
+from auditloom.functions.times import day_of, hour_bucket
 from auditloom.sources.schemas import PATH, SUMMARY_KEY
 
 # The summary is narrower than the audit table: it keeps the start of a host name, and the end of a
@@ -31,7 +29,7 @@ def summary_path() -> list[Column]:
 
 def event_hour() -> Column:
     """The hour in which an accepted event counts, however late it arrives."""
-    return slot_start("start_time", timedelta(hours=1)).alias("date_hour")
+    return hour_bucket("start_time").alias("date_hour")
 
 
 def keyed_hits(events: DataFrame, *also_by: str) -> DataFrame:
@@ -89,10 +87,11 @@ def merge_changes(summary: DataFrame, events: DataFrame) -> DataFrame:
     """The change log of merging the events' batches into a summary in ascending order.
 
     One row per batch and key says whether the key is inserted or updated, with its hits before and
-    after. The running total sees one row per batch of a key, whatever the key's traffic.
+    after. Of the summary, only the days that have events are read. The running total sees one row
+    per batch of a key, whatever the key's traffic.
     """
-    touched_hours = events.select(event_hour()).distinct()
-    opening = fold_summary(skew_join(summary, touched_hours, ["date_hour"], "left_semi"))
+    days = events.select(F.unix_date(day_of("start_time"))).distinct().collect()
+    opening = fold_summary(summary.filter(is_on_days("date_hour", (day for (day,) in days))))
     before = (
         Window.partitionBy(*SUMMARY_KEY)
         .orderBy(F.asc_nulls_first("batch_id"))

@@ -41,9 +41,18 @@ def day_label(time: ColumnOrName) -> Column:
     return F.date_format(day_of(time), "MM/dd/yy")
 
 
+def slot_start(time: ColumnOrName, length: timedelta) -> Column:
+    """The start of the tumbling window of a whole number of seconds in which a time lies.
+
+    Unlike ``date_trunc`` this is plain arithmetic, without calendar or zone. As with any time
+    window, Spark allows one per projection and drops the rows whose time is null.
+    """
+    return F.window(time, f"{int(length.total_seconds())} seconds")["start"]
+
+
 def hour_bucket(time: ColumnOrName) -> Column:
-    """The start of the hour. ``date_trunc`` would convert to the session's zone first."""
-    return F.timestamp_add("HOUR", F.hour(time), day_of(time).cast("timestamp_ntz"))
+    """The start of the hour, as a :func:`slot_start`."""
+    return slot_start(time, timedelta(hours=1))
 
 
 def hour_number(time: ColumnOrName) -> Column:
@@ -56,15 +65,6 @@ def hour_start(number: ColumnOrName) -> Column:
     return F.timestamp_add("HOUR", number, moment(_EPOCH))
 
 
-def slot_start(time: ColumnOrName, length: timedelta) -> Column:
-    """The start of the tumbling window of a whole number of seconds in which a time lies.
-
-    This is plain arithmetic and several times faster than :func:`hour_bucket`. As with any time
-    window, Spark allows one per projection and drops the rows whose time is null.
-    """
-    return F.window(time, f"{int(length.total_seconds())} seconds")["start"]
-
-
 def as_instant(time: ColumnOrName) -> Column:
     """A wall-clock time read as UTC, to the second. Watermarks accept only instants."""
     return F.timestamp_seconds(hour_number(time) * 3600 + F.minute(time) * 60 + F.second(time))

@@ -54,7 +54,7 @@ def write_manifest(
     Each list holds an entry once and in the order of ``ordinal``, and is empty rather than null.
     """
     key = {"host_key": fold("host_name"), "share_key": fold("share_name")}
-    entries = entries.withColumns(key)
+    entries = entries.filter(F.col("acl_layer").isin(*_LIST_FIELDS)).withColumns(key)
     page_counts = entries.groupBy(*key).agg(F.ceil(F.count("*") / page_size).alias("page_count"))
 
     with Scratch(shares.sparkSession) as scratch:

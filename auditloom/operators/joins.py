@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from auditloom.functions import ColumnOrName
 
 
-def broadcast_if_few(names: DataFrame, max_rows: int = 50_000) -> DataFrame:
-    """Mark a written table of short names for broadcast, if counting shows it to be small.
+def broadcast_if_few(rows: DataFrame, max_rows: int = 50_000) -> DataFrame:
+    """Mark narrow rows for broadcast if there are few. Otherwise they join through a shuffle.
 
-    A larger one is returned as it is, and so joins through a shuffle.
+    Use it where the planner cannot tell that a side is small, as after a selective filter. It would
+    find out only after shuffling the other side. The check stops reading at ``max_rows``.
     """
-    return F.broadcast(names) if names.count() <= max_rows else names
+    return F.broadcast(rows) if rows.offset(max_rows).isEmpty() else rows
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.handles import hex_handle
 from auditloom.functions.names import is_one_of
-from auditloom.operators.joins import skew_join
+from auditloom.operators.joins import broadcast_if_few, skew_join
 
 
 def running_plan_programs(
@@ -37,5 +37,5 @@ def program_requests(
 
 def exclude_requested(stats: DataFrame, requests: DataFrame) -> DataFrame:
     """Drop the statements of every plan that one of the requests is running."""
-    plans = requests.select("plan_handle").distinct()
+    plans = broadcast_if_few(requests.select("plan_handle")).distinct()
     return skew_join(stats, plans, ["plan_handle"], "left_anti")

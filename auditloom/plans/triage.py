@@ -8,7 +8,7 @@ from auditloom.functions.handles import binary_handle, hex_handle
 from auditloom.functions.names import folded
 from auditloom.functions.numbers import seconds
 from auditloom.functions.patterns import text_contains
-from auditloom.operators.joins import skew_join
+from auditloom.operators.joins import broadcast_if_few, skew_join
 from auditloom.operators.ordering import GlobalOrder, sort_evenly
 from auditloom.plans import metrics
 from auditloom.sources.schemas import PATH
@@ -42,7 +42,10 @@ def search_plans(
         has_hash = F.col("query_hash") == binary_handle(F.lit(query_hash))
     if search:
         has_text = text_contains("query_text", search)
-    # With one criterion the optimizer moves it to its own side, below the join.
+    else:
+        # Most queries have few plans, and then the texts need not be shuffled to find theirs.
+        stats = broadcast_if_few(stats.filter(has_hash))
+    # The optimizer moves a search without a hash below the join.
     return skew_join(stats, texts, ["sql_handle"]).filter(has_hash | has_text)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.names import folded
 from auditloom.functions.numbers import or_zero, wide
-from auditloom.functions.times import day_of, moment, month_of
+from auditloom.functions.times import day_of, month_of
 from auditloom.reports import filters
 
 _HOURS_PER_WEEK = 7 * 24
@@ -102,9 +102,7 @@ def database_growth_forecast(summary: DataFrame, year: int, days_ahead: int = 90
     mean_day = (length - 1) / 2
     squared_spread = length * (length**2 - 1) / 12
 
-    in_year = filters.since(summary, datetime(year, 1, 1)).filter(
-        F.col("date_hour") < moment(datetime(year + 1, 1, 1))
-    )
+    in_year = filters.between(summary, datetime(year, 1, 1), datetime.max.replace(year=year))
     # Twice the distance from the mean day is whole, which keeps the sum exact in any order.
     doubled_offset = 2 * F.datediff("event_date", F.lit(first_day)) - (length - 1)
     slope = F.sum(doubled_offset * wide("hits")).cast("double") / (2 * squared_spread)

@@ -37,43 +37,34 @@ def unused_databases(
     )
 
 
-def daily_hits(catalog: DataFrame, summary: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Hits per catalogued database and day, for the hours from ``start`` to ``end`` inclusive.
+def database_trends(
+    catalog: DataFrame, summary: DataFrame, database: str, start: datetime, end: datetime
+) -> DataFrame:
+    """One database's hits per day, labelled ``mm/dd/yy``, from ``start`` to ``end`` inclusive.
 
     A database that was never used shows as one row of nulls. One used only outside the period
-    shows nothing.
+    shows nothing. Only the period is scanned; the test for any use stops at its first row.
     """
-    # Hours outside the period fall into one undated group, so a single scan tells both cases apart.
-    day = F.when(F.col("date_hour").between(moment(start), moment(end)), day_of("date_hour"))
-    days = summary.groupBy(_database_key(), day.alias("event_date")).agg(
-        F.sum("hits").alias("hits")
-    )
+    history = filters.filter_database(summary, database)
+    days = _daily_hits(filters.between(history, start, end), day_of("date_hour"))
     return (
-        catalog.select("database_name", _database_key())
-        .join(days, "database_key", "left")
-        .filter(F.isnotnull("event_date") | F.isnull("hits"))
-        .select("database_name", "event_date", "hits")
-    )
-
-
-def database_trends(
-    catalog: DataFrame, summary: DataFrame, database: str, start: datetime, end: datetime
-) -> DataFrame:
-    """:func:`daily_hits` of one database, with the day as a ``mm/dd/yy`` label."""
-    days = daily_hits(
-        filters.filter_database(catalog, database),
-        filters.filter_database(summary, database),
-        start,
-        end,
+        _with_activity(filters.filter_database(catalog, database), days)
+        .filter(F.isnotnull("event_date") | ~history.exists())
+        .select("database_name", day_label("event_date").alias("fixed_date"), "hits")
     )
-    return days.select("database_name", day_label("event_date").alias("fixed_date"), "hits")
 
 
 def all_database_trends(
     catalog: DataFrame, summary: DataFrame, start: datetime, end: datetime
 ) -> DataFrame:
-    """:func:`daily_hits` of every user database."""
-    return daily_hits(catalog.filter(in_user_database()), summary, start, end)
+    """Like :func:`database_trends`, for every user database and with the day as a date."""
+    # Hours outside the period fall into one undated group, so the same scan shows any use at all.
+    day = F.when(F.col("date_hour").between(moment(start), moment(end)), day_of("date_hour"))
+    return (
+        _with_activity(catalog.filter(in_user_database()), _daily_hits(summary, day))
+        .filter(F.isnotnull("event_date") | F.isnull("hits"))
+        .select("database_name", "event_date", "hits")
+    )
 
 
 def decommission_candidates(
@@ -98,18 +89,14 @@ def decommission_candidates(
         .when(F.col("year_logins") == 0, "stale")
         .otherwise("active")
     )
-    return (
-        filters.exclude_databases(catalog, filters.SYSTEM_DATABASES + filters.ADMIN_DATABASES)
-        .select("*", _database_key())
-        .join(usage, "database_key", "left")
-        .select(
-            "database_name",
-            "db_state",
-            grade.alias("usage_grade"),
-            "last_access",
-            or_zero("year_hits").alias("year_hits"),
-            or_zero("year_logins").alias("year_logins"),
-        )
+    users = filters.exclude_databases(catalog, filters.SYSTEM_DATABASES + filters.ADMIN_DATABASES)
+    return _with_activity(users, usage).select(
+        "database_name",
+        "db_state",
+        grade.alias("usage_grade"),
+        "last_access",
+        or_zero("year_hits").alias("year_hits"),
+        or_zero("year_logins").alias("year_logins"),
     )
 
 
@@ -129,5 +116,14 @@ def uncatalogued_databases(catalog: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def _daily_hits(summary: DataFrame, day: Column) -> DataFrame:
+    days = summary.groupBy(_database_key(), day.alias("event_date"))
+    return days.agg(F.sum("hits").alias("hits"))
+
+
+def _with_activity(catalog: DataFrame, activity: DataFrame) -> DataFrame:
+    return catalog.select("*", _database_key()).join(activity, "database_key", "left")
+
+
 def _database_key() -> Column:
     return fold("database_name").alias("database_key")

@@ -10,7 +10,7 @@ from auditloom.functions.names import is_named, is_one_of
 from auditloom.functions.patterns import name_matches
 from auditloom.functions.times import moment, years_before
 from auditloom.settings import IGNORE_HOST, Settings
-from auditloom.sources.partitions import skip_periods_before
+from auditloom.sources.partitions import prune_periods
 
 # The server's own databases, and those that hold the audit and the administrators' tools.
 SYSTEM_DATABASES = ("master", "model", "msdb", "tempdb")
@@ -59,16 +59,17 @@ def match_database(rows: DataFrame, pattern: str = "") -> DataFrame:
     return rows.filter(name_matches("database_name", pattern)) if pattern.strip(" ") else rows
 
 
-def since(summary: DataFrame, start: datetime, inclusive: bool = True) -> DataFrame:
-    """The summary from a time on. Of a store's summary, the earlier partitions are not read."""
-    hour = F.col("date_hour")
-    is_later = hour >= moment(start) if inclusive else hour > moment(start)
-    return skip_periods_before(summary, start.date()).filter(is_later)
+def between(summary: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The summary from one time to another, both included."""
+    periods = prune_periods(summary, start.date(), end.date())
+    return periods.filter(F.col("date_hour").between(moment(start), moment(end)))
 
 
 def past_year(summary: DataFrame, as_of: datetime, inclusive: bool = False) -> DataFrame:
     """The summary after the time one calendar year before ``as_of``, with no upper bound."""
-    return since(summary, years_before(as_of), inclusive)
+    hour, start = F.col("date_hour"), years_before(as_of)
+    periods = prune_periods(summary, start.date())
+    return periods.filter(hour >= moment(start) if inclusive else hour > moment(start))
 
 
 def recent_legit_actions(summary: DataFrame, settings: Settings, as_of: datetime) -> DataFrame:

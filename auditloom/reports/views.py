@@ -42,20 +42,23 @@ RETURN
     SELECT listed.database_name, date_format(days.event_date, 'MM/dd/yy'), days.hits
     FROM db_catalog AS listed
     LEFT JOIN (
-        SELECT database_key, event_date, sum(hits) AS hits
-        FROM (
-            SELECT
-                lower(rtrim(database_name)) AS database_key,
-                if(date_hour BETWEEN period_start AND period_end, date(date_hour), NULL)
-                    AS event_date,
-                hits
-            FROM stored_summary
-        )
-        WHERE database_key = lower(rtrim(wanted))
+        SELECT
+            lower(rtrim(database_name)) AS database_key,
+            date(date_hour) AS event_date,
+            sum(hits) AS hits
+        FROM stored_summary
+        WHERE lower(rtrim(database_name)) = lower(rtrim(wanted))
+            AND date_hour BETWEEN period_start AND period_end
         GROUP BY database_key, event_date
     ) AS days ON days.database_key = lower(rtrim(listed.database_name))
+    LEFT JOIN (
+        SELECT lower(rtrim(database_name)) AS database_key
+        FROM stored_summary
+        WHERE lower(rtrim(database_name)) = lower(rtrim(wanted))
+        LIMIT 1
+    ) AS any_use ON any_use.database_key = lower(rtrim(listed.database_name))
     WHERE lower(rtrim(listed.database_name)) = lower(rtrim(wanted))
-        AND (days.event_date IS NOT NULL OR days.hits IS NULL)
+        AND (days.event_date IS NOT NULL OR any_use.database_key IS NULL)
 """
 
 _OVERVIEW = """

@@ -2,11 +2,11 @@
 
 import bisect
 import json
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from auditloom.functions.ranges import consecutive_runs
 from auditloom.sources import files
 
 
@@ -19,17 +19,6 @@ class Progress:
     last_id: int = 0  # the highest row id given out, for tables that number their rows
 
 
-def consecutive_runs(numbers: Iterable[int]) -> list[list[int]]:
-    """``[first, last]`` of each run of consecutive numbers: years of hourly batches are one run."""
-    runs: list[list[int]] = []
-    for number in sorted(numbers):
-        if runs and runs[-1][1] == number - 1:
-            runs[-1][1] = number
-        else:
-            runs.append([number, number])
-    return runs
-
-
 class Journal:
     """Numbered notes of :class:`Progress`. A note never changes, and the newest one counts."""
 

@@ -49,9 +49,10 @@ def stored_months(spark: SparkSession, path: str) -> list[str]:
     return [name.partition("=")[2] for name in files.list_names(spark, path, f"{PERIOD}=????-??")]
 
 
-def skip_periods_before(rows: DataFrame, day: date) -> DataFrame:
-    """Leave a dated table's partitions before a day unread. Any other frame stays as it is."""
+def prune_periods(rows: DataFrame, first_day: date, last_day: date = date.max) -> DataFrame:
+    """Leave a dated table's partitions outside some days unread. Other frames stay as they are."""
     if PERIOD not in rows.columns:
         return rows
     period = F.col(PERIOD).cast("string")
-    return rows.filter((period >= day.isoformat()) | (period == f"{day:%Y-%m}"))
+    is_first_month = period == f"{first_day:%Y-%m}"
+    return rows.filter(period.between(first_day.isoformat(), last_day.isoformat()) | is_first_month)

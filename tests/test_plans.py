@@ -9,7 +9,7 @@ import pytest
 
 from auditloom.plans import jobs, metrics, workload
 from tests.builders import frame, statistic, write_tables
-from tests.compare import duckdb_over
+from tests.compare import duckdb_over, physical_plan
 
 SECOND = 1_000_000
 
@@ -171,3 +171,9 @@ def test_a_regression_is_found_although_the_summed_time_exceeds_64_bits(spark):
     stats.append(statistic(1, 2**58, plan_handle=b"\x7f"))
     (row,) = workload.plan_regressions(frame(spark, "query_stats", stats)).collect()
     assert tuple(row) == ("0xAA", "0x02", 6, 2**61, "0x7F", 2**58, 8.0)
+
+
+def test_a_search_by_hash_shuffles_neither_statistics_nor_texts(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(jobs.toxic_plans_by_hash(spark, sample_dir))
+    assert plan.count("BroadcastHashJoin") == plan.count("Join") == 2

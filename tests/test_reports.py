@@ -149,7 +149,8 @@ def store_dir(spark, tmp_path):
     """A store with two whole months and one day. The past year starts inside the second month."""
     opening = [hour(), hour("2023-01-01"), hour("2024-01-09", 9), hour("2024-01-11", 5)]
     opening_dir = write_tables(tmp_path / "old", stored_summary=opening)
-    folder = write_tables(tmp_path / "new", audit_settings=[*INFRASTRUCTURE, ("IgnoreLogin", "_")])
+    rules = [*INFRASTRUCTURE, ("IgnoreLogin", "_")]
+    folder = write_tables(tmp_path / "new", audit_settings=rules, db_catalog=[(7, "Sales", 0)])
     AuditStore(spark, folder, opening_dir).summarize()
     return folder
 
@@ -173,6 +174,13 @@ def test_the_drill_down_pushes_its_database_into_the_scan(spark, store_dir):
     assert rows.count() == 4
 
 
+def test_trends_read_only_their_period_of_a_store(spark, store_dir):
+    period = {"start": at("2024-01-10"), "end": at("2024-01-11")}
+    days = jobs.database_trends(spark, store_dir, database="sales", **period)
+    assert re.search(r"PartitionFilters: .* <= 2024-01-11", physical_plan(days, "formatted"))
+    assert_rows(days, [("Sales", "01/11/24", 5)])
+
+
 def test_event_reports_read_the_audit_table_of_a_store(spark, tmp_path):
     store_dir = write_tables(tmp_path, audit_settings=INFRASTRUCTURE)
     events = [event(login_name=None), event(host_name="MON01", source_seq=2)]

@@ -1,7 +1,6 @@
 """The audit table: one numbered row per accepted event."""
 
 import logging
-from itertools import takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,6 @@ from auditloom.collection.events import accepted_events, audit_rows
 from auditloom.functions.ranges import is_among
 from auditloom.functions.times import day_of
 from auditloom.operators.ordering import GlobalOrder
-from auditloom.sources import files
 from auditloom.sources.journal import Progress
 from auditloom.sources.partitions import by_number
 from auditloom.sources.stored import StoredTable
@@ -31,21 +29,27 @@ EVENT_COLUMNS = tuple(field.split()[0] for field in EVENT_SCHEMA.split(","))
 
 
 class AuditTable(StoredTable):
-    """Each import is a partition: one batch in the hourly routine, and many in a backfill."""
+    """Each import is a partition, named after its first id.
+
+    That is one batch in the hourly routine, and many in a backfill.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"id bigint, batch_id bigint, {EVENT_SCHEMA}, event_date date"
-        super().__init__(spark, folder, AUDIT_TABLE, schema, by_number("import_id"))
+        super().__init__(spark, folder, AUDIT_TABLE, schema, by_number("first_id"))
 
     def batches(self) -> frozenset[int]:
         """The batches whose import is complete."""
         return self.journal.read().done
 
     def read_batches(self, batch_ids: frozenset[int]) -> DataFrame:
-        """The rows of some batches. The imports before the oldest of them are not opened."""
-        newest_first = range(len(self.journal), 0, -1)
-        imports = takewhile(lambda number: self.journal.read(number).done & batch_ids, newest_first)
-        return self.read_partitions(imports).filter(is_among("batch_id", batch_ids))
+        """The rows of some batches. Imports that the journal shows to be older are not opened."""
+        is_wanted, first_ids = is_among("batch_id", batch_ids), []
+        for earlier in self.journal.newest_first():
+            first_ids.append(earlier.last_id + 1)
+            if not earlier.done & batch_ids:
+                return self.read_partitions(first_ids).filter(is_wanted)
+        return self.read().filter(is_wanted)
 
     def append(self, trace: DataFrame) -> int:
         """Import the batches of a trace that are not in the table yet; return the rows added.
@@ -53,19 +57,17 @@ class AuditTable(StoredTable):
         A batch is imported once, so the trace must hold it whole. Ids continue from the last import
         without gaps. An import that was stopped is simply done again.
         """
-        progress, import_id = self.journal.read(), len(self.journal) + 1
-        events = audit_rows(trace.filter(~is_among("batch_id", progress.done)))
+        progress, rows = self.journal.read(), audit_rows(trace)
+        unseen = rows.filter(~is_among("batch_id", progress.done))
         # One row per hourly batch, so even a backfill of years brings back few.
-        batch_sizes = dict(events.groupBy("batch_id").count().collect())
-        imported = sum(batch_sizes.values())
-        if not imported:
-            log.info("0 rows imported: the trace has no new batch.")
-            return 0
-
-        numbered = assign_event_ids(events, imported, first_id=progress.last_id + 1)
-        self.replace_partition(import_id, numbered.withColumn("event_date", day_of("start_time")))
-        done = progress.done.union(batch_sizes)
-        self.journal.write(Progress(done, last_id=progress.last_id + imported))
+        batch_sizes = dict(unseen.groupBy("batch_id").count().collect())
+        imported, first_id = sum(batch_sizes.values()), progress.last_id + 1
+        if imported:
+            events = rows.filter(is_among("batch_id", batch_sizes))
+            dated = events.withColumn("event_date", day_of("start_time"))
+            self.replace_partition(first_id, assign_event_ids(dated, imported, first_id))
+            done = progress.done.union(batch_sizes)
+            self.journal.write(Progress(done, last_id=progress.last_id + imported))
         log.info("%d rows imported from %d new batches.", imported, len(batch_sizes))
         return imported
 
@@ -93,9 +95,9 @@ def replace_latest_events(trace: DataFrame, folder: str) -> DataFrame:
 
 def retained_events(tables: Tables) -> DataFrame:
     """A folder's audit table if it is a store, and otherwise the accepted events of its trace."""
-    path = table_path(tables.folder, AUDIT_TABLE)
-    if files.exists(tables.spark, path):
-        return tables.spark.read.schema(EVENT_SCHEMA).parquet(path)
+    if AUDIT_TABLE in tables:
+        reader = tables.spark.read.schema(EVENT_SCHEMA)
+        return reader.parquet(table_path(tables.folder, AUDIT_TABLE))
     return accepted_events(tables["trace_events"])
 
 

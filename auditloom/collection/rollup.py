@@ -91,7 +91,7 @@ def merge_changes(summary: DataFrame, events: DataFrame) -> DataFrame:
     per batch of a key, whatever the key's traffic.
     """
     days = events.select(F.unix_date(day_of("start_time"))).distinct().collect()
-    opening = fold_summary(summary.filter(is_on_days("date_hour", (day for (day,) in days))))
+    opening = fold_summary(summary.filter(is_on_days("date_hour", [day for (day,) in days])))
     before = (
         Window.partitionBy(*SUMMARY_KEY)
         .orderBy(F.asc_nulls_first("batch_id"))

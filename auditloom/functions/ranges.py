@@ -1,10 +1,13 @@
 """Sets of batches or days as range tests, which let a scan skip files by their statistics."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Range tests are tried one after another, so with more than this a set lookup is faster.
+_MAX_RANGE_TESTS = 32
+
 
 def consecutive_runs(numbers: Iterable[int]) -> list[list[int]]:
     """``[first, last]`` of each run of consecutive numbers: years of hourly batches are one run."""
@@ -17,24 +20,27 @@ def consecutive_runs(numbers: Iterable[int]) -> list[list[int]]:
     return runs
 
 
-def is_among(column: str, numbers: Iterable[int]) -> Column:
+def is_among(column: str, numbers: Collection[int]) -> Column:
     """Whether an integer column holds one of the numbers."""
-    runs = consecutive_runs(numbers)
-    return _any_of(f"{column} >= {first} AND {column} <= {last}" for first, last in runs)
+    return _in_runs(column, numbers, lambda low, high: f"{column} >= {low} AND {column} <= {high}")
 
 
-def is_on_days(column: str, days: Iterable[int]) -> Column:
+def is_on_days(column: str, days: Collection[int]) -> Column:
     """Whether a time column lies on one of the days, which are counted from 1970."""
 
     def midnight(day: int) -> str:
         return f"CAST(date_from_unix_date({day}) AS TIMESTAMP_NTZ)"
 
-    return _any_of(
-        f"{column} >= {midnight(first)} AND {column} < {midnight(last + 1)}"
-        for first, last in consecutive_runs(days)
-    )
+    def within(first_day: int, last_day: int) -> str:
+        return f"{column} >= {midnight(first_day)} AND {column} < {midnight(last_day + 1)}"
+
+    return _in_runs(f"unix_date(date({column}))", days, within)
 
 
-def _any_of(tests: Iterable[str]) -> Column:
-    # As SQL text, since the parser nests a long chain of ORs evenly and Python would not.
-    return F.expr(" OR ".join(tests) or "false")
+def _in_runs(number: str, wanted: Collection[int], within: Callable[[int, int], str]) -> Column:
+    """Whether the SQL expression ``number`` is wanted, given the SQL test for a run of numbers."""
+    runs = consecutive_runs(wanted)
+    if len(runs) <= _MAX_RANGE_TESTS:
+        return F.expr(" OR ".join(within(first, last) for first, last in runs) or "false")
+    listed = ", ".join(map(str, wanted))
+    return F.expr(f"{within(min(wanted), max(wanted))} AND {number} IN ({listed})")

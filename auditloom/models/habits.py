@@ -91,6 +91,5 @@ def _aspect_values() -> dict[str, Column]:
 
 
 def _by_aspect(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(_aspect_values()).unpivot(
-        "login_name", list(ASPECTS), "aspect", "value"
-    )
+    aspects = rows.withColumns(_aspect_values())
+    return aspects.unpivot("login_name", list(ASPECTS), "aspect", "value")

@@ -28,20 +28,15 @@ _DECIMALS = 12
 
 def login_profiles(summary: DataFrame) -> DataFrame:
     """Each known login's ``total_hits``, and their 24 shares by hour of day as ``profile``."""
-    hour, hits = F.col("hour"), F.col("hits")
+    hourly = [F.sum(F.when(F.col("hour") == hour, F.col("hits")).otherwise(0)) for hour in _HOURS]
     totals = (
         summary.select(*folded("login_name"), F.hour("date_hour").alias("hour"), "hits")
         .filter(F.col("login_name") != "")
         .groupBy("login_name")
-        .agg(
-            F.sum("hits").alias("total_hits"),
-            F.array(
-                *(F.sum(F.when(hour == each, hits).otherwise(0)) for each in _HOURS)
-            ).alias("day"),
-        )
+        .agg(F.sum("hits").alias("total_hits"), F.array(*hourly).alias("day"))
         .filter(F.col("total_hits") > 0)
     )
-    profile = F.transform("day", lambda hourly: hourly / F.col("total_hits"))
+    profile = F.transform("day", lambda hits: hits / F.col("total_hits"))
     return totals.select("login_name", "total_hits", profile.alias("profile"))
 
 
@@ -66,20 +61,21 @@ def login_activity_clusters(
 
 def _fit(profiles: DataFrame, centers: list[Profile]) -> tuple[list[Profile], list[Profile]]:
     """The centers whose nearest profiles form the clusters, and the means of those clusters."""
-    wanted, previous = len(centers), None
+    wanted = len(centers)
+    dividers = None  # the centers of the pass before, if the present ones are exactly their means
     while True:
-        means, moved_share = _regroup(profiles, centers, previous or centers)
-        if previous and moved_share <= _MISPLACED_SHARE:
-            return previous, centers
-        if not means:
+        means, moved_share = _regroup(profiles, centers, dividers or centers)
+        if not means:  # there are no logins
             return centers, centers
-
-        kept = [means[cluster] for cluster in sorted(means)]
-        previous = centers if len(kept) == len(centers) else None
-        if len(kept) < wanted and (outlier := _farthest(profiles, kept)):
-            kept.insert(min(set(range(wanted)) - set(means)), outlier)
-            previous = None
-        centers = kept
+        if dividers and moved_share <= _MISPLACED_SHARE:
+            return dividers, centers
+
+        dividers = centers if len(means) == len(centers) else None
+        centers = [means[cluster] for cluster in sorted(means)]
+        if len(centers) < wanted and (outlier := _farthest(profiles, centers)):
+            first_empty = min(set(range(wanted)) - set(means))
+            centers.insert(first_empty, outlier)
+            dividers = None
 
 
 def _regroup(

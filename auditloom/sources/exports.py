@@ -66,11 +66,10 @@ def read_export(
     ``reader`` is ``spark.read`` or ``spark.readStream``. Set ``crlf`` for CSV files whose lines end
     in a carriage return and a line feed. A malformed record fails the job.
     """
-    schema = SCHEMAS[table]
-    if file_format in _TEXT_WRITE_OPTIONS:
-        schema = schema.replace(" binary", " string")
-    options = {**_read_options(file_format, crlf), "mode": "FAILFAST"}
-    return conform(reader.format(file_format).schema(schema).options(**options).load(path), table)
+    reader = reader.format(file_format).options(**_read_options(file_format, crlf), mode="FAILFAST")
+    if file_format not in _TEXT_WRITE_OPTIONS:
+        return reader.schema(SCHEMAS[table]).load(path)
+    return conform(reader.schema(SCHEMAS[table].replace(" binary", " string")).load(path), table)
 
 
 def load_trace_exports(

@@ -14,7 +14,7 @@ def join(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in that system's terms."""
-    location = _hadoop(spark).Path(str(path))
+    location = _hadoop_class(spark, "Path")(str(path))
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
@@ -40,7 +40,7 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator
     """The names directly inside a folder that match a glob; none if there is no such folder."""
     system, location = locate(spark, folder)
     if system.isDirectory(location):
-        for status in system.listStatus(location, _hadoop(spark).GlobFilter(pattern)):
+        for status in system.listStatus(location, _hadoop_class(spark, "GlobFilter")(pattern)):
             yield status.getPath().getName()
 
 
@@ -80,9 +80,9 @@ def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"The target {target} must lie apart from the source {source}.")
 
 
-def _hadoop(spark: SparkSession):
-    """Hadoop's file-system package. PySpark has no file operations of its own."""
-    return spark.sparkContext._jvm.org.apache.hadoop.fs
+def _hadoop_class(spark: SparkSession, name: str):
+    """A class of Hadoop's file-system package. PySpark has no file operations of its own."""
+    return getattr(spark.sparkContext._jvm, f"org.apache.hadoop.fs.{name}")
 
 
 def _canonical(spark: SparkSession, path: str) -> str:

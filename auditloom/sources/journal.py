@@ -2,6 +2,7 @@
 
 import bisect
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -37,17 +38,15 @@ class Journal:
         """Whether nothing has been noted yet."""
         return self._is_missing(1)
 
-    def read(self, number: int | None = None) -> Progress:
-        """A note, by default the newest. They are numbered from 1; before them lies no progress."""
-        number = len(self) if number is None else number
-        if not number:
-            return Progress()
-        note = json.loads(files.read_text(self._spark, self._note(number)))
-        done, staged = (
-            frozenset(number for first, last in note[key] for number in range(first, last + 1))
-            for key in ("done", "staged")
-        )
-        return Progress(done, staged, note["last_id"])
+    def read(self) -> Progress:
+        """The newest note; no progress at all if there is none."""
+        return next(self.newest_first(), Progress())
+
+    def newest_first(self) -> Iterator[Progress]:
+        """The notes, each read only when it is asked for."""
+        for number in range(len(self), 0, -1):
+            note = json.loads(files.read_text(self._spark, self._note(number)))
+            yield Progress(_numbers_in(note["done"]), _numbers_in(note["staged"]), note["last_id"])
 
     def write(self, progress: Progress) -> None:
         """Add a note."""
@@ -63,3 +62,7 @@ class Journal:
 
     def _is_missing(self, number: int) -> bool:
         return not files.exists(self._spark, self._note(number))
+
+
+def _numbers_in(runs: list[list[int]]) -> frozenset[int]:
+    return frozenset(number for first, last in runs for number in range(first, last + 1))

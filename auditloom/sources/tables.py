@@ -63,6 +63,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __contains__(self, name: str) -> bool:
+        return files.exists(self.spark, table_path(self.folder, name))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name))
 

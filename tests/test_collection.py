@@ -79,12 +79,14 @@ def test_later_imports_continue_the_ids_and_repeats_add_nothing(spark, tmp_path,
         assert ids == sorted(ids)
 
 
-def test_a_long_run_of_copies_is_numbered_by_several_tasks(spark, tmp_path, many_partitions):
+@pytest.mark.parametrize("job", [jobs.import_trace, jobs.hourly_collection_cycle])
+def test_a_long_run_of_copies_is_numbered_by_several_tasks(spark, tmp_path, many_partitions, job):
     events = [event(source_seq=4000 if number % 2 else number) for number in range(9000)]
-    data_dir = write_tables(tmp_path / "data", trace_events=events)
-    jobs.import_trace(spark, data_dir, store_dir=str(tmp_path / "store"))
+    data_dir = write_tables(tmp_path / "data", trace_events=events, stored_summary=[])
+    job(spark, data_dir, store_dir=str(tmp_path / "store"))
 
-    parts = [pq.read_table(path)["id"].to_pylist() for path in sorted(data_files(tmp_path))]
+    written = sorted(data_files(tmp_path / "store" / "audit_events.parquet"))
+    parts = [pq.read_table(path)["id"].to_pylist() for path in written]
     assert sum(parts, []) == list(range(1, 9001))
     assert max(map(len, parts)) < 9000 / 4
 
@@ -198,7 +200,8 @@ def test_summarizing_opens_only_the_imports_it_needs(spark, tmp_path):
     audit = AuditTable(spark, tmp_path)
     audit.append(trace(spark, FIRST))
     audit.append(trace(spark, SECOND))
-    assert all("import_id=2" in path for path in audit.read_batches(frozenset([2])).inputFiles())
+    opened = audit.read_batches(frozenset([2])).inputFiles()
+    assert {path.split("/")[-2] for path in opened} == {"first_id=4"}
 
 
 def test_a_store_never_overwrites_the_summary_it_starts_from(spark, tmp_path):

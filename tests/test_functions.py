@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from auditloom.functions import handles, names, numbers, patterns, rights, statements, times
+from auditloom.functions import handles, names, numbers, patterns, ranges, rights, statements, times
 from auditloom.settings import MAX_SETTINGS, Settings
 from tests.builders import at, frame
 
@@ -90,6 +90,18 @@ def test_slots_ignore_the_zone_and_reach_back_before_1970(spark):
     assert starts == list(map(at, slots.values()))
 
 
+@pytest.mark.parametrize("wanted", [[], [-2, -1, 0, 7], range(-90, 90, 3)])
+def test_few_runs_and_many_runs_select_the_same_way(spark, wanted):
+    days = range(-100, 100)
+    expected = [day in wanted for day in days]
+    assert evaluate(spark, partial(ranges.is_among, numbers=wanted), days, "bigint") == expected
+
+    on_days = partial(ranges.is_on_days, days=wanted)
+    for time in (at("1970-01-01"), at("1970-01-01 23:59:59.999999")):
+        moments = [time + timedelta(day) for day in days]
+        assert evaluate(spark, on_days, moments, "timestamp_ntz") == expected
+
+
 def test_a_year_before_a_leap_day():
     assert times.years_before(datetime(2024, 2, 29, 7, 30)) == datetime(2023, 2, 28, 7, 30)
 

@@ -71,25 +71,17 @@ def test_typical_rhythms_get_their_own_cluster_numbers(spark):
 
 
 def test_the_classifier_ranks_unseen_statements_and_can_be_reloaded(spark, sample_dir, tmp_path):
-    rows = jobs.toxic_statement_classifier(
-        spark, sample_dir, model_dir=str(tmp_path / "model")
-    ).collect()
-    texts = dict(
-        duckdb_over(sample_dir).sql(
-            "SELECT '0x' || hex(sql_handle), query_text FROM sql_text"
-        ).fetchall()
-    )
+    model_dir = str(tmp_path / "model")
+    rows = jobs.toxic_statement_classifier(spark, sample_dir, model_dir=model_dir).collect()
+    all_texts = "SELECT '0x' || hex(sql_handle), query_text FROM sql_text"
+    texts = dict(duckdb_over(sample_dir).sql(all_texts).fetchall())
     for row in rows:
-        assert row.is_held_out == (
-            hashlib.sha256(texts[row.sql_handle].encode()).hexdigest()[0] in "012"
-        )
-
-    toxic, other = (
-        np.array(
-            [row.toxic_probability for row in rows if row.is_held_out and row.is_toxic == label]
-        )
-        for label in (True, False)
-    )
+        digest = hashlib.sha256(texts[row.sql_handle].encode()).hexdigest()
+        assert row.is_held_out == (digest[0] in "012")
+
+    held_out = [row for row in rows if row.is_held_out]
+    toxic = np.array([row.toxic_probability for row in held_out if row.is_toxic])
+    other = np.array([row.toxic_probability for row in held_out if not row.is_toxic])
     area = (np.sign(toxic[:, None] - other).mean() + 1) / 2
     assert area >= 0.7
     reported = json.loads((tmp_path / "model" / "quality.json").read_text())
@@ -103,7 +95,7 @@ def test_the_classifier_ranks_unseen_statements_and_can_be_reloaded(spark, sampl
         sql_text=[(b"a", "x" * 1000), (b"b", None)],
     )
     assert_rows(
-        jobs.screen_new_statements(spark, other_server, model_dir=str(tmp_path / "model")),
+        jobs.screen_new_statements(spark, other_server, model_dir=model_dir),
         [("sales", sent[0], 2, at("10:00"), known.toxic_probability)],
     )
 
@@ -146,9 +138,8 @@ def test_each_departure_from_a_habit_raises_the_score(spark):
         hour(),
     ]
     learned = habits.learn_habits(frame(spark, "stored_summary", history))
-    scored = habits.score_activity(
-        frame(spark, "stored_summary", activity[::-1]), learned
-    ).collect()
+    least_unusual_first = frame(spark, "stored_summary", activity[::-1])
+    scored = habits.score_activity(least_unusual_first, learned).collect()
     assert [(row.login_name, row.known_login, row.never_seen) for row in scored] == [
         ("ann", True, "database,host,application,hour"),
         ("ann", True, "host"),

@@ -4,6 +4,7 @@ import math
 import random
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -153,15 +154,12 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, request, tables)
         """
     ).fetchnumpy()
     estimates = jobs.approx_plan_percentiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in estimates) == sorted(
-        (m, p) for m in exact for p in (50, 90, 95, 99)
-    )
+    assert sorted(row[:2] for row in estimates) == sorted(product(exact, (50, 90, 95, 99)))
     for metric, percent, count, value in estimates:
         values, slack = exact[metric], count / 1000 + 1
         assert count == len(values) and value in values
-        assert (values < value).sum() + 1 - slack <= count * percent / 100 <= (
-            values <= value
-        ).sum() + slack
+        first_rank, last_rank = (values < value).sum() + 1, (values <= value).sum()
+        assert first_rank - slack <= count * percent / 100 <= last_rank + slack
 
 
 def test_a_regression_is_found_although_the_summed_time_exceeds_64_bits(spark):

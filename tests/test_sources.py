@@ -157,14 +157,16 @@ def test_a_copy_onto_its_own_source_is_refused_in_any_spelling(spark, tmp_path,
 
 
 def test_collection_carries_on_in_a_copied_store(spark, tmp_path):
-    events = frame(spark, "trace_events", [event(), event(batch_id=2, source_seq=2)])
-    AuditStore(spark, tmp_path / "old").collect(events.filter("batch_id = 1"))
+    events = frame(spark, "trace_events", [event(batch_id=n, source_seq=n) for n in (1, 2, 3)])
+    original = AuditStore(spark, tmp_path / "old")
+    original.collect(events.filter("batch_id = 1"))
+    original.audit.append(events.filter("batch_id = 2"))  # imported but not yet summarized
     copying.copy_tables(spark, tmp_path / "old", tmp_path / "new")
 
     moved = AuditStore(spark, tmp_path / "new")
     assert moved.collect(events) == 1
-    assert_rows(moved.audit.read().select("id"), [(1,), (2,)])
-    assert_rows(moved.summary.read(), [hour(hits=2).values()])
+    assert_rows(moved.audit.read().select("id", "batch_id"), [(1, 1), (2, 2), (3, 3)])
+    assert_rows(moved.summary.read(), [hour(hits=3).values()])
 
 
 def test_the_newest_journal_note_counts(spark, tmp_path):
@@ -174,7 +176,7 @@ def test_the_newest_journal_note_counts(spark, tmp_path):
         progress = Progress(frozenset([-1, 3, 4, 5, 100 + number]), frozenset([7]), number)
         journal.write(progress)
         assert (len(journal), journal.read()) == (number, progress)
-    assert journal.read(4).last_id == 4
+    assert [note.last_id for note in journal.newest_first()] == list(range(10, 0, -1))
 
 
 def test_a_note_is_never_overwritten(spark, tmp_path):

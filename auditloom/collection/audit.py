@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.collection.events import accepted_events, audit_rows
+from auditloom.collection.events import accepted_events, is_accepted, normalize_events
 from auditloom.functions.ranges import is_among
 from auditloom.functions.times import day_of
 from auditloom.operators.ordering import GlobalOrder
@@ -44,9 +44,9 @@ class AuditTable(StoredTable):
 
     def read_batches(self, batch_ids: frozenset[int]) -> DataFrame:
         """The rows of some batches. Imports that the journal shows to be older are not opened."""
-        is_wanted, first_ids = is_among("batch_id", batch_ids), []
+        is_wanted, first_ids = is_among("batch_id", batch_ids), set()
         for earlier in self.journal.newest_first():
-            first_ids.append(earlier.last_id + 1)
+            first_ids.add(earlier.last_id + 1)
             if not earlier.done & batch_ids:
                 return self.read_partitions(first_ids).filter(is_wanted)
         return self.read().filter(is_wanted)
@@ -57,38 +57,45 @@ class AuditTable(StoredTable):
         A batch is imported once, so the trace must hold it whole. Ids continue from the last import
         without gaps. An import that was stopped is simply done again.
         """
-        progress, rows = self.journal.read(), audit_rows(trace)
-        unseen = rows.filter(~is_among("batch_id", progress.done))
+        progress, imported = self.journal.read(), 0
+        unseen = trace.filter(~is_among("batch_id", progress.done))
         # One row per hourly batch, so even a backfill of years brings back few.
         batch_sizes = dict(unseen.groupBy("batch_id").count().collect())
-        imported, first_id = sum(batch_sizes.values()), progress.last_id + 1
-        if imported:
-            events = rows.filter(is_among("batch_id", batch_sizes))
-            dated = events.withColumn("event_date", day_of("start_time"))
-            self.replace_partition(first_id, assign_event_ids(dated, imported, first_id))
+        if batch_sizes:
+            batches = trace.filter(is_among("batch_id", batch_sizes))
+            first_id = progress.last_id + 1
+            rows, imported = assign_event_ids(batches, first_id, sum(batch_sizes.values()))
+            self.replace_partition(first_id, rows.withColumn("event_date", day_of("start_time")))
             done = progress.done.union(batch_sizes)
             self.journal.write(Progress(done, last_id=progress.last_id + imported))
         log.info("%d rows imported from %d new batches.", imported, len(batch_sizes))
         return imported
 
 
-def assign_event_ids(events: DataFrame, event_count: int, first_id: int = 1) -> DataFrame:
-    """The events with an ``id``, in its order. It rises by batch, time and the tracer's number.
+def assign_event_ids(
+    trace: DataFrame, first_id: int = 1, trace_rows: int | None = None
+) -> tuple[DataFrame, int]:
+    """A trace's audit rows with an ``id`` and in its order, and how many there are.
 
-    There are no gaps. A batch, an instant or a run of copies that holds most of the events is still
-    numbered by many tasks.
+    Ids rise without gaps by batch, time and the tracer's event number. A batch, an instant or a run
+    of copies that holds most of the events is still numbered by many tasks.
     """
-    placed = events.withColumn("_place", _place_in_files(events))
-    order = GlobalOrder(placed, ["batch_id", "start_time", "source_seq", "_place"], event_count)
-    return order.rows.select(order.row_number(first_id).alias("id"), *events.columns)
+    marked = trace.withColumns({"_place": _place_in_files(trace), "_accepted": is_accepted()})
+    order = GlobalOrder(
+        normalize_events(marked),
+        ["batch_id", "start_time", "source_seq", "_place"],
+        where=F.col("_accepted"),
+        frame_rows=trace_rows,
+    )
+    numbered = order.rows.select(order.row_number(first_id).alias("id"), *trace.columns)
+    return numbered, order.count()
 
 
 def replace_latest_events(trace: DataFrame, folder: str) -> DataFrame:
     """Import in the older mode: the table keeps only this import, and no statement texts."""
-    events = audit_rows(trace)
-    imported = events.count()
-    numbered = assign_event_ids(events, imported).select("id", *EVENT_COLUMNS)
-    stored = store_table(numbered.drop("text_data"), folder, LATEST_EVENTS_TABLE)
+    rows, imported = assign_event_ids(trace)
+    kept = rows.select("id", *EVENT_COLUMNS).drop("text_data")
+    stored = store_table(kept, folder, LATEST_EVENTS_TABLE)
     log.info("%d rows imported in place of the earlier ones.", imported)
     return stored
 

@@ -28,9 +28,14 @@ def is_complete() -> Column:
     return F.isnotnull("host_name") & F.isnotnull("database_name") & F.isnotnull("start_time")
 
 
+def is_accepted(tracer_application: str = TRACER_APPLICATION) -> Column:
+    """Whether an event is complete, in a user database and not caused by the tracer."""
+    return in_user_database() & is_complete() & ~is_tracer(tracer_application)
+
+
 def accepted_events(trace: DataFrame, tracer_application: str = TRACER_APPLICATION) -> DataFrame:
-    """The complete events in user databases that the tracer did not cause. Repeats all count."""
-    return trace.filter(in_user_database() & is_complete() & ~is_tracer(tracer_application))
+    """The events that the audit accepts, unchanged. Repeats all count."""
+    return trace.filter(is_accepted(tracer_application))
 
 
 def normalize_events(events: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ same one on every run to carry on where the last run ended, or leave it out for
 session's checkpoint folder.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,30 +19,51 @@ from auditloom.sources.scratch import new_folder
 from auditloom.sources.tables import Tables, table_path
 
 
+@dataclass(frozen=True)
+class TraceFiles:
+    """The trace that a job imports."""
+
+    # The folder of the trace files, if not the trace table of the job's data folder.
+    trace_dir: str | None = None
+    # The files' format, and for CSV whether lines end in a carriage return and a line feed.
+    file_format: str = "parquet"
+    crlf: bool = False
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The files' rows, under the declared schema of the trace."""
+        path = self.trace_dir or table_path(data_dir, "trace_events")
+        return read_export(spark.read, "trace_events", path, self.file_format, self.crlf)
+
+
+_OWN_TRACE = TraceFiles()
+
+
 def hourly_collection_cycle(
     spark: SparkSession,
     data_dir: str,
     *,
-    trace_dir: str | None = None,
-    file_format: str = "parquet",
-    crlf: bool = False,
+    trace: TraceFiles = _OWN_TRACE,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Import every new batch of the trace, then add its counts to the stored hourly summary.
 
-    ``trace_dir`` names the trace files if they lie outside the data folder. Returns the summary as
-    stored. Batches that an earlier run collected change neither table.
+    Returns the summary as stored. Batches that an earlier run collected change neither table.
     """
-    trace_dir = trace_dir or table_path(data_dir, "trace_events")
     store = _open_store(spark, data_dir, store_dir)
-    store.collect(read_export(spark.read, "trace_events", trace_dir, file_format, crlf))
+    store.collect(trace.read(spark, data_dir))
     return store.summary.read()
 
 
-def import_trace(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def import_trace(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trace: TraceFiles = _OWN_TRACE,
+    store_dir: str | None = None,
+) -> DataFrame:
     """Filter, trim and number the trace's new batches, and append them to the audit table."""
     audit = AuditTable(spark, store_dir or new_folder(spark, "store"))
-    audit.append(Tables(spark, data_dir)["trace_events"])
+    audit.append(trace.read(spark, data_dir))
     return audit.read()
 
 

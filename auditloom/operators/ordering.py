@@ -3,6 +3,7 @@
 import json
 import math
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,18 +41,32 @@ class GlobalOrder:
     """
 
     def __init__(
-        self, frame: DataFrame, order: Sequence[ColumnOrName], row_count: int | None = None
+        self,
+        frame: DataFrame,
+        order: Sequence[ColumnOrName],
+        *,
+        where: Column | None = None,
+        frame_rows: int | None = None,
     ):
-        row_count = frame.count() if row_count is None else row_count
-        self._range_count = _range_count(frame, row_count)
+        """``where`` filters like an earlier filter would, but spares the sampling its cost.
+
+        ``frame_rows`` saves counting the frame if its size is already known.
+        """
+        frame_rows = frame.count() if frame_rows is None else frame_rows
+        self._range_count = _range_count(frame, frame_rows)
         keyed = frame.withColumn("_key", F.struct(*order))
-        self._ranged = _with_range(keyed, _draw_boundaries(keyed, row_count, self._range_count))
+        boundaries = _draw_boundaries(keyed, frame_rows, self._range_count)
+        self._ranged = _with_range(keyed if where is None else keyed.filter(where), boundaries)
         self._window = Window.partitionBy("_range").orderBy(*order)
         self.rows = self._ranged.repartitionById(self._range_count, "_range")
 
+    def count(self) -> int:
+        """The number of :attr:`rows`."""
+        return sum(self._range_sizes)
+
     def row_number(self, start: int = 1) -> Column:
         """Consecutive numbers from ``start``."""
-        carried = accumulate(self._per_range(F.count("*"), 0), initial=start - 1)
+        carried = accumulate(self._range_sizes, initial=start - 1)
         return _of_range(carried, "bigint") + F.row_number().over(self._window)
 
     def running_share(self, column: str) -> Column:
@@ -68,6 +83,10 @@ class GlobalOrder:
         within = F.max(column).over(self._window.rowsBetween(Window.unboundedPreceding, -1))
         return F.greatest(_of_range(carried, "bigint"), within)
 
+    @cached_property
+    def _range_sizes(self) -> list[int]:
+        return self._per_range(F.count("*"), 0)
+
     def _per_range(self, aggregate: Column, if_empty: int | None) -> list[int | None]:
         """An integer aggregate of each range, in order."""
         values = dict(self._ranged.groupBy("_range").agg(aggregate).dropna().collect())
@@ -90,12 +109,9 @@ def _draw_boundaries(keyed: DataFrame, row_count: int, range_count: int) -> list
     """
     wanted = max(_SAMPLES_PER_RANGE * range_count, _MIN_SAMPLES)
     sample = keyed.select("_key").sample(wanted / max(row_count, wanted), seed=0)
-    drawn = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(range_count - 1)),
-        lambda index: F.get("keys", (index / range_count * F.size("keys")).cast("int")),
-    )
-    return json.loads(drawn.select(F.to_json(evenly_spaced, _EXACT_TIMES)).first()[0])
+    in_order = sample.orderBy("_key").limit(2 * wanted).select(F.to_json("_key", _EXACT_TIMES))
+    keys = [key for (key,) in in_order.collect()] or ["null"]
+    return [json.loads(keys[index * len(keys) // range_count]) for index in range(1, range_count)]
 
 
 def _with_range(keyed: DataFrame, boundaries: list) -> DataFrame:

@@ -10,23 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditloom.sources import files
 
+# Holds all scratch tables of this process, and no other process's.
+_RUN_FOLDER = f"scratch-{uuid.uuid4().hex}"
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder in shared storage that no other run uses."""
-    return files.join(_shared_root(spark), "auditloom", f"{purpose}-{uuid.uuid4().hex}")
+    return files.join(_shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it, for a result that the caller reads later."""
+    """Compute a frame once and keep it for as long as the application runs."""
     return Scratch(frame.sparkSession).table(frame)
 
 
 class Scratch:
-    """A folder of intermediate tables. As a context manager it removes that folder on leaving."""
+    """A folder of intermediate tables, which is removed when the application ends.
+
+    Used as a context manager, it is removed already on leaving the block.
+    """
 
     def __init__(self, spark: SparkSession):
+        run_folder = files.join(_shared_root(spark), _RUN_FOLDER)
+        system, location = files.locate(spark, run_folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._folder = files.join(run_folder, uuid.uuid4().hex)
         self._paths: dict[DataFrame, str] = {}
 
     def table(self, frame: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
@@ -53,9 +63,9 @@ class Scratch:
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="auditloom-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="auditloom-"))
+        root = context.getCheckpointDir()
+    return files.join(root, "auditloom")

@@ -91,6 +91,16 @@ def test_a_long_run_of_copies_is_numbered_by_several_tasks(spark, tmp_path, many
     assert max(map(len, parts)) < 9000 / 4
 
 
+def test_a_batch_without_accepted_events_takes_no_ids(spark, tmp_path):
+    collection = AuditStore(spark, tmp_path)
+    batches = [[event(None, batch_id=0)], FIRST, [event(database_id=1, batch_id=9)], SECOND]
+    assert [collection.audit.append(trace(spark, rows)) for rows in batches] == [0, 3, 0, 3]
+    collection.summary.add(trace(spark, []), [0])
+    collection.summarize()
+    assert_rows(collection.audit.read().select("id"), zip(range(1, 7)))
+    assert_rows(collection.summary.read().select("date_hour", "hits"), BOTH_BY_HOUR)
+
+
 def test_a_repeated_cycle_touches_no_file(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", trace_events=FIRST, stored_summary=[hour(hits=5)])
     jobs.hourly_collection_cycle(spark, data_dir, store_dir=str(tmp_path / "store"))
@@ -182,9 +192,8 @@ def test_the_cycle_collects_text_exports_and_the_store_then_balances(spark, tmp_
     data_dir = write_tables(tmp_path / "data", stored_summary=[hour(hits=5)])
     inbox, store_dir = str(tmp_path / "inbox"), str(tmp_path / "store")
     write_export(trace(spark, FIRST), inbox, "csv")
-    jobs.hourly_collection_cycle(
-        spark, data_dir, trace_dir=inbox, file_format="csv", store_dir=store_dir
-    )
+    exported = jobs.TraceFiles(inbox, "csv")
+    jobs.hourly_collection_cycle(spark, data_dir, trace=exported, store_dir=store_dir)
     balance = jobs.balance_store(spark, data_dir, store_dir=store_dir)
     assert_rows(balance, [(at("10:00").date(), 3, 5, 8)])
 

@@ -1,4 +1,4 @@
-"""Graph closures as a logarithmic number of joins.
+"""Graph closures as a short series of joins.
 
 Edges are frames of ``source`` and ``target``. Every pass is written to scratch space, so lineage
 stays short and a lost executor costs at most one pass. There is no limit on depth.
@@ -10,26 +10,33 @@ from pyspark.sql import functions as F
 from auditloom.operators.joins import fan_out_join, skew_join
 from auditloom.sources.scratch import Scratch
 
+# A join of up to this many rows costs less than the further passes that avoiding it would take.
+CHEAP_JOIN_ROWS = 5_000_000
+
 
 def shortest_paths(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Every ``source`` with each other ``target`` it reaches, and the fewest steps as ``depth``.
 
     Once all distances up to n are known, a longer shortest path starts with a stretch of exactly n
-    steps. Extending only those stretches by the known paths doubles n in each pass.
+    steps. Each pass extends only those stretches, by known paths of up to n steps. A chain thus
+    takes a logarithmic number of passes.
     """
     is_loop = F.col("source") == F.col("target")
     direct = edges.filter(~is_loop).select("source", "target").distinct()
     paths, reach = scratch.table(direct.withColumn("depth", F.lit(1))), 1
-    while not (longest := paths.filter(F.col("depth") == reach)).isEmpty():
-        extended = fan_out_join(
-            longest.select("source", F.col("target").alias("via")),
-            paths.withColumnRenamed("source", "via"),
-            "via",
-        ).select("source", "target", (F.col("depth") + reach).alias("depth"))
+    while True:
+        longest = paths.filter(F.col("depth") == reach)
+        stretches = longest.select("source", F.col("target").alias("via"))
+        onward = paths.withColumnRenamed("source", "via")
+        stride, join_rows = _choose_stride(stretches, onward, reach)
+        if not join_rows:
+            return paths
+
+        joined = fan_out_join(stretches, onward.filter(F.col("depth") <= stride), "via", join_rows)
+        extended = joined.select("source", "target", (F.col("depth") + reach).alias("depth"))
         candidates = paths.unionByName(extended.filter(~is_loop))
         shortest = candidates.groupBy("source", "target").agg(F.min("depth").alias("depth"))
-        paths, reach = scratch.table(shortest, superseding=paths), reach * 2
-    return paths
+        paths, reach = scratch.table(shortest, superseding=paths), reach + stride
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -52,6 +59,22 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def _choose_stride(stretches: DataFrame, onward: DataFrame, reach: int) -> tuple[int, int]:
+    """By how many steps to extend the stretches at once, and the rows that this join will give.
+
+    In a tangle, a long stride finds each path over and over, which makes plain doubling cubic. The
+    stride therefore ends where its work passes twice that of as many single steps.
+    """
+    ends = stretches.groupBy("via").count()
+    work = dict(skew_join(onward, ends, ["via"]).groupBy("depth").agg(F.sum("count")).collect())
+    join_rows = 0
+    for depth, rows in sorted(work.items()):
+        if join_rows + rows > max(2 * depth * work[1], CHEAP_JOIN_ROWS):
+            return depth - 1, join_rows
+        join_rows += rows
+    return reach, join_rows
+
+
 def _smallest_neighbors(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("smallest"))
 

@@ -37,13 +37,19 @@ def skew_join(
     return tagged_left.join(tagged_right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, tile: int = 1000) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, result_rows: int | None = None, tile: int = 1000
+) -> DataFrame:
     """Inner join on a key that may repeat on both sides.
 
     A key with a few thousand rows on each side is small to shuffle but yields millions of rows,
     which splitting by input size cannot see. Such keys are salted into tiles of about ``tile`` rows
-    a side, and the tiles are spread over the cluster.
+    a side, and the tiles are spread over the cluster. If ``result_rows`` is known to fit in one
+    tile, the search for such keys is left out.
     """
+    if result_rows is not None and result_rows <= tile**2:
+        return skew_join(left, right, [key])
+
     sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
     crowded = (
         sides.groupBy(key)

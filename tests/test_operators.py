@@ -50,9 +50,8 @@ def test_a_key_that_repeats_on_both_sides_is_spread_in_tiles(spark, configure):
     configure(NO_BROADCAST)
     left = [("hot", n) for n in range(60)] + [("cold", 0), ("only left", 0), (None, 0)]
     right = [("hot", n) for n in range(45)] + [("cold", 1), ("cold", 1), (None, 0)]
-    joined = joins.fan_out_join(
-        frame(spark, "key string, a int", left), frame(spark, "key string, b int", right), "key", 10
-    )
+    sides = frame(spark, "key string, a int", left), frame(spark, "key string, b int", right)
+    joined = joins.fan_out_join(*sides, "key", tile=10)
     assert_rows(
         joined, [(key, a, b) for key, a in left for other, b in right if key and key == other]
     )
@@ -168,6 +167,22 @@ def test_shortest_paths_equal_breadth_first_search(spark, scratch):
     assert_rows(paths, breadth_first(edges))
 
 
+def test_a_dense_tangle_is_closed_without_cubic_work(spark, scratch, monkeypatch):
+    rng, join_sizes = random.Random(8), []
+    edges = [(node % 200, rng.randrange(200)) for node in range(600)]
+
+    def counting_join(*arguments):
+        joined = joins.fan_out_join(*arguments)
+        join_sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(graphs, "CHEAP_JOIN_ROWS", 0)
+    monkeypatch.setattr(graphs, "fan_out_join", counting_join)
+    paths = graphs.shortest_paths(frame(spark, "source int, target int", edges), scratch)
+    assert_rows(paths, breadth_first(edges))
+    assert sum(join_sizes) < 3 * 200 * len(edges)
+
+
 def test_components_equal_breadth_first_search(spark, scratch):
     edges, smallest = tangled_graph(), {}
     for node, other, _ in breadth_first(edges + [edge[::-1] for edge in edges]):

@@ -78,7 +78,8 @@ def share_manifest(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Store each visible share with its share and folder permission lists, and read that back."""
-    return manifest.whole_records(_store_manifest(spark, data_dir, store_dir))
+    stored = manifest.read_manifest(spark, _store_manifest(spark, data_dir, store_dir))
+    return manifest.whole_records(stored)
 
 
 def flatten_permissions(
@@ -86,12 +87,9 @@ def flatten_permissions(
 ) -> DataFrame:
     """Expand a stored share manifest into one row per share and permission entry.
 
-    Reads the manifest that an earlier job stored in ``manifest_dir``, or else stores one first.
+    Reads the manifest that ``share_manifest`` stored in ``manifest_dir``, or else stores one first.
     """
-    if manifest_dir:
-        stored = manifest.read_manifest(spark, manifest_dir)
-    else:
-        stored = _store_manifest(spark, data_dir, None)
+    stored = manifest.read_manifest(spark, manifest_dir or _store_manifest(spark, data_dir))
     return manifest.flatten_permissions(stored).drop("share_description")
 
 
@@ -101,11 +99,15 @@ def share_migration_plan(
     *,
     host_map: str | None = None,
     drive_map: Mapping[str, str] = defaults.DRIVE_MAP,
-    store_dir: str | None = None,
+    manifest_dir: str | None = None,
 ) -> DataFrame:
-    """List each moving host's visible shares with their new paths and the permissions to apply."""
-    moves = hosts.host_moves(_read_host_map(spark, data_dir, host_map))
-    stored = _store_manifest(spark, data_dir, store_dir)
+    """List each moving host's visible shares with their new paths and the permissions to apply.
+
+    Reads the manifest that ``share_manifest`` stored in ``manifest_dir``, or else stores one first.
+    One manifest of the fleet can so serve every wave of moves.
+    """
+    moves = _read_moves(spark, data_dir, host_map)
+    stored = manifest.read_manifest(spark, manifest_dir or _store_manifest(spark, data_dir))
     return permissions.share_migration_plan(stored, moves, drive_map)
 
 
@@ -118,7 +120,7 @@ def remap_permissions(
     spark: SparkSession, data_dir: str, *, host_map: str | None = None
 ) -> DataFrame:
     """Rewrite the permission inventory to the host names in force after the planned moves."""
-    moves = hosts.host_moves(_read_host_map(spark, data_dir, host_map))
+    moves = _read_moves(spark, data_dir, host_map)
     return permissions.remap_permissions(Tables(spark, data_dir)["acl_entries"], moves)
 
 
@@ -126,7 +128,7 @@ def stranded_permissions(
     spark: SparkSession, data_dir: str, *, host_map: str | None = None
 ) -> DataFrame:
     """Find permission entries on other hosts that a move breaks, since they name its accounts."""
-    moves = hosts.host_moves(_read_host_map(spark, data_dir, host_map))
+    moves = _read_moves(spark, data_dir, host_map)
     return permissions.stranded_permissions(Tables(spark, data_dir)["acl_entries"], moves)
 
 
@@ -134,7 +136,7 @@ def share_name_conflicts(
     spark: SparkSession, data_dir: str, *, host_map: str | None = None
 ) -> DataFrame:
     """Find shares that cannot be created on their target because the name is taken there."""
-    moves = hosts.host_moves(_read_host_map(spark, data_dir, host_map))
+    moves = _read_moves(spark, data_dir, host_map)
     return permissions.share_name_conflicts(Tables(spark, data_dir)["file_shares"], moves)
 
 
@@ -163,7 +165,7 @@ def folder_rights_lost(
 ) -> DataFrame:
     """Find the folder rights and denies that a move drops, as later entries replace earlier."""
     tables = Tables(spark, data_dir)
-    moves = hosts.host_moves(_read_host_map(spark, data_dir, host_map))
+    moves = _read_moves(spark, data_dir, host_map)
     return access.folder_rights_lost(tables["file_shares"], tables["acl_entries"], moves)
 
 
@@ -177,7 +179,7 @@ def migration_impact(
     """Show which databases each moving host used in the past year."""
     tables = Tables(spark, data_dir)
     actions = filters.recent_legit_actions(tables["stored_summary"], tables.settings(), as_of)
-    moves = hosts.host_moves(_read_host_map(spark, data_dir, host_map))
+    moves = _read_moves(spark, data_dir, host_map)
     return dependencies.migration_impact(actions, moves)
 
 
@@ -216,10 +218,15 @@ def _read_host_map(spark: SparkSession, data_dir: str, path: str | None) -> Data
     return Tables(spark, data_dir)["host_map"]
 
 
-def _store_manifest(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+def _read_moves(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+    return hosts.host_moves(_read_host_map(spark, data_dir, path))
+
+
+def _store_manifest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> str:
+    """Store the data folder's manifest, and return the folder that holds it."""
     tables, store_dir = Tables(spark, data_dir), store_dir or new_folder(spark, "manifest")
     manifest.write_manifest(tables["file_shares"], tables["acl_entries"], store_dir)
-    return manifest.read_manifest(spark, store_dir)
+    return store_dir
 
 
 def _client_actions(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:

@@ -1,5 +1,6 @@
 """The row filters that the reports share. Each is a predicate in the scan, not a join."""
 
+import logging
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from auditloom.functions.names import is_named, is_one_of
 from auditloom.functions.patterns import name_matches
 from auditloom.functions.times import moment, years_before
-from auditloom.settings import IGNORE_HOST, Settings
+from auditloom.settings import IGNORE_HOST, INSTANCE_NAME, MONITORING_SERVER, Settings
 from auditloom.sources.partitions import prune_periods
 
+log = logging.getLogger(__name__)
+
 # The server's own databases, and those that hold the audit and the administrators' tools.
 SYSTEM_DATABASES = ("master", "model", "msdb", "tempdb")
 ADMIN_DATABASES = ("audit_store", "admin_store")
@@ -23,6 +26,7 @@ def is_client_host(settings: Settings) -> Column:
     Unless the settings name both, no row can be vouched for and the test is false.
     """
     if not settings.knows_infrastructure:
+        log.warning("No use counts until %s and %s are set.", MONITORING_SERVER, INSTANCE_NAME)
         return F.lit(False)
     return ~is_one_of("host_name", settings.infrastructure_hosts)
 

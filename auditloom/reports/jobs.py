@@ -100,6 +100,12 @@ def sql_report_views(
     return views.report_overview(spark, database, start, end)
 
 
+def run_sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
+    """Run a Spark SQL statement over the standing reports, the summary and the catalog."""
+    views.register_sql(Tables(spark, data_dir))
+    return spark.sql(statement)
+
+
 def database_activity(
     spark: SparkSession, data_dir: str, *, database: str = defaults.DATABASE
 ) -> DataFrame:

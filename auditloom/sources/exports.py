@@ -108,6 +108,7 @@ def _read_options(file_format: str, crlf: bool) -> dict[str, str]:
     if file_format != "csv":
         return {}
     return _CSV | {
+        "enforceSchema": "false",  # check the header instead of trusting the columns' order
         "multiLine": "true",
         "lineSep": "\r\n" if crlf else "\n",
         # Spark reads an empty field as nullValue and then any text equal to nullValue as null. With

@@ -1,5 +1,7 @@
 """Accesses per database and application in one-hour windows of event time."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,9 @@ class ClosedHourCounts(AppendJob):
     An hour closes when an event ``lateness`` past its end has been seen. Events that arrive for it
     in a later cycle are dropped, which bounds the state to the hours still open. Those hours are
     not in the result; they stay in the checkpoint until newer events close them.
+
+    An event dated more than a day ahead of the cluster's clock is left out. It would close every
+    hour up to its date, and all real events after it would be dropped as late.
     """
 
     name = "closed_hour_counts"
@@ -59,8 +64,11 @@ class ClosedHourCounts(AppendJob):
         self._lateness = lateness
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
+        # A whole day, since the audited server's zone is not known.
+        latest_plausible = F.localtimestamp() + F.lit(timedelta(days=1))
         return (
             accepted_events(arrivals)
+            .filter(F.col("start_time") <= latest_plausible)
             .select(as_instant("start_time").alias("event_time"), *_names())
             .withWatermark("event_time", self._lateness)
             .groupBy(F.window("event_time", "1 hour"), *_NAMES)

@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from auditloom import cli
@@ -7,9 +9,13 @@ from tests.builders import INFRASTRUCTURE, entry, event, hour, share, write_tabl
 from tests.compare import assert_rows
 
 
-@pytest.fixture
-def data_dir(spark, tmp_path, monkeypatch):
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _name: spark)
+
+
+@pytest.fixture
+def data_dir(tmp_path):
     return write_tables(
         tmp_path / "data",
         stored_summary=[hour("2020-06-01"), hour("2020-06-01", database_name="other")],
@@ -42,6 +48,12 @@ def test_a_result_is_written_but_never_over_another(spark, data_dir, tmp_path):
         cli.main(command)
 
 
+def test_the_standing_reports_can_be_queried_in_sql(awkward_dir, capsys):
+    statement = "SELECT database_name, audit_setting('SQLInstanceName') FROM unused_databases"
+    cli.main(["run_sql", awkward_dir, "--statement", statement])
+    assert re.search(r"Idle.*DB01", capsys.readouterr().out)
+
+
 def test_stream_options_reach_the_stream(data_dir, tmp_path, capsys):
     inbox = write_tables(tmp_path / "inbox", trace_events=[event(login_name="from the inbox")])
     cli.main(["stream_ingest", data_dir, "--source-dir", inbox, "--files-per-cycle", "1"])

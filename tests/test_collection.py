@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from auditloom.collection import jobs, rollup
-from auditloom.collection.audit import AuditTable
+from auditloom.collection.audit import AuditTable, assign_event_ids
 from auditloom.collection.constraints import Constraints, count_violations
 from auditloom.collection.events import accepted_events
 from auditloom.collection.register import LastAccessRegister
@@ -18,7 +18,7 @@ from auditloom.collection.summary import SummaryTable
 from auditloom.sources.exports import write_export
 from auditloom.sources.journal import Journal
 from auditloom.sources.stored import DatedTable
-from tests.builders import at, event, frame, hour, write_tables
+from tests.builders import arrow_table, at, event, frame, hour, write_tables
 from tests.compare import assert_rows, rows_of
 from tests.failures import stopped_at
 
@@ -91,6 +91,17 @@ def test_a_long_run_of_copies_is_numbered_by_several_tasks(spark, tmp_path, many
     assert max(map(len, parts)) < 9000 / 4
 
 
+def test_ids_hold_when_the_files_are_split_anew_as_after_lost_executors(
+    spark, tmp_path, many_partitions, configure
+):
+    events = [event(source_seq=number // 1000) for number in range(3000)]
+    pq.write_table(arrow_table("trace_events", events), tmp_path / "t.parquet", row_group_size=100)
+    rows, count = assign_event_ids(spark.read.parquet(str(tmp_path)))
+    for split_size in ("128m", "5k"):
+        configure({"spark.sql.files.maxPartitionBytes": split_size})
+        assert_rows(rows.select("id", "source_seq"), [(n + 1, n // 1000) for n in range(count)])
+
+
 def test_a_batch_without_accepted_events_takes_no_ids(spark, tmp_path):
     collection = AuditStore(spark, tmp_path)
     batches = [[event(None, batch_id=0)], FIRST, [event(database_id=1, batch_id=9)], SECOND]

@@ -122,6 +122,14 @@ def test_long_permission_lists_are_stored_in_pages_without_changing_any_result(
         assert_matches_sql(result, plain_sql("migration", name), awkward_dir)
 
 
+def test_a_wave_of_moves_is_planned_from_an_earlier_manifest_alone(spark, tmp_path):
+    fleet = write_tables(tmp_path / "fleet", file_shares=[share()], acl_entries=[entry(1)])
+    jobs.share_manifest(spark, fleet, store_dir=str(tmp_path))
+    wave = write_tables(tmp_path / "wave", host_map=[("host1", "node1")])
+    plan = jobs.share_migration_plan(spark, wave, manifest_dir=str(tmp_path))
+    assert_rows(plan.select("target_host", "target_path", "ordinal"), [("node1", "F:\\data", 1)])
+
+
 def test_a_deny_reaches_through_a_cycle_of_groups(spark):
     principals = [group("a", "host1\\b", "ann"), group("b", "HOST1\\A", "bob"), group("empty")]
     principals.append(group("c", "cy", "bob"))

@@ -68,6 +68,12 @@ def test_foreign_exports_are_read_and_broken_records_reported(spark, tmp_path, c
     assert "2 unreadable trace records" in caplog.text
 
 
+def test_a_csv_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "moves.csv").write_text("target_fqdn,source_fqdn\nnew,old\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        exports.read_export(spark.read, "host_map", str(tmp_path), "csv").collect()
+
+
 @pytest.mark.parametrize("file_format", exports.FORMATS)
 def test_snapshots_come_back_with_their_types(spark, tmp_path, awkward_dir, file_format):
     originals = Tables(spark, awkward_dir)

@@ -128,6 +128,14 @@ def test_an_hour_is_emitted_once_and_events_after_its_close_are_dropped(inbox):
     assert closed_hours("02:50", "03:30", "07:00") == [(2, 3, 2), (3, 4, 1), (4, 5, 1)]
 
 
+def test_a_clock_set_far_ahead_closes_no_hour(inbox):
+    inbox.deliver_events("10:00", "2999-01-01")
+    assert inbox.drain(jobs.stream_closed_hour_counts).isEmpty()
+    inbox.deliver_events("10:30", "13:00")
+    counts = inbox.drain(jobs.stream_closed_hour_counts)
+    assert_rows(counts.select("window_start", "hits"), [(at("10:00"), 2)])
+
+
 @pytest.mark.parametrize(
     ("job", "table", "file_format"),
     [

@@ -57,7 +57,7 @@ def hour_bucket(time: ColumnOrName) -> Column:
 
 def hour_number(time: ColumnOrName) -> Column:
     """The hour counted from 1970; negative before it."""
-    return F.unix_date(day_of(time)).cast("long") * 24 + F.hour(time)
+    return F.floor(_second_number(time) / 3600)
 
 
 def hour_start(number: ColumnOrName) -> Column:
@@ -67,9 +67,15 @@ def hour_start(number: ColumnOrName) -> Column:
 
 def as_instant(time: ColumnOrName) -> Column:
     """A wall-clock time read as UTC, to the second. Watermarks accept only instants."""
-    return F.timestamp_seconds(hour_number(time) * 3600 + F.minute(time) * 60 + F.second(time))
+    return F.timestamp_seconds(_second_number(time))
 
 
 def as_wall_clock(instant: ColumnOrName) -> Column:
     """The inverse of :func:`as_instant`."""
     return F.timestamp_add("SECOND", F.unix_seconds(instant), moment(_EPOCH))
+
+
+def _second_number(time: ColumnOrName) -> Column:
+    # Measured from year 1 first, since the cast would round a time before 1970 upward.
+    since_year_one = (as_column(time) - moment(datetime.min)).cast("long")
+    return since_year_one - int((_EPOCH - datetime.min).total_seconds())

@@ -31,7 +31,7 @@ def score_activity(activity: DataFrame, habits: DataFrame) -> DataFrame:
     """Hourly activity rows with the surprise of each aspect, most unusual first.
 
     ``unusual_score`` is the sum of the surprises. ``never_seen`` names the aspects in which the
-    login did something for the first time. A login without history is judged by everybody's habits,
+    login did something for the first time. A login without history is scored by everybody's habits,
     and is itself one more surprise.
     """
     scratch = Scratch(activity.sparkSession)

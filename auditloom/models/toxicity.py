@@ -83,7 +83,7 @@ def score(model: PipelineModel, statements: DataFrame) -> DataFrame:
 def screen_statements(model: PipelineModel, events: DataFrame, texts: DataFrame) -> DataFrame:
     """Each database's audited statements that the plan cache lacks, with their risk and calls.
 
-    They have no statistics for the toxicity rules to judge. Each is scored once per database,
+    They have no statistics for the toxicity rules to apply to. Each is scored once per database,
     however often it was sent.
     """
     cached = texts.select(audited_statement("query_text").alias("query_text")).distinct()

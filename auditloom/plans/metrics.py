@@ -1,4 +1,4 @@
-"""Per-execution figures of cached statements, and the rules that judge them.
+"""Per-execution figures of cached statements, and the rules that classify them.
 
 All rules compare whole microseconds. A test on a null, as for a statement that never ran, fails.
 """

@@ -10,4 +10,4 @@ SELECT
     total_worker_time / 1e6 AS total_cpu_sec,
     c::DOUBLE / 1e6 AS avg_cpu_sec,
     total_logical_reads // nullif(n, 0) AS avg_logical_reads
-FROM judged_statements
+FROM classified_statements

@@ -13,6 +13,6 @@ SELECT
     toxicity_score,
     'DBCC FREEPROCCACHE (0x' || hex(plan_handle) || ');' AS eviction_statement,
     query_text
-FROM judged_statements
+FROM classified_statements
 JOIN sql_text USING (sql_handle)
 ANTI JOIN (SELECT plan_handle FROM exec_requests WHERE session_id = 51) USING (plan_handle)

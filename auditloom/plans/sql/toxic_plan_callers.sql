@@ -7,7 +7,7 @@ SELECT
 FROM folded_events
 WHERE left(text_data, 1000) IN (
     SELECT left(query_text, 1000)
-    FROM judged_statements
+    FROM classified_statements
     JOIN sql_text USING (sql_handle)
     WHERE concern <> ''
 )

@@ -7,5 +7,5 @@ SELECT
     sum(execution_count)::BIGINT AS executions,
     sum(total_elapsed_time)::BIGINT AS elapsed_us,
     sum(total_worker_time)::BIGINT AS cpu_us
-FROM judged_statements
+FROM classified_statements
 GROUP BY ALL

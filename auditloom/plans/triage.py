@@ -51,8 +51,8 @@ def search_plans(
 
 def rank_plans(statements: DataFrame, toxic_only: bool = False) -> DataFrame:
     """Classify and score the statements that :func:`search_plans` found, worst first."""
-    judged = metrics.toxic_only(statements) if toxic_only else metrics.classify(statements)
-    scored = judged.withColumn("toxicity_score", metrics.toxicity_score())
+    classified = metrics.toxic_only(statements) if toxic_only else metrics.classify(statements)
+    scored = classified.withColumn("toxicity_score", metrics.toxicity_score())
     # Handles are spelled out only after the sort, whose shuffle they would otherwise dominate.
     ranked = sort_evenly(scored, F.desc_nulls_last("toxicity_score"), "plan_handle", "query_hash")
     return ranked.select(

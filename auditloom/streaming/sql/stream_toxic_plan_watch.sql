@@ -6,7 +6,7 @@ SELECT
     '0x' || hex(first(plan_handle ORDER BY max_elapsed_time DESC, plan_handle))
         AS worst_plan_handle,
     max(last_execution_time) AS last_execution_time
-FROM judged_statements
+FROM classified_statements
 JOIN sql_text USING (sql_handle)
 WHERE concern <> '' AND query_hash IS NOT NULL AND query_text NOT ILIKE '%dm_exec_query_stats%'
 GROUP BY ALL

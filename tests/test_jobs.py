@@ -1,8 +1,10 @@
 """Every job against its plain SQL, on ordinary, awkward and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 from inspect import signature
+from pathlib import Path
 
 import pytest
 
@@ -29,22 +31,33 @@ STATEMENTS = SAME_RESULT | {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_plain_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, plain_sql(*STATEMENTS[name]), data_dir)
-
-    plan = physical_plan(result)
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, plain_sql(*STATEMENTS[name]), empty_dir)
-    else:
-        assert result.isEmpty()
+def test_job_equals_its_plain_sql(spark, name, sample_dir, awkward_dir, empty_dir):
+    def run_and_compare(data_dir):
+        try:
+            result = JOBS[name](spark, data_dir)
+            assert_matches_sql(result, plain_sql(*STATEMENTS[name]), data_dir)
+        except Exception as error:
+            error.add_note(f"Data folder: {data_dir}")
+            raise
+        return result
+
+    # Such small runs leave most cores idle. Streams and SQL views share the session's state.
+    takes_turns = name.startswith(("stream_", "sql_"))
+    with ThreadPoolExecutor(1 if takes_turns else 3) as pool:
+        *results, _ = pool.map(run_and_compare, [sample_dir, awkward_dir, empty_dir])
+    for plan in map(physical_plan, results):
+        assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", plan)
+        assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
+def test_job_without_sql_accepts_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).isEmpty()
+
+
+def test_the_readme_describes_every_job_as_its_help_does():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    for name, job in all_jobs().items():
+        as_markdown = job.__doc__.splitlines()[0].replace("``", "`")
+        assert f"| `{name}` | {as_markdown} |" in readme

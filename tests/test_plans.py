@@ -45,14 +45,14 @@ THRESHOLD_CASES = [
 ]
 
 
-def judge(spark, counters):
+def triage(spark, counters):
     stats = metrics.classify(frame(spark, "query_stats", [statistic(*row) for row in counters]))
     return stats.select("toxicity_reason", "concern", metrics.toxicity_score()).collect()
 
 
 def test_each_threshold_on_both_sides(spark):
-    judged = judge(spark, [case[:4] for case in THRESHOLD_CASES])
-    for case, row in zip(THRESHOLD_CASES, judged, strict=True):
+    classified = triage(spark, [case[:4] for case in THRESHOLD_CASES])
+    for case, row in zip(THRESHOLD_CASES, classified, strict=True):
         assert tuple(row) == (*case[4:6], case[6] and Decimal(case[6])), case
 
 
@@ -65,7 +65,7 @@ def test_the_score_is_exact_at_every_magnitude(spark):
     times = ties + [
         tuple(rng.randrange(1, 2 ** rng.randrange(1, 64)) for _ in "amc") for _ in range(2000)
     ]
-    for (average, slowest, cpu), row in zip(times, judge(spark, [(1, *each) for each in times])):
+    for (average, slowest, cpu), row in zip(times, triage(spark, [(1, *each) for each in times])):
         exact = Fraction(slowest, average) + Fraction(average, cpu)
         hundredths = math.floor(exact * 100 + Fraction(1, 2))
         assert row[2] == (Decimal(hundredths) / 100 if hundredths < 10**10 else None)

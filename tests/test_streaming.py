@@ -2,6 +2,8 @@
 
 import os
 import random
+from collections import Counter
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -128,6 +130,25 @@ def test_an_hour_is_emitted_once_and_events_after_its_close_are_dropped(inbox):
     assert closed_hours("02:50", "03:30", "07:00") == [(2, 3, 2), (3, 4, 1), (4, 5, 1)]
 
 
+def test_closed_hours_equal_a_replay_of_the_cycles(inbox):
+    rng, one_hour = random.Random(9), timedelta(hours=1)
+    counts, closed_until = Counter(), at("1970-01-01")
+    for cycle in range(4):
+        now = at("2024-03-09 22:00") + 2 * cycle * one_hour
+        times = [at("1900-01-01"), *(now - rng.random() * 6 * one_hour for _ in range(80))]
+        accesses = [(time, rng.choice([None, "", "Shop ", "shop"])) for time in times * 2]
+        events = [event(start_time=time, application_name=name) for time, name in accesses]
+        inbox.deliver(arrow_table("trace_events", [*events, event(None), event(database_id=1)]))
+
+        for time, name in accesses:
+            start = time.replace(minute=0, second=0, microsecond=0)
+            if start + one_hour > closed_until:
+                counts[start, start + one_hour, "sales", "shop" if name else ""] += 1
+        closed_until = max(closed_until, max(times) - 2 * one_hour)
+        expected = [(*key, hits) for key, hits in counts.items() if key[1] <= closed_until]
+        assert_rows(inbox.drain(jobs.stream_closed_hour_counts), expected)
+
+
 def test_a_clock_set_far_ahead_closes_no_hour(inbox):
     inbox.deliver_events("10:00", "2999-01-01")
     assert inbox.drain(jobs.stream_closed_hour_counts).isEmpty()

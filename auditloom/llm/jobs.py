@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.llm import exact_repeats, mixing, near_duplicates, packing, quality, tokens
+from auditloom.llm import (
+    exact_repeats,
+    fuzzy_repeats,
+    mixing,
+    near_duplicates,
+    near_vectors,
+    packing,
+    quality,
+    tokens,
+    toxicity,
+)
 from auditloom.llm.text import total_length
 from auditloom.sources.tables import table_path
 
@@ -15,6 +25,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that closely repeat earlier text."""
+    return fuzzy_repeats.remove_passages(read_table(spark, data_dir)).select(
+        "doc_id",
+        total_length(F.col("spans")).alias("n_removed_words"),
+        F.size("spans").cast("long").alias("n_spans"),
+        "passages",
+        "text",
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, from a cosine of 0.93."""
+    groups = near_vectors.group_near_vectors(read_table(spark, data_dir, "embeddings"), 0.93)
+    return groups.select("vec_id", "n_links", "component_id", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the third of them that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs, labels = read_table(spark, data_dir), read_table(spark, data_dir, "labels")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of exact and near copies, and whether it is the one kept."""
     groups = near_duplicates.group_near_duplicates(read_table(spark, data_dir))

@@ -266,13 +266,12 @@ def lapsed_access_paths(
 ) -> DataFrame:
     """Find regular clients that have gone silent, as those do that a migration has cut off.
 
-    Looks at the past year's legitimate use, in the summary and in any trace not yet summarized.
+    Looks at all legitimate use ever, in the summary and in any trace not yet summarized.
     """
     tables = Tables(spark, data_dir)
-    hours = fold_summary(filters.past_year(tables["stored_summary"], as_of))
+    hours = fold_summary(tables["stored_summary"])
     if "trace_events" in tables:
-        new_hits = keyed_hits(accepted_events(tables["trace_events"]))
-        hours = hours.unionByName(filters.past_year(new_hits, as_of))
+        hours = hours.unionByName(keyed_hits(accepted_events(tables["trace_events"])))
     actions = filters.legit_actions(hours, tables.settings())
     return paths.lapsed_access_paths(actions, as_of, min_days, factor)
 

@@ -1,13 +1,10 @@
 -- The paths used on at least five days and then silent for over twice their longest pause.
 WITH
     days AS (
-        SELECT database_name, host_name, login_name, application_name, date_hour::DATE AS day
-        FROM recent_use
-        UNION
-        SELECT database_name, host_name, login_name, application_name, date_hour::DATE
-        FROM keyed_events
-        WHERE date_hour > TIMESTAMP '2024-01-10'
-            AND database_name NOT IN ('audit_store', 'admin_store')
+        SELECT DISTINCT
+            database_name, host_name, login_name, application_name, date_hour::DATE AS day
+        FROM (FROM folded_summary UNION ALL BY NAME FROM keyed_events)
+        WHERE database_name NOT IN ('audit_store', 'admin_store')
             AND host_name NOT IN (SELECT value FROM infrastructure_hosts)
             AND (SELECT count(DISTINCT setting) FROM infrastructure_hosts) = 2
     ),

@@ -30,3 +30,8 @@ def statement_shape(statement: ColumnOrName) -> Column:
     for pattern, replacement in _SHAPE_RULES:
         shape = F.regexp_replace(shape, pattern, replacement)
     return F.trim(shape)
+
+
+def text_digest(text: ColumnOrName) -> Column:
+    """The 32 bytes of a text's SHA-256 digest, to be shuffled and compared in its place."""
+    return F.unhex(F.sha2(text, 256))

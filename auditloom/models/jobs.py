@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from auditloom.collection.audit import retained_events
+from auditloom.collection.audit import AUDIT_TABLE, retained_events
 from auditloom.collection.events import accepted_events
 from auditloom.collection.rollup import hourly_rollup
 from auditloom.functions.handles import hex_handle
@@ -42,7 +42,7 @@ def toxic_statement_classifier(
     with Scratch(spark) as scratch:
         labelled = toxicity.labelled_statements(tables["query_stats"], tables["sql_text"])
         statements = scratch.table(labelled)
-        model = toxicity.train(statements)
+        model = toxicity.train(statements.filter("NOT is_held_out"))
         scored = materialize(toxicity.score(model, statements).drop("query_text"))
 
     quality = toxicity.held_out_quality(scored)
@@ -66,4 +66,5 @@ def screen_new_statements(
         labelled = toxicity.labelled_statements(tables["query_stats"], tables["sql_text"])
         with Scratch(spark) as scratch:
             model = toxicity.train(scratch.table(labelled))
-    return toxicity.screen_statements(model, retained_events(tables), tables["sql_text"])
+    events, is_store = retained_events(tables), AUDIT_TABLE in tables
+    return toxicity.screen_statements(model, events, tables["sql_text"], events_are_cut=is_store)

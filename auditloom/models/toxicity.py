@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from auditloom.collection.events import audited_statement
 from auditloom.functions.names import folded
+from auditloom.functions.statements import text_digest
 from auditloom.operators.joins import skew_join
 from auditloom.plans.metrics import classify
 from auditloom.sources.tables import literal_table
@@ -42,19 +43,15 @@ def labelled_statements(stats: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def train(statements: DataFrame) -> PipelineModel:
-    """Fit a logistic regression on the words of the statements that are not held out.
+    """Fit a logistic regression on the words of all the labelled statements given.
 
     Statements that differ only in their numbers have the same words. They become one weighted
     example, so each pass of the fit reads the workload's shapes and not all of its texts.
     """
-    examples = (
-        statements.filter(~F.col("is_held_out"))
-        .groupBy(
-            F.regexp_replace("query_text", r"\d+", "0").alias("query_text"),
-            F.col("is_toxic").cast("double").alias("label"),
-        )
-        .agg(F.count("*").alias("weight"))
-    )
+    examples = statements.groupBy(
+        F.regexp_replace("query_text", r"\d+", "0").alias("query_text"),
+        F.col("is_toxic").cast("double").alias("label"),
+    ).agg(F.count("*").alias("weight"))
     # An empty text of each label is a weak prior, so even a cache of one label gives a model.
     prior = literal_table(
         statements.sparkSession,
@@ -80,19 +77,24 @@ def score(model: PipelineModel, statements: DataFrame) -> DataFrame:
     )
 
 
-def screen_statements(model: PipelineModel, events: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each database's audited statements that the plan cache lacks, with their risk and calls.
+def screen_statements(
+    model: PipelineModel, events: DataFrame, texts: DataFrame, events_are_cut: bool = False
+) -> DataFrame:
+    """Each database's statements that the plan cache lacks, with their risk and calls.
 
     They have no statistics for the toxicity rules to apply to. Each is scored once per database,
-    however often it was sent.
+    however often it was sent. Whole texts are compared, by digest, unless the events come from an
+    audit table, which holds only the start of a long statement.
     """
-    cached = texts.select(audited_statement("query_text").alias("query_text")).distinct()
+    cached_text = audited_statement("query_text") if events_are_cut else "query_text"
+    cached = texts.select(text_digest(cached_text).alias("digest")).distinct()
     sent = (
         events.filter(F.isnotnull("text_data"))
-        .groupBy(*folded("database_name"), audited_statement().alias("query_text"))
+        .groupBy(*folded("database_name"), F.col("text_data").alias("query_text"))
         .agg(F.count("*").alias("event_count"), F.max("start_time").alias("last_seen"))
     )
-    return score(model, skew_join(sent, cached, ["query_text"], "left_anti").select(sent.columns))
+    new = skew_join(sent.withColumn("digest", text_digest("query_text")), cached, ["digest"], "anti")
+    return score(model, new.select(sent.columns))
 
 
 def held_out_quality(scored: DataFrame) -> Quality:

@@ -1,6 +1,6 @@
 """Finding toxic plans, scripting their eviction and tracing them to their callers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.collection.events import audited_statement
@@ -8,6 +8,7 @@ from auditloom.functions.handles import binary_handle, hex_handle
 from auditloom.functions.names import folded
 from auditloom.functions.numbers import seconds
 from auditloom.functions.patterns import text_contains
+from auditloom.functions.statements import text_digest
 from auditloom.operators.joins import broadcast_if_few, skew_join
 from auditloom.operators.ordering import GlobalOrder, sort_evenly
 from auditloom.plans import metrics
@@ -97,23 +98,22 @@ def toxic_plan_callers(stats: DataFrame, texts: DataFrame, events: DataFrame) ->
     """The clients whose audited statements are those of toxic plans.
 
     Statements are compared as the audit table records them. An event counts once, however many
-    plans share its text.
+    plans share its text. No text is returned, so each is replaced by its digest as it is read.
     """
+
+    def statement(text: str) -> Column:
+        return text_digest(audited_statement(text)).alias("statement")
+
     toxic_handles = metrics.toxic_only(stats).select("sql_handle").distinct()
-    toxic_texts = (
-        texts.join(toxic_handles, "sql_handle", "left_semi")
-        .select(audited_statement("query_text").alias("statement"))
-        .distinct()
-    )
-    calls = events.groupBy(*folded(*PATH), audited_statement().alias("statement")).agg(
-        F.count("*").alias("events"), F.max("start_time").alias("last_seen")
-    )
+    cached = texts.select("sql_handle", statement("query_text"))
+    toxic = cached.join(toxic_handles, "sql_handle", "left_semi").select("statement").distinct()
+    calls = events.select(*folded(*PATH), statement("text_data"), "start_time")
     return (
-        skew_join(calls, toxic_texts, ["statement"], "left_semi")
+        skew_join(calls, broadcast_if_few(materialize(toxic)), ["statement"], "left_semi")
         .groupBy(*PATH)
         .agg(
-            F.sum("events").alias("toxic_events"),
-            F.count("*").alias("statements"),
-            F.max("last_seen").alias("last_seen"),
+            F.count("*").alias("toxic_events"),
+            F.count_distinct("statement").alias("statements"),
+            F.max("start_time").alias("last_seen"),
         )
     )

@@ -92,7 +92,7 @@ def test_the_classifier_ranks_unseen_statements_and_can_be_reloaded(spark, sampl
     other_server = write_tables(
         tmp_path / "other",
         trace_events=[event(text_data=text) for text in sent],
-        sql_text=[(b"a", "x" * 1000), (b"b", None)],
+        sql_text=[(b"a", sent[2]), (b"b", None)],
     )
     assert_rows(
         jobs.screen_new_statements(spark, other_server, model_dir=model_dir),
@@ -100,6 +100,24 @@ def test_the_classifier_ranks_unseen_statements_and_can_be_reloaded(spark, sampl
     )
 
 
+def test_screening_compares_whole_texts_and_learns_from_all_labels(spark, tmp_path):
+    start = "select " + "x, " * 400
+    texts = [f"{start}{'cross' if n % 2 else 'inner'} {n}" for n in range(400)]
+    held_out = [text for text in texts if hashlib.sha256(text.encode()).hexdigest()[0] in "012"]
+    data_dir = write_tables(
+        tmp_path,
+        sql_text=[(text.encode(), text) for text in held_out],
+        query_stats=[
+            statistic(slowest=10**8 if "cross" in text else 1, sql_handle=text.encode())
+            for text in held_out
+        ],
+        trace_events=[event(text_data=t) for t in (f"{start}cross", f"{start}inner", held_out[0])],
+    )
+    screened = jobs.screen_new_statements(spark, data_dir)
+    risk = dict(screened.select("query_text", "toxic_probability").collect())
+    assert len(risk) == 2 and risk[f"{start}inner"] < 0.2 and risk[f"{start}cross"] > 0.8
+
+
 def test_screening_ranks_a_new_statement_like_its_cached_kin(spark, tmp_path):
     texts = [f"delete from big where n < {n}" if n % 2 else f"select {n}" for n in range(80)]
     data_dir = write_tables(

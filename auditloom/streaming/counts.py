@@ -1,16 +1,22 @@
 """Accesses per database and application in one-hour windows of event time."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from auditloom.collection.events import accepted_events
 from auditloom.collection.rollup import sum_hits, summary_name
 from auditloom.functions.times import as_instant, as_wall_clock
+from auditloom.sources.schemas import SCHEMAS
 from auditloom.sources.stored import DatedTable
-from auditloom.streaming.base import AppendJob, CycleJob
+from auditloom.streaming.base import AppendJob, CycleJob, Intake
 
+log = logging.getLogger(__name__)
+
+_COUNTS, _FUTURE_EVENTS = "counts", "future_events"
 _NAMES = ("database_name", "application_name")
 _SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, database_name string, "
@@ -52,23 +58,24 @@ class ClosedHourCounts(AppendJob):
     in a later cycle are dropped, which bounds the state to the hours still open. Those hours are
     not in the result; they stay in the checkpoint until newer events close them.
 
-    An event dated more than a day ahead of the cluster's clock is left out. It would close every
-    hour up to its date, and all real events after it would be dropped as late.
+    An event dated more than a day ahead of the cluster's clock would close every hour up to its
+    date, and all real events after it would be dropped as late. It is stored whole in a partition
+    of its own instead, in the same commit as the counts, and each run reports how many there are.
     """
 
     name = "closed_hour_counts"
-    schema = _SCHEMA
+    schema = f"{_SCHEMA}, event struct<{SCHEMAS['trace_events']}>, kind string"
 
     def __init__(self, spark: SparkSession, store_dir: str, lateness: str = "2 hours"):
         super().__init__(spark, store_dir)
         self._lateness = lateness
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
+        events = accepted_events(arrivals)
         # A whole day, since the audited server's zone is not known.
-        latest_plausible = F.localtimestamp() + F.lit(timedelta(days=1))
-        return (
-            accepted_events(arrivals)
-            .filter(F.col("start_time") <= latest_plausible)
+        is_plausible = F.col("start_time") <= F.localtimestamp() + F.lit(timedelta(days=1))
+        counts = (
+            events.filter(is_plausible)
             .select(as_instant("start_time").alias("event_time"), *_names())
             .withWatermark("event_time", self._lateness)
             .groupBy(F.window("event_time", "1 hour"), *_NAMES)
@@ -78,8 +85,28 @@ class ClosedHourCounts(AppendJob):
                 as_wall_clock("window.end").alias("window_end"),
                 *_NAMES,
                 "hits",
+                F.lit(_COUNTS).alias("kind"),
             )
         )
+        whole, kind = F.struct("*").alias("event"), F.lit(_FUTURE_EVENTS).alias("kind")
+        ahead = events.filter(~is_plausible).select(whole, kind)
+        return counts.unionByName(ahead, allowMissingColumns=True)
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        return super().writer(rows).partitionBy("kind")
+
+    def run(self, intake: Intake) -> DataFrame:
+        counts = super().run(intake)
+        if ahead := self.future_events().count():
+            log.warning("%d events dated in the future are set aside in %s.", ahead, self.folder)
+        return counts
+
+    def result(self) -> DataFrame:
+        return super().result().filter(F.col("kind") == _COUNTS).drop("event", "kind")
+
+    def future_events(self) -> DataFrame:
+        """The events that were set aside because of their date."""
+        return super().result().filter(F.col("kind") == _FUTURE_EVENTS).select("event.*")
 
 
 def _names() -> list[Column]:

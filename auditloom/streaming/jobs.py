@@ -56,6 +56,11 @@ def stream_closed_hour_counts(
     return _run(ClosedHourCounts(spark, _store(spark, store_dir), lateness), data_dir, intake)
 
 
+def future_dated_events(spark: SparkSession, store_dir: str) -> DataFrame:
+    """List the events that the stream of closed hours set aside for being dated in the future."""
+    return ClosedHourCounts(spark, store_dir).future_events()
+
+
 def stream_last_access(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, intake: Intake = _DRAIN
 ) -> DataFrame:

@@ -149,12 +149,15 @@ def test_closed_hours_equal_a_replay_of_the_cycles(inbox):
         assert_rows(inbox.drain(jobs.stream_closed_hour_counts), expected)
 
 
-def test_a_clock_set_far_ahead_closes_no_hour(inbox):
+def test_a_clock_set_far_ahead_closes_no_hour_and_its_events_are_kept(inbox, caplog):
     inbox.deliver_events("10:00", "2999-01-01")
     assert inbox.drain(jobs.stream_closed_hour_counts).isEmpty()
     inbox.deliver_events("10:30", "13:00")
     counts = inbox.drain(jobs.stream_closed_hour_counts)
     assert_rows(counts.select("window_start", "hits"), [(at("10:00"), 2)])
+    set_aside = jobs.future_dated_events(inbox.spark, inbox.store_dir)
+    assert_rows(set_aside, [event("2999-01-01").values()])
+    assert "1 events dated in the future" in caplog.text
 
 
 @pytest.mark.parametrize(

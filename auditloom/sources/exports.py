@@ -4,6 +4,7 @@ In the two text formats, binary values are ``0x`` followed by hexadecimal digits
 """
 
 import logging
+import re
 import uuid
 from functools import reduce
 
@@ -21,6 +22,10 @@ log = logging.getLogger(__name__)
 FORMATS = ("csv", "json", "parquet")
 LOADED_TABLE = "trace_exports"
 
+# The file extensions of each format, and those of the compressions that may follow a text format's.
+_EXTENSIONS = {"csv": ("csv",), "json": ("json", "jsonl", "ndjson"), "parquet": ("parquet",)}
+_COMPRESSIONS = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
+
 # Spark's default would write times to the millisecond only. Reading accepts any precision.
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # RFC 4180 quoting. Null is an empty field and the empty string is "", so the two stay apart.
@@ -77,9 +82,10 @@ def load_trace_exports(
 ) -> tuple[DataFrame, DataFrame]:
     """Parse every export below a folder, whatever its format; return events and unreadable records.
 
-    The format is told by the file's extension, and compressed files are read too. The files are
-    parsed once, into a table of ``store_dir`` that also keeps the text and the file of each record
-    that could not be read.
+    The format is told by the file's last extension before that of any compression, in any case.
+    The files are parsed once, into a table of ``store_dir`` that also keeps the text and the file of
+    each record that could not be read. A visible file of no known format, such as a backup or an
+    unfinished upload, is not opened and counts as one such record.
     """
     target = table_path(store_dir, LOADED_TABLE)
     files.refuse_overlap(spark, export_dir, target)
@@ -91,19 +97,38 @@ def load_trace_exports(
             .schema(f"{SCHEMAS['trace_events']}, {_UNREADABLE} string")
             .options(**_read_options(file_format, crlf))
             .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_UNREADABLE)
-            .options(recursiveFileLookup="true", pathGlobFilter=f"*.{file_format}*")
+            .options(recursiveFileLookup="true", pathGlobFilter=_glob(_endings(file_format)))
             .load(export_dir)
         )
         return parsed.withColumn("file_path", F.when(is_unreadable, F.col("_metadata.file_path")))
 
+    known = "|".join(re.escape(ending) for each in FORMATS for ending in _endings(each))
+    listing = spark.read.load(export_dir, "binaryFile", recursiveFileLookup="true")
+    strays = listing.filter(~F.col("path").rlike(f"(?i)({known})$")).select(
+        F.col("path").alias("file_path"), F.lit("a file of unknown format").alias(_UNREADABLE)
+    )
     all_records = reduce(DataFrame.unionByName, map(records, FORMATS))
+    all_records = all_records.unionByName(strays, allowMissingColumns=True)
     stored = store_table(all_records, store_dir, LOADED_TABLE)
     unreadable = stored.filter(is_unreadable).select("file_path", _UNREADABLE)
     if count := unreadable.count():
-        log.warning("%d unreadable trace records were set aside in %s.", count, target)
+        log.warning("%d unreadable trace records or files are listed in %s.", count, target)
     return stored.filter(~is_unreadable).drop("file_path", _UNREADABLE), unreadable
 
 
+def _endings(file_format: str) -> list[str]:
+    """How the names of a format's files end."""
+    plain = [f".{extension}" for extension in _EXTENSIONS[file_format]]
+    compressions = _COMPRESSIONS if file_format in _TEXT_WRITE_OPTIONS else ()
+    return plain + [f"{ending}.{compression}" for ending in plain for compression in compressions]
+
+
+def _glob(endings: list[str]) -> str:
+    """A file pattern for some endings in upper or lower case."""
+    choices = "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in ",".join(endings))
+    return f"*{{{choices}}}"
+
+
 def _read_options(file_format: str, crlf: bool) -> dict[str, str]:
     if file_format != "csv":
         return {}

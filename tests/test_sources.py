@@ -68,6 +68,20 @@ def test_foreign_exports_are_read_and_broken_records_reported(spark, tmp_path, c
     assert "2 unreadable trace records" in caplog.text
 
 
+def test_each_file_is_read_once_by_its_extension_or_else_reported(spark, tmp_path):
+    export_dir = tmp_path / "exports"
+    export_dir.mkdir()
+    (export_dir / "G.CSV").write_text(",".join(event()) + "\n0" + "," * 9 + "\n")
+    (export_dir / "a.Json.GZ").write_bytes(gzip.compress(b'{"source_seq":1}'))
+    names = ["b.JSON", "c.ndjson", "d.csv.json", "e.json.bak", "f.json.tmp", "notes"]
+    for number, name in enumerate(names, start=2):
+        (export_dir / name).write_text(f'{{"source_seq":{number}}}')
+
+    events, unreadable = exports.load_trace_exports(spark, str(export_dir), tmp_path / "store")
+    assert_rows(events.select("source_seq"), zip(range(5)))
+    assert sorted(Path(path).name for path, _ in unreadable.collect()) == names[3:]
+
+
 def test_a_csv_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
     (tmp_path / "moves.csv").write_text("target_fqdn,source_fqdn\nnew,old\n")
     with pytest.raises(Exception, match="header does not conform"):

@@ -1,9 +1,9 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-A written table cuts lineage, outlives any executor and gives the planner a measured size.
+A written table cuts lineage, outlives any executor and gives the planner a measured size. A session
+in local mode may leave the setting out; its tables then go to its warehouse folder.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +66,5 @@ def _shared_root(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="auditloom-"))
-        root = context.getCheckpointDir()
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return files.join(root, "auditloom")

@@ -5,6 +5,7 @@ backslash is an ordinary character. Case is ignored. A pattern with a broken cla
 """
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ _TOKEN = re.compile(r"\[[^\]]*\]|.", re.DOTALL)
 _CLASS_MEMBER = re.compile(r"(.)(?:-(.))?", re.DOTALL)
 # Patterns that Spark turns into plain equality, prefix, suffix or substring tests.
 _PLAIN = re.compile(r"%?[^%_\[]*%?")
+_START, _NOTHING = r"(?s)\A", "(?!)"
 
 
 def name_matches(name: ColumnOrName, pattern: str) -> Column:
@@ -28,6 +30,22 @@ def text_contains(text: ColumnOrName, pattern: str) -> Column:
     return _matches(F.lower(text), f"%{pattern.lower()}%")
 
 
+def name_regex(pattern: str) -> str:
+    """The regular expression for the folded names that match a pattern."""
+    return _to_regex(fold_text(pattern)) or _NOTHING
+
+
+def any_name_regex(patterns: Collection[str]) -> str:
+    """One regular expression for the folded names that match any of some patterns."""
+    choices = "|".join(name_regex(pattern).removeprefix(_START) for pattern in patterns)
+    return f"{_START}(?:{choices})" if patterns else _NOTHING
+
+
+def longest_literal(pattern: str) -> str:
+    """Text that every folded name holds if it matches the pattern."""
+    return max(re.split(r"\[[^\]]*\]|[%_]", fold_text(pattern)), key=len)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     if _PLAIN.fullmatch(pattern):
         # A plain pattern holds no bracket, so naming that as the escape turns escaping off.
@@ -50,11 +68,11 @@ def _to_regex(pattern: str) -> str | None:
         else:
             return None
     if len(segments) == 1:
-        return rf"(?s)\A{segments[0]}\z"
+        return rf"{_START}{segments[0]}\z"
     first, *middle, last = segments
     # Taking the first occurrence of each segment for good keeps matching linear in the text.
     searches = "".join(f"(?>.*?{segment})" for segment in middle if segment)
-    return rf"(?s)\A{first}{searches}" + (rf".*{last}\z" if last else "")
+    return f"{_START}{first}{searches}" + (rf".*{last}\z" if last else "")
 
 
 def _to_class(token: str) -> str | None:

@@ -1,13 +1,14 @@
 """The ignore rules that keep noise out of the access report, and help with maintaining them."""
 
-from dataclasses import dataclass
+import json
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.functions.names import fold_text, is_one_of
+from auditloom.functions.names import fold, fold_text, folded, is_one_of
 from auditloom.functions.numbers import or_zero
-from auditloom.functions.patterns import name_matches
+from auditloom.functions.patterns import any_name_regex, longest_literal, name_regex
 from auditloom.operators.joins import skew_join
 from auditloom.settings import (
     IGNORE_APPLICATION,
@@ -18,18 +19,12 @@ from auditloom.settings import (
 )
 from auditloom.sources.schemas import PATH
 from auditloom.sources.scratch import materialize
-from auditloom.sources.tables import literal_table
 
 # The ignore lists and the column that each tests, by plain name or by wildcard pattern.
 _NAME_LISTS = {IGNORE_DATABASE: "database_name", IGNORE_HOST: "host_name"}
 _PATTERN_LISTS = {IGNORE_LOGIN: "login_name", IGNORE_APPLICATION: "application_name"}
-
-
-@dataclass(frozen=True)
-class _Rule:
-    param_name: str
-    param_value: str
-    matches: Column
+_LISTS = _NAME_LISTS | _PATTERN_LISTS
+_RULE = "rule int, param_name string, param_value string, clue string, regex string"
 
 
 def exclude_ignored_names(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -40,31 +35,30 @@ def exclude_ignored_names(rows: DataFrame, settings: Settings) -> DataFrame:
 
 
 def pattern_matches(settings: Settings) -> list[Column]:
-    """For each login and application pattern, whether a row matches it."""
-    return [
-        name_matches(column, pattern)
-        for setting, column in _PATTERN_LISTS.items()
-        for pattern in settings.values(setting)
-    ]
+    """For the login and for the application, whether it matches any pattern of its list."""
+    return [_is_listed(settings, setting) for setting in _PATTERN_LISTS]
 
 
 def ignore_rule_coverage(summary: DataFrame, settings: Settings) -> DataFrame:
     """How many summary rows and hits each ignore rule matches, and how many rows it alone does.
 
     A rule that matches nothing is dead, and one with no ``sole_rows`` is covered by the others.
+    Only names that some rule matches are looked up in the table of rules, and each of them once.
     """
-    rules = dict(enumerate(_rules(settings)))
-    listed = literal_table(
-        summary.sparkSession,
-        [(number, rule.param_name, rule.param_value) for number, rule in rules.items()],
-        "rule int, param_name string, param_value string",
+    paths = materialize(
+        summary.groupBy(*folded(*PATH)).agg(F.count("*").alias("rows"), F.sum("hits").alias("hits"))
     )
-    matching = F.array(*(F.when(rule.matches, number) for number, rule in rules.items()))
+    tables = {setting: _rule_table(settings, setting) for setting in _LISTS}
+    matched = paths.withColumn("rules", F.array().cast("array<int>"))
+    for setting, column in _LISTS.items():
+        names = paths.select(column).distinct().filter(_is_listed(settings, setting))
+        found = names.withColumn("found", _rules_matching(F.col(column), tables[setting]))
+        with_found = F.concat("rules", F.coalesce("found", F.array()))
+        matched = skew_join(matched, found, [column], "left")
+        matched = matched.withColumn("rules", with_found).drop("found")
+
     coverage = (
-        summary.groupBy(*PATH)
-        .agg(F.count("*").alias("rows"), F.sum("hits").alias("hits"))
-        .withColumn("rules", F.array_compact(matching.cast("array<int>")))
-        .withColumn("rule", F.explode_outer("rules"))
+        matched.withColumn("rule", F.explode_outer("rules"))
         .groupBy("rule")
         .agg(
             F.sum("rows").alias("matched_rows"),
@@ -72,6 +66,7 @@ def ignore_rule_coverage(summary: DataFrame, settings: Settings) -> DataFrame:
             F.sum(F.when(F.size("rules") == 1, F.col("rows"))).alias("sole_rows"),
         )
     )
+    listed = summary.sparkSession.range(1).select(F.inline(F.concat(*tables.values())))
     figures = [or_zero(name).alias(name) for name in ("matched_rows", "matched_hits", "sole_rows")]
     return listed.join(coverage, "rule", "left").select("param_name", "param_value", *figures)
 
@@ -99,14 +94,33 @@ def ignore_rule_candidates(paths: DataFrame, min_databases: int) -> DataFrame:
     )
 
 
-def _rules(settings: Settings) -> list[_Rule]:
-    """The settings that are ignore rules, as written."""
-    by_name = {fold_text(setting): column for setting, column in _NAME_LISTS.items()}
-    by_pattern = {fold_text(setting): column for setting, column in _PATTERN_LISTS.items()}
-    rules = []
-    for name, value in settings.pairs:
-        if column := by_name.get(fold_text(name)):
-            rules.append(_Rule(name, value, is_one_of(column, [value])))
-        elif column := by_pattern.get(fold_text(name)):
-            rules.append(_Rule(name, value, name_matches(column, value)))
-    return rules
+def _is_listed(settings: Settings, setting: str) -> Column:
+    """Whether any rule of one list matches a row, as a single test however long the list is."""
+    column, values = _LISTS[setting], settings.values(setting)
+    if setting in _NAME_LISTS:
+        return is_one_of(column, values)
+    return fold(column).rlike(any_name_regex(values))
+
+
+def _rule_table(settings: Settings, setting: str) -> Column:
+    """The rules of one list as an array. Each has a ``clue`` that is cheaper to test than it is."""
+    is_plain = setting in _NAME_LISTS
+    rules = [
+        {
+            "rule": number,
+            "param_name": name,
+            "param_value": value,
+            "clue": fold_text(value) if is_plain else longest_literal(value),
+            "regex": rf"\A{re.escape(fold_text(value))}\z" if is_plain else name_regex(value),
+        }
+        for number, (name, value) in enumerate(settings.pairs)
+        if fold_text(name) == fold_text(setting)
+    ]
+    return F.from_json(F.lit(json.dumps(rules)), f"array<struct<{_RULE}>>")
+
+
+def _rules_matching(name: Column, rules: Column) -> Column:
+    def matches(rule: Column) -> Column:
+        return name.contains(rule["clue"]) & F.regexp_like(name, rule["regex"])
+
+    return F.filter(rules, matches)["rule"]

@@ -3,8 +3,6 @@
 Both stand for a Windows access mask, in which each bit is one basic right.
 """
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,25 +35,27 @@ LEVELS = {
     "Write": 0x116,
 }
 # Windows' generic all, execute, write and read bits, and the basic rights that each stands for.
-_GENERIC_RIGHTS = {
-    0x10000000: 0x1F01FF,
-    0x20000000: 0x1200A0,
-    0x40000000: 0x120116,
-    0x80000000: 0x120089,
+_GENERIC_BITS = {
+    "GenericAll": 0x10000000,
+    "GenericExecute": 0x20000000,
+    "GenericWrite": 0x40000000,
+    "GenericRead": 0x80000000,
 }
+_GENERIC_RIGHTS = dict(zip(_GENERIC_BITS.values(), (0x1F01FF, 0x1200A0, 0x120116, 0x120089)))
 
 
 def rights_mask(rights: ColumnOrName) -> Column:
-    """The basic rights in a list of names and numbers. An unknown name stands for none."""
-    named = chain.from_iterable((LEVELS | BASIC_RIGHTS | _SYNONYMS).items())
-    masks = F.create_map(*map(F.lit, named))
+    """The basic rights in a list of names, in any case, and numbers. Unknown names add none."""
+
+    def add(mask: Column, value: Column) -> Column:
+        return mask.bitwiseOR(F.coalesce(value, F.lit(0)))
+
+    return F.aggregate(_masks_in(rights), F.lit(0).cast("long"), add, _resolve_generic_rights)
 
-    def add(mask: Column, word: Column) -> Column:
-        value = F.coalesce(F.try_element_at(masks, word), word.try_cast("long"), F.lit(0))
-        return mask.bitwiseOR(value)
 
-    words = F.split(F.replace(rights, F.lit(" ")), ",")
-    return F.aggregate(words, F.lit(0).cast("long"), add, _resolve_generic_rights)
+def has_unknown_rights(rights: ColumnOrName) -> Column:
+    """Whether a list holds anything that :func:`rights_mask` does not understand."""
+    return F.exists(_masks_in(rights), F.isnull)
 
 
 def rights_names(mask: ColumnOrName) -> Column:
@@ -70,6 +70,14 @@ def rights_level(mask: ColumnOrName) -> Column:
     return F.coalesce(*levels, F.when(as_column(mask) == 0, "None").otherwise("Special"))
 
 
+def _masks_in(rights: ColumnOrName) -> Column:
+    """The mask of each word of a list; null for an unknown one."""
+    named = LEVELS | BASIC_RIGHTS | _SYNONYMS | _GENERIC_BITS
+    masks = F.map_from_arrays(F.lit(list(map(str.lower, named))), F.lit(list(named.values())))
+    words = F.array_remove(F.split(F.lower(F.replace(rights, F.lit(" "))), ","), "")
+    return F.transform(words, lambda w: F.coalesce(F.try_element_at(masks, w), w.try_cast("long")))
+
+
 def _resolve_generic_rights(mask: Column) -> Column:
     basic = mask.bitwiseAND(LEVELS["FullControl"])
     for generic, meaning in _GENERIC_RIGHTS.items():

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.names import folded
-from auditloom.functions.rights import rights_level, rights_mask, rights_names
+from auditloom.functions.rights import has_unknown_rights, rights_level, rights_mask, rights_names
 from auditloom.migration.groups import GroupDirectory
 from auditloom.migration.manifest import FILE_LAYER, SHARE_LAYER, visible_shares
 from auditloom.migration.permissions import GRANTEE, SHARE
@@ -49,22 +49,29 @@ def effective_folder_access(
 
     Rights add up over all entries that reach the account, and a deny takes away only the rights
     it names. Entries that apply just to the folder's contents play no part.
+
+    Access is never overstated: a deny of an unknown right takes away everything, and an allow of one
+    gives nothing. ``has_unknown_rights`` marks the accounts that such an entry reaches.
     """
     is_for_contents = F.coalesce(F.col("propagation").contains("InheritOnly"), F.lit(False))
+    is_unclear = F.bool_or("has_unknown_rights").alias("has_unknown_rights")
     mask = F.col("mask")
+    denied = F.when(F.col("has_unknown_rights"), ~0).otherwise(mask)
     grants = (
         _folder_rules(entries.filter(~is_for_contents))
         .groupBy(*GRANTEE)
         .agg(
             F.bit_or(F.when(_is_deny(), 0).otherwise(mask)).alias("allowed"),
-            F.bit_or(F.when(_is_deny(), mask).otherwise(0)).alias("denied"),
+            F.bit_or(F.when(_is_deny(), denied).otherwise(0)).alias("denied"),
+            is_unclear,
         )
     )
     return (
         directory.pass_on(_on_visible_shares(grants, shares))
         .groupBy(*GRANTEE)
-        .agg(_without(F.bit_or("allowed"), F.bit_or("denied")).alias("rights_mask"))
+        .agg(_without(F.bit_or("allowed"), F.bit_or("denied")).alias("rights_mask"), is_unclear)
         .withColumn("access_level", rights_level("rights_mask"))
+        .select(*GRANTEE, "rights_mask", "access_level", "has_unknown_rights")
     )
 
 
@@ -73,22 +80,30 @@ def folder_rights_lost(shares: DataFrame, entries: DataFrame, moves: DataFrame)
 
     On the source, an account's entries add up. The plan keeps only its last allow and its last
     deny, so rights named by earlier entries alone are no longer allowed, or no longer denied.
+    ``Unknown`` stands for rights of earlier entries that have no known name.
     """
+    lost = _without(F.bit_or("mask"), F.max_by("mask", "ordinal"))
+    loses_unknown = F.min(F.when(F.col("has_unknown_rights"), F.col("ordinal"))) < F.max("ordinal")
+    names = F.nullif(rights_names(lost), F.lit("")), F.when(loses_unknown, "Unknown")
     losses = (
         _folder_rules(entries)
         .groupBy(*GRANTEE, "access_type")
-        .agg(_without(F.bit_or("mask"), F.max_by("mask", "ordinal")).alias("lost"))
-        .filter(F.col("lost") != 0)
+        .agg(F.concat_ws(", ", *names).alias("lost_rights"))
+        .filter(F.col("lost_rights") != "")
     )
     targets = moves.withColumnRenamed("source_host", "host_name")
     return skew_join(_on_visible_shares(losses, shares), targets, ["host_name"]).select(
-        *GRANTEE, "access_type", "target_host", rights_names("lost").alias("lost_rights")
+        *GRANTEE, "access_type", "target_host", "lost_rights"
     )
 
 
 def _folder_rules(entries: DataFrame) -> DataFrame:
     return entries.filter(F.col("acl_layer") == FILE_LAYER).select(
-        *folded(*GRANTEE), "access_type", "ordinal", rights_mask("rights").alias("mask")
+        *folded(*GRANTEE),
+        "access_type",
+        "ordinal",
+        rights_mask("rights").alias("mask"),
+        has_unknown_rights("rights").alias("has_unknown_rights"),
     )
 
 

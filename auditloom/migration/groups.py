@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.names import account_prefix, fold
 from auditloom.migration.accounts import GROUP, direct_members, is_kind
-from auditloom.operators.graphs import shortest_paths
+from auditloom.operators.graphs import reachable, shortest_paths, strong_components
 from auditloom.operators.joins import fan_out_join, skew_join
 from auditloom.sources.scratch import Scratch
 
@@ -15,8 +15,8 @@ _MEMBERSHIP = ("group_name", "member_name")
 class GroupDirectory:
     """The fleet's groups, each named ``host\\group``, and who belongs to them.
 
-    Nesting is resolved once, among the groups alone, to any depth and through cycles. The far more
-    numerous accounts are attached in a single join afterwards.
+    Nesting is resolved among the groups alone, to any depth and through cycles, and only as far as
+    a question needs it. The far more numerous accounts are attached in a single join afterwards.
     """
 
     def __init__(self, principals: DataFrame):
@@ -28,28 +28,35 @@ class GroupDirectory:
             F.concat(account_prefix("host_name"), "group_name").alias("group_name"), "member_name"
         )
         members = self._scratch.table(self._mark_groups(listed.distinct(), "member_name"))
-        nesting = members.filter("is_group").select(*_MEMBERSHIP).toDF("source", "target")
-        self._subgroups = shortest_paths(nesting, self._scratch).toDF(*_MEMBERSHIP, "depth")
+        self._nesting = members.filter("is_group").select(*_MEMBERSHIP).toDF("source", "target")
         self._direct_accounts = members.filter(~F.col("is_group")).select(*_MEMBERSHIP)
 
     def members(self) -> DataFrame:
         """Every group with all groups and accounts in it, and the fewest steps as ``depth``."""
-        subgroups = self._subgroups.withColumn("is_group", F.lit(True))
-        accounts = self._accounts(self._direct_accounts, self._subgroups)
-        return subgroups.unionByName(accounts.withColumn("is_group", F.lit(False)))
+        subgroups = shortest_paths(self._nesting, self._scratch).toDF(*_MEMBERSHIP, "depth")
+        accounts = (
+            self._accounts_in(subgroups)
+            .withColumn("depth", F.col("depth") + 1)
+            .unionByName(self._direct_accounts.withColumn("depth", F.lit(1)))
+            .groupBy(*_MEMBERSHIP)
+            .agg(F.min("depth").alias("depth"), F.lit(False).alias("is_group"))
+        )
+        return subgroups.withColumn("is_group", F.lit(True)).unionByName(accounts)
 
     def cycles(self) -> DataFrame:
-        """The groups that contain one another, with the smallest name and the size of each ring."""
-        contains = self._subgroups.select("group_name", "member_name")
-        is_inside = contains.select("member_name", "group_name")
-        return (
-            contains.intersect(is_inside)
-            .groupBy("group_name")
-            .agg(
-                F.least("group_name", F.min("member_name")).alias("cycle_name"),
-                (F.count("*") + 1).alias("cycle_groups"),
-            )
+        """The groups that contain one another, with the smallest name and the size of each ring.
+
+        A group that lists itself and is in no larger ring is a ring of one.
+        """
+        followers = strong_components(self._nesting, self._scratch).toDF("group_name", "leader")
+        own_members = self._nesting.filter(F.col("source") == F.col("target")).select("source")
+        others = followers.select("leader").union(own_members).withColumn("none", F.lit(None))
+        members = followers.union(others).groupBy("group_name")
+        members = members.agg(F.coalesce(F.max("leader"), "group_name").alias("leader"))
+        rings = members.groupBy("leader").agg(
+            F.min("group_name").alias("cycle_name"), F.count("*").alias("cycle_groups")
         )
+        return skew_join(members, rings, ["leader"]).drop("leader")
 
     def pass_on(self, grants: DataFrame) -> DataFrame:
         """Replace each row whose ``account_name`` is a group by one for every account in it.
@@ -58,11 +65,9 @@ class GroupDirectory:
         """
         marked = self._scratch.table(self._mark_groups(grants, "account_name"))
         to_groups = marked.filter("is_group").withColumnRenamed("account_name", "group_name")
-        named = to_groups.select("group_name").distinct()
-        accounts = self._accounts(
-            skew_join(self._direct_accounts, named, ["group_name"], "left_semi"),
-            skew_join(self._subgroups, named, ["group_name"], "left_semi"),
-        ).select("group_name", F.col("member_name").alias("account_name"))
+        named = to_groups.select(F.col("group_name").alias("source"))
+        within = reachable(self._nesting, named, self._scratch).toDF(*_MEMBERSHIP)
+        accounts = self._accounts_in(within).distinct().toDF("group_name", "account_name")
         inherited = fan_out_join(to_groups, self._scratch.table(accounts), "group_name")
         direct = marked.filter(~F.col("is_group"))
         return inherited.select(grants.columns).unionByName(direct.select(grants.columns))
@@ -73,15 +78,10 @@ class GroupDirectory:
         marked = skew_join(rows, groups, [column], "left")
         return marked.withColumn("is_group", F.isnotnull("is_group"))
 
-    def _accounts(self, direct: DataFrame, subgroups: DataFrame) -> DataFrame:
-        """Some groups' direct accounts together with those of their subgroups, each once."""
-        inherited = fan_out_join(
+    def _accounts_in(self, subgroups: DataFrame) -> DataFrame:
+        """Replace each row's member, a group, by the accounts that it lists directly."""
+        return fan_out_join(
             subgroups.withColumnRenamed("member_name", "subgroup"),
             self._direct_accounts.withColumnRenamed("group_name", "subgroup"),
             "subgroup",
-        ).select(*_MEMBERSHIP, (F.col("depth") + 1).alias("depth"))
-        return (
-            inherited.unionByName(direct.withColumn("depth", F.lit(1)))
-            .groupBy(*_MEMBERSHIP)
-            .agg(F.min("depth").alias("depth"))
-        )
+        ).select(subgroups.columns)

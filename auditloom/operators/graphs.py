@@ -4,7 +4,9 @@ Edges are frames of ``source`` and ``target``. Every pass is written to scratch
 stays short and a lost executor costs at most one pass. There is no limit on depth.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.operators.joins import fan_out_join, skew_join
@@ -12,6 +14,8 @@ from auditloom.sources.scratch import Scratch
 
 # A join of up to this many rows costs less than the further passes that avoiding it would take.
 CHEAP_JOIN_ROWS = 5_000_000
+# Most searches end within this many passes, and shortcuts would not pay for them.
+_PLAIN_PASSES = 3
 
 
 def shortest_paths(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -39,6 +43,64 @@ def shortest_paths(edges: DataFrame, scratch: Scratch) -> DataFrame:
         paths, reach = scratch.table(shortest, superseding=paths), reach + stride
 
 
+def reachable(edges: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``source`` of ``starts`` with every ``target`` it reaches, itself included.
+
+    The search is breadth first, so it lists nothing but what it returns. Once it proves deep, every
+    node also gets shortcuts of 2, 4, 8 and more steps along one of its edges. A chain then takes a
+    logarithmic number of passes and edges per node.
+    """
+    steps = edges.select(F.col("source").alias("via"), "target")
+    found = starts.select("source", F.col("source").alias("target"), F.lit(0).alias("found_in"))
+    found, jumps = scratch.table(found.distinct()), _one_edge_each(steps)
+    for number in count(1):
+        newest = found.filter(F.col("found_in") == number - 1).select("source", "target")
+        if newest.isEmpty():
+            return found.drop("found_in")
+        if number > _PLAIN_PASSES:
+            halves = jumps.toDF("start", "via")
+            jumps = skew_join(halves, jumps, ["via"]).select("start", "target").toDF("via", "target")
+            steps = steps.union(jumps := scratch.table(jumps))
+        further = fan_out_join(newest.toDF("source", "via"), steps, "via")
+        further = further.select("source", "target", F.lit(number))
+        merged = found.union(further).groupBy("source", "target")
+        found = scratch.table(merged.agg(F.min("found_in").alias("found_in")), superseding=found)
+
+
+def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` with the leader of its ``component``, in which all nodes reach one another.
+
+    Leaders themselves are not listed, and neither are pairs of nodes at any time. Nodes with few
+    edges are bypassed, a fixed share of a chain in each pass, and those without a way in or out are
+    dropped. What is left is split by searches from pivots. The bypassed nodes then return in reverse
+    order: each joins the component in which it has both a predecessor and a successor.
+    """
+    edges = edges.select("source", "target").filter(F.col("source") != F.col("target")).distinct()
+    passes = []
+    while True:
+        edges = scratch.table(edges)
+        marked = scratch.table(_mark_bypassed(edges), superseding=edges)
+        remaining, changes = marked.agg(F.count("*"), F.count_if(F.col("fate") != "stays")).first()
+        if not changes:
+            break
+        entering = marked.filter("fate = 'enters'").select(F.col("target").alias("node"), "source")
+        leaving = marked.filter("fate = 'leaves'").select(F.col("source").alias("node"), "target")
+        passes.append(skew_join(entering, leaving, ["node"]))
+        edges = passes[-1].unionByName(marked.filter("fate = 'stays'"), allowMissingColumns=True)
+        edges = edges.select("source", "target").filter("source != target").distinct()
+
+    components = marked.limit(0).select("source", "target").toDF("node", "component")
+    if remaining:
+        components = _split_by_pivots(marked.drop("fate"), components, scratch)
+    for bypasses in reversed(passes):
+        for end in ("source", "target"):
+            bypasses = skew_join(bypasses, components.toDF(end, "component"), [end], "left")
+            bypasses = bypasses.withColumn(end, F.coalesce("component", end)).drop("component")
+        rejoining = bypasses.filter("source = target").select("node", "source").distinct()
+        components = scratch.table(components.union(rejoining))
+    return components
+
+
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component``, which itself is not listed.
 
@@ -75,6 +137,69 @@ def _choose_stride(stretches: DataFrame, onward: DataFrame, reach: int) -> tuple
     return reach, join_rows
 
 
+def _one_edge_each(steps: DataFrame) -> DataFrame:
+    """One edge of each node, among those that lead on."""
+    leads_on = skew_join(steps, steps.select("via").distinct().toDF("target"), ["target"])
+    return leads_on.groupBy("via").agg(F.min_by("target", F.xxhash64("target")).alias("target"))
+
+
+def _mark_bypassed(edges: DataFrame) -> DataFrame:
+    """Give each edge its ``fate``: it ``enters`` or ``leaves`` a bypassed node, or stays, or goes.
+
+    A node may be bypassed if that adds no edges, and is unless a neighbor that may draws a lower lot.
+    """
+    ends = edges.select(F.col("source").alias("node"), F.lit(False).alias("is_in"))
+    ways_in, ways_out = F.count_if("is_in"), F.count_if(~F.col("is_in"))
+    is_thin = ways_in * ways_out <= ways_in + ways_out
+    kind = F.when(ways_in * ways_out == 0, "dead").when(is_thin, "thin").otherwise("thick")
+    nodes = ends.union(edges.select("target", F.lit(True))).groupBy("node").agg(kind)
+    for end in ("source", "target"):
+        edges = skew_join(edges, nodes.toDF(end, f"{end}_kind"), [end])
+
+    def either_is(wanted: str) -> list[Column]:
+        return [F.col(f"{end}_kind") == wanted for end in ("source", "target")]
+
+    (source_thin, target_thin), (source_dead, target_dead) = either_is("thin"), either_is("dead")
+    lots = (F.struct(F.xxhash64(end), F.col(end).alias("node")) for end in ("source", "target"))
+    waiting = edges.filter(source_thin & target_thin).select(F.greatest(*lots)["node"], F.lit(1))
+    for end in ("source", "target"):
+        edges = skew_join(edges, waiting.distinct().toDF(end, f"{end}_waits"), [end], "left")
+    fate = (
+        F.when(source_dead | target_dead, "goes")
+        .when(source_thin & F.isnull("source_waits"), "leaves")
+        .when(target_thin & F.isnull("target_waits"), "enters")
+        .otherwise("stays")
+    )
+    return edges.select("source", "target", fate.alias("fate"))
+
+
+def _split_by_pivots(edges: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the strong components of a dense graph to those known.
+
+    What a pivot reaches and is reached by is its component. Any other component lies wholly on one
+    side of the pivot, so edges between sides are cut (Fleischer et al., "On identifying strongly
+    connected components in parallel", 2000).
+    """
+    while not edges.isEmpty():
+        parts = connected_components(edges, scratch).groupBy("component")
+        pivots = parts.agg(F.min_by("node", F.xxhash64("node")).alias("source"))
+        backward = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
+        sides = (
+            reachable(edges, pivots, scratch)
+            .withColumn("side", F.lit(1))
+            .union(reachable(backward, pivots, scratch).withColumn("side", F.lit(-1)))
+            .groupBy("target")
+            .agg(F.sum("side").alias("side"), F.min("source").alias("pivot"))
+        )
+        found = sides.filter("side = 0 AND target != pivot").select("target", "pivot")
+        components = scratch.table(components.union(found))
+        for end in ("source", "target"):
+            edges = skew_join(edges, sides.drop("pivot").toDF(end, f"{end}_side"), [end], "left")
+        uncut = edges.filter("source_side <=> target_side AND NOT source_side <=> 0")
+        edges = scratch.table(uncut.select("source", "target"))
+    return components
+
+
 def _smallest_neighbors(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("smallest"))
 

@@ -2,7 +2,9 @@
 
 from itertools import combinations
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from auditloom.collection.store import AuditStore
 from auditloom.migration import access, accounts, dependencies, hosts, jobs, manifest, permissions
 from auditloom.migration.groups import GroupDirectory
 from auditloom.plain_sql import plain_sql
+from auditloom.sources.scratch import Scratch
 from auditloom.sources.tables import Tables
 from tests.builders import (
     INFRASTRUCTURE,
@@ -220,3 +223,54 @@ def test_a_host_that_uses_many_databases_counts_in_every_pair_once(spark):
         dependencies.database_affinity(frame(spark, "stored_summary", rows)),
         [(a, b, 2, 2 / 3 if a == names[0] else 1.0) for a, b in combinations(names, 2)],
     )
+
+
+@pytest.fixture
+def scratch_sizes(monkeypatch):
+    """The number of rows in every intermediate table that the test writes."""
+    sizes, write = [], Scratch.table
+
+    def counted(*arguments, **options):
+        table = write(*arguments, **options)
+        sizes.append(sum(pq.read_metadata(urlparse(f).path).num_rows for f in table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(Scratch, "table", counted)
+    return sizes
+
+
+def chain_of_groups(spark, length, *last_members):
+    chain = [group(f"g{n}", f"host1\\g{n + 1}") for n in range(length)]
+    chain.append(group(f"g{length}", *last_members))
+    return GroupDirectory(frame(spark, "host_principals", chain))
+
+
+def test_one_grant_to_a_long_chain_of_groups_takes_linear_space(spark, scratch_sizes):
+    grants = frame(spark, "account_name string", [("host1\\g0",)])
+    assert_rows(chain_of_groups(spark, 20_000, "ann").pass_on(grants), [("ann",)])
+    assert max(scratch_sizes) <= 20_001 and len(scratch_sizes) < 80
+
+
+def test_a_long_ring_of_groups_is_found_in_linear_space(spark, scratch_sizes):
+    rings = chain_of_groups(spark, 299, "host1\\g100").cycles()
+    assert_rows(rings, [(f"host1\\g{n}", "host1\\g100", 200) for n in range(100, 300)])
+    assert max(scratch_sizes) <= 300
+
+
+def test_a_deny_counts_in_any_case_and_an_unknown_one_takes_everything(spark):
+    denies = {"ann": "fullcontrol", "bob": "GenericWrite", "cy": "Teleport"}
+    entries = [entry(n, name, "file", rights="MODIFY") for n, name in enumerate([*denies, "dee"])]
+    entries += [
+        entry(10 + n, name, "file", rights=rights, access_type="Deny")
+        for n, (name, rights) in enumerate(denies.items())
+    ]
+    entries.append(entry(-1, "dee", "file", rights="Teleport"))
+    tables = frame(spark, "file_shares", [share()]), frame(spark, "acl_entries", entries)
+    levels = access.effective_folder_access(*tables, chain_of_groups(spark, 0))
+    assert_rows(
+        levels.select("account_name", "access_level", "has_unknown_rights"),
+        [("ann", "None", False), ("bob", "Special", False), ("cy", "None", True)]
+        + [("dee", "Modify", True)],
+    )
+    lost = access.folder_rights_lost(*tables, moves(spark, ("host1", "node1")))
+    assert_rows(lost.select("account_name", "lost_rights"), [("dee", "Unknown")])

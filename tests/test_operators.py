@@ -190,3 +190,29 @@ def test_components_equal_breadth_first_search(spark, scratch):
             smallest[node] = other
     components = graphs.connected_components(frame(spark, "source int, target int", edges), scratch)
     assert_rows(components, smallest.items())
+
+
+def reached_from(start, edges):
+    found = {start}
+    while new := {target for source, target in edges if source in found} - found:
+        found |= new
+    return found
+
+
+def test_searches_and_strong_components_equal_brute_force(spark, scratch):
+    rng = random.Random(3)
+    edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(85)]
+    knots = [range(100, 105), range(110, 115), range(120, 125)]
+    edges += [(a, b) for knot in knots for a in knot for b in knot] + [(100, 110), (111, 120)]
+    edges += [(104, 130), (130, 131), (131, 103), (140, 141), (141, 140), (141, 142), (142, 141)]
+    reach = {node: reached_from(node, edges) for edge in edges for node in edge}
+    table = frame(spark, "source int, target int", edges)
+
+    starts = frame(spark, "source int", zip([0, 1, 1, 100, 999]))
+    expected = [(start, node) for start in (0, 1, 100, 999) for node in reached_from(start, edges)]
+    assert_rows(graphs.reachable(table, starts, scratch), expected)
+
+    leader = {node: node for node in reach} | dict(graphs.strong_components(table, scratch).collect())
+    for one in reach:
+        mutual = {other for other in reach[one] if one in reach[other]}
+        assert {other for other in reach if leader[other] == leader[one]} == mutual

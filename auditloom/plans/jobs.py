@@ -118,6 +118,12 @@ def plan_regressions(spark: SparkSession, data_dir: str, *, factor: int = 5) ->
     return workload.plan_regressions(Tables(spark, data_dir)["query_stats"], factor)
 
 
-def approx_plan_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of statement time, CPU and reads, for tuning the toxicity thresholds."""
-    return workload.approx_plan_percentiles(Tables(spark, data_dir)["query_stats"])
+def approx_plan_percentiles(
+    spark: SparkSession, data_dir: str, *, max_digests: int = workload.MAX_DIGESTS
+) -> DataFrame:
+    """Estimate percentiles of statement time, CPU and reads, for tuning the toxicity thresholds.
+
+    All rows are read, by at most ``max_digests`` tasks, since one task merges what they return.
+    """
+    stats = Tables(spark, data_dir)["query_stats"]
+    return workload.approx_plan_percentiles(stats, max_digests=max_digests)

@@ -15,7 +15,7 @@ from auditloom.sources.scratch import materialize
 # A percentile's rank is off by at most one part in this many.
 _PERCENTILE_ACCURACY = 4000
 # One task merges the digests of all others, so their number must not grow with the input.
-_MAX_DIGESTS = 4000
+MAX_DIGESTS = 4000
 
 
 def toxicity_breakdown(stats: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def plan_regressions(stats: DataFrame, factor: int = 5) -> DataFrame:
 
 
 def approx_plan_percentiles(
-    stats: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
+    stats: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), max_digests: int = MAX_DIGESTS
 ) -> DataFrame:
     """Estimated percentiles of time, CPU and reads over the statements that have run."""
     names = ["max_elapsed_us", "avg_elapsed_us", "avg_cpu_us", "avg_logical_reads"]
@@ -87,7 +87,7 @@ def approx_plan_percentiles(
     estimates = (
         with_averages(stats.filter(F.col("execution_count") > 0))
         .withColumnRenamed("max_elapsed_time", "max_elapsed_us")
-        .coalesce(_MAX_DIGESTS)
+        .coalesce(max_digests)
         .agg(
             F.count("*").alias("statements"),
             *(

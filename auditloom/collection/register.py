@@ -9,34 +9,40 @@ from auditloom.sources.stored import RegisterTable
 
 
 class LastAccessRegister(RegisterTable):
-    """One row per access path, with the ``outcome`` of the last upsert: inserted, updated, kept."""
+    """One row per access path. It stores which upsert entered it and which one last moved it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{PATH_SCHEMA}, last_access timestamp_ntz, outcome string"
-        super().__init__(spark, folder, "last_access", schema, _apply_changes)
+        schema = f"{PATH_SCHEMA}, last_access timestamp_ntz, entered_by int, moved_by int"
+        super().__init__(spark, folder, "last_access", schema, _latest_per_path)
 
     def start_from(self, summary: DataFrame) -> None:
         """On first use, enter every path of a summary with its latest hour."""
-        self.merge(_entries(fold_summary(summary), outcome="kept"), batch_ids=())
+        self.merge(_entries(fold_summary(summary), upsert=0), batch_ids=())
 
     def upsert(self, events: DataFrame) -> None:
         """Enter new paths and move known ones forward. Late or repeated events change nothing."""
         number = max(self.recover(), default=0) + 1
-        self.merge(_entries(keyed_hits(events), outcome=None), [number])
+        self.merge(_entries(keyed_hits(events), number), [number])
 
+    def read(self) -> DataFrame:
+        """Each path with the ``outcome`` of the last upsert for it: inserted, updated or kept."""
+        last = max(self.journal.read().done, default=None)
+        outcome = (
+            F.when(F.col("entered_by") == last, "inserted")
+            .when(F.col("moved_by") == last, "updated")
+            .otherwise("kept")
+        )
+        return super().read().select(*PATH, "last_access", outcome.alias("outcome"))
 
-def _entries(hours: DataFrame, outcome: str | None) -> DataFrame:
-    last_access = F.col("date_hour").alias("last_access")
-    return hours.select(*PATH, last_access, F.lit(outcome).cast("string").alias("outcome"))
 
+def _entries(hours: DataFrame, upsert: int) -> DataFrame:
+    entries = hours.select(*PATH, F.col("date_hour").alias("last_access"))
+    return entries.withColumns({"entered_by": F.lit(upsert), "moved_by": F.lit(upsert)})
 
-def _apply_changes(entries: DataFrame) -> DataFrame:
-    """One row per path, from registered rows and from changes, which have no outcome yet."""
-    registered = F.max(F.when(F.isnotnull("outcome"), F.col("last_access")))
-    latest = F.max("last_access")
-    outcome = (
-        F.when(registered.isNull(), "inserted")
-        .when(latest > registered, "updated")
-        .otherwise("kept")
+
+def _latest_per_path(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*PATH).agg(
+        F.max("last_access").alias("last_access"),
+        F.min("entered_by").alias("entered_by"),
+        F.max_by("moved_by", F.struct("last_access", -F.col("moved_by"))).alias("moved_by"),
     )
-    return entries.groupBy(*PATH).agg(latest.alias("last_access"), outcome.alias("outcome"))

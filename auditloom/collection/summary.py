@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditloom.collection.rollup import fold_summary, keyed_hits, sum_hits
 from auditloom.sources import files
-from auditloom.sources.partitions import by_month
 from auditloom.sources.schemas import SCHEMAS
 from auditloom.sources.stored import DatedTable
 from auditloom.sources.tables import Tables, table_path
 
 SUMMARY_TABLE = "stored_summary"
 
-# An opening summary below this size would fall into hundreds of tiny daily files, so its past
-# months are kept whole. From its last month on, every day has its own partition in any case.
-DAILY_HISTORY_FROM_BYTES = 128 << 20
-
 
 class SummaryTable(DatedTable):
     """On first use the table starts from the summary in ``opening_dir``, or else empty."""
@@ -46,13 +41,6 @@ class SummaryTable(DatedTable):
     def _create(self, rows: DataFrame) -> None:
         super()._create(self._opening().unionByName(rows) if self._takes_over() else rows)
 
-    def _whole_months(self) -> Collection[str]:
-        if not self._takes_over():
-            return super()._whole_months()
-        size = files.size(self._spark, table_path(self._opening_dir, SUMMARY_TABLE))
-        is_small = size < DAILY_HISTORY_FROM_BYTES
-        return by_month("date_hour").values_in(self._opening())[:-1] if is_small else ()
-
     def _takes_over(self) -> bool:
         return self._opening_dir is not None and self.journal.is_empty()
 

@@ -2,8 +2,8 @@
 
 import bisect
 import json
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +16,11 @@ class Progress:
     """How far a table has got."""
 
     done: frozenset[int] = frozenset()  # batches that are in the table
-    staged: frozenset[int] = frozenset()  # batches that are prepared but may be half published
-    last_id: int = 0  # the highest row id given out, for tables that number their rows
+    staged: frozenset[int] = frozenset()  # what is prepared but may be half published
+    last_id: int = 0  # the highest number given out, for tables that number their rows or parts
+    # What the latest batches held, and the files still in sight that have been taken in.
+    checksums: Mapping[int, int] = field(default_factory=dict)
+    files: frozenset[str] = frozenset()
 
 
 class Journal:
@@ -46,7 +49,13 @@ class Journal:
         """The notes, each read only when it is asked for."""
         for number in range(len(self), 0, -1):
             note = json.loads(files.read_text(self._spark, self._note(number)))
-            yield Progress(_numbers_in(note["done"]), _numbers_in(note["staged"]), note["last_id"])
+            yield Progress(
+                _numbers_in(note["done"]),
+                _numbers_in(note["staged"]),
+                note["last_id"],
+                dict(note.get("checksums", ())),
+                frozenset(note.get("files", ())),
+            )
 
     def write(self, progress: Progress) -> None:
         """Add a note."""
@@ -54,6 +63,8 @@ class Journal:
             "done": consecutive_runs(progress.done),
             "staged": consecutive_runs(progress.staged),
             "last_id": progress.last_id,
+            "checksums": sorted(progress.checksums.items()),
+            "files": sorted(progress.files),
         }
         files.create_text(self._spark, self._note(len(self) + 1), json.dumps(note))
 

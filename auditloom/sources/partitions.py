@@ -1,16 +1,14 @@
 """How stored tables are divided into partitions."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.times import day_of
-from auditloom.sources import files
 
-# The partition column of a dated table. A period is a day, "2025-01-06", or a month, "2024-05".
+# The partition column of a dated table. A period is a day, such as "2025-01-06".
 PERIOD = "period"
 
 
@@ -22,31 +20,15 @@ class Partitioning:
     data_type: str
     value: Column
 
-    def values_in(self, rows: DataFrame) -> list:
-        """The partitions that rows fall into: at most one per day, however many rows there are."""
-        return sorted(value for (value,) in rows.select(self.value).distinct().collect())
-
 
 def by_number(column: str) -> Partitioning:
     """One partition per value of a number that the writer stamps on its rows."""
     return Partitioning(column, "bigint", F.col(column))
 
 
-def by_month(time: str) -> Partitioning:
-    """One partition per calendar month."""
-    return Partitioning(PERIOD, "string", F.substring_index(day_of(time).cast("string"), "-", 2))
-
-
-def by_day(time: str, whole_months: Collection[str] = ()) -> Partitioning:
-    """One partition per calendar day, except that each of ``whole_months`` is a single one."""
-    month, day = by_month(time).value, day_of(time).cast("string")
-    is_whole = month.isin(list(whole_months))
-    return Partitioning(PERIOD, "string", F.when(is_whole, month).otherwise(day))
-
-
-def stored_months(spark: SparkSession, path: str) -> list[str]:
-    """The months that the dated table at ``path`` keeps as single partitions."""
-    return [name.partition("=")[2] for name in files.list_names(spark, path, f"{PERIOD}=????-??")]
+def by_day(time: str) -> Partitioning:
+    """One partition per calendar day."""
+    return Partitioning(PERIOD, "string", day_of(time).cast("string"))
 
 
 def prune_periods(rows: DataFrame, first_day: date, last_day: date = date.max) -> DataFrame:
@@ -54,5 +36,4 @@ def prune_periods(rows: DataFrame, first_day: date, last_day: date = date.max) -
     if PERIOD not in rows.columns:
         return rows
     period = F.col(PERIOD).cast("string")
-    is_first_month = period == f"{first_day:%Y-%m}"
-    return rows.filter(period.between(first_day.isoformat(), last_day.isoformat()) | is_first_month)
+    return rows.filter(period.between(first_day.isoformat(), last_day.isoformat()))

@@ -10,6 +10,8 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditloom.functions.ranges import is_among
+from auditloom.functions.times import hour_number
 from auditloom.sources import files, partitions
 from auditloom.sources.journal import Journal, Progress
 from auditloom.sources.partitions import Partitioning
@@ -18,6 +20,9 @@ from auditloom.sources.tables import NULL_PARTITION, literal_table, replace_tabl
 # Reduces rows of a table's schema to one row per key.
 Consolidate = Callable[[DataFrame], DataFrame]
 
+# A register of hourly merges is rewritten once a day.
+MAX_LAYERS = 24
+
 # Readers of a table skip folders whose names start with an underscore.
 _BOOKKEEPING = "_progress"
 _STAGED_TABLE = "staged"
@@ -66,11 +71,22 @@ class StoredTable:
         self.journal.write(Progress())
 
     def _read_folders(self, wanted: Iterable[str]) -> DataFrame:
+        return self._read_with_partition(wanted).select(self._no_rows.columns)
+
+    def _read_with_partition(self, wanted: Iterable[str]) -> DataFrame:
         paths = [path for path in wanted if files.exists(self._spark, path)]
         if not paths:
-            return self._no_rows
+            return self._no_stored_rows
         reader = self._spark.read.schema(self._no_stored_rows.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(self._no_rows.columns)
+        return reader.parquet(*paths)
+
+    def _stage(self, rows: DataFrame) -> None:
+        """Write rows where no reader sees them, in place of those staged before."""
+        replace_table(rows, self._bookkeeping, _STAGED_TABLE)
+
+    def _staged(self, like: DataFrame) -> DataFrame:
+        path = table_path(self._bookkeeping, _STAGED_TABLE)
+        return self._spark.read.schema(like.schema).parquet(path)
 
     def _write_empty(self) -> None:
         replace_table(self._no_stored_rows, self._folder, self._name, [self._column])
@@ -128,42 +144,48 @@ class MergedTable(StoredTable, ABC):
             return
         if batches & done:
             raise ValueError(f"Batches {sorted(batches & done)} are already in {self.path}.")
-        merged = self._consolidate(self.read_near(changes).unionByName(changes))
-        replace_table(merged, self._bookkeeping, _STAGED_TABLE)
-        self.journal.write(Progress(done, staged=batches))
-        self.recover()
+        self._apply(changes, Progress(done, staged=batches))
 
     def recover(self) -> frozenset[int]:
         """Publish any merge that is still staged, and return the batches now in the table."""
         progress = self.journal.read()
         if progress.staged:
-            staged = table_path(self._bookkeeping, _STAGED_TABLE)
-            self._publish(self._spark.read.schema(self._no_rows.schema).parquet(staged))
+            self._publish(self._staged(like=self._no_rows))
             progress = Progress(progress.done | progress.staged)
             self.journal.write(progress)
         return progress.done
 
+    def _apply(self, changes: DataFrame, progress: Progress) -> None:
+        self._stage(self._merged(changes))
+        self.journal.write(progress)
+        self.recover()
+
     @abstractmethod
-    def read_near(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``changes`` fall into."""
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        """The new content of the partitions that ``changes`` fall into, ready to be published."""
 
     @abstractmethod
     def _publish(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` fall into, and keep the others."""
+        """Overwrite the partitions that ``rows`` fall into, without a shuffle; keep the others."""
+
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        """One row per key, in the tasks that are to write them."""
+        return self._consolidate(rows).select(self._no_rows.columns)
 
     def _create(self, rows: DataFrame) -> None:
         """The first merge reads nothing of the table, so it can do without staging."""
         self._claim()
         if self._has_content():  # left by a first merge that was stopped
             self._write_empty()
-        self._publish(self._consolidate(rows))
+        self._publish(self._prepared(rows))
 
 
 class DatedTable(MergedTable):
     """A merged table partitioned by the day of its ``time`` column.
 
-    A merge costs as much as the days it touches, however long the history. Each file is sorted by
-    the columns in ``order``, so that readers who filter on them can skip most of it.
+    A merge rewrites the days it touches, however long the history, but shuffles only the rows that
+    share a span of ``merge_hours`` hours with a change; the others are copied. Each file is sorted
+    by the columns in ``order``, so that readers who filter on them can skip most of it.
     """
 
     def __init__(
@@ -176,44 +198,76 @@ class DatedTable(MergedTable):
         *,
         time: str,
         order: Sequence[str],
+        merge_hours: int = 1,
     ):
-        super().__init__(spark, folder, name, schema, partitions.by_day(time), consolidate)
-        self._time = time
+        days = partitions.by_day(time)
+        super().__init__(spark, folder, name, schema, days, consolidate)
+        self._day = days.value
+        self._span = F.floor(hour_number(time) / merge_hours)
         self._order = order
 
-    def read_near(self, changes: DataFrame) -> DataFrame:
-        return self.read_partitions(self._periods().values_in(changes))
+    def read_near(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that ``changes`` may merge with, and the other rows of their days."""
+        # At most one row per hour of the calendar, however many changes there are.
+        touched = dict(changes.select(self._span, self._day).distinct().collect())
+        rows = self.read_partitions(set(touched.values())).withColumn("_span", self._span)
+        is_near = is_among("_span", touched)
+        return rows.filter(is_near).drop("_span"), rows.filter(~is_near).drop("_span")
+
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        near, others = self.read_near(changes)
+        return self._prepared(near.unionByName(changes)).unionByName(others)
+
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        placed = super()._prepared(rows).withColumn(self._column, self._day)
+        # Rebalancing gathers a quiet day in one file and spreads a busy one over many tasks.
+        return placed.hint("rebalance", self._column).drop(self._column)
 
     def _publish(self, rows: DataFrame) -> None:
         self._claim()
         period = self._column
-        placed = rows.select(*self._no_rows.columns, self._periods().value.alias(period))
-        # Rebalancing gathers a quiet day in one file and spreads a busy one over many tasks.
-        ordered = placed.hint("rebalance", period).sortWithinPartitions(period, *self._order)
+        ordered = rows.withColumn(period, self._day).sortWithinPartitions(period, *self._order)
         replace_table(ordered, self._folder, self._name, [period], keep_other_partitions=True)
 
-    def _periods(self) -> Partitioning:
-        return partitions.by_day(self._time, self._whole_months())
-
-    def _whole_months(self) -> Collection[str]:
-        return partitions.stored_months(self._spark, self.path)
-
 
 class RegisterTable(MergedTable):
     """A merged table whose keys have no date, such as access paths or queries.
 
-    Any batch touches keys all over it, so a merge rewrites it whole. It grows with the number of
-    keys and not with the history.
+    Any batch touches keys all over it, so a merge only adds its own consolidated changes as a
+    further layer, and reading consolidates the layers. Every ``MAX_LAYERS``-th merge rewrites them
+    as one. ``consolidate`` must therefore give the same rows if it is applied in several steps.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, name: str, schema: str, consolidate: Consolidate
     ):
-        # The rows lie in a partition folder of their own so that overwriting spares the journal.
+        # The layers lie in a partition folder of their own so that overwriting spares the journal.
         super().__init__(spark, folder, name, schema, partitions.by_number("part"), consolidate)
 
-    def read_near(self, changes: DataFrame) -> DataFrame:
-        return self.read()
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._prepared(self._layers())
+
+    def _layers(self) -> DataFrame:
+        progress = self.journal.read()
+        if progress.staged:
+            return self._staged(like=self._no_rows)
+        return self._read_folders(map(self._layer_path, range(progress.last_id + 1)))
+
+    def _apply(self, changes: DataFrame, progress: Progress) -> None:
+        layer = self.journal.read().last_id + 1
+        if layer >= MAX_LAYERS:
+            super()._apply(changes, progress)
+            return
+        self._prepared(changes).write.mode("overwrite").parquet(self._layer_path(layer))
+        self.journal.write(Progress(progress.done | progress.staged, last_id=layer))
+
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        return self._prepared(self._layers().unionByName(changes))
 
     def _publish(self, rows: DataFrame) -> None:
-        self.replace_partition(0, rows)
+        writer = rows.withColumn("layer", F.lit(0)).write.partitionBy("layer").mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self._partition_path(0))
+
+    def _layer_path(self, layer: int) -> str:
+        return files.join(self._partition_path(0), f"layer={layer}")

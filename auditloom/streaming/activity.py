@@ -9,7 +9,7 @@ from auditloom.collection.summary import SummaryTable
 from auditloom.functions.names import fold, folded, or_blank
 from auditloom.functions.times import day_of
 from auditloom.operators.sessions import SESSION_GAP, activity_spans, merge_spans
-from auditloom.sources.schemas import PATH, PATH_SCHEMA
+from auditloom.sources.schemas import PATH, PATH_SCHEMA, SUMMARY_KEY
 from auditloom.sources.scratch import Scratch
 from auditloom.sources.stored import DatedTable, RegisterTable
 from auditloom.streaming.base import CycleJob
@@ -21,8 +21,7 @@ class LastAccess(CycleJob):
     """Each access path's first and last hour, total hits and busiest hour.
 
     An hour's hits may arrive over several cycles, so they are added up in an hourly table first.
-    Since counts only grow, a path's peak is the larger of its old peak and its hours on the days
-    just touched.
+    Since counts only grow, a path's peak is the larger of its old peak and the hours just touched.
     """
 
     name = "last_access"
@@ -49,7 +48,8 @@ class LastAccess(CycleJob):
                 F.col("date_hour").alias("last_access"),
                 F.col("hits").alias("total_hits"),
             )
-            totals = self._hours.read_near(added)
+            near, _ = self._hours.read_near(added)
+            totals = near.join(added, list(SUMMARY_KEY), "left_semi")
             peaks = totals.select(*PATH, F.col("hits").alias("peak_hourly_hits"))
             self._paths.merge(accesses.unionByName(peaks, allowMissingColumns=True), [cycle_id])
 
@@ -80,6 +80,7 @@ class LoginSessions(CycleJob):
             _merge_within_days,
             time="session_start",
             order=_CLIENT,
+            merge_hours=24,
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:

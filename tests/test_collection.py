@@ -15,11 +15,12 @@ from auditloom.collection.events import accepted_events
 from auditloom.collection.register import LastAccessRegister
 from auditloom.collection.store import AuditStore
 from auditloom.collection.summary import SummaryTable
+from auditloom.sources import stored
 from auditloom.sources.exports import write_export
 from auditloom.sources.journal import Journal
 from auditloom.sources.stored import DatedTable
 from tests.builders import arrow_table, at, event, frame, hour, write_tables
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, physical_plan, rows_of
 from tests.failures import stopped_at
 
 FIRST = [
@@ -170,8 +171,7 @@ def test_what_a_stopped_first_merge_left_is_not_counted(spark, tmp_path):
     assert_rows(summary.read().select("date_hour", "hits"), BOTH_BY_HOUR)
 
 
-def test_a_large_summary_is_rewritten_only_on_the_days_touched(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("auditloom.collection.summary.DAILY_HISTORY_FROM_BYTES", 0)
+def test_a_summary_is_rewritten_only_on_the_days_touched(spark, tmp_path):
     opening = [hour("2024-12-05 10:00"), hour("10:00", host_name="WEB1"), hour("10:00")]
     data_dir = write_tables(tmp_path / "data", stored_summary=opening)
     collection = AuditStore(spark, tmp_path / "store", opening_dir=data_dir)
@@ -184,7 +184,7 @@ def test_a_large_summary_is_rewritten_only_on_the_days_touched(spark, tmp_path,
     assert_rows(collection.summary.read().select("date_hour", "hits"), expected)
 
 
-def test_a_small_history_is_kept_by_month_and_everything_after_it_by_day(spark, tmp_path):
+def test_a_summary_is_kept_by_day_however_small_it_is(spark, tmp_path):
     days = ["2024-11-01", "2024-11-30", "2025-01-02"]
     data_dir = write_tables(tmp_path / "data", stored_summary=map(hour, days))
     summary = SummaryTable(spark, tmp_path / "store", data_dir)
@@ -195,10 +195,27 @@ def test_a_small_history_is_kept_by_month_and_everything_after_it_by_day(spark,
         reopened.add(trace(spark, [event(day)]), [batch_id])
         days.append(day)
     periods = {path.parent.name.removeprefix("period=") for path in data_files(tmp_path / "store")}
-    assert periods == {"2024-11", "2025-01-02", "2025-01-06", "2025-02-01"}
+    assert periods == set(days)
     assert_rows(summary.read().select("date_hour", "hits"), Counter(map(at, days)).items())
 
 
+def test_a_merge_shuffles_only_the_hours_touched_and_publishes_without_a_shuffle(
+    spark, tmp_path, monkeypatch
+):
+    summary, plans, write = SummaryTable(spark, tmp_path), [], stored.replace_table
+    summary.add(trace(spark, FIRST), [1])
+    near, others = summary.read_near(rollup.keyed_hits(trace(spark, SECOND)))
+    assert (near.first().date_hour, others.first().date_hour) == (at("10:00"), at("11:00"))
+
+    def explained(rows, *arguments, **options):
+        plans.append(physical_plan(rows))
+        write(rows, *arguments, **options)
+
+    monkeypatch.setattr(stored, "replace_table", explained)
+    summary.add(trace(spark, SECOND), [2])
+    assert ["Exchange" in plan for plan in plans] == [True, False]
+
+
 def test_the_cycle_collects_text_exports_and_the_store_then_balances(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", stored_summary=[hour(hits=5)])
     inbox, store_dir = str(tmp_path / "inbox"), str(tmp_path / "store")
@@ -246,9 +263,9 @@ def test_reset_keeps_the_schemas_and_restarts_the_numbers(spark, tmp_path):
     collection.collect(trace(spark, FIRST + SECOND))
     jobs.reset_store(spark, tmp_path / "store")
     for table in (collection.audit, collection.summary):
-        stored = spark.read.parquet(table.path)
-        assert stored.isEmpty()
-        assert stored.dtypes[:-1] == table.read().dtypes
+        written = spark.read.parquet(table.path)
+        assert written.isEmpty()
+        assert written.dtypes[:-1] == table.read().dtypes
 
     reopened = AuditStore(spark, tmp_path / "store", opening_dir=data_dir)
     for _ in range(2):
@@ -280,3 +297,25 @@ def test_last_access_only_ever_moves_forward(spark, tmp_path):
         register.upsert(events)
         found = register.read().select("login_name", "last_access", "outcome")
         assert_rows(found, zip("abcde", hours, outcomes))
+
+
+def test_a_register_merge_writes_only_its_changes_until_the_layers_are_joined(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stored, "MAX_LAYERS", 3)
+    schema = "name string, hits bigint"
+    register = stored.RegisterTable(spark, tmp_path, "totals", schema, rollup.sum_hits)
+    one_key = frame(spark, schema, [("a", 1)])
+    register.merge(frame(spark, schema, [("a", 10), ("b", 20)]), [1])
+    before = data_files(tmp_path)
+    for _ in range(2):
+        register.merge(one_key, [2])
+        (added,) = data_files(tmp_path) - before
+    assert all(path.exists() for path in before) and pq.read_metadata(added).num_rows == 1
+
+    for batch_id, note in [(3, 1), (4, 2)]:
+        with stopped_at(Journal, "write", note):
+            register.merge(one_key, [batch_id])
+        register.merge(one_key, [batch_id])
+        assert_rows(register.read(), [("a", 9 + batch_id), ("b", 20)])
+    assert {path.parent.name for path in data_files(tmp_path)} == {"layer=0"}

@@ -1,6 +1,9 @@
 """The audit table: one numbered row per accepted event."""
 
 import logging
+from collections.abc import Mapping
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,16 +11,19 @@ from pyspark.sql import functions as F
 
 from auditloom.collection.events import accepted_events, is_accepted, normalize_events
 from auditloom.functions.ranges import is_among
-from auditloom.functions.times import day_of
+from auditloom.functions.times import day_of, moment
 from auditloom.operators.ordering import GlobalOrder
+from auditloom.settings import Site
+from auditloom.sources import exports, files
 from auditloom.sources.journal import Progress
 from auditloom.sources.partitions import by_number
 from auditloom.sources.stored import StoredTable
-from auditloom.sources.tables import Tables, store_table, table_path
+from auditloom.sources.tables import Tables, replace_table, store_table, table_path
 
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "audit_events"
+EXPIRED_TABLE = "expired_events"
 LATEST_EVENTS_TABLE = "latest_events"
 
 # What the audit keeps of an event, apart from its numbers.
@@ -27,16 +33,25 @@ EVENT_SCHEMA = (
 )
 EVENT_COLUMNS = tuple(field.split()[0] for field in EVENT_SCHEMA.split(","))
 
+# A backfill is imported in runs of whole batches with up to this many raw rows together. That
+# bounds the size of each sort, and what a stop makes the next run do again.
+RUN_ROWS = 2_000_000_000
+# The journal remembers what so many of the latest batches held, and any that are still delivered.
+_REMEMBERED_BATCHES = 1000
+
 
 class AuditTable(StoredTable):
     """Each import is a partition, named after its first id.
 
-    That is one batch in the hourly routine, and many in a backfill.
+    That is one batch in the hourly routine, and a run of batches in a backfill.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, site: Site = Site()):
         schema = f"id bigint, batch_id bigint, {EVENT_SCHEMA}, event_date date"
         super().__init__(spark, folder, AUDIT_TABLE, schema, by_number("first_id"))
+        self._site = site
+        counts = "event_date date, expired_rows bigint"
+        self.expired = StoredTable(spark, folder, EXPIRED_TABLE, counts, by_number("expiry"))
 
     def batches(self) -> frozenset[int]:
         """The batches whose import is complete."""
@@ -54,33 +69,111 @@ class AuditTable(StoredTable):
     def append(self, trace: DataFrame) -> int:
         """Import the batches of a trace that are not in the table yet; return the rows added.
 
-        A batch is imported once, so the trace must hold it whole. Ids continue from the last import
-        without gaps. An import that was stopped is simply done again.
+        A batch is imported once, so the trace must hold it whole: one that comes again with other
+        rows is reported by every run that sees it. Ids continue from the last import without gaps.
+        A run of batches that was stopped is simply done again.
         """
-        progress, imported = self.journal.read(), 0
-        unseen = trace.filter(~is_among("batch_id", progress.done))
+        progress, imported = self.recover(), 0
         # One row per hourly batch, so even a backfill of years brings back few.
-        batch_sizes = dict(unseen.groupBy("batch_id").count().collect())
-        if batch_sizes:
-            batches = trace.filter(is_among("batch_id", batch_sizes))
-            first_id = progress.last_id + 1
-            rows, imported = assign_event_ids(batches, first_id, sum(batch_sizes.values()))
-            self.replace_partition(first_id, rows.withColumn("event_date", day_of("start_time")))
-            done = progress.done.union(batch_sizes)
-            self.journal.write(Progress(done, last_id=progress.last_id + imported))
-        log.info("%d rows imported from %d new batches.", imported, len(batch_sizes))
+        delivered = trace.groupBy("batch_id").agg(F.count("*"), _checksum()).collect()
+        sizes = {batch: rows for batch, rows, _ in delivered if batch not in progress.done}
+        checksums = {batch: checksum for batch, _, checksum in delivered}
+        repeated = progress.done.intersection(checksums)
+        if changed := sorted(b for b in repeated if checksums[b] != progress.checksums.get(b)):
+            log.warning("Batches %s were imported with other rows; these are not added.", changed)
+
+        for run in _runs(sizes):
+            rows = self._write(trace.filter(is_among("batch_id", run)), sum(map(sizes.get, run)))
+            done, last_id = progress.done.union(run), progress.last_id + rows
+            remembered = {*sorted(done)[-_REMEMBERED_BATCHES:], *checksums}
+            known = {**progress.checksums, **{batch: checksums[batch] for batch in run}}
+            known = {batch: checksum for batch, checksum in known.items() if batch in remembered}
+            progress = replace(progress, done=done, last_id=last_id, checksums=known)
+            self.journal.write(progress)
+            imported += rows
+        log.info("%d rows imported from %d new batches.", imported, len(sizes))
+        return imported
+
+    def append_files(self, folder: str, file_format: str = "parquet", crlf: bool = False) -> int:
+        """Import the new trace files of a folder as the next batch; return the rows added.
+
+        The files need no batch number, and must appear whole. One note records them together with
+        their batch, so each is imported once however a run ends. A name is remembered for as long
+        as its file stays in the folder. Without new rows, nothing changes and no number is taken.
+        """
+        progress, imported, prefix = self.recover(), 0, files.canonical(self._spark, folder)
+        present = exports.list_exports(self._spark, prefix, file_format)
+        if new := sorted(present - progress.files):
+            trace = exports.read_unnumbered_trace(self._spark, new, file_format, crlf)
+            if raw_rows := trace.count():
+                batch = max(progress.done, default=0) + 1
+                numbered = trace.withColumn("batch_id", F.lit(batch).cast("long"))
+                imported = self._write(numbered, raw_rows)
+                taken = present | {path for path in progress.files if not path.startswith(prefix)}
+                done, last_id = progress.done | {batch}, progress.last_id + imported
+                self.journal.write(replace(progress, done=done, last_id=last_id, files=taken))
+        log.info("%d rows imported from %d new files.", imported, len(new))
+        return imported
+
+    def expire(self, cutoff: datetime, batch_ids: frozenset[int]) -> int:
+        """Remove the rows of some batches that started before a time; return how many there were.
+
+        Only imports that hold such rows are rewritten, by way of staging. Their batches and ids
+        stay in the journal, so they never return. The table ``expired`` keeps their number per day.
+        """
+        progress, stored = self.recover(), self._read_with_partition([self.path])
+        is_expired = is_among("batch_id", batch_ids) & (F.col("start_time") < moment(cutoff))
+        losses = dict(stored.filter(is_expired).groupBy("first_id").count().collect())
+        if losses:
+            touched = stored.filter(is_among("first_id", losses))
+            counts = touched.filter(is_expired).groupBy("event_date")
+            counts = counts.agg(F.count("*").alias("expired_rows"))
+            self._stage(touched.filter(~is_expired).unionByName(counts, allowMissingColumns=True))
+            self.expired.journal.write(Progress(last_id=self.expired.journal.read().last_id + 1))
+            self.journal.write(replace(progress, staged=frozenset(losses)))
+            self.recover()
+        log.info("%d rows expired.", sum(losses.values()))
+        return sum(losses.values())
+
+    def recover(self) -> Progress:
+        """Finish an expiry that is staged, and return how far the table has got."""
+        progress = self.journal.read()
+        if not progress.staged:
+            return progress
+        like = self._no_stored_rows.withColumn("expired_rows", F.lit(None).cast("long"))
+        staged, is_count = self._staged(like), F.isnotnull("expired_rows")
+        kept = staged.filter(~is_count).drop("expired_rows").sortWithinPartitions("first_id", "id")
+        replace_table(kept, self._folder, self._name, ["first_id"], keep_other_partitions=True)
+        with_rows = {first_id for (first_id,) in kept.select("first_id").distinct().collect()}
+        for first_id in progress.staged - with_rows:
+            self.replace_partition(first_id, self._no_rows)
+        self.expired.replace_partition(self.expired.journal.read().last_id, staged.filter(is_count))
+        progress = replace(progress, staged=frozenset())
+        self.journal.write(progress)
+        return progress
+
+    def truncate(self) -> None:
+        if files.exists(self._spark, self.expired.path):
+            self.expired.truncate()
+        super().truncate()
+
+    def _write(self, trace: DataFrame, raw_rows: int) -> int:
+        """Store a trace as the next partition, which counts only once the journal says so."""
+        first_id = self.journal.read().last_id + 1
+        rows, imported = assign_event_ids(trace, first_id, raw_rows, self._site)
+        self.replace_partition(first_id, rows.withColumn("event_date", day_of("start_time")))
         return imported
 
 
 def assign_event_ids(
-    trace: DataFrame, first_id: int = 1, trace_rows: int | None = None
+    trace: DataFrame, first_id: int = 1, trace_rows: int | None = None, site: Site = Site()
 ) -> tuple[DataFrame, int]:
     """A trace's audit rows with an ``id`` and in its order, and how many there are.
 
     Ids rise without gaps by batch, time and the tracer's event number. A batch, an instant or a run
     of copies that holds most of the events is still numbered by many tasks.
     """
-    marked = trace.withColumns({"_place": _place_in_files(trace), "_accepted": is_accepted()})
+    marked = trace.withColumns({"_place": _place_in_files(trace), "_accepted": is_accepted(site)})
     order = GlobalOrder(
         normalize_events(marked),
         ["batch_id", "start_time", "source_seq", "_place"],
@@ -91,9 +184,9 @@ def assign_event_ids(
     return numbered, order.count()
 
 
-def replace_latest_events(trace: DataFrame, folder: str) -> DataFrame:
+def replace_latest_events(trace: DataFrame, folder: str, site: Site) -> DataFrame:
     """Import in the older mode: the table keeps only this import, and no statement texts."""
-    rows, imported = assign_event_ids(trace)
+    rows, imported = assign_event_ids(trace, site=site)
     kept = rows.select("id", *EVENT_COLUMNS).drop("text_data")
     stored = store_table(kept, folder, LATEST_EVENTS_TABLE)
     log.info("%d rows imported in place of the earlier ones.", imported)
@@ -105,7 +198,24 @@ def retained_events(tables: Tables) -> DataFrame:
     if AUDIT_TABLE in tables:
         reader = tables.spark.read.schema(EVENT_SCHEMA)
         return reader.parquet(table_path(tables.folder, AUDIT_TABLE))
-    return accepted_events(tables["trace_events"])
+    return accepted_events(tables["trace_events"], tables.site)
+
+
+def _checksum() -> Column:
+    """A number for the events of a batch, whatever their order and their files."""
+    return F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("source_seq")))
+
+
+def _runs(sizes: Mapping[int, int]) -> list[list[int]]:
+    """Batches in ascending order, in runs of up to ``RUN_ROWS`` rows or of one larger batch."""
+    runs, room = [], 0
+    for batch, rows in sorted(sizes.items()):
+        if rows > room:
+            runs.append([])
+            room = RUN_ROWS
+        runs[-1].append(batch)
+        room -= rows
+    return runs
 
 
 def _place_in_files(rows: DataFrame) -> Column:

@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.names import is_one_of, keep_left
+from auditloom.settings import Site
 
 # Lower ids belong to the server's system databases.
 FIRST_USER_DATABASE_ID = 5
-# The application under which the tracer's own accesses are recorded.
-TRACER_APPLICATION = "Tracer"
 # The characters that the audit table keeps of each text column. The host is kept whole.
 AUDIT_WIDTHS = {"application_name": 100, "login_name": 255, "database_name": 50, "text_data": 1000}
 
@@ -18,9 +17,9 @@ def in_user_database() -> Column:
     return F.col("database_id") >= FIRST_USER_DATABASE_ID
 
 
-def is_tracer(tracer_application: str = TRACER_APPLICATION) -> Column:
+def is_tracer(site: Site = Site()) -> Column:
     """Whether an event was caused by the tracer itself."""
-    return is_one_of("application_name", [tracer_application])
+    return is_one_of("application_name", [site.tracer])
 
 
 def is_complete() -> Column:
@@ -28,14 +27,14 @@ def is_complete() -> Column:
     return F.isnotnull("host_name") & F.isnotnull("database_name") & F.isnotnull("start_time")
 
 
-def is_accepted(tracer_application: str = TRACER_APPLICATION) -> Column:
+def is_accepted(site: Site = Site()) -> Column:
     """Whether an event is complete, in a user database and not caused by the tracer."""
-    return in_user_database() & is_complete() & ~is_tracer(tracer_application)
+    return in_user_database() & is_complete() & ~is_tracer(site)
 
 
-def accepted_events(trace: DataFrame, tracer_application: str = TRACER_APPLICATION) -> DataFrame:
+def accepted_events(trace: DataFrame, site: Site = Site()) -> DataFrame:
     """The events that the audit accepts, unchanged. Repeats all count."""
-    return trace.filter(is_accepted(tracer_application))
+    return trace.filter(is_accepted(site))
 
 
 def normalize_events(events: DataFrame) -> DataFrame:
@@ -45,9 +44,9 @@ def normalize_events(events: DataFrame) -> DataFrame:
     )
 
 
-def audit_rows(trace: DataFrame) -> DataFrame:
+def audit_rows(trace: DataFrame, site: Site = Site()) -> DataFrame:
     """A trace as the audit table records it."""
-    return normalize_events(accepted_events(trace))
+    return normalize_events(accepted_events(trace, site))
 
 
 def audited_statement(text: str = "text_data") -> Column:

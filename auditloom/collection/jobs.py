@@ -6,17 +6,21 @@ session's checkpoint folder.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditloom import defaults
 from auditloom.collection import constraints, events, quality, rollup
 from auditloom.collection.audit import AuditTable, replace_latest_events
 from auditloom.collection.register import LastAccessRegister
 from auditloom.collection.store import AuditStore
+from auditloom.reports.filters import is_legitimate
+from auditloom.settings import TRACE_PATH, Site
 from auditloom.sources.exports import read_export
 from auditloom.sources.scratch import new_folder
-from auditloom.sources.tables import Tables, table_path
+from auditloom.sources.tables import Tables, literal_table, table_path
 
 
 @dataclass(frozen=True)
@@ -44,31 +48,65 @@ def hourly_collection_cycle(
     *,
     trace: TraceFiles = _OWN_TRACE,
     store_dir: str | None = None,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Import every new batch of the trace, then add its counts to the stored hourly summary.
 
     Returns the summary as stored. Batches that an earlier run collected change neither table.
     """
-    store = _open_store(spark, data_dir, store_dir)
+    store = _open_store(spark, data_dir, store_dir, site)
     store.collect(trace.read(spark, data_dir))
     return store.summary.read()
 
 
+def site_collection_cycle(
+    spark: SparkSession,
+    store_dir: str,
+    *,
+    file_format: str = "parquet",
+    crlf: bool = False,
+    site: Site = defaults.SITE,
+) -> DataFrame:
+    """Collect the new files in the store's own trace folder as its next batch; count the rows.
+
+    The folder is the value of ``Transaction_Audit_path`` in the store's settings table. The files
+    carry no batch number, and each is imported once.
+    """
+    trace_dir = Tables(spark, store_dir).settings().value(TRACE_PATH)
+    if not trace_dir:
+        raise LookupError(f"The settings in {store_dir} do not name the {TRACE_PATH}.")
+    store = AuditStore(spark, store_dir, site=site)
+    imported = store.audit.append_files(trace_dir, file_format, crlf)
+    if store.audit.batches():
+        store.summarize()
+    counts = [(max(store.audit.batches(), default=0), imported)]
+    return literal_table(spark, counts, "last_batch_id bigint, imported_rows bigint")
+
+
+def collected_batches(
+    spark: SparkSession, store_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
+    """Show each batch of a store hour by hour, with its ids and the hour's legitimate hits."""
+    settings = Tables(spark, store_dir, site).settings()
+    return AuditStore(spark, store_dir).batch_hours(is_legitimate(settings))
+
+
 def import_trace(
     spark: SparkSession,
     data_dir: str,
     *,
     trace: TraceFiles = _OWN_TRACE,
     store_dir: str | None = None,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Filter, trim and number the trace's new batches, and append them to the audit table."""
-    audit = AuditTable(spark, store_dir or new_folder(spark, "store"))
+    audit = AuditTable(spark, store_dir or new_folder(spark, "store"), site)
     audit.append(trace.read(spark, data_dir))
     return audit.read()
 
 
 def import_trace_replace(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, site: Site = defaults.SITE
 ) -> DataFrame:
     """Import in the older mode, in which each import replaces the last and no text is kept.
 
@@ -76,18 +114,18 @@ def import_trace_replace(
     """
     store_dir = store_dir or new_folder(spark, "store")
     backlog, latest = events.split_latest_batch(Tables(spark, data_dir)["trace_events"])
-    replace_latest_events(backlog, store_dir)
-    return replace_latest_events(latest, store_dir)
+    replace_latest_events(backlog, store_dir, site)
+    return replace_latest_events(latest, store_dir, site)
 
 
 def summarize_latest_batch(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, site: Site = defaults.SITE
 ) -> DataFrame:
     """Add only the newest batch of the trace to the stored summary, and return the summary."""
     trace = Tables(spark, data_dir)["trace_events"]
     batch_id = events.latest_batch_id(trace)
-    summary = _open_store(spark, data_dir, store_dir).summary
-    summary.add(events.accepted_events(events.select_batch(trace, batch_id)), [batch_id])
+    summary = _open_store(spark, data_dir, store_dir, site).summary
+    summary.add(events.accepted_events(events.select_batch(trace, batch_id), site), [batch_id])
     return summary.read()
 
 
@@ -96,22 +134,55 @@ def balance_store(spark: SparkSession, data_dir: str, *, store_dir: str) -> Data
     return AuditStore(spark, store_dir).daily_balance(Tables(spark, data_dir)["stored_summary"])
 
 
-def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_collection(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Rehearse a stop between import and summary, and balance the recovered tables day by day.
 
     Works on a store of its own. Each restart opens it anew and knows only what is stored.
     """
     trace, store_dir = Tables(spark, data_dir)["trace_events"], new_folder(spark, "store")
     backlog, latest = events.split_latest_batch(trace)
-    stopped = _open_store(spark, data_dir, store_dir)
+    stopped = _open_store(spark, data_dir, store_dir, site)
     stopped.collect(backlog)
     stopped.audit.append(latest)
 
-    hourly_collection_cycle(spark, data_dir, store_dir=store_dir)  # finds the unfinished batch
-    hourly_collection_cycle(spark, data_dir, store_dir=store_dir)  # finds nothing to do
+    # The first restart finds the unfinished batch, and the second nothing to do.
+    for _ in range(2):
+        hourly_collection_cycle(spark, data_dir, store_dir=store_dir, site=site)
     return balance_store(spark, data_dir, store_dir=store_dir)
 
 
+def expire_store(spark: SparkSession, store_dir: str, *, cutoff: datetime) -> DataFrame:
+    """Remove a store's summarized audit rows from before a time, and count per day what is left.
+
+    The summary keeps their hits, the other rows keep their ids, and no import brings them back.
+    """
+    store = AuditStore(spark, store_dir)
+    store.expire(cutoff)
+    return store.daily_retention()
+
+
+def expire_audit_rows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = defaults.AUDIT_CUTOFF,
+    site: Site = defaults.SITE,
+) -> DataFrame:
+    """Rehearse an expiry while the latest batch is unsummarized, then collect the same trace again.
+
+    Works on a store of its own. Returns the expired and kept rows and the hits of each day.
+    """
+    trace, store = Tables(spark, data_dir)["trace_events"], _open_store(spark, data_dir, None, site)
+    backlog, latest = events.split_latest_batch(trace)
+    store.collect(backlog)
+    store.audit.append(latest)
+    store.expire(cutoff)
+    store.collect(trace)
+    return store.daily_retention()
+
+
 def reset_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """Empty a store's audit and summary tables, so that its numbering starts at 1 again."""
     store = AuditStore(spark, store_dir)
@@ -121,14 +192,16 @@ def reset_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return store.summary.read()
 
 
-def reset_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_collection(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Rehearse a reset: collect the backlog, empty the store, then collect the latest batch.
 
     Works on a store of its own. Returns the new summary with ``last_batch_id``, the highest batch
     number in the audit table, which shows that the numbering has restarted.
     """
     backlog, latest = events.split_latest_batch(Tables(spark, data_dir)["trace_events"])
-    store = _open_store(spark, data_dir, None)
+    store = _open_store(spark, data_dir, None, site)
     store.collect(backlog)
     store.reset()
     store.collect_as_next_batch(latest)
@@ -137,37 +210,42 @@ def reset_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_last_access(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, site: Site = defaults.SITE
 ) -> DataFrame:
     """Update the register of each access path's last use from the trace, and return it."""
     tables = Tables(spark, data_dir)
     register = LastAccessRegister(spark, store_dir or new_folder(spark, "store"))
     register.start_from(tables["stored_summary"])
-    register.upsert(events.accepted_events(tables["trace_events"]))
+    register.upsert(events.accepted_events(tables["trace_events"], site))
     return register.read()
 
 
-def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_rollup(spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE) -> DataFrame:
     """Rebuild the hourly access counts from the whole trace in one pass, as for a backfill."""
-    return rollup.hourly_rollup(events.accepted_events(Tables(spark, data_dir)["trace_events"]))
+    accepted = events.accepted_events(Tables(spark, data_dir)["trace_events"], site)
+    return rollup.hourly_rollup(accepted)
 
 
-def distinct_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_summary_rows(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Reproduce the legacy summary insert, to reconcile summaries that were built with it."""
-    accepted = events.accepted_events(Tables(spark, data_dir)["trace_events"])
+    accepted = events.accepted_events(Tables(spark, data_dir)["trace_events"], site)
     return rollup.distinct_summary_rows(accepted)
 
 
-def summary_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_merge_changes(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """List the summary keys that each batch inserts or updates, with hits before and after."""
     tables = Tables(spark, data_dir)
-    accepted = events.accepted_events(tables["trace_events"])
+    accepted = events.accepted_events(tables["trace_events"], site)
     return rollup.merge_changes(tables["stored_summary"], accepted)
 
 
-def import_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_counts(spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE) -> DataFrame:
     """Say for each batch how many rows are imported, and why the others are dropped."""
-    return quality.import_counts(Tables(spark, data_dir)["trace_events"])
+    return quality.import_counts(Tables(spark, data_dir)["trace_events"], site)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,15 +257,18 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return of_trace.unionByName(of_summary)
 
 
-def summary_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_key_collisions(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Find different names that the summary merges by cutting them or by replacing null."""
-    accepted = events.accepted_events(Tables(spark, data_dir)["trace_events"])
+    accepted = events.accepted_events(Tables(spark, data_dir)["trace_events"], site)
     return quality.summary_key_collisions(accepted)
 
 
-def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE) -> DataFrame:
     """Measure for each batch how many events come late, and how far back the merge must reach."""
-    return quality.late_arrivals(events.accepted_events(Tables(spark, data_dir)["trace_events"]))
+    accepted = events.accepted_events(Tables(spark, data_dir)["trace_events"], site)
+    return quality.late_arrivals(accepted)
 
 
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +276,8 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.collection_gaps(Tables(spark, data_dir)["stored_summary"])
 
 
-def _open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> AuditStore:
+def _open_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None, site: Site
+) -> AuditStore:
     """A store whose summary, on first use, starts from the one in the data folder."""
-    return AuditStore(spark, store_dir or new_folder(spark, "store"), opening_dir=data_dir)
+    return AuditStore(spark, store_dir or new_folder(spark, "store"), data_dir, site)

@@ -8,16 +8,17 @@ from auditloom.collection.rollup import summary_name
 from auditloom.functions.names import fold
 from auditloom.functions.times import hour_number, hour_start
 from auditloom.operators.ordering import GlobalOrder
+from auditloom.settings import Site
 from auditloom.sources.schemas import PATH
 from auditloom.sources.scratch import materialize
 
 
-def import_counts(trace: DataFrame) -> DataFrame:
+def import_counts(trace: DataFrame, site: Site) -> DataFrame:
     """Account for each batch's raw rows: imported, or dropped for the first reason to apply."""
     fates = ("system_rows", "tracer_rows", "incomplete_rows", "imported_rows")
     fate = (
         F.when(~F.coalesce(in_user_database(), F.lit(False)), fates.index("system_rows"))
-        .when(is_tracer(), fates.index("tracer_rows"))
+        .when(is_tracer(site), fates.index("tracer_rows"))
         .when(~is_complete(), fates.index("incomplete_rows"))
         .otherwise(fates.index("imported_rows"))
     )

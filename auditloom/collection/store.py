@@ -1,15 +1,18 @@
 """The audit store: the stored audit and summary tables, and the cycle that fills them."""
 
 import logging
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.collection.audit import AuditTable
+from auditloom.collection.rollup import event_hour
 from auditloom.collection.summary import SummaryTable
 from auditloom.functions.numbers import or_zero
 from auditloom.functions.times import day_of
+from auditloom.settings import Site
 
 log = logging.getLogger(__name__)
 
@@ -20,8 +23,10 @@ class AuditStore:
     On first use the summary starts from the one in ``opening_dir``, or else empty.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, opening_dir: str | None = None):
-        self.audit = AuditTable(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, opening_dir: str | None = None, site: Site = Site()
+    ):
+        self.audit = AuditTable(spark, folder, site)
         self.summary = SummaryTable(spark, folder, opening_dir)
 
     def collect(self, trace: DataFrame) -> int:
@@ -41,6 +46,10 @@ class AuditStore:
         self.summary.add(self.audit.read_batches(pending), pending)
         log.info("%d batches summarized.", len(pending))
 
+    def expire(self, cutoff: datetime) -> int:
+        """Remove the summarized audit rows from before a time. Returns how many there were."""
+        return self.audit.expire(cutoff, self.summary.journal.read().done)
+
     def reset(self) -> None:
         """Empty both tables, so that batch numbers and event ids start at 1 again."""
         # In this order, a stop in between leaves a summary that the next run can rebuild.
@@ -48,18 +57,38 @@ class AuditStore:
         self.audit.truncate()
 
     def daily_balance(self, opening_summary: DataFrame) -> DataFrame:
-        """Per day: audit rows, opening hits and current hits, which must equal the two together."""
-
-        def amounts(table: DataFrame, time: str, amount: Column, name: str) -> DataFrame:
-            return table.select(day_of(time).alias("event_date"), amount.alias(name))
-
-        ledger = reduce(
-            partial(DataFrame.unionByName, allowMissingColumns=True),
-            [
-                amounts(self.audit.read(), "event_date", F.lit(1), "audit_rows"),
-                amounts(opening_summary, "date_hour", F.col("hits"), "earlier_hits"),
-                amounts(self.summary.read(), "date_hour", F.col("hits"), "summary_hits"),
-            ],
+        """Per day: rows ever audited, opening hits and current hits, which must equal both."""
+        return _per_day(
+            ("audit_rows", self.audit.read(), "event_date", F.lit(1)),
+            ("audit_rows", self.audit.expired.read(), "event_date", F.col("expired_rows")),
+            ("earlier_hits", opening_summary, "date_hour", F.col("hits")),
+            ("summary_hits", self.summary.read(), "date_hour", F.col("hits")),
+        )
+
+    def daily_retention(self) -> DataFrame:
+        """Per day: the audit rows that have expired, those still kept, and the summary's hits."""
+        return _per_day(
+            ("expired_rows", self.audit.expired.read(), "event_date", F.col("expired_rows")),
+            ("kept_rows", self.audit.read(), "event_date", F.lit(1)),
+            ("summary_hits", self.summary.read(), "date_hour", F.col("hits")),
         )
-        totals = [or_zero(F.sum(name)).alias(name) for name in ledger.columns[1:]]
-        return ledger.groupBy("event_date").agg(*totals)
+
+    def batch_hours(self, is_legitimate: Column) -> DataFrame:
+        """Per batch and hour: its audit rows and their ids, and the hour's legitimate hits."""
+        hours = self.audit.read().groupBy("batch_id", event_hour())
+        ids = F.min("id").alias("first_id"), F.max("id").alias("last_id")
+        hours = hours.agg(F.count("*").alias("audit_rows"), *ids)
+        use = self.summary.read().filter(is_legitimate).groupBy("date_hour")
+        joined = hours.join(use.agg(F.sum("hits").alias("hits")), "date_hour", "left")
+        return joined.select(*hours.columns, or_zero("hits").alias("legit_hits"))
+
+
+def _per_day(*figures: tuple[str, DataFrame, str, Column]) -> DataFrame:
+    """Daily totals, each given by its name, a table, the table's time column and an amount."""
+    amounts = (
+        table.select(day_of(time).alias("event_date"), amount.alias(name))
+        for name, table, time, amount in figures
+    )
+    ledger = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), amounts)
+    totals = [or_zero(F.sum(name)).alias(name) for name in ledger.columns[1:]]
+    return ledger.groupBy("event_date").agg(*totals)

@@ -6,10 +6,18 @@ functions behind the jobs take every such value as an argument.
 
 from datetime import datetime
 
+from auditloom.settings import Site
+
+# The tracer's name and the administrative databases.
+SITE = Site()
+
 # When the catalog, the plan cache and the host inventory were captured, and by which session.
 AS_OF = datetime(2025, 1, 10)
 OWN_SESSION_ID = 51
 
+# Audit rows from before this time may go once they are summarized.
+AUDIT_CUTOFF = datetime(2025, 1, 7)
+
 # The database and the family of databases under review, and the period of the trend report.
 DATABASE = "orders_live"
 DATABASE_PATTERN = "[B-L]%_Core"

@@ -50,8 +50,8 @@ def effective_folder_access(
     Rights add up over all entries that reach the account, and a deny takes away only the rights
     it names. Entries that apply just to the folder's contents play no part.
 
-    Access is never overstated: a deny of an unknown right takes away everything, and an allow of one
-    gives nothing. ``has_unknown_rights`` marks the accounts that such an entry reaches.
+    Access is never overstated: a deny of an unknown right takes away everything, and an allow of
+    one gives nothing. ``has_unknown_rights`` marks the accounts that such an entry reaches.
     """
     is_for_contents = F.coalesce(F.col("propagation").contains("InheritOnly"), F.lit(False))
     is_unclear = F.bool_or("has_unknown_rights").alias("has_unknown_rights")

@@ -16,6 +16,7 @@ from auditloom.migration import access, accounts, dependencies, hosts, manifest,
 from auditloom.migration.groups import GroupDirectory
 from auditloom.migration.relocation import relocate_store
 from auditloom.reports import filters
+from auditloom.settings import Site
 from auditloom.sources.schemas import SCHEMAS
 from auditloom.sources.scratch import new_folder
 from auditloom.sources.tables import Tables, store_table
@@ -175,26 +176,35 @@ def migration_impact(
     *,
     host_map: str | None = None,
     as_of: datetime = defaults.AS_OF,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Show which databases each moving host used in the past year."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     actions = filters.recent_legit_actions(tables["stored_summary"], tables.settings(), as_of)
     moves = _read_moves(spark, data_dir, host_map)
     return dependencies.migration_impact(actions, moves)
 
 
 def database_affinity(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Find databases used from the same client hosts in the past year, best moved together."""
-    return dependencies.database_affinity(_client_actions(spark, data_dir, as_of))
+    return dependencies.database_affinity(_client_actions(spark, data_dir, as_of, site))
 
 
 def cutover_groups(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Group the client hosts tied together by shared logins, which must be switched together."""
-    return dependencies.cutover_groups(_client_actions(spark, data_dir, as_of))
+    return dependencies.cutover_groups(_client_actions(spark, data_dir, as_of, site))
 
 
 def relocate_audit_store(
@@ -204,12 +214,13 @@ def relocate_audit_store(
     target_dir: str | None = None,
     instance_name: str = defaults.NEW_INSTANCE_NAME,
     trace_path: str = defaults.NEW_TRACE_PATH,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Move auditing to a new server and run its first cycle; return the legitimate use it found."""
     target_dir = target_dir or new_folder(spark, "store")
-    store = relocate_store(spark, data_dir, target_dir, instance_name, trace_path)
+    store = relocate_store(spark, data_dir, target_dir, instance_name, trace_path, site)
     store.collect_as_next_batch(Tables(spark, data_dir)["trace_events"])
-    return filters.legit_actions(store.summary.read(), Tables(spark, target_dir).settings())
+    return filters.legit_actions(store.summary.read(), Tables(spark, target_dir, site).settings())
 
 
 def _read_host_map(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
@@ -229,9 +240,9 @@ def _store_manifest(spark: SparkSession, data_dir: str, store_dir: str | None =
     return store_dir
 
 
-def _client_actions(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+def _client_actions(spark: SparkSession, data_dir: str, as_of: datetime, site: Site) -> DataFrame:
     """The past year's legitimate use by known hosts. Jump hosts would tie everything together."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     settings = tables.settings()
     actions = filters.recent_legit_actions(tables["stored_summary"], settings, as_of)
     return filters.exclude_ignored_hosts(actions, settings)

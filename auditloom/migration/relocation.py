@@ -2,33 +2,34 @@
 
 from pyspark.sql import SparkSession
 
-from auditloom.collection.audit import AUDIT_TABLE
 from auditloom.collection.store import AuditStore
 from auditloom.collection.summary import SUMMARY_TABLE
 from auditloom.functions.names import fold
 from auditloom.operators.joins import upsert_by_key
-from auditloom.settings import INSTANCE_NAME, TRACE_PATH
+from auditloom.settings import INSTANCE_NAME, TRACE_PATH, Site
 from auditloom.sources.copying import copy_tables
 from auditloom.sources.schemas import SCHEMAS
 from auditloom.sources.scratch import Scratch
-from auditloom.sources.tables import Tables, literal_table, replace_table, table_names
+from auditloom.sources.tables import Tables, literal_table, replace_table
 
 _SETTINGS_TABLE = "audit_settings"
 
 
 def relocate_store(
-    spark: SparkSession, source_dir: str, target_dir: str, instance_name: str, trace_path: str
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str,
+    instance_name: str,
+    trace_path: str,
+    site: Site,
 ) -> AuditStore:
-    """Copy the audit's tables, empty those it collects into, and point it at the new server.
+    """Copy summary and settings, start both collected tables empty, and name the new server.
 
     Tables at the target are replaced and the source is only read. The other settings, the ignore
     lists among them, carry over. Returns the new store, ready for its first cycle.
     """
-    names = [SUMMARY_TABLE, _SETTINGS_TABLE]
-    if AUDIT_TABLE in table_names(spark, source_dir):
-        names.append(AUDIT_TABLE)
-    copy_tables(spark, source_dir, target_dir, names, replace=True)
-    store = AuditStore(spark, target_dir)
+    copy_tables(spark, source_dir, target_dir, [SUMMARY_TABLE, _SETTINGS_TABLE], replace=True)
+    store = AuditStore(spark, target_dir, site=site)
     store.reset()
     update_settings(spark, target_dir, {INSTANCE_NAME: instance_name, TRACE_PATH: trace_path})
     return store

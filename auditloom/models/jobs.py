@@ -7,11 +7,13 @@ from dataclasses import asdict
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from auditloom import defaults
 from auditloom.collection.audit import AUDIT_TABLE, retained_events
 from auditloom.collection.events import accepted_events
 from auditloom.collection.rollup import hourly_rollup
 from auditloom.functions.handles import hex_handle
 from auditloom.models import habits, rhythms, toxicity
+from auditloom.settings import Site
 from auditloom.sources import files
 from auditloom.sources.scratch import Scratch, materialize, new_folder
 from auditloom.sources.tables import Tables
@@ -24,10 +26,12 @@ def login_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rhythms.login_activity_clusters(Tables(spark, data_dir)["stored_summary"])
 
 
-def unusual_access_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_access_scores(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Score each hour and access path of the new trace by how unusual it is for its login."""
     tables = Tables(spark, data_dir)
-    activity = hourly_rollup(accepted_events(tables["trace_events"]))
+    activity = hourly_rollup(accepted_events(tables["trace_events"], site))
     return habits.score_activity(activity, habits.learn_habits(tables["stored_summary"]))
 
 
@@ -53,13 +57,13 @@ def toxic_statement_classifier(
 
 
 def screen_new_statements(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, site: Site = defaults.SITE
 ) -> DataFrame:
     """Estimate for each audited statement without a cached plan how likely it is to turn toxic.
 
     Uses the classifier stored in ``model_dir``, or else learns one from the plan cache first.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     if model_dir:
         model = PipelineModel.load(model_dir)
     else:

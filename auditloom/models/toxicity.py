@@ -93,8 +93,8 @@ def screen_statements(
         .groupBy(*folded("database_name"), F.col("text_data").alias("query_text"))
         .agg(F.count("*").alias("event_count"), F.max("start_time").alias("last_seen"))
     )
-    new = skew_join(sent.withColumn("digest", text_digest("query_text")), cached, ["digest"], "anti")
-    return score(model, new.select(sent.columns))
+    keyed = sent.withColumn("digest", text_digest("query_text"))
+    return score(model, skew_join(keyed, cached, ["digest"], "left_anti").select(sent.columns))
 
 
 def held_out_quality(scored: DataFrame) -> Quality:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auditloom import defaults
 from auditloom.collection.audit import retained_events
 from auditloom.plans import metrics, requests, triage, workload
-from auditloom.settings import IGNORE_PROGRAM
+from auditloom.settings import IGNORE_PROGRAM, Site
 from auditloom.sources.scratch import new_folder
 from auditloom.sources.tables import Tables
 
@@ -82,9 +82,11 @@ def plan_eviction_script(
     return lines
 
 
-def toxic_plan_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxic_plan_callers(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Find the clients in the access audit that send the statements behind toxic plans."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     events = retained_events(tables)
     return triage.toxic_plan_callers(tables["query_stats"], tables["sql_text"], events)
 

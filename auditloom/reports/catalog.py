@@ -89,7 +89,8 @@ def decommission_candidates(
         .when(F.col("year_logins") == 0, "stale")
         .otherwise("active")
     )
-    users = filters.exclude_databases(catalog, filters.SYSTEM_DATABASES + filters.ADMIN_DATABASES)
+    own_databases = [*filters.SYSTEM_DATABASES, *settings.site.admin_databases]
+    users = filters.exclude_databases(catalog, own_databases)
     return _with_activity(users, usage).select(
         "database_name",
         "db_state",

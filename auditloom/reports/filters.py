@@ -15,9 +15,8 @@ from auditloom.sources.partitions import prune_periods
 
 log = logging.getLogger(__name__)
 
-# The server's own databases, and those that hold the audit and the administrators' tools.
+# The server's own databases.
 SYSTEM_DATABASES = ("master", "model", "msdb", "tempdb")
-ADMIN_DATABASES = ("audit_store", "admin_store")
 
 
 def is_client_host(settings: Settings) -> Column:
@@ -31,16 +30,14 @@ def is_client_host(settings: Settings) -> Column:
     return ~is_one_of("host_name", settings.infrastructure_hosts)
 
 
-def is_legitimate(settings: Settings, admin_databases: Iterable[str] = ADMIN_DATABASES) -> Column:
+def is_legitimate(settings: Settings) -> Column:
     """Whether a row shows real use: by a client host, of a database that is not administrative."""
-    return is_client_host(settings) & ~is_one_of("database_name", admin_databases)
+    return is_client_host(settings) & ~is_one_of("database_name", settings.site.admin_databases)
 
 
-def legit_actions(
-    summary: DataFrame, settings: Settings, admin_databases: Iterable[str] = ADMIN_DATABASES
-) -> DataFrame:
+def legit_actions(summary: DataFrame, settings: Settings) -> DataFrame:
     """The summary rows that show real use, as stored."""
-    return summary.filter(is_legitimate(settings, admin_databases))
+    return summary.filter(is_legitimate(settings))
 
 
 def exclude_databases(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -27,19 +27,25 @@ from auditloom.reports import (
     statements,
     views,
 )
+from auditloom.settings import Site
 from auditloom.sources.schemas import SUMMARY_KEY
 from auditloom.sources.tables import Tables
 
 
 def access_report(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF, pattern: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    pattern: str = "",
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Report who used each database in the past year, from where, when last and how heavily.
 
     Infrastructure traffic and ignored names are left out. ``pattern`` limits the report to the
     databases that match it; empty means all.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     return access.access_report(tables["stored_summary"], tables.settings(), as_of, pattern)
 
 
@@ -49,9 +55,10 @@ def access_report_by_pattern(
     *,
     as_of: datetime = defaults.AS_OF,
     pattern: str = defaults.DATABASE_PATTERN,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Run the access report for one family of databases."""
-    return access_report(spark, data_dir, as_of=as_of, pattern=pattern)
+    return access_report(spark, data_dir, as_of=as_of, pattern=pattern, site=site)
 
 
 def ignore_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,30 +68,39 @@ def ignore_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ignore_rule_candidates(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF, min_databases: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    min_databases: int = 5,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Find reported clients that sweep many databases, and so may deserve an ignore rule."""
-    report = access_report(spark, data_dir, as_of=as_of)
+    report = access_report(spark, data_dir, as_of=as_of, site=site)
     return ignore_rules.ignore_rule_candidates(report, min_databases)
 
 
-def legit_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def legit_actions(spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE) -> DataFrame:
     """Give the hourly summary without administrative databases and infrastructure traffic."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     actions = filters.legit_actions(tables["stored_summary"], tables.settings())
     return actions.select(*SUMMARY_KEY, "hits")
 
 
-def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_summary(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Count calls per hour and client from all audited events, without infrastructure hosts."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     return access.transaction_summary(retained_events(tables), tables.settings())
 
 
-def transaction_summary_all_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_summary_all_hosts(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Count calls per hour and client in the older mode: the newest batch only, from every host."""
     latest = select_batch(Tables(spark, data_dir)["trace_events"])
-    return access.transaction_summary(accepted_events(latest))
+    return access.transaction_summary(accepted_events(latest, site))
 
 
 def sql_report_views(
@@ -94,15 +110,18 @@ def sql_report_views(
     database: str = defaults.DATABASE,
     start: datetime = defaults.TREND_START,
     end: datetime = defaults.TREND_END,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Register the standing reports in Spark SQL, and size each of them up through SQL."""
-    views.register_sql(Tables(spark, data_dir))
+    views.register_sql(Tables(spark, data_dir, site))
     return views.report_overview(spark, database, start, end)
 
 
-def run_sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
+def run_sql(
+    spark: SparkSession, data_dir: str, *, statement: str, site: Site = defaults.SITE
+) -> DataFrame:
     """Run a Spark SQL statement over the standing reports, the summary and the catalog."""
-    views.register_sql(Tables(spark, data_dir))
+    views.register_sql(Tables(spark, data_dir, site))
     return spark.sql(statement)
 
 
@@ -114,10 +133,14 @@ def database_activity(
 
 
 def database_legit_activity(
-    spark: SparkSession, data_dir: str, *, database: str = defaults.DATABASE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str = defaults.DATABASE,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """List the legitimate hourly summary rows of one database, newest first."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     return drilldown.database_legit_activity(tables["stored_summary"], tables.settings(), database)
 
 
@@ -127,9 +150,10 @@ def database_recent_users(
     *,
     database: str = defaults.DATABASE,
     as_of: datetime = defaults.AS_OF,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """List the hosts and logins that used one database in the past year, most recent first."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     summary = tables["stored_summary"]
     return drilldown.database_recent_users(summary, tables.settings(), database, as_of)
 
@@ -168,10 +192,14 @@ def all_database_trends(
 
 
 def decommission_candidates(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Grade every user database by its use, to decide what to retire before a migration."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     summary = tables["stored_summary"]
     return catalog.decommission_candidates(tables["db_catalog"], summary, tables.settings(), as_of)
 
@@ -183,10 +211,15 @@ def uncatalogued_databases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_database_users(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    count: int = 5,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Name the logins that used each database most in the past year, as its contacts."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     actions = filters.recent_legit_actions(tables["stored_summary"], tables.settings(), as_of)
     return audience.top_database_users(actions, count)
 
@@ -196,21 +229,30 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.approx_distinct_clients(Tables(spark, data_dir)["stored_summary"])
 
 
-def approx_rolling_logins(spark: SparkSession, data_dir: str, *, days: int = 30) -> DataFrame:
+def approx_rolling_logins(
+    spark: SparkSession, data_dir: str, *, days: int = 30, site: Site = defaults.SITE
+) -> DataFrame:
     """Estimate each database's active logins over the trailing days, to see its audience change."""
-    return audience.approx_rolling_logins(legit_actions(spark, data_dir), days)
+    return audience.approx_rolling_logins(legit_actions(spark, data_dir, site=site), days)
 
 
-def monthly_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_usage_totals(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Total legitimate use by month, database and application, with subtotals and a grand total."""
-    return capacity.monthly_usage_totals(legit_actions(spark, data_dir))
+    return capacity.monthly_usage_totals(legit_actions(spark, data_dir, site=site))
 
 
 def maintenance_windows(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.AS_OF, hours: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    hours: int = 4,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Find each database's quietest hours of the week, in which to schedule work on it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     actions = filters.recent_legit_actions(tables["stored_summary"], tables.settings(), as_of)
     return capacity.maintenance_windows(actions, hours)
 
@@ -234,25 +276,33 @@ def database_growth_forecast(
     return capacity.database_growth_forecast(summary, year, days_ahead)
 
 
-def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def connection_sessions(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Rebuild client connections from the events, so that use can be counted in sessions."""
-    return connections.connection_sessions(accepted_events(Tables(spark, data_dir)["trace_events"]))
+    accepted = accepted_events(Tables(spark, data_dir)["trace_events"], site)
+    return connections.connection_sessions(accepted)
 
 
-def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrency(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Find the most connections active at once on each database, for sizing its new server."""
-    return connections.peak_concurrency(accepted_events(Tables(spark, data_dir)["trace_events"]))
+    accepted = accepted_events(Tables(spark, data_dir)["trace_events"], site)
+    return connections.peak_concurrency(accepted)
 
 
-def shared_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_logins(spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE) -> DataFrame:
     """Find logins used from several hosts within one hour, a sign of shared credentials."""
-    return logins.shared_logins(legit_actions(spark, data_dir))
+    return logins.shared_logins(legit_actions(spark, data_dir, site=site))
 
 
-def new_access_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_access_paths(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Find the access paths in the new trace that the summary has never seen."""
     tables = Tables(spark, data_dir)
-    events = accepted_events(tables["trace_events"])
+    events = accepted_events(tables["trace_events"], site)
     return paths.new_access_paths(events, tables["stored_summary"])
 
 
@@ -263,15 +313,16 @@ def lapsed_access_paths(
     as_of: datetime = defaults.AS_OF,
     min_days: int = 5,
     factor: int = 2,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Find regular clients that have gone silent, as those do that a migration has cut off.
 
     Looks at all legitimate use ever, in the summary and in any trace not yet summarized.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     hours = fold_summary(tables["stored_summary"])
     if "trace_events" in tables:
-        hours = hours.unionByName(keyed_hits(accepted_events(tables["trace_events"])))
+        hours = hours.unionByName(keyed_hits(accepted_events(tables["trace_events"], site)))
     actions = filters.legit_actions(hours, tables.settings())
     return paths.lapsed_access_paths(actions, as_of, min_days, factor)
 
@@ -284,25 +335,29 @@ def dormant_logins(
     return logins.dormant_logins(tables["host_principals"], tables["stored_summary"], as_of)
 
 
-def disabled_login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def disabled_login_activity(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Find audited activity by logins that the account inventory records as disabled."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     return logins.disabled_login_activity(tables["host_principals"], retained_events(tables))
 
 
-def object_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def object_usage(spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE) -> DataFrame:
     """Show which tables of each database are still used, and by how many logins."""
-    return statements.object_usage(retained_events(Tables(spark, data_dir)))
+    return statements.object_usage(retained_events(Tables(spark, data_dir, site)))
 
 
-def statement_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_shapes(
+    spark: SparkSession, data_dir: str, *, site: Site = defaults.SITE
+) -> DataFrame:
     """Group statements that differ only in literals, exposing those that flood the plan cache."""
-    return statements.statement_shapes(retained_events(Tables(spark, data_dir)))
+    return statements.statement_shapes(retained_events(Tables(spark, data_dir, site)))
 
 
 def approx_frequent_statements(
-    spark: SparkSession, data_dir: str, *, min_share: float = 0.001
+    spark: SparkSession, data_dir: str, *, min_share: float = 0.001, site: Site = defaults.SITE
 ) -> DataFrame:
     """Find the statements that dominate the trace, with approximate counts."""
-    events = retained_events(Tables(spark, data_dir))
+    events = retained_events(Tables(spark, data_dir, site))
     return statements.approx_frequent_statements(events, min_share)

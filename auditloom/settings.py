@@ -1,5 +1,6 @@
 """The audit's parameters and ignore lists."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,23 +19,34 @@ IGNORE_PROGRAM = "IgnoreProgram"
 MAX_SETTINGS = 10_000
 
 
+@dataclass(frozen=True)
+class Site:
+    """The names under which the audit itself shows up at a site."""
+
+    # The application under which the tracer's own accesses are recorded.
+    tracer: str = "Tracer"
+    # The databases that hold the audit and the administrators' tools.
+    admin_databases: Sequence[str] = ("Audit_Store", "Admin_Store")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Pairs of setting name and value, as written. A name may have several values.
 
     Settings are configuration kept by hand, so they do not grow with the audit. Holding them in
-    memory lets every rule become a literal predicate in the scan, with no join on the large tables.
+    memory lets each list become one literal predicate in the scan, with no join on large tables.
     """
 
     pairs: tuple[tuple[str, str], ...]
+    site: Site = Site()
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Settings":
+    def from_table(cls, table: DataFrame, site: Site = Site()) -> "Settings":
         """Load ``param_name, param_value`` rows, refusing a table too large to be configuration."""
         rows = table.select("param_name", "param_value").take(MAX_SETTINGS + 1)
         if len(rows) > MAX_SETTINGS:
             raise ValueError(f"The settings table holds more than {MAX_SETTINGS} rows.")
-        return cls(tuple(sorted({tuple(row) for row in rows if None not in tuple(row)})))
+        return cls(tuple(sorted({tuple(row) for row in rows if None not in tuple(row)})), site)
 
     def values(self, name: str) -> list[str]:
         """All values of a setting in ascending order. The name is compared folded."""

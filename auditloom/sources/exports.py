@@ -6,6 +6,7 @@ In the two text formats, binary values are ``0x`` followed by hexadecimal digits
 import logging
 import re
 import uuid
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -77,13 +78,32 @@ def read_export(
     return conform(reader.schema(SCHEMAS[table].replace(" binary", " string")).load(path), table)
 
 
+def list_exports(spark: SparkSession, folder: str, file_format: str) -> frozenset[str]:
+    """The files of one format below a folder. Any other visible file is reported."""
+    paths = {files.join(folder, name) for name in files.visible_files(spark, folder)}
+    endings = tuple(_endings(file_format))
+    found = frozenset(path for path in paths if path.lower().endswith(endings))
+    for stray in sorted(paths - found):
+        log.warning("%s is no %s file and is not read.", stray, file_format)
+    return found
+
+
+def read_unnumbered_trace(
+    spark: SparkSession, paths: Iterable[str], file_format: str, crlf: bool = False
+) -> DataFrame:
+    """Trace files as a tracer writes them, without ``batch_id``. A malformed record fails."""
+    reader = spark.read.schema(SCHEMAS["trace_events"].replace("batch_id bigint, ", ""))
+    options = _read_options(file_format, crlf)
+    return reader.load(list(map(files.escaped, paths)), file_format, mode="FAILFAST", **options)
+
+
 def load_trace_exports(
     spark: SparkSession, export_dir: str, store_dir: str, crlf: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Parse every export below a folder, whatever its format; return events and unreadable records.
 
-    The format is told by the file's last extension before that of any compression, in any case.
-    The files are parsed once, into a table of ``store_dir`` that also keeps the text and the file of
+    The format is told by the file's last extension before that of any compression, in any case. The
+    files are parsed once, into a table of ``store_dir`` that also keeps the text and the file of
     each record that could not be read. A visible file of no known format, such as a backup or an
     unfinished upload, is not opened and counts as one such record.
     """

@@ -1,6 +1,7 @@
 """Small file operations on whichever file system a path names: local, HDFS or an object store."""
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -44,6 +45,22 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator
             yield status.getPath().getName()
 
 
+def visible_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files below a folder, relative to it, less those that readers take for hidden."""
+    system, location = locate(spark, folder)
+    for status in system.listStatus(location, _hadoop_class(spark, "GlobFilter")("[!_.]*")):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            yield from (join(name, inner) for inner in visible_files(spark, join(folder, name)))
+        else:
+            yield name
+
+
+def escaped(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, location = locate(spark, path)
@@ -75,7 +92,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
     """Raise if writing ``target`` could touch ``source``: they are equal or one holds the other."""
-    first, second = sorted(_canonical(spark, path) for path in (source, target))
+    first, second = sorted(canonical(spark, path) for path in (source, target))
     if second.startswith(first):
         raise ValueError(f"The target {target} must lie apart from the source {source}.")
 
@@ -85,7 +102,8 @@ def _hadoop_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, f"org.apache.hadoop.fs.{name}")
 
 
-def _canonical(spark: SparkSession, path: str) -> str:
+def canonical(spark: SparkSession, path: str) -> str:
+    """One spelling for the paths of a folder, with a slash at the end."""
     system, location = locate(spark, path)
     uri = system.makeQualified(location).toUri()
     resolved = os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else uri.getPath()

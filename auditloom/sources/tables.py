@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.settings import Settings
+from auditloom.settings import Settings, Site
 from auditloom.sources import files
 from auditloom.sources.schemas import SCHEMAS
 
@@ -62,6 +62,7 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    site: Site = Site()
 
     def __contains__(self, name: str) -> bool:
         return files.exists(self.spark, table_path(self.folder, name))
@@ -71,4 +72,4 @@ class Tables:
 
     def settings(self) -> Settings:
         """The folder's parameters and ignore lists."""
-        return Settings.from_table(self["audit_settings"])
+        return Settings.from_table(self["audit_settings"], self.site)

@@ -9,6 +9,7 @@ from auditloom.collection.summary import SummaryTable
 from auditloom.functions.names import fold, folded, or_blank
 from auditloom.functions.times import day_of
 from auditloom.operators.sessions import SESSION_GAP, activity_spans, merge_spans
+from auditloom.settings import Site
 from auditloom.sources.schemas import PATH, PATH_SCHEMA, SUMMARY_KEY
 from auditloom.sources.scratch import Scratch
 from auditloom.sources.stored import DatedTable, RegisterTable
@@ -30,13 +31,13 @@ class LastAccess(CycleJob):
         "total_hits bigint, peak_hourly_hits bigint"
     )
 
-    def __init__(self, spark: SparkSession, store_dir: str):
-        super().__init__(spark, store_dir)
+    def __init__(self, spark: SparkSession, store_dir: str, site: Site = Site()):
+        super().__init__(spark, store_dir, site)
         self._hours = SummaryTable(spark, self.folder)
         self._paths = RegisterTable(spark, self.folder, "access_paths", self._SCHEMA, _per_path)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return keyed_hits(accepted_events(arrivals))
+        return keyed_hits(accepted_events(arrivals, self.site))
 
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
         with Scratch(self.spark) as scratch:
@@ -70,8 +71,8 @@ class LoginSessions(CycleJob):
         "session_end timestamp_ntz, event_count bigint"
     )
 
-    def __init__(self, spark: SparkSession, store_dir: str):
-        super().__init__(spark, store_dir)
+    def __init__(self, spark: SparkSession, store_dir: str, site: Site = Site()):
+        super().__init__(spark, store_dir, site)
         self._pieces = DatedTable(
             spark,
             self.folder,
@@ -85,7 +86,8 @@ class LoginSessions(CycleJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         login = or_blank(fold("login_name")).alias("login_name")
-        return accepted_events(arrivals).select(*folded("host_name"), login, "start_time")
+        events = accepted_events(arrivals, self.site)
+        return events.select(*folded("host_name"), login, "start_time")
 
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
         self._pieces.merge(activity_spans(rows, _CLIENT, SESSION_GAP), [cycle_id])

@@ -12,7 +12,7 @@ from auditloom.functions.names import folded, is_one_of
 from auditloom.operators.joins import broadcast_if_few, skew_join
 from auditloom.plans.metrics import toxic_only
 from auditloom.plans.triage import exclude_diagnostics
-from auditloom.reports.filters import ADMIN_DATABASES, exclude_databases, past_year
+from auditloom.reports.filters import exclude_databases, past_year
 from auditloom.settings import Settings
 from auditloom.sources.scratch import materialize
 from auditloom.sources.stored import RegisterTable
@@ -40,7 +40,7 @@ class IdleDatabaseAlerts(AppendJob):
         settings: Settings,
         as_of: datetime,
     ):
-        super().__init__(spark, store_dir)
+        super().__init__(spark, store_dir, settings.site)
         # A missing host setting must not silence the alerts, as it does the reports.
         self._is_client = ~is_one_of("host_name", settings.infrastructure_hosts)
         used = past_year(summary, as_of).filter(self._is_client).select(*folded("database_name"))
@@ -48,7 +48,7 @@ class IdleDatabaseAlerts(AppendJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         accesses = (
-            accepted_events(arrivals)
+            accepted_events(arrivals, self.site)
             .filter(self._is_client)
             .select(
                 "source_seq",
@@ -57,7 +57,7 @@ class IdleDatabaseAlerts(AppendJob):
                 "start_time",
             )
         )
-        alerts = exclude_databases(accesses, ADMIN_DATABASES).join(
+        alerts = exclude_databases(accesses, self.site.admin_databases).join(
             self._databases_in_use, "database_name", "left_anti"
         )
         return alerts.select(accesses.columns)

@@ -7,6 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from auditloom.settings import Site
 from auditloom.sources import files
 from auditloom.sources.exports import read_export
 from auditloom.sources.tables import table_path
@@ -39,8 +40,9 @@ class StreamJob(ABC):
     name: ClassVar[str]
     source_table: ClassVar[str] = "trace_events"
 
-    def __init__(self, spark: SparkSession, store_dir: str):
+    def __init__(self, spark: SparkSession, store_dir: str, site: Site = Site()):
         self.spark = spark
+        self.site = site
         self.folder = files.join(store_dir, self.name)
 
     def start(self, intake: Intake) -> StreamingQuery:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auditloom.collection.audit import AUDIT_TABLE, EVENT_COLUMNS, EVENT_SCHEMA
 from auditloom.collection.events import audit_rows
 from auditloom.collection.summary import SummaryTable
+from auditloom.settings import Site
 from auditloom.sources.partitions import by_number
 from auditloom.sources.stored import StoredTable
 from auditloom.streaming.base import CycleJob
@@ -18,13 +19,13 @@ class Ingest(CycleJob):
 
     name = "ingest"
 
-    def __init__(self, spark: SparkSession, store_dir: str):
-        super().__init__(spark, store_dir)
+    def __init__(self, spark: SparkSession, store_dir: str, site: Site = Site()):
+        super().__init__(spark, store_dir, site)
         schema = f"source_seq bigint, batch_id bigint, cycle_id bigint, {EVENT_SCHEMA}"
         self.audit = StoredTable(spark, self.folder, AUDIT_TABLE, schema, by_number("cycle_id"))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return audit_rows(arrivals).select("source_seq", "batch_id", *EVENT_COLUMNS)
+        return audit_rows(arrivals, self.site).select("source_seq", "batch_id", *EVENT_COLUMNS)
 
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:
         self.audit.replace_partition(cycle_id, rows)
@@ -38,8 +39,8 @@ class RunningSummary(Ingest):
 
     name = "summary"
 
-    def __init__(self, spark: SparkSession, store_dir: str, opening_dir: str | None = None):
-        super().__init__(spark, store_dir)
+    def __init__(self, spark: SparkSession, store_dir: str, site: Site, opening_dir: str | None):
+        super().__init__(spark, store_dir, site)
         self.summary = SummaryTable(spark, self.folder, opening_dir)
 
     def run_cycle(self, rows: DataFrame, cycle_id: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from auditloom.collection.events import accepted_events
 from auditloom.collection.rollup import sum_hits, summary_name
 from auditloom.functions.times import as_instant, as_wall_clock
+from auditloom.settings import Site
 from auditloom.sources.schemas import SCHEMAS
 from auditloom.sources.stored import DatedTable
 from auditloom.streaming.base import AppendJob, CycleJob, Intake
@@ -29,14 +30,15 @@ class HourlyCounts(CycleJob):
 
     name = "hourly_counts"
 
-    def __init__(self, spark: SparkSession, store_dir: str):
-        super().__init__(spark, store_dir)
+    def __init__(self, spark: SparkSession, store_dir: str, site: Site = Site()):
+        super().__init__(spark, store_dir, site)
         self._counts = DatedTable(
             spark, self.folder, self.name, _SCHEMA, sum_hits, time="window_start", order=_NAMES
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        hours = accepted_events(arrivals).select(F.window("start_time", "1 hour"), *_names())
+        events = accepted_events(arrivals, self.site)
+        hours = events.select(F.window("start_time", "1 hour"), *_names())
         return hours.select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
@@ -66,12 +68,12 @@ class ClosedHourCounts(AppendJob):
     name = "closed_hour_counts"
     schema = f"{_SCHEMA}, event struct<{SCHEMAS['trace_events']}>, kind string"
 
-    def __init__(self, spark: SparkSession, store_dir: str, lateness: str = "2 hours"):
-        super().__init__(spark, store_dir)
+    def __init__(self, spark: SparkSession, store_dir: str, site: Site, lateness: str = "2 hours"):
+        super().__init__(spark, store_dir, site)
         self._lateness = lateness
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        events = accepted_events(arrivals)
+        events = accepted_events(arrivals, self.site)
         # A whole day, since the audited server's zone is not known.
         is_plausible = F.col("start_time") <= F.localtimestamp() + F.lit(timedelta(days=1))
         counts = (

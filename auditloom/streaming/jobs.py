@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from auditloom import defaults
+from auditloom.settings import Site
 from auditloom.sources.scratch import new_folder
 from auditloom.sources.tables import Tables, table_path
 from auditloom.streaming.activity import LastAccess, LoginSessions
@@ -23,25 +24,40 @@ _DRAIN = Intake()
 
 
 def stream_ingest(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, intake: Intake = _DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    intake: Intake = _DRAIN,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Append the accepted events of arriving trace files to the audit table, exactly once."""
-    return _run(Ingest(spark, _store(spark, store_dir)), data_dir, intake)
+    return _run(Ingest(spark, _store(spark, store_dir), site), data_dir, intake)
 
 
 def stream_summary(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, intake: Intake = _DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    intake: Intake = _DRAIN,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Import arriving trace files and keep the hourly summary current, however late events are."""
-    job = RunningSummary(spark, _store(spark, store_dir), opening_dir=data_dir)
+    job = RunningSummary(spark, _store(spark, store_dir), site, opening_dir=data_dir)
     return _run(job, data_dir, intake)
 
 
 def stream_hourly_counts(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, intake: Intake = _DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    intake: Intake = _DRAIN,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Keep live counts of accesses per hour, database and application, dropping no late event."""
-    return _run(HourlyCounts(spark, _store(spark, store_dir)), data_dir, intake)
+    return _run(HourlyCounts(spark, _store(spark, store_dir), site), data_dir, intake)
 
 
 def stream_closed_hour_counts(
@@ -51,28 +67,39 @@ def stream_closed_hour_counts(
     lateness: str = "2 hours",
     store_dir: str | None = None,
     intake: Intake = _DRAIN,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Emit each hour's access counts once, when it closes, and drop events that come after that."""
-    return _run(ClosedHourCounts(spark, _store(spark, store_dir), lateness), data_dir, intake)
+    return _run(ClosedHourCounts(spark, _store(spark, store_dir), site, lateness), data_dir, intake)
 
 
 def future_dated_events(spark: SparkSession, store_dir: str) -> DataFrame:
     """List the events that the stream of closed hours set aside for being dated in the future."""
-    return ClosedHourCounts(spark, store_dir).future_events()
+    return ClosedHourCounts(spark, store_dir, defaults.SITE).future_events()
 
 
 def stream_last_access(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, intake: Intake = _DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    intake: Intake = _DRAIN,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Keep each access path's first and last hour, busiest hour and total hits current."""
-    return _run(LastAccess(spark, _store(spark, store_dir)), data_dir, intake)
+    return _run(LastAccess(spark, _store(spark, store_dir), site), data_dir, intake)
 
 
 def stream_login_sessions(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, intake: Intake = _DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    intake: Intake = _DRAIN,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Track each login's spells of activity per host, joining those that late events bridge."""
-    return _run(LoginSessions(spark, _store(spark, store_dir)), data_dir, intake)
+    return _run(LoginSessions(spark, _store(spark, store_dir), site), data_dir, intake)
 
 
 def stream_idle_database_alerts(
@@ -82,9 +109,10 @@ def stream_idle_database_alerts(
     as_of: datetime = defaults.AS_OF,
     store_dir: str | None = None,
     intake: Intake = _DRAIN,
+    site: Site = defaults.SITE,
 ) -> DataFrame:
     """Raise an alert whenever a client touches a database that has been idle for a year."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, site)
     summary, settings = tables["stored_summary"], tables.settings()
     job = IdleDatabaseAlerts(spark, _store(spark, store_dir), summary, settings, as_of)
     return _run(job, data_dir, intake)

@@ -72,6 +72,26 @@ def test_a_site_file_sets_defaults_that_options_override(data_dir, tmp_path, cap
     assert "G:" in capsys.readouterr().out
 
 
+def test_a_site_file_names_the_tracer_and_the_administrative_databases(tmp_path, capsys):
+    site = tmp_path / "site.toml"
+    site.write_text('tracer = "Probe"\nadmin_databases = ["Toolbox"]\n')
+    data_dir = write_tables(
+        tmp_path / "data",
+        audit_settings=INFRASTRUCTURE,
+        stored_summary=[hour(database_name=name) for name in ("toolbox", "audit_store")],
+        trace_events=[event(application_name=name) for name in ("probe", "tracer")],
+    )
+    for job, expected, absent in [
+        ("access_report", "audit_store", "toolbox"),
+        ("transaction_summary", "tracer", "probe"),
+        ("hourly_collection_cycle", "tracer", "probe"),
+        ("stream_hourly_counts", "tracer", "probe"),
+    ]:
+        cli.main([job, data_dir, "--site", str(site)])
+        shown = capsys.readouterr().out
+        assert expected in shown and absent not in shown
+
+
 def test_a_misspelled_site_setting_is_refused(tmp_path, capsys):
     site = tmp_path / "site.toml"
     site.write_text('as_off = "now"')

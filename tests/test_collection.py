@@ -15,11 +15,12 @@ from auditloom.collection.events import accepted_events
 from auditloom.collection.register import LastAccessRegister
 from auditloom.collection.store import AuditStore
 from auditloom.collection.summary import SummaryTable
+from auditloom.settings import TRACE_PATH, Site
 from auditloom.sources import stored
 from auditloom.sources.exports import write_export
 from auditloom.sources.journal import Journal
 from auditloom.sources.stored import DatedTable
-from tests.builders import arrow_table, at, event, frame, hour, write_tables
+from tests.builders import INFRASTRUCTURE, arrow_table, at, event, frame, hour, write_tables
 from tests.compare import assert_rows, physical_plan, rows_of
 from tests.failures import stopped_at
 
@@ -319,3 +320,75 @@ def test_a_register_merge_writes_only_its_changes_until_the_layers_are_joined(
         register.merge(one_key, [batch_id])
         assert_rows(register.read(), [("a", 9 + batch_id), ("b", 20)])
     assert {path.parent.name for path in data_files(tmp_path)} == {"layer=0"}
+
+
+def test_a_further_file_of_an_imported_batch_is_reported(spark, tmp_path, caplog):
+    audit = AuditTable(spark, tmp_path)
+    assert [audit.append(trace(spark, FIRST[:1])) for _ in range(2)] == [1, 0]
+    assert "other rows" not in caplog.text
+    assert [audit.append(trace(spark, rows)) for rows in (FIRST[1:2], FIRST + SECOND)] == [0, 3]
+    assert caplog.text.count("Batches [1] were imported with other rows") == 2
+
+
+def test_a_stopped_backfill_resumes_at_its_next_run_of_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("auditloom.collection.audit.RUN_ROWS", 2)
+    batches = [1, 2, 3, 3, 3, 4, 5]
+    backlog = trace(spark, [event(batch_id=batch) for batch in batches])
+    with stopped_at(Journal, "write", 2):
+        AuditTable(spark, tmp_path).append(backlog)
+    first_run = data_files(tmp_path / "audit_events.parquet" / "first_id=1")
+
+    audit = AuditTable(spark, tmp_path)
+    assert audit.append(backlog) == 5
+    assert_rows(audit.read().select("id", "batch_id"), enumerate(batches, start=1))
+    assert {path.parent.name[-1] for path in data_files(tmp_path) - first_run} == {"3", "6"}
+
+
+@pytest.mark.parametrize("note", [1, 2, 3])
+def test_expiry_survives_a_stop_and_spares_ids_summary_and_unsummarized_rows(spark, tmp_path, note):
+    store, cutoff = AuditStore(spark, tmp_path), at("11:00")
+    unsummarized = [event("09:00", batch_id=3)]
+    for batch in (FIRST, SECOND):
+        store.collect(trace(spark, batch))
+    store.audit.append(trace(spark, unsummarized))
+    with stopped_at(Journal, "write", note):
+        store.expire(cutoff)
+
+    days = jobs.expire_store(spark, tmp_path, cutoff=cutoff)
+    assert_rows(days, [(at("1900-01-01").date(), 1, 0, 1), (cutoff.date(), 4, 2, 5)])
+    before = set(tmp_path.rglob("*"))
+    assert store.expire(cutoff) == 0 and set(tmp_path.rglob("*")) == before
+
+    assert store.collect(trace(spark, [*FIRST, *SECOND, *unsummarized, event(batch_id=4)])) == 1
+    assert_rows(store.audit.read().select("id", "batch_id"), [(3, 1), (7, 3), (8, 4)])
+    balance = store.daily_balance(frame(spark, "stored_summary", []))
+    assert balance.filter("audit_rows != summary_hits").isEmpty()
+
+
+def test_a_site_numbers_its_own_batches_and_imports_each_file_once(spark, tmp_path, caplog):
+    inbox, site = tmp_path / "in box[1]", Site(tracer="Probe", admin_databases=["Ours"])
+    inbox.mkdir()
+    settings = [*INFRASTRUCTURE, (TRACE_PATH, str(inbox))]
+    store_dir = write_tables(tmp_path / "store", audit_settings=settings)
+
+    def deliver(*events):
+        write_export(trace(spark, events).drop("batch_id"), str(inbox / "day"), "csv")
+
+    def cycle():
+        return jobs.site_collection_cycle(spark, store_dir, file_format="csv", site=site).first()
+
+    deliver()
+    assert cycle() == (0, 0)
+    deliver(event(application_name="Tracer"), event(application_name="PROBE"))
+    (inbox / "unfinished.csv.tmp").write_text("source_seq")
+    assert [cycle(), cycle()] == [(1, 1), (1, 0)] and "unfinished.csv.tmp" in caplog.text
+
+    deliver(event("11:00", database_name="ours"), event(database_name="Audit_Store"))
+    for point in [(Journal, "write"), (SummaryTable, "add")]:
+        with stopped_at(*point):
+            cycle()
+    assert cycle() == (2, 0)
+    assert_rows(
+        jobs.collected_batches(spark, store_dir, site=site),
+        [(1, at("10:00"), 1, 1, 1, 2), (2, at("10:00"), 1, 2, 2, 2), (2, at("11:00"), 1, 3, 3, 0)],
+    )

@@ -51,13 +51,14 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and write its result to a new folder or show its first rows."""
-    options = _parse(argv)
+    jobs = jobs or all_jobs()
+    options = _parse(argv, jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("auditloom").setLevel(logging.INFO)
 
-    job = all_jobs()[options.job]
+    job = jobs[options.job]
     spark = build_session(f"auditloom {options.job}")
     result = job(spark, options.folder, **_keyword_arguments(job, vars(options)))
     if options.output:
@@ -66,14 +67,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=60)
 
 
-def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
+def _parse(argv: Sequence[str] | None, jobs: Mapping[str, Job]) -> argparse.Namespace:
     common = argparse.ArgumentParser(prog="auditloom", add_help=False, allow_abbrev=False)
     common.add_argument("--site", help="a TOML file with this site's defaults for any options")
     common.add_argument("--output", help="a new folder for the whole result")
     common.add_argument("--output-format", choices=FORMATS, default="parquet")
     common.add_argument("--show", type=int, default=20, help="rows to show without --output")
 
-    jobs, site = all_jobs(), _read_site(common.parse_known_args(argv)[0].site)
+    site = _read_site(common.parse_known_args(argv)[0].site)
     known = {option.name for job in jobs.values() for option in _options(job)}
     if unknown := sorted(site.keys() - known):
         common.error(f"the site file sets {', '.join(unknown)}, which no job takes")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.llm import suffix_array
-from auditloom.llm.frames import KeyedRows, Workspace, keep, let, union, unused_name
+from auditloom.llm.frames import KeyedRows, Workspace, hashed, keep, let, union, unused_name
 from auditloom.llm.text import SPANS, gaps_between, merge_spans, span
 from auditloom.operators.joins import skew_join, spread
 
@@ -146,7 +146,7 @@ def _shared_segments(texts: DataFrame, depth: int, anchor_bytes: int, work: Work
         )
 
     fetched = let(F.col("text"), lambda text: F.transform("parts", lambda part: fetch(text, part)))
-    with_bytes = texts.join(wanted, ["row", "base"]).select("row", F.inline(fetched))
+    with_bytes = texts.join(hashed(wanted), ["row", "base"]).select("row", F.inline(fetched))
     return work.table(with_bytes, superseding=segments)
 
 

@@ -65,11 +65,16 @@ class KeyedRows:
 
     def attach(self, findings: DataFrame, how: str = "left") -> DataFrame:
         """The table joined to findings by ``row``. They replace columns of the same names."""
-        findings = findings.withColumnRenamed("row", self._key)
+        findings = hashed(findings.withColumnRenamed("row", self._key))
         replaced = (name for name in findings.columns if name != self._key)
         return self._rows.drop(*replaced).join(findings, self._key, how).drop(self._key)
 
 
+def hashed(narrow: DataFrame) -> DataFrame:
+    """Make the narrow side of a join with texts a hash table, so that the texts are not sorted."""
+    return narrow.hint("shuffle_hash")
+
+
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A column name that the frame does not have."""
     taken, name = {column.lower() for column in frame.columns}, f"_{stem}"

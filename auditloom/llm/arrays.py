@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# A task works on about this much text at a time.
-BLOCK_BYTES = 4 << 20
+# A task works on about this much text at a time, or on more if it pays for each distinct word.
+BLOCK_BYTES, VOCABULARY_BLOCK_BYTES = 1 << 20, 6 << 20
 # A ranked hash keeps its upper half and carries its position in the lower half.
 RANK_BITS = np.uint64(0xFFFFFFFF00000000)
 
@@ -52,12 +52,16 @@ def with_word_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield block.drop_columns("text").append_column("words", codes)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks with about ``BLOCK_BYTES`` in one column. No value is cut."""
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], text: str = "text", block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks with about so many bytes in one column. No value is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[text]).to_numpy()
-        for first, last in pairwise(run_offsets(offsets_of(sizes)[:-1] // BLOCK_BYTES)):
+        for first, last in pairwise(run_offsets(offsets_of(sizes)[:-1] // block_bytes)):
             yield batch.slice(first, last - first)
+    # The worker lives on, idle, while later stages need the executor's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

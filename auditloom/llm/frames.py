@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side: row keys, work tables and key counts."""
 
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,24 +12,25 @@ from auditloom.operators.joins import skew_join
 from auditloom.operators.ordering import sort_evenly
 from auditloom.sources.scratch import Scratch
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Spark would keep shuffle files until the next garbage collection, so that an operator of
+    # several steps needed disk for all of its shuffles at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python lie outside the heap, in several copies.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 class Workspace(Scratch):
-    """Scratch tables whose shuffle files are released as soon as the table is written.
-
-    Spark would keep them until the next garbage collection, so that an operator of several steps
-    needed disk for all of its shuffles at once.
-    """
+    """Scratch tables, written under settings that bound the disk and memory of steps over texts."""
 
     def table(self, frame: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
         settings = frame.sparkSession.conf
-        before = settings.get(_DROP_SHUFFLE_FILES)
-        settings.set(_DROP_SHUFFLE_FILES, "true")
-        try:
+        with ExitStack() as restore:
+            for name, value in _STEP_SETTINGS.items():
+                restore.callback(settings.set, name, settings.get(name))
+                settings.set(name, value)
             return super().table(frame, superseding)
-        finally:
-            settings.set(_DROP_SHUFFLE_FILES, before)
 
 
 def keep(frame: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from auditloom.llm import arrays, chaining
 from auditloom.llm.chaining import PassageSearch
-from auditloom.llm.frames import KeyedRows, Workspace, keep, with_repeated_keys
+from auditloom.llm.frames import KeyedRows, Workspace, hashed, keep, with_repeated_keys
 from auditloom.llm.text import gaps_between, merge_spans, select_words, word_count
 from auditloom.operators.joins import skew_join, spread
 
@@ -51,7 +51,7 @@ def _find_passages(rows: KeyedRows, search: PassageSearch) -> DataFrame:
         chains = work.table(in_order.mapInArrow(search.chains, chaining.CHAINS), superseding=shared)
 
         involved = chains.select(F.explode(F.array("row", "source_row")).alias("row")).distinct()
-        words = work.table(words.join(involved, "row", "left_semi"))
+        words = work.table(words.join(hashed(involved), "row", "left_semi"))
         with_words = _with_words(chains, words, search)
         return keep(with_words.mapInArrow(search.passages, chaining.PASSAGES))
 

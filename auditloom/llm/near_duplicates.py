@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from auditloom.llm import arrays, order_minhash
-from auditloom.llm.frames import KeyedRows, Workspace, keep, with_repeated_keys
+from auditloom.llm.frames import KeyedRows, Workspace, hashed, keep, with_repeated_keys
 from auditloom.llm.order_minhash import OrderMinHash
 from auditloom.operators.graphs import connected_components
 from auditloom.operators.joins import skew_join, spread
@@ -59,7 +59,7 @@ def _keepers(rows: KeyedRows, method: OrderMinHash) -> DataFrame:
         members = work.table(with_repeated_keys(buckets))
 
         words = texts.mapInArrow(arrays.with_word_codes, "row long, words binary")
-        words = work.table(words.join(members.select("row").distinct(), "row", "left_semi"))
+        words = work.table(words.join(hashed(members.select("row").distinct()), "row", "left_semi"))
         components = _components(members, words, method, work)
 
         copies = skew_join(sketches.select("row", "digest"), firsts, ["digest"])

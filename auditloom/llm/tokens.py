@@ -58,7 +58,7 @@ def token_pieces(
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(path).read_text("utf-8")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.text_blocks(batches):
+        for block in arrays.text_blocks(batches, block_bytes=arrays.VOCABULARY_BLOCK_BYTES):
             ids, offsets = encoder.value.encode(block["text"])
             sizes = np.diff(offsets) + 1
             counts = -(-sizes // max_tokens)

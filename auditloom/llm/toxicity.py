@@ -62,7 +62,8 @@ def score_toxicity(
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            blocks = arrays.text_blocks([pa.record_batch({"text": texts})])
+            batch = pa.record_batch({"text": texts})
+            blocks = arrays.text_blocks([batch], block_bytes=arrays.VOCABULARY_BLOCK_BYTES)
             yield pa.array(np.concatenate([shared.value.scores(each["text"]) for each in blocks]))
 
     scored = docs.withColumn("score", score(F.coalesce("text", F.lit(""))))

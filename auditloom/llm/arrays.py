@@ -23,10 +23,14 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     def codes(self) -> np.ndarray:
-        """A 32-bit hash of every word."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.uint32, len(spellings))
-        return hashes[self.indices]
+        """The code of every word."""
+        return word_codes(self.vocabulary)[self.indices]
+
+
+def word_codes(words: pa.Array) -> np.ndarray:
+    """A 32-bit hash of each word."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.uint32, len(spellings))
 
 
 def split_words(texts: pa.Array) -> Words:

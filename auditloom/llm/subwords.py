@@ -6,7 +6,7 @@ the softmax are trained together (Joulin et al., "Bag of tricks for efficient te
 2017). A misspelling that training never saw still has most of the n-grams of its word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,24 +18,26 @@ import pyarrow.compute as pc
 from auditloom.llm import arrays
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~“”„‘’«»…¿¡"
-_CHARACTERS_AT_A_TIME = 1 << 19
+_CHARACTERS_AT_A_TIME = 1 << 17
 
 
 class Bags(NamedTuple):
-    """A sparse matrix: which ``member`` each ``bag`` holds, and with what ``share``."""
+    """A sparse matrix, as portions of entries: a bag, a member that it holds, and its share."""
 
-    bag: np.ndarray
-    member: np.ndarray
-    share: np.ndarray | float
+    portions: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray | float]]
     shape: tuple[int, int]
 
     def gather(self, of_members: np.ndarray) -> np.ndarray:
         """The product with a vector."""
-        return np.bincount(self.bag, of_members[self.member] * self.share, self.shape[0])
+        totals = np.zeros(self.shape[0], of_members.dtype)
+        for bag, member, share in self.portions:
+            np.add.at(totals, bag, of_members.take(member) * share)
+        return totals
 
     def scatter(self, of_bags: np.ndarray) -> np.ndarray:
         """The product of the transpose with a vector."""
-        return np.bincount(self.member, of_bags[self.bag] * self.share, self.shape[1])
+        turned = ((member, bag, share) for bag, member, share in self.portions)
+        return Bags(turned, self.shape[::-1]).gather(of_bags)
 
 
 @dataclass(frozen=True)
@@ -46,24 +48,26 @@ class Subwords:
     longest: int = 7
     buckets: int = 1 << 21
 
-    def of(self, vocabulary: pa.Array) -> Iterator[Bags]:
-        """The subwords of each word, less the punctuation at its ends, in bounded portions."""
+    def of(self, vocabulary: pa.Array) -> Bags:
+        """The subwords of each word less its punctuation, made as they are read, and only once."""
+        hashed = self._hashes(vocabulary)
+        rows = ((word, (hashes % self.buckets).astype(np.int32), 1.0) for word, hashes in hashed)
+        return Bags(rows, (len(vocabulary), self.buckets))
+
+    def _hashes(self, vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         trimmed = pc.utf8_trim(vocabulary, _PUNCTUATION)
         sizes = pc.utf8_length(trimmed).to_numpy() + 2
         portions = arrays.run_offsets(arrays.offsets_of(sizes)[:-1] // _CHARACTERS_AT_A_TIME)
         for first, last in pairwise(portions):
-            words, owner = trimmed[first:last], np.repeat(np.arange(first, last), sizes[first:last])
+            words, numbers = trimmed[first:last], np.arange(first, last, dtype=np.int32)
+            owner = np.repeat(numbers, sizes[first:last])
             marked = "".join(f"<{word}>" for word in words.to_numpy(zero_copy_only=False))
             characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
-            whole = arrays.Words(words, np.arange(len(words)), np.empty(0)).codes()
-            yield self._bags(np.arange(first, last), whole, len(vocabulary))
+            yield numbers, arrays.word_codes(words)
             for length in range(self.shortest, self.longest + 1):
                 hashes = arrays.window_hashes(characters, length)
                 inside = np.flatnonzero(owner[: len(hashes)] == owner[length - 1 :])
-                yield self._bags(owner[inside], hashes[inside], len(vocabulary))
-
-    def _bags(self, word: np.ndarray, hashes: np.ndarray, words: int) -> Bags:
-        return Bags(word, (hashes % self.buckets).astype(np.int64), 1.0, (words, self.buckets))
+                yield owner[inside], hashes[inside]
 
 
 @dataclass(frozen=True)
@@ -82,9 +86,7 @@ class SubwordClassifier:
         leaning = np.zeros(self.subwords.buckets)
         leaning[self.rows] = self.embeddings @ _contrast(self.weights)
         words = arrays.folded_words(texts)
-        of_words = np.zeros(len(words.vocabulary))
-        for bags in self.subwords.of(words.vocabulary):
-            of_words += bags.gather(leaning)
+        of_words = self.subwords.of(words.vocabulary).gather(leaning)
         totals = np.bincount(arrays.owners(words.offsets), of_words[words.indices], len(texts))
         return _softmax(totals / np.maximum(np.diff(words.offsets), 1) + _contrast(self.bias))
 
@@ -118,7 +120,8 @@ class Training:
         bias = _Adam(np.zeros(2))
         for epoch in range(self.epochs):
             contrast = _contrast(weights.value).astype(np.float32)
-            margins = text_words.gather(word_rows.gather(embeddings.value @ contrast))
+            leaning = (embeddings.value @ contrast).astype(np.float64)
+            margins = text_words.gather(word_rows.gather(leaning))
             errors = balance * (_softmax(margins + _contrast(bias.value)) - labels)
             row_errors = word_rows.scatter(text_words.scatter(errors)).astype(np.float32)
 
@@ -138,17 +141,16 @@ class Training:
         cells = arrays.owners(words.offsets) * shape[1] + words.indices
         cells, counts = np.unique(cells, return_counts=True)
         text, word = np.divmod(cells, max(shape[1], 1))
-        text_words = Bags(text, word, counts / np.diff(words.offsets)[text], shape)
-
-        texts_of_word, texts_of_row = np.bincount(word), np.zeros(self.subwords.buckets)
-        for bags in self.subwords.of(words.vocabulary):
-            texts_of_row += bags.scatter(texts_of_word)
-        is_common = texts_of_row >= self.min_texts
-        rows, place = np.flatnonzero(is_common), np.cumsum(is_common) - 1
-        entries = [np.empty((2, 0), np.int64)]
-        for bags in self.subwords.of(words.vocabulary):
-            entries.append(np.stack([bags.bag, place[bags.member]])[:, is_common[bags.member]])
-        return text_words, Bags(*np.hstack(entries), 1.0, (shape[1], len(rows))), rows
+        text_words = Bags([(text, word, counts / np.diff(words.offsets)[text])], shape)
+
+        texts_of_word = np.bincount(word).astype(np.float64)
+        is_common = self.subwords.of(words.vocabulary).scatter(texts_of_word) >= self.min_texts
+        rows, place = np.flatnonzero(is_common), np.cumsum(is_common, dtype=np.int32) - 1
+        entries = [
+            (word[is_common[row]], place[row[is_common[row]]], share)
+            for word, row, share in self.subwords.of(words.vocabulary).portions
+        ]
+        return text_words, Bags(entries, (shape[1], len(rows))), rows
 
 
 class _Adam:

@@ -58,9 +58,9 @@ def reachable(edges: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFram
         if newest.isEmpty():
             return found.drop("found_in")
         if number > _PLAIN_PASSES:
-            halves = jumps.toDF("start", "via")
-            jumps = skew_join(halves, jumps, ["via"]).select("start", "target").toDF("via", "target")
-            steps = steps.union(jumps := scratch.table(jumps))
+            doubled = skew_join(jumps.toDF("start", "via"), jumps, ["via"])
+            jumps = scratch.table(doubled.select(F.col("start").alias("via"), "target"))
+            steps = steps.union(jumps)
         further = fan_out_join(newest.toDF("source", "via"), steps, "via")
         further = further.select("source", "target", F.lit(number))
         merged = found.union(further).groupBy("source", "target")
@@ -72,26 +72,24 @@ def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     Leaders themselves are not listed, and neither are pairs of nodes at any time. Nodes with few
     edges are bypassed, a fixed share of a chain in each pass, and those without a way in or out are
-    dropped. What is left is split by searches from pivots. The bypassed nodes then return in reverse
-    order: each joins the component in which it has both a predecessor and a successor.
+    dropped. What is left is split by searches from pivots. The bypassed nodes then return in
+    reverse order: each joins the component in which it has both a predecessor and a successor.
     """
     edges = edges.select("source", "target").filter(F.col("source") != F.col("target")).distinct()
     passes = []
-    while True:
-        edges = scratch.table(edges)
-        marked = scratch.table(_mark_bypassed(edges), superseding=edges)
-        remaining, changes = marked.agg(F.count("*"), F.count_if(F.col("fate") != "stays")).first()
-        if not changes:
+    for seed in count():
+        marked = scratch.table(_mark_bypassed(edges, seed))
+        fates = {fate for (fate,) in marked.select("fate").distinct().collect()}
+        edges = marked.filter("fate = 'stays'").drop("fate")
+        if "enters" in fates and "leaves" in fates:
+            entering = marked.filter("fate = 'enters'").drop("fate").toDF("source", "node")
+            leaving = marked.filter("fate = 'leaves'").drop("fate").toDF("node", "target")
+            passes.append(skew_join(entering, leaving, ["node"]))
+            edges = edges.unionByName(passes[-1].drop("node")).filter("source != target").distinct()
+        elif fates == {"stays"} or "stays" not in fates:
             break
-        entering = marked.filter("fate = 'enters'").select(F.col("target").alias("node"), "source")
-        leaving = marked.filter("fate = 'leaves'").select(F.col("source").alias("node"), "target")
-        passes.append(skew_join(entering, leaving, ["node"]))
-        edges = passes[-1].unionByName(marked.filter("fate = 'stays'"), allowMissingColumns=True)
-        edges = edges.select("source", "target").filter("source != target").distinct()
-
-    components = marked.limit(0).select("source", "target").toDF("node", "component")
-    if remaining:
-        components = _split_by_pivots(marked.drop("fate"), components, scratch)
+
+    components = _split_by_pivots(edges, scratch)
     for bypasses in reversed(passes):
         for end in ("source", "target"):
             bypasses = skew_join(bypasses, components.toDF(end, "component"), [end], "left")
@@ -143,43 +141,37 @@ def _one_edge_each(steps: DataFrame) -> DataFrame:
     return leads_on.groupBy("via").agg(F.min_by("target", F.xxhash64("target")).alias("target"))
 
 
-def _mark_bypassed(edges: DataFrame) -> DataFrame:
+def _mark_bypassed(edges: DataFrame, seed: int) -> DataFrame:
     """Give each edge its ``fate``: it ``enters`` or ``leaves`` a bypassed node, or stays, or goes.
 
-    A node may be bypassed if that adds no edges, and is unless a neighbor that may draws a lower lot.
+    A node is bypassed if that adds no edges, unless one of its neighbors draws a lower lot.
     """
-    ends = edges.select(F.col("source").alias("node"), F.lit(False).alias("is_in"))
+    ends = edges.select("source", "target", F.lit(False))
+    ends = ends.union(edges.select("target", "source", F.lit(True))).toDF("node", "other", "is_in")
     ways_in, ways_out = F.count_if("is_in"), F.count_if(~F.col("is_in"))
-    is_thin = ways_in * ways_out <= ways_in + ways_out
-    kind = F.when(ways_in * ways_out == 0, "dead").when(is_thin, "thin").otherwise("thick")
-    nodes = ends.union(edges.select("target", F.lit(True))).groupBy("node").agg(kind)
-    for end in ("source", "target"):
-        edges = skew_join(edges, nodes.toDF(end, f"{end}_kind"), [end])
-
-    def either_is(wanted: str) -> list[Column]:
-        return [F.col(f"{end}_kind") == wanted for end in ("source", "target")]
-
-    (source_thin, target_thin), (source_dead, target_dead) = either_is("thin"), either_is("dead")
-    lots = (F.struct(F.xxhash64(end), F.col(end).alias("node")) for end in ("source", "target"))
-    waiting = edges.filter(source_thin & target_thin).select(F.greatest(*lots)["node"], F.lit(1))
+    wins = F.xxhash64(F.lit(seed), "node") < F.min(F.xxhash64(F.lit(seed), "other"))
+    is_dead = ways_in * ways_out == 0
+    is_bypassed = wins & (ways_in * ways_out <= ways_in + ways_out)
+    nodes = ends.groupBy("node").agg(is_dead, is_bypassed)
     for end in ("source", "target"):
-        edges = skew_join(edges, waiting.distinct().toDF(end, f"{end}_waits"), [end], "left")
+        edges = skew_join(edges, nodes.toDF(end, f"{end}_is_dead", f"{end}_is_bypassed"), [end])
     fate = (
-        F.when(source_dead | target_dead, "goes")
-        .when(source_thin & F.isnull("source_waits"), "leaves")
-        .when(target_thin & F.isnull("target_waits"), "enters")
+        F.when(F.col("source_is_dead") | F.col("target_is_dead"), "goes")
+        .when(F.col("source_is_bypassed"), "leaves")
+        .when(F.col("target_is_bypassed"), "enters")
         .otherwise("stays")
     )
     return edges.select("source", "target", fate.alias("fate"))
 
 
-def _split_by_pivots(edges: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add the strong components of a dense graph to those known.
+def _split_by_pivots(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The strong components of a dense graph.
 
     What a pivot reaches and is reached by is its component. Any other component lies wholly on one
     side of the pivot, so edges between sides are cut (Fleischer et al., "On identifying strongly
     connected components in parallel", 2000).
     """
+    components = edges.limit(0).toDF("node", "component")
     while not edges.isEmpty():
         parts = connected_components(edges, scratch).groupBy("component")
         pivots = parts.agg(F.min_by("node", F.xxhash64("node")).alias("source"))

@@ -20,6 +20,9 @@ SKETCHES = "row long, digest binary, keys array<long>"
 SHINGLES = "row long, component long, size int, shingle long"
 LINKS = "source long, target long"
 
+# The shingles of a tile are counted this many at a time.
+_COLUMNS = 4096
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -101,17 +104,20 @@ class OrderMinHash:
     def connect_tile(self, tile: pa.Table) -> pa.Table:
         """Enough links between the texts of a tile to join all components that can be joined.
 
-        Each text that ``is_left`` meets each that ``is_right``, unless they are connected by then.
+        Each text that ``is_left`` is aligned with each that ``is_right``, unless they share too few
+        shingles or are connected by then.
         """
         tile = tile.sort_by("row")
         texts = self._each_text(tile["words"].combine_chunks())
         given, is_left, is_right = (
             tile[name].to_numpy() for name in ("component", "is_left", "is_right")
         )
+        sizes = np.array(list(map(len, texts)))
+        may_link = _shared_shingles(texts) >= self.similarity * np.maximum.outer(sizes, sizes) - 1e-9
         component, unmet, links = given.copy(), is_right.copy(), []
         for left in np.flatnonzero(is_left):
             unmet[left] = False
-            for right in np.flatnonzero(unmet & (component != component[left])):
+            for right in np.flatnonzero(unmet & may_link[left] & (component != component[left])):
                 is_apart = component[right] != component[left]
                 if is_apart and self.are_linked(texts[left], texts[right]):
                     component[component == component[right]] = component[left]
@@ -140,5 +146,21 @@ class OrderMinHash:
         return keys
 
 
+def _shared_shingles(texts: list[np.ndarray]) -> np.ndarray:
+    """How many labelled shingles any two different texts share, as products of bounded matrices."""
+    offsets = arrays.offsets_of(list(map(len, texts)))
+    labelled = _labelled(np.concatenate(texts), offsets)
+    order = np.argsort(labelled)
+    counts = np.diff(arrays.run_offsets(labelled[order]))
+    text = arrays.owners(offsets)[order][np.repeat(counts > 1, counts)]
+    portion, column = np.divmod(arrays.owners(arrays.offsets_of(counts[counts > 1])), _COLUMNS)
+    shared = np.zeros((len(texts), len(texts)))
+    for first, last in pairwise(arrays.run_offsets(portion)):
+        has = np.zeros((len(texts), column[last - 1] + 1), np.float32)
+        has[text[first:last], column[first:last]] = 1
+        shared += has @ has.T
+    return shared
+
+
 def _labelled(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return arrays.scramble(shingles + arrays.occurrence_numbers(shingles, arrays.owners(offsets)))

@@ -13,7 +13,7 @@ _UNREACHED = -(1 << 40)
 
 
 def banded_distance(first: np.ndarray, second: np.ndarray, max_edits: int) -> int | None:
-    """The edit distance, or None if it is over ``max_edits``, which bounds the band of diagonals."""
+    """The edit distance, or None if it is over ``max_edits``, which bounds the band searched."""
     goal = len(second) - len(first)
     if abs(goal) > max_edits:
         return None

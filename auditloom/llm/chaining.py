@@ -66,10 +66,11 @@ class PassageSearch:
     """What counts as a repeated passage, and how it is found. Words compare in lower case.
 
     A passage has ``min_words`` words or more, and at most 1 - ``min_identity`` edits per word. Of
-    every ``seed_window`` runs of ``seed_words`` words, the one with the smallest hash is a seed, and
-    it takes two shared seeds to start an alignment. With the defaults, a passage is sure to have
-    them if 38 words in a row are intact, or 22 words twice; shorter stretches have them by chance.
-    Seeds chain over gaps of ``max_gap`` words, and an alignment may reach that far beyond its chain.
+    every ``seed_window`` runs of ``seed_words`` words, the one with the smallest hash is a seed,
+    and it takes two shared seeds to start an alignment. With the defaults, a passage is sure to
+    have them if 38 words in a row are intact, or 22 words twice; shorter stretches have them by
+    chance. Seeds chain over gaps of ``max_gap`` words, and an alignment may reach that far beyond
+    its chain.
     """
 
     min_words: int = 50
@@ -104,7 +105,7 @@ class PassageSearch:
             )
 
     def chains(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The chains of matches, which come sorted by pair of texts as :func:`chain_scores` asks."""
+        """The chains among matches sorted by pair of texts, then as :func:`chain_scores` asks."""
         for matches in arrays.whole_groups(batches, "row"):
             pairs = matches.select(["row", "source_row"])
             at, source_at = (matches[name].to_numpy().tolist() for name in ("at", "source_at"))

@@ -102,7 +102,8 @@ def linked_nodes(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterat
                 accepted = undecided[part] & (between + radii <= reach)
                 opened = undecided[part] & (between - radii <= reach) & ~accepted
                 if opened.any():
-                    pending.append(_open(left, right, rows[some_rows], columns[some_columns], opened))
+                    nodes = rows[some_rows], columns[some_columns]
+                    pending.append(_open(left, right, *nodes, opened))
             row, column = np.nonzero(accepted)
             yield rows[some_rows[row]], columns[some_columns[column]]
 

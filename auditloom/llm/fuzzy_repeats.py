@@ -19,7 +19,7 @@ from auditloom.operators.joins import skew_join, spread
 
 
 def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """Cut out of each ``text`` the passages that a lower ``doc_id``, or the text itself, had before.
+    """Cut out of each ``text`` the passages that a lower ``doc_id`` or the text itself had first.
 
     ``passages`` gives each one's ``start`` and ``end`` in words, its source and its ``edits``, and
     ``spans`` the maximal runs of words that went. A text without any is left exactly as it was,

@@ -55,11 +55,12 @@ def scan_licenses(
     own = skew_join(scanned.drop("passages"), matches, ["notices"], "left").drop("notices")
     own = keep(own.withColumn("folders", folders))
 
-    bequests = own.filter(is_license_file).groupBy("folders")
+    finding = F.struct("license", "cosine", "path")
     strongest = F.struct(-F.coalesce("cosine", F.lit(0.0)), "license", "path")
-    bequests = bequests.agg(F.min_by(F.struct("license", "cosine", "path"), strongest).alias("above"))
+    license_files = own.filter(is_license_file)
+    bequests = license_files.groupBy("folders").agg(F.min_by(finding, strongest).alias("above"))
     stands_alone = is_license_file | F.col("license").isNotNull()
-    evidence = F.when(stands_alone, F.struct("license", "cosine", "path")).otherwise(F.col("above"))
+    evidence = F.when(stands_alone, finding).otherwise(F.col("above"))
     origin = (
         F.when(is_license_file, "license_file")
         .when(stands_alone, "header")
@@ -104,8 +105,10 @@ def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
     """The damped frequency ``tf`` of each word and pair of words in each ``passage``."""
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-        return F.concat(words, F.array_compact(pairs))
+        def pair(word: Column, at: Column) -> Column:
+            return F.concat(word, F.lit(" "), F.get(words, at + 1))
+
+        return F.concat(words, F.array_compact(F.transform(words, pair)))
 
     words = F.regexp_extract_all(F.lower("passage"), F.lit(r"\p{L}+|\p{N}+"), 0)
     terms = passages.select(*key, F.explode(let(words, with_pairs)).alias("term"))
@@ -113,7 +116,7 @@ def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
 
 
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each ``term`` with its ``idf`` among the templates, and its ``weight`` in their unit vectors."""
+    """Each ``term`` with its ``idf`` among the templates and its ``weight`` in each unit vector."""
     texts = [
         (name, text)
         for name, own in templates.items()
@@ -134,7 +137,7 @@ def _best_matches(scanned: DataFrame, index: DataFrame, min_cosine: float) -> Da
     """For each set of ``notices``, the ``license`` that one of them is closest to."""
     passages = scanned.select("notices", F.posexplode("passages").alias("number", "passage"))
     terms = _term_frequencies(passages.distinct(), "notices", "number")
-    # A term of no template, such as an author's name, weighs as little as one that all of them have.
+    # A term of no template, such as an author's name, weighs as little as one that all have.
     terms = terms.join(F.broadcast(index.select("term", "idf").distinct()), "term", "left")
     value = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     length = F.sqrt(F.sum(value * value).over(Window.partitionBy("notices", "number")))

@@ -25,7 +25,7 @@ TILE_TEXTS, TILE_BYTES = 200, 16 << 20
 
 
 def group_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Add each row's ``cluster_id``, the lowest ``doc_id`` of its group, and whether it is ``kept``.
+    """Add each row's ``cluster_id``, its group's lowest ``doc_id``, and whether it is ``kept``.
 
     A group holds all documents that a series of links connects; exactly one of its rows is kept.
     Case and white space are ignored, so all null, empty and blank texts form one group. A text
@@ -63,7 +63,7 @@ def _keepers(rows: KeyedRows, method: OrderMinHash) -> DataFrame:
         components = _components(members, words, method, work)
 
         copies = skew_join(sketches.select("row", "digest"), firsts, ["digest"])
-        grouped = skew_join(copies, components.withColumnRenamed("node", "first"), ["first"], "left")
+        grouped = skew_join(copies, components.toDF("first", "component"), ["first"], "left")
         return keep(grouped.select("row", F.coalesce("component", "first").alias("keeper")))
 
 
@@ -73,13 +73,13 @@ def _components(
     components = connected_components(_links_to_pivots(members, words, method), work)
     labelled = members.join(components.withColumnRenamed("node", "row"), "row", "left")
     labelled = labelled.select("key", "row", F.coalesce("component", "row").alias("component"))
-    unsettled = work.table(_in_unsettled_buckets(labelled))
+    unsettled = work.table(_spanning_components(labelled, "key"))
     if unsettled.isEmpty():
         return components
     hopeful = work.table(_sharing_enough(unsettled, words, method))
     if hopeful.isEmpty():
         return components
-    tiles = _tiles(_in_unsettled_buckets(unsettled.join(hopeful, "row")), words)
+    tiles = _tiles(_spanning_components(unsettled.join(hopeful, "row"), "key"), words)
     further = tiles.applyInArrow(lambda tile: method.connect_tile(tile), order_minhash.LINKS)
     further = work.table(further)
     if further.isEmpty():
@@ -106,16 +106,13 @@ def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
     return skew_join(rows, mixed, [key])
 
 
-def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
-    return _spanning_components(members, "key")
-
-
 def _sharing_enough(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     """Each ``row``, with its ``size``, of which enough shingles occur in other components."""
     texts = spread(members.select("row", "component").distinct(), "row").join(words, "row")
     shingles = texts.mapInArrow(method.list_shingles, order_minhash.SHINGLES)
     shared = _spanning_components(shingles, "shingle").groupBy("row", "size").count()
-    return shared.filter(F.col("count") >= method.similarity * F.col("size") - 1e-9).drop("count")
+    needed = method.similarity * F.col("size") - order_minhash.ROUNDING
+    return shared.filter(F.col("count") >= needed).drop("count")
 
 
 def _tiles(members: DataFrame, words: DataFrame) -> GroupedData:

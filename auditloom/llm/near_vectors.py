@@ -109,7 +109,7 @@ def _distance(one: Column | str, other: Column | str) -> Column:
 def _tree_pairs(points: DataFrame, min_cosine: float, work: Workspace) -> DataFrame:
     """A ``tree`` and an ``other_tree`` for each pair of cells that may hold a link."""
     if not min_cosine <= 1 - cover_tree.SLACK**2:
-        raise ValueError("The cosine must be below 1, or rounding would decide about equal vectors.")
+        raise ValueError("The cosine must be below 1, or rounding decides about equal vectors.")
     placed, pairs = _split_into_cells(points, float(cover_tree.distance_at(min_cosine)), work)
     schema = "cell long, tree struct<points:binary, nodes:binary, ids:binary, weights:binary>"
     trees = work.table(spread(placed, "cell").groupBy("cell").applyInArrow(_plant_tree, schema))
@@ -128,8 +128,8 @@ def _split_into_cells(points: DataFrame, reach: float, work: Workspace) -> tuple
     pairs, settled = roots.select("cell", F.col("cell").alias("other")), []
     points = skew_join(points, roots, ["label", "dimensions"])
     points = points.select("cell", "size", "point", "weight", "vector")
-    cells = points.filter(F.col("point") == F.col("cell"))
-    cells = cells.select("cell", "size", F.col("vector").alias("center"), F.lit(2.0).alias("radius"))
+    cells = points.filter(F.col("point") == F.col("cell")).withColumnRenamed("vector", "center")
+    cells = cells.select("cell", "size", "center", F.lit(2.0).alias("radius"))
 
     is_crowded = F.col("size") > CELL_VECTORS
     while not cells.filter(is_crowded).isEmpty():
@@ -196,9 +196,8 @@ def _unpacked_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for pair in zip(batch["tree"], batch["other_tree"]):
             sides = [side.as_py() for side in pair]
-            ids, weights = (
-                [np.frombuffer(side[name], np.int64) for side in sides] for name in ("ids", "weights")
-            )
+            ids = [np.frombuffer(side["ids"], np.int64) for side in sides]
+            weights = [np.frombuffer(side["weights"], np.int64) for side in sides]
             left, right = (
                 CoverTree(
                     np.frombuffer(side["points"]).reshape(len(own_ids), -1),
@@ -210,7 +209,7 @@ def _unpacked_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _summarize_links(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterator:
-    """For each point with links in a pair of cells: their weight, and a point it is connected to."""
+    """For each point with links in a pair of cells: their weight, and a connected point."""
     for left, right, ids, weights, is_one_cell in _unpacked_pairs(batches):
         linked, first = cover_tree.link_summary(left, right, weights, min_cosine)
         if is_one_cell:

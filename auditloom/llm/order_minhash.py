@@ -20,6 +20,8 @@ SKETCHES = "row long, digest binary, keys array<long>"
 SHINGLES = "row long, component long, size int, shingle long"
 LINKS = "source long, target long"
 
+# Keeps a similarity that is exactly at the threshold from being rounded below it.
+ROUNDING = 1e-6
 # The shingles of a tile are counted this many at a time.
 _COLUMNS = 4096
 
@@ -72,7 +74,7 @@ class OrderMinHash:
 
     def are_linked(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two sequences of shingles are similar enough."""
-        max_edits = math.floor((1 - self.similarity) * max(len(first), len(second)) + 1e-9)
+        max_edits = math.floor((1 - self.similarity) * max(len(first), len(second)) + ROUNDING)
         # Every shingle that the other text lacks takes an edit, which is much cheaper to count.
         in_order = np.sort(second)
         found = in_order[np.searchsorted(in_order, first).clip(max=len(second) - 1)]
@@ -113,7 +115,8 @@ class OrderMinHash:
             tile[name].to_numpy() for name in ("component", "is_left", "is_right")
         )
         sizes = np.array(list(map(len, texts)))
-        may_link = _shared_shingles(texts) >= self.similarity * np.maximum.outer(sizes, sizes) - 1e-9
+        needed = self.similarity * np.maximum.outer(sizes, sizes)
+        may_link = _shared_shingles(texts) >= needed - ROUNDING
         component, unmet, links = given.copy(), is_right.copy(), []
         for left in np.flatnonzero(is_left):
             unmet[left] = False
@@ -130,7 +133,8 @@ class OrderMinHash:
         return [shingles[first:last] for first, last in pairwise(offsets.tolist())]
 
     def _keys(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        labelled, positions = _labelled(shingles, offsets), np.arange(len(shingles), dtype=np.uint64)
+        labelled = _labelled(shingles, offsets)
+        positions = np.arange(len(shingles), dtype=np.uint64)
         factors = arrays.scramble(np.arange(self.sketches) + self.seed * self.sketches) | 1
         keys = np.tile(factors, (len(offsets) - 1, 1))
         picked = np.empty((self.picks, len(keys)), np.int64)

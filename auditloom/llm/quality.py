@@ -46,7 +46,7 @@ def mask_of(rules: Iterable[str]) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Rejects a text that breaks any ``fatal`` rule, or over ``tolerated`` of the ``minor`` ones."""
+    """Rejects a text that breaks any ``fatal`` rule, or over ``tolerated`` ``minor`` ones."""
 
     version: int
     fatal: tuple[str, ...]
@@ -75,7 +75,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     """Add the measurements of each whole ``text`` and its ``failure_bits``.
 
     ``n_repeat_words`` counts the words of all three-word windows that the text has twice or more.
-    Lines end at line feeds and count only if they hold a word; ``n_dup_lines`` equal an earlier one.
+    Lines end at line feeds and count only if they hold a word; ``n_dup_lines`` equal an earlier
+    one.
 
     Every row is judged alone, so repeated rows stay and other columns may be null. A null text is
     an empty one: it measures 0 throughout and is only too short. A measurement exactly at a limit

@@ -41,10 +41,11 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     - ``conflict``: a validator differs, so the response that was meant is not in the archive.
     - ``no_original``: no full response precedes it, or its URL or its time is null or invalid.
 
-    The first two have the ``status``, ``headers`` and ``payload`` of the restored page, which may be
-    empty or very long; the others have null. A repeated revisit is resolved each time, while a
+    The first two have the ``status``, ``headers`` and ``payload`` of the restored page, which may
+    be empty or very long; the others have null. A repeated revisit is resolved each time, while a
     repeated response counts once. Record ids may be null. Other columns are ignored, and an empty
-    table gives an empty one. Payloads are shuffled once, and one URL may have any share of the rows.
+    table gives an empty one. Payloads are shuffled once, and one URL may have any share of the
+    rows.
     """
     kind = F.col("record_type")
     is_whole = ~F.coalesce("is_truncated", F.lit(False)) & F.col("payload").isNotNull()
@@ -93,8 +94,8 @@ def _latest_earlier_responses(captures: DataFrame, work: Workspace) -> DataFrame
     )
 
     def latest_before(order: str, *scope: str) -> Column:
-        earlier = Window.partitionBy(*scope).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max("response").over(earlier)
+        in_order = Window.partitionBy(*scope).orderBy(order)
+        return F.max("response").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
     key = ["canonical_url", "period"]
     periods = instants.groupBy(*key).agg(F.max("response").alias("response"))
@@ -117,7 +118,7 @@ def _outcome() -> Column:
     same_digest = F.when(algorithm(digest) == algorithm(stored_digest), digest == stored_digest)
     agree = F.coalesce(F.least(same_digest, same_tag), date == stored_date)
     verdict = let(agree, lambda agreed: F.when(agreed, "resolved").when(~agreed, "conflict"))
-    return F.coalesce(F.when(F.col("stored").isNull(), "no_original"), verdict, F.lit("unvalidated"))
+    return F.coalesce(F.when(F.isnull("stored"), "no_original"), verdict, F.lit("unvalidated"))
 
 
 def _updated(stored: Column, fresh: Column) -> Column:

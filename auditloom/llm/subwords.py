@@ -95,8 +95,9 @@ class SubwordClassifier:
 class Training:
     """Full-batch training by Adam, in which both classes weigh the same.
 
-    ``sparsity`` penalizes the length of each embedding. That leaves the evidence to the few subwords
-    that explain the labels, instead of spreading it over the many that occur with them by chance.
+    ``sparsity`` penalizes the length of each embedding. That leaves the evidence to the few
+    subwords that explain the labels, instead of spreading it over the many that occur with them by
+    chance.
     """
 
     subwords: Subwords = Subwords()

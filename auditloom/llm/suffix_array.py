@@ -107,7 +107,7 @@ def _factors_of(segments: pa.RecordBatch, depth: int) -> pa.RecordBatch:
 
 
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """The suffix array of some positions to a depth, and each entry's common prefix with the last."""
+    """The suffix array of some positions to a depth, and the common prefixes of neighbors."""
     prefixes = sliding_window_view(data, depth)[starts]
     strings = arrays.to_binary(prefixes, np.arange(len(starts) + 1) * depth)
     order = pc.sort_indices(strings).to_numpy().view(np.int64)

@@ -144,7 +144,7 @@ class Encoder:
 
 
 def _stems_and_tails(words: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Fold plain words and split off their punctuation, as the tokenizer will. Others stay whole."""
+    """Fold plain words and split off their punctuation, as the tokenizer would; keep the rest."""
     is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}{_LETTERS.upper()}]+[{_MARKS}]*$")
     folded = pc.utf8_lower(words)
     stems = pc.if_else(is_plain, pc.utf8_rtrim(folded, _MARKS), words)

@@ -27,10 +27,10 @@ def fit_toxicity(
 ) -> SubwordClassifier:
     """Learn ``toxic``, 0 or 1, from the whole ``text`` of documents that the labels name by id.
 
-    Each class gives a seeded sample of at most ``class_docs`` texts and ``class_bytes`` bytes, which
-    bounds the memory of training. Other labels, null ids and null texts teach nothing. Repeated
-    rows count once, and a document with both labels counts as toxic. The model depends on neither
-    the order nor the partitioning of the rows. Other columns are ignored.
+    Each class gives a seeded sample of at most ``class_docs`` texts and ``class_bytes`` bytes,
+    which bounds the memory of training. Other labels, null ids and null texts teach nothing.
+    Repeated rows count once, and a document with both labels counts as toxic. The model depends on
+    neither the order nor the partitioning of the rows. Other columns are ignored.
     """
     known = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max("toxic").cast("int").alias("toxic"))

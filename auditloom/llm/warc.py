@@ -126,8 +126,8 @@ def _message(content: Column, charset: str) -> Column:
     def of_head(head: Column) -> Column:
         is_utf8 = charset == "UTF-8"
         text = F.make_valid_utf8(head.cast("string")) if is_utf8 else F.decode(head, charset)
-        unfolded = F.regexp_replace(text, r"\r\n[ \t]+", " ")
-        return let(F.split(F.replace(unfolded, F.lit("\r")), "\n"), lambda lines: parts(head, lines))
+        unfolded = F.replace(F.regexp_replace(text, r"\r\n[ \t]+", " "), F.lit("\r"))
+        return let(F.split(unfolded, "\n"), lambda lines: parts(head, lines))
 
     # The search is by bytes, and a cast leaves bytes alone whether or not they are valid text.
     head = F.substring_index(content.cast("string"), _BLANK_LINE.decode(), 1)

@@ -92,7 +92,7 @@ def test_moved_periodic_and_very_long_text(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     text = " ".join(prose(1, 60)).replace("ß", "s")
-    rows = [(1, f" {text}\n"), (1, f" {text}\n"), (2, None), (3, ""), (None, f"a\n{text.upper()} z")]
+    rows = [(1, f" {text}\n")] * 2 + [(2, None), (3, ""), (None, f"a\n{text.upper()} z")]
     docs = with_extras(documents(spark, rows), "spans", "passages", "at", "words")
     found = records(remove_passages(docs), "doc_id")
     assert sorted(row["text"] for row in found[:2]) == ["", f" {text}\n"]

@@ -38,7 +38,8 @@ def test_cosines_equal_those_of_dense_vectors(spark):
 
     def cosine(*sides):
         a, b = ({t: (1 + math.log(n)) * idf.get(t, 1) for t, n in side.items()} for side in sides)
-        return sum(a[t] * b.get(t, 0) for t in a) / math.hypot(*a.values()) / math.hypot(*b.values())
+        product = sum(a[term] * b.get(term, 0) for term in a)
+        return product / math.hypot(*a.values()) / math.hypot(*b.values())
 
     files = tree(spark, [(n, f"f{n}", text) for n, text in enumerate(texts)])
     for text, row in zip(texts, records(scan_licenses(files, templates, 0.0), "doc_id")):

@@ -41,7 +41,8 @@ def targets_by_resharing(rows):
         level = (sizes.total() - sum(targets.values())) / sum(weights.values())
         over = [source for source in weights if weights[source] * level > 3 * sizes[source]]
         if not over:
-            return {source: targets.get(source, weights.get(source, 0) * level) for source in in_order}
+            targets |= {source: weight * level for source, weight in weights.items()}
+            return {source: targets[source] for source in in_order}
         for source in over:
             targets[source] = 3 * sizes[source]
             del weights[source]

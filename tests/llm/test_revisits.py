@@ -52,7 +52,7 @@ def test_archives_are_read_record_for_record_and_damage_is_reported(spark, tmp_p
 def test_canonical_urls(spark):
     expected = {
         "HTTP://User@Example.COM:80": "http://example.com/",
-        "https://example.com:443/A/./b/../c/..?b=2&utm_source=x&a=1#top": "https://example.com/A/?a=1&b=2",
+        "https://a.test:443/A/./b/../c/..?b=2&utm_source=x&a=1#top": "https://a.test/A/?a=1&b=2",
         "https://example.com:80/%7e%2fx%zz/../../y?": "https://example.com:80/y",
         "http://example.com/%7e%2fx%41//é": "http://example.com/~%2FxA//é",
         "example.com/path": None,
@@ -65,7 +65,8 @@ def test_canonical_urls(spark):
 
 def test_originals_equal_a_search_of_all_responses(spark):
     chance = random.Random(0)
-    visits = [(f"<{n:03}>", chance.choice("aaabcdefg"), chance.randrange(60) * 9) for n in range(500)]
+    hosts = chance.choices("aaabcdefg", k=500)
+    visits = [(f"<{n:03}>", host, chance.randrange(60) * 9) for n, host in enumerate(hosts)]
     responses, revisits = visits[:80], visits[80:]
     archive = [response(n, f"http://{h}/", at, payload=n.encode()) for n, h, at in responses]
     archive += [revisit(name, f"HTTP://{host}#x", minute) for name, host, minute in revisits]
@@ -90,7 +91,8 @@ def test_validators_decide_the_outcome(spark):
     archive = [response("", "http://d/", 0, 'ETag: "1"', fields=["WARC-Payload-Digest: sha1:A"])]
     archive += [revisit("d", "http://d/", 1, 'ETag: "1"', fields=["WARC-Payload-Digest: sha1:B"])]
     for n, (stored, fresh, _) in enumerate(cases):
-        archive += [response("", f"http://{n}/", 0, *stored), revisit(str(n), f"http://{n}", 1, *fresh)]
+        url = f"http://{n}/"
+        archive += [response("", url, 0, *stored), revisit(str(n), url, 1, *fresh)]
     found = resolved(spark, archive)
     expected = {str(n): outcome for n, (*_, outcome) in enumerate(cases)} | {"d": "conflict"}
     assert {row["record_id"]: row["outcome"] for row in found} == expected

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from auditloom.llm import (
     exact_repeats,
     fuzzy_repeats,
+    licenses,
     mixing,
     near_duplicates,
     near_vectors,
     packing,
     quality,
+    revisits,
     tokens,
     toxicity,
+    warc,
 )
 from auditloom.llm.text import total_length
 from auditloom.sources.tables import table_path
@@ -77,6 +80,21 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *judged.drop(*first).columns)
 
 
+def quality_ablations(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """From a stored quality ledger: the documents and words that each rule costs each policy."""
+    return quality.ablations(spark.read.parquet(ledger_dir))
+
+
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license of each row of the table ``files``, which has ``doc_id``, ``path``, ``text``."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "files"))
+
+
+def restored_pages(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The pages behind the not-modified revisits in a folder of WARC files."""
+    return revisits.resolve_revisits(warc.parse_records(warc.read_warc(spark, archive_dir)))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 5, 2 and 1 in turn."""
     return mixing.Mixture(read_table(spark, data_dir), TRAINING_MIX).usage()
@@ -87,6 +105,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir))
 
 
+def training_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    length: int = packing.SEQUENCE_TOKENS,
+    tokenizer: str | None = None,
+) -> DataFrame:
+    """The documents as packed sequences of token ids."""
+    pieces = tokens.token_pieces(read_table(spark, data_dir), length, tokenizer)
+    return packing.assemble_sequences(packing.pack_pieces(pieces, length))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Pack documents, with a checksum in place of each piece's token ids."""
     pieces = tokens.token_pieces(docs, packing.SEQUENCE_TOKENS)

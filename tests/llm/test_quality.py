@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 
+from auditloom import cli
 from auditloom.llm import jobs, quality
+from auditloom.llm.__main__ import COMMANDS
 from auditloom.llm.text import WORD
 from tests.compare import physical_plan
 from tests.llm.corpus import documents, extras_survive, prose, records, with_extras, words_in
@@ -96,3 +98,12 @@ def test_the_verdicts_agree_with_the_labels(spark, sample_dir):
     labels = jobs.read_table(spark, sample_dir, "labels")
     judged = records(jobs.quality_ledger(spark, sample_dir).join(labels, "doc_id"))
     assert all(row["kept"] == (row["quality"] == 1 and not row["base_failed"]) for row in judged)
+
+
+def test_one_command_stores_the_ledger_and_another_reads_it(
+    spark, sample_dir, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(cli, "build_session", lambda _name: spark)
+    cli.main(["quality_ledger", sample_dir, "--output", str(tmp_path / "ledger")], COMMANDS)
+    cli.main(["quality_ablations", str(tmp_path / "ledger"), "--show", "30"], COMMANDS)
+    assert capsys.readouterr().out.count("symbol_heavy") == len(quality.POLICIES)

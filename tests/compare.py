@@ -3,15 +3,12 @@
 import contextlib
 import io
 import math
-import os
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from auditloom.sources.schemas import SCHEMAS
-from auditloom.sources.tables import table_path
-
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -22,11 +19,9 @@ _SPARK_TYPES = {
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table that the folder holds."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = table_path(data_dir, name)
-        if os.path.exists(path):
-            files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
-            connection.read_parquet(files).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

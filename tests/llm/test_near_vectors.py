@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from auditloom.llm import cover_tree
+from auditloom.llm import cover_tree, jobs
 from auditloom.llm.near_vectors import group_near_vectors, similar_pairs
+from auditloom.plain_sql import plain_sql
+from tests.compare import assert_matches_sql
 from tests.llm.corpus import components_of, extras_survive, frame, records, with_extras
 
 
@@ -88,5 +90,13 @@ def test_odd_rows_and_clashing_columns(spark):
     assert extras_survive(found)
 
 
+def test_the_job_equals_its_plain_sql(spark, tmp_path):
+    vectors = [*clustered(4, 200, 8).tolist(), None, [0.0] * 8, [float("nan")] * 8]
+    table = embeddings(spark, [(n, vector, n % 3 or None) for n, vector in enumerate(vectors)])
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    statement = plain_sql("llm", "near_duplicate_vectors")
+    assert_matches_sql(jobs.near_duplicate_vectors(spark, tmp_path), statement, tmp_path)
+
+
 def test_an_empty_table(spark):
     assert group_near_vectors(embeddings(spark, []), 0.93).isEmpty()

@@ -7,7 +7,8 @@ from auditloom import cli
 from auditloom.llm import jobs, quality
 from auditloom.llm.__main__ import COMMANDS
 from auditloom.llm.text import WORD
-from tests.compare import physical_plan
+from auditloom.plain_sql import plain_sql
+from tests.compare import assert_matches_sql, physical_plan
 from tests.llm.corpus import documents, extras_survive, prose, records, with_extras, words_in
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -94,6 +95,11 @@ def test_the_filter_splits_each_text_once_and_needs_no_shuffle(spark, sample_dir
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_the_job_equals_its_plain_sql(spark, sample_dir):
+    statement = plain_sql("llm", "quality_ledger")
+    assert_matches_sql(jobs.quality_ledger(spark, sample_dir), statement, sample_dir)
+
+
 def test_the_verdicts_agree_with_the_labels(spark, sample_dir):
     labels = jobs.read_table(spark, sample_dir, "labels")
     judged = records(jobs.quality_ledger(spark, sample_dir).join(labels, "doc_id"))

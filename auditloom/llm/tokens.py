@@ -55,11 +55,14 @@ def token_pieces(
     if its id is null or repeated. Other columns are ignored, and an empty table gives no pieces.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(path).read_text("utf-8")))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps a broadcast value from task to task, and with it the words it has seen.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for block in arrays.text_blocks(batches, block_bytes=arrays.VOCABULARY_BLOCK_BYTES):
-            ids, offsets = encoder.value.encode(block["text"])
+            ids, offsets = shared.value["encoder"].encode(block["text"])
             sizes = np.diff(offsets) + 1
             counts = -(-sizes // max_tokens)
             owner, piece = np.repeat(np.arange(len(sizes)), counts), arrays.ranges(0, counts)

@@ -1,7 +1,7 @@
 """Scoring documents for toxicity with the subword classifier of :mod:`auditloom.llm.subwords`.
 
 The model is fitted on a bounded sample of labelled documents. Its size is bounded by its number of
-hash buckets, so it is broadcast, and scoring is one pass over the corpus without a shuffle.
+hash buckets, so it travels with the tasks, and scoring is one pass without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -57,14 +57,13 @@ def score_toxicity(
     empty text gets the score of one without any evidence. Columns named like a result are replaced,
     and an empty table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             batch = pa.record_batch({"text": texts})
             blocks = arrays.text_blocks([batch], block_bytes=arrays.VOCABULARY_BLOCK_BYTES)
-            yield pa.array(np.concatenate([shared.value.scores(each["text"]) for each in blocks]))
+            yield pa.array(np.concatenate([model.scores(each["text"]) for each in blocks]))
 
     scored = docs.withColumn("score", score(F.coalesce("text", F.lit(""))))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -1,11 +1,20 @@
 """The five stages together, on a corpus with one planted case for each."""
 
+import subprocess
+import sys
 from collections import Counter
 
 import pyarrow as pa
+from pyspark import cloudpickle
 
 import corpus_pipeline
+from auditloom.llm.chaining import PassageSearch
+from auditloom.llm.cover_tree import link_summary
 from auditloom.llm.frames import keep
+from auditloom.llm.order_minhash import OrderMinHash
+from auditloom.llm.subwords import Training
+from auditloom.llm.suffix_array import find_factors
+from auditloom.llm.tokens import Encoder
 from tests.llm.corpus import edited, extras_survive, frame, prose, records, with_extras, words_in
 
 COLUMNS = {"doc_id": pa.int64(), "source": pa.string(), "text": pa.string(), "n_chars": pa.int64()}
@@ -40,3 +49,9 @@ def test_the_decisions_of_each_stage_take_effect(spark):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     frame(spark, [], **COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_tasks_need_no_copy_of_the_library():
+    parts = [Encoder, Training(), OrderMinHash(), PassageSearch(), find_factors, link_summary]
+    load = "import pickle, sys; sys.modules['auditloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(parts), check=True)

@@ -90,9 +90,12 @@ def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, data_dir, "files"))
 
 
-def restored_pages(spark: SparkSession, archive_dir: str) -> DataFrame:
+def restored_pages(
+    spark: SparkSession, archive_dir: str, *, allow_damage: bool = False
+) -> DataFrame:
     """The pages behind the not-modified revisits in a folder of WARC files."""
-    return revisits.resolve_revisits(warc.parse_records(warc.read_warc(spark, archive_dir)))
+    records = warc.read_warc(spark, archive_dir, allow_damage)
+    return revisits.resolve_revisits(warc.parse_records(records))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

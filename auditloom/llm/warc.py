@@ -5,6 +5,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,14 +21,16 @@ _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|gclid|fbclid)(=|$)"
 _UNRESERVED_ESCAPE = r"(?i)^%(2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, allow_damage: bool = False) -> DataFrame:
     """Every ``record`` of the plain or gzipped archives at a path, with its ``file``.
 
-    A task holds one stored file, of at most 2 GB, and unpacks it record by record. Where a file is
-    cut off or damaged, a last row with a null record gives the ``error``.
+    A task holds one stored file, of at most 2 GB, and unpacks it record by record. A file that is
+    cut off or damaged fails the job, or if that is allowed ends in a null record with the
+    ``error``.
     """
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    return archives.mapInArrow(_split_archives, "file string, record binary, error string")
+    split = partial(_split_archives, allow_damage=allow_damage)
+    return archives.mapInArrow(split, "file string, record binary, error string")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -134,7 +137,9 @@ def _message(content: Column, charset: str) -> Column:
     return let(head.cast("binary"), of_head)
 
 
-def _split_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_archives(
+    batches: Iterable[pa.RecordBatch], allow_damage: bool
+) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"file": pa.string(), "record": pa.binary(), "error": pa.string()})
     rows, size = [], 0
     for batch in batches:
@@ -147,6 +152,8 @@ def _split_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
             except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+                if not allow_damage:
+                    raise ValueError(f"{path} is damaged.") from error
                 rows.append({"file": path, "error": str(error)})
     yield pa.RecordBatch.from_pylist(rows, schema)
 

@@ -46,6 +46,13 @@ def test_the_decisions_of_each_stage_take_effect(spark):
     assert [row["doc_id"] for row in packed] == [row["doc_id"] for row in mixed]
 
 
+def test_each_stage_takes_null_and_empty_texts(spark):
+    docs = frame(spark, [(1, None, None, None), (2, None, "", 0), (3, None, "a b", 3)], **COLUMNS)
+    results = (stage(spark, docs, "unused") for _, stage in corpus_pipeline.STAGES)
+    ids = [[row["doc_id"] for row in records(rows, "doc_id")] for rows in results]
+    assert ids == [[], [1, 3], [3], [3], [1, 2, 3]]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     frame(spark, [], **COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

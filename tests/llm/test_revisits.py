@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from auditloom.llm.revisits import resolve_revisits
@@ -43,7 +44,9 @@ def test_archives_are_read_record_for_record_and_damage_is_reported(spark, tmp_p
     # Deliberately damaged: both end in the middle of their second record.
     (tmp_path / "cut.warc").write_bytes(archive[0] + archive[1][:-9])
     (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, archive[:2]))[:-30])
-    rows = records(read_warc(spark, str(tmp_path)))
+    with pytest.raises(Exception, match="is damaged"):
+        records(read_warc(spark, str(tmp_path)))
+    rows = records(read_warc(spark, str(tmp_path), allow_damage=True))
     assert sorted(filter(None, (r["record"] for r in rows))) == sorted((archive + [nested]) * 2)
     damaged = sorted(row["file"].rpartition("/")[2] for row in rows if row["error"])
     assert damaged == ["cut.warc", "cut.warc.gz"]

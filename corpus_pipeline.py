@@ -2,6 +2,10 @@
 
 Every stage takes the documents that the one before it kept. All but the last return documents with
 the same columns, so a run can be stopped, inspected and taken up again after any of them.
+
+In every stage, each row is a document, also if its id is null or repeated. Texts are taken whole,
+however long. Further columns may have any name and be null; they pass through until packing. An
+empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +16,42 @@ from auditloom.llm.frames import Workspace, keep
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts are too short. Repeated rows all stay, and so does a text right at a limit.
+    """
     return quality.filter_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies, null ids last.
+
+    Repeated rows are copies, and so are all null and empty texts.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the later copies of any 400 bytes, and drop documents that have no text left."""
+    """Cut out the later copies of any 400 bytes, and drop documents that have no text left.
+
+    That includes null texts and, from 400 bytes on, repeated rows. Lower ids are earlier.
+    """
     return _recounted(exact_repeats.remove_repeats(docs)).filter(F.col("text") != "")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document has one row for each of its uses."""
+    """Bring the sources to their target weights. A document has one row for each of its uses.
+
+    A null source is a source, and ties go to the one that sorts first. No text without words stays.
+    """
     return _recounted(mixing.Mixture(docs, jobs.TRAINING_MIX).documents())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 2,048 tokens."""
+    """Give every piece of every row its place in a sequence of 2,048 tokens.
+
+    A null or empty text is one end token, and a repeated row is packed each time.
+    """
     return jobs.packing_plan(docs)
 
 

@@ -7,9 +7,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from auditloom.models import habits, jobs, rhythms, toxicity
+from auditloom.models import habits, jobs, rhythms
 from auditloom.sources.tables import Tables
 from tests.builders import at, event, frame, hour, statistic, write_tables
 from tests.compare import assert_rows, duckdb_over, rows_of
@@ -131,14 +130,21 @@ def test_screening_ranks_a_new_statement_like_its_cached_kin(spark, tmp_path):
     assert len(risks) == 2 and risks["SELECT 99"] < 0.5 < risks["DELETE FROM new"]
 
 
-def test_held_out_labels_do_not_influence_the_classifier(spark, awkward_dir):
-    tables = Tables(spark, awkward_dir)
-    statements = toxicity.labelled_statements(tables["query_stats"], tables["sql_text"])
-    statements = statements.withColumn("is_held_out", F.length("query_text") % 2 == 0)
-    flipped = statements.withColumn("is_toxic", F.col("is_toxic") != F.col("is_held_out"))
-    first, second = (
-        toxicity.score(toxicity.train(rows), statements) for rows in (statements, flipped)
-    )
+def test_held_out_labels_do_not_influence_the_classifier(spark, tmp_path):
+    texts = ["select " + "x" * n + " cross" * (n % 2) for n in range(40)]
+    held_out = {text for text in texts if hashlib.sha256(text.encode()).hexdigest()[0] in "012"}
+
+    def scores(name, flipped):
+        toxic = {text: ("cross" in text) != (text in flipped) for text in texts}
+        data_dir = write_tables(
+            tmp_path / name,
+            sql_text=[(text.encode(), text) for text in texts],
+            query_stats=[statistic(slowest=9 * toxic[t], sql_handle=t.encode()) for t in texts],
+        )
+        return jobs.toxic_statement_classifier(spark, data_dir).drop("is_toxic")
+
+    first, second = scores("plain", set()), scores("flipped", held_out)
+    assert first.filter("is_held_out").count() == len(held_out) > 0
     assert_rows(first, rows_of(second))
 
 

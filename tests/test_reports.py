@@ -146,7 +146,7 @@ def test_rows_come_in_order(spark, sample_dir, many_partitions, job, order, desc
 
 @pytest.fixture
 def store_dir(spark, tmp_path):
-    """A store with two whole months and one day. The past year starts inside the second month."""
+    """A store with two days before the past year and two within it."""
     opening = [hour(), hour("2023-01-01"), hour("2024-01-09", 9), hour("2024-01-11", 5)]
     opening_dir = write_tables(tmp_path / "old", stored_summary=opening)
     rules = [*INFRASTRUCTURE, ("IgnoreLogin", "_")]
@@ -156,7 +156,7 @@ def store_dir(spark, tmp_path):
 
 
 def test_the_access_report_reads_only_the_past_year_of_a_store(spark, store_dir):
-    (old_file,) = Path(store_dir).glob("stored_summary.parquet/period=2023-01/part-*")
+    (old_file,) = Path(store_dir).glob("stored_summary.parquet/period=2023-01-01/part-*")
     old_file.write_text("Corrupted for the test: opening this file would fail the report.")
 
     report = jobs.access_report(spark, store_dir)

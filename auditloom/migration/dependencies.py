@@ -38,14 +38,16 @@ def database_affinity(actions: DataFrame) -> DataFrame:
         .groupBy("databases")
         .agg(F.count("*").alias("hosts"))
     )
-    size, first = F.size("databases"), F.col("first")
-    block = F.slice("databases", first, _FOOTPRINT_BLOCK)
-    later = F.slice("databases", first + F.col("offset") + 1, size)
+    size = F.size("databases")
+    block_starts = F.sequence(F.lit(1), size, F.lit(_FOOTPRINT_BLOCK))
+    block = F.slice("databases", 1, _FOOTPRINT_BLOCK)
+    later = F.slice("databases", F.col("offset") + 2, size)
     pairs = (
-        footprints.withColumn(
-            "first", F.explode(F.sequence(F.lit(1), size, F.lit(_FOOTPRINT_BLOCK)))
-        )
-        .transform(spread, "databases", "first")
+        footprints.withColumn("first", F.explode(block_starts))
+        # A block needs only the databases from its own on, and equal tails are paired once.
+        .groupBy(F.slice("databases", F.col("first"), size).alias("databases"))
+        .agg(F.sum("hosts").alias("hosts"))
+        .transform(spread, "databases", "hosts")
         .select("*", F.posexplode(block).alias("offset", "database_a"))
         .select("database_a", F.explode(later).alias("database_b"), "hosts")
         .groupBy("database_a", "database_b")

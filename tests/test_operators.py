@@ -212,7 +212,8 @@ def test_searches_and_strong_components_equal_brute_force(spark, scratch):
     expected = [(start, node) for start in (0, 1, 100, 999) for node in reached_from(start, edges)]
     assert_rows(graphs.reachable(table, starts, scratch), expected)
 
-    leader = {node: node for node in reach} | dict(graphs.strong_components(table, scratch).collect())
+    leader = {node: node for node in reach}
+    leader.update(graphs.strong_components(table, scratch).collect())
     for one in reach:
         mutual = {other for other in reach[one] if one in reach[other]}
         assert {other for other in reach if leader[other] == leader[one]} == mutual

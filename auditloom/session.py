@@ -20,6 +20,10 @@ _CONFIG = {
     # Results do not depend on the zone; fixing it only keeps logs and ad hoc SQL predictable.
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The jobs add no jars of their own. With a class loader per session, every generated class is
+    # looked up remotely and compiled again for each stream, and loops overflow the default cache.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

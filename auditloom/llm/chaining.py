@@ -71,6 +71,9 @@ class PassageSearch:
     have them if 38 words in a row are intact, or 22 words twice; shorter stretches have them by
     chance. Seeds chain over gaps of ``max_gap`` words, and an alignment may reach that far beyond
     its chain.
+
+    Text with a period shorter than the window, such as one word over and over, is the exception.
+    It is seeded once per window, so it must be that much longer than ``min_words`` to be found.
     """
 
     min_words: int = 50
@@ -87,15 +90,17 @@ class PassageSearch:
     def seeds(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each seed of each ``text``, as its ``key`` and the word ``at`` which it starts.
 
-        A key includes the number of the seed's occurrence in its text. A repeated seed also takes
-        the number before, so it has two partners instead of one for every other occurrence.
+        A key includes the number of the seed's occurrence in its text, and its lap in a periodic
+        stretch. A seed also takes the keys of the occurrence and the lap before it, so it has up to
+        three partners instead of one for every other occurrence.
         """
         for block in arrays.text_blocks(batches):
-            hashes, owner, at = self._smallest_hashes(arrays.folded_words(block["text"]))
+            hashes, owner, at, lap = self._smallest_hashes(arrays.folded_words(block["text"]))
+            hashes = arrays.scramble(hashes + lap.astype(np.uint64))
             numbers = arrays.occurrence_numbers(hashes, owner)
-            again = np.flatnonzero(numbers)
-            listed = np.concatenate([np.arange(len(hashes)), again])
-            keys = arrays.scramble(hashes[listed] + np.concatenate([numbers, numbers[again] - 1]))
+            own, again, lapped = hashes + numbers, np.flatnonzero(numbers), np.flatnonzero(lap)
+            listed = np.concatenate([np.arange(len(own)), again, lapped])
+            keys = np.concatenate([own, own[again] - 1, own[lapped - 1]])
             yield pa.record_batch(
                 {
                     "key": keys.view(np.int64),
@@ -144,8 +149,9 @@ class PassageSearch:
         runs = arrays.run_offsets(hashes[chosen], owner[chosen])
         run = arrays.owners(runs)
         lap = (chosen - chosen[runs[run]]) // self.seed_window
-        chosen = chosen[arrays.run_offsets(run, lap)[:-1]]
-        return hashes[chosen], owner[chosen], chosen - words.offsets[owner[chosen]]
+        firsts = arrays.run_offsets(run, lap)[:-1]
+        chosen = chosen[firsts]
+        return hashes[chosen], owner[chosen], chosen - words.offsets[owner[chosen]], lap[firsts]
 
     def _chains_of(self, at: list[int], source_at: list[int]) -> Iterator[tuple[list[int], ...]]:
         """Trace chains back, best first, as far as a used match or too wide a gap."""

@@ -85,9 +85,10 @@ def test_moved_periodic_and_very_long_text(spark):
     one, two, long_text = prose(1, 80), prose(2, 80), prose(3, 60_000)
     texts = [one + two, two + prose(4, 150) + one, long_text, ["new", *long_text[:-1], "end"]]
     texts += [prose(5, 60) + prose(6, 200) + prose(5, 60), ["la"] * 500]
-    *found, periodic = map(spans_of, cleaned(spark, texts))
+    texts.append([word for word in prose(7, 4) for _ in range(40)] * 2)
+    *found, periodic, stuttering = map(spans_of, cleaned(spark, texts))
     assert found == [[], [(0, 80), (230, 310)], [], [(1, 60_000)], [(260, 320)]]
-    assert periodic == [(16, 500)]
+    assert (periodic, stuttering) == ([(16, 500)], [(160, 320)])
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -20,8 +20,8 @@ from auditloom.llm.order_minhash import OrderMinHash
 from auditloom.operators.graphs import connected_components
 from auditloom.operators.joins import skew_join, spread
 
-# One side of a tile holds about this many texts, or fewer if their words take over this many bytes.
-TILE_TEXTS, TILE_BYTES = 200, 16 << 20
+# One side of a tile holds about this many texts, or fewer if they have over this many shingles.
+TILE_TEXTS, TILE_SHINGLES = 200, 1_000_000
 
 
 def group_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -116,14 +116,31 @@ def _sharing_enough(members: DataFrame, words: DataFrame, method: OrderMinHash)
 
 
 def _tiles(members: DataFrame, words: DataFrame) -> GroupedData:
-    """Split each bucket into blocks, and group the texts by every pair of its blocks."""
-    blocks = F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") * 4 / TILE_BYTES)
-    block_counts = members.groupBy("key").agg(F.ceil(blocks).alias("blocks"))
-    own, other = F.pmod(F.xxhash64("row"), "blocks"), F.col("other")
+    """Split each bucket into blocks, and group the texts by the pairs of blocks that must meet.
+
+    A large bucket is mostly one ``main`` component. Its blocks come last and meet only the others.
+    """
+    load = F.sum(F.greatest(F.col("size"), F.lit(TILE_SHINGLES // TILE_TEXTS))).alias("load")
+    is_large = F.sum("load") > TILE_SHINGLES
+    main_load = F.when(is_large, F.max("load")).otherwise(0)
+    layouts = (
+        members.groupBy("key", "component")
+        .agg(load)
+        .groupBy("key")
+        .agg(
+            F.when(is_large, F.max(F.struct("load", "component"))["component"]).alias("main"),
+            F.ceil(main_load / TILE_SHINGLES).alias("main_blocks"),
+            F.ceil((F.sum("load") - main_load) / TILE_SHINGLES).alias("blocks"),
+        )
+    )
+    is_main, lot = F.col("component") == F.col("main"), F.xxhash64("row")
+    blocks, main_blocks, other = F.col("blocks"), F.col("main_blocks"), F.col("other")
+    own = F.when(is_main, blocks + F.pmod(lot, main_blocks)).otherwise(F.pmod(lot, blocks))
+    partners = F.when(is_main, blocks).otherwise(blocks + main_blocks)
     placed = (
-        skew_join(members, block_counts, ["key"])
+        skew_join(members, layouts, ["key"])
         .join(words, "row")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
         .withColumns({"is_left": own <= other, "is_right": own >= other})
     )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.llm import suffix_array
-from auditloom.llm.frames import KeyedRows, Workspace, hashed, keep, let, union, unused_name
+from auditloom.llm.frames import KeyedRows, Workspace, hashed, let, union, unused_name
 from auditloom.llm.text import SPANS, gaps_between, merge_spans, span
 from auditloom.operators.joins import skew_join, spread
 
@@ -105,10 +105,10 @@ def _repeated_spans(rows: KeyedRows, min_bytes: int, keep_first: bool, limit: in
     texts = rows.texts().withColumn("text", F.col("text").cast("binary"))
     sides = [("row", "start")] + ([] if keep_first else [("source_row", "source_start")])
     places = (F.struct(F.col(row).alias("row"), F.col(at).alias("start")) for row, at in sides)
-    with Workspace(texts.sparkSession) as work:
+    with rows.workspace() as work:
         factors = previous_factors(texts, min_bytes, limit, work)
         spans = factors.select("length", F.inline(F.array(*places)))
-        return keep(merge_spans(spans.withColumn("end", F.col("start") + F.col("length"))))
+        return rows.keep(merge_spans(spans.withColumn("end", F.col("start") + F.col("length"))))
 
 
 def _anchor_lengths(min_bytes: int) -> Iterator[int]:

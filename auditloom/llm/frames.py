@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions import ColumnOrName
@@ -19,18 +19,34 @@ _STEP_SETTINGS = {
     # Batches for Python lie outside the heap, in several copies.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+# What a step finds in fewer documents than this is not worth a file of its own.
+_FILE_DOCUMENTS = 5000
 
 
 class Workspace(Scratch):
     """Scratch tables, written under settings that bound the disk and memory of steps over texts."""
 
+    def __init__(self, spark: SparkSession, documents: int | None = None):
+        super().__init__(spark)
+        self._documents = documents
+
     def table(self, frame: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
         settings = frame.sparkSession.conf
         with ExitStack() as restore:
             for name, value in _STEP_SETTINGS.items():
                 restore.callback(settings.set, name, settings.get(name))
                 settings.set(name, value)
-            return super().table(frame, superseding)
+            return super().table(self._without_tiny_files(frame), superseding)
+
+    def _without_tiny_files(self, frame: DataFrame) -> DataFrame:
+        """Gather a result if the session has far too many partitions for it and merges none."""
+        settings, context = self._spark.conf, self._spark.sparkContext
+        merges = settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+        if merges or self._documents is None:
+            return frame
+        files = max(context.defaultParallelism, self._documents // _FILE_DOCUMENTS)
+        is_scattered = int(settings.get("spark.sql.shuffle.partitions")) > 4 * files
+        return frame.repartition(files) if is_scattered else frame
 
 
 def keep(frame: DataFrame) -> DataFrame:
@@ -48,8 +64,8 @@ class KeyedRows:
 
     def __init__(self, rows: DataFrame, id_column: str = "doc_id", content: str = "text"):
         self._key = unused_name(rows, "row")
-        ids = rows.select(F.col(id_column).alias("id")).groupBy("id").count()
-        if ids.filter(F.col("id").isNull() | (F.col("count") > 1)).isEmpty():
+        self._count, distinct_ids = rows.agg(F.count("*"), F.count_distinct(id_column)).first()
+        if distinct_ids == self._count:
             self._rows = rows.withColumn(self._key, F.col(id_column).cast("long"))
             return
         order = F.struct(F.col(id_column).isNull(), id_column, F.xxhash64(content))
@@ -57,6 +73,14 @@ class KeyedRows:
         serial = F.monotonically_increasing_id().alias(self._key)
         self._rows = keep(sort_evenly(wrapped, "order").select("fields.*", serial))
 
+    def workspace(self) -> Workspace:
+        """A new place for the intermediate tables of an operator on these rows."""
+        return Workspace(self._rows.sparkSession, self._count)
+
+    def keep(self, findings: DataFrame) -> DataFrame:
+        """Like :func:`keep`, for what an operator has found about these rows."""
+        return self.workspace().table(findings)
+
     def select(self, *columns: ColumnOrName) -> DataFrame:
         """``row`` and the given columns."""
         return self._rows.select(F.col(self._key).alias("row"), *columns)

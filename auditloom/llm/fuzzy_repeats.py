@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from auditloom.llm import arrays, chaining
 from auditloom.llm.chaining import PassageSearch
-from auditloom.llm.frames import KeyedRows, Workspace, hashed, keep, with_repeated_keys
+from auditloom.llm.frames import KeyedRows, Workspace, hashed, with_repeated_keys
 from auditloom.llm.text import gaps_between, merge_spans, select_words, word_count
 from auditloom.operators.joins import skew_join, spread
 
@@ -42,7 +42,7 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
 
 def _find_passages(rows: KeyedRows, search: PassageSearch) -> DataFrame:
     texts = rows.texts(F.col("doc_id").cast("long"))
-    with Workspace(texts.sparkSession) as work:
+    with rows.workspace() as work:
         words = texts.mapInArrow(arrays.with_word_codes, "row long, doc_id long, words binary")
         seeds = work.table(rows.texts().mapInArrow(search.seeds, chaining.SEEDS))
         shared = work.table(with_repeated_keys(seeds).drop("count"), superseding=seeds)
@@ -53,7 +53,7 @@ def _find_passages(rows: KeyedRows, search: PassageSearch) -> DataFrame:
         involved = chains.select(F.explode(F.array("row", "source_row")).alias("row")).distinct()
         words = work.table(words.join(hashed(involved), "row", "left_semi"))
         with_words = _with_words(chains, words, search)
-        return keep(with_words.mapInArrow(search.passages, chaining.PASSAGES))
+        return rows.keep(with_words.mapInArrow(search.passages, chaining.PASSAGES))
 
 
 def _matches_with_first(seeds: DataFrame) -> DataFrame:

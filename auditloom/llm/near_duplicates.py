@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from auditloom.llm import arrays, order_minhash
-from auditloom.llm.frames import KeyedRows, Workspace, hashed, keep, with_repeated_keys
+from auditloom.llm.frames import KeyedRows, Workspace, hashed, with_repeated_keys
 from auditloom.llm.order_minhash import OrderMinHash
 from auditloom.operators.graphs import connected_components
 from auditloom.operators.joins import skew_join, spread
@@ -51,7 +51,7 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
 def _keepers(rows: KeyedRows, method: OrderMinHash) -> DataFrame:
     """Every ``row`` with the first row of its group, its ``keeper``."""
     texts = rows.texts()
-    with Workspace(texts.sparkSession) as work:
+    with rows.workspace() as work:
         sketches = work.table(texts.mapInArrow(method.sketch, order_minhash.SKETCHES))
         firsts = work.table(sketches.groupBy("digest").agg(F.min("row").alias("first")))
         distinct = sketches.join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
@@ -64,7 +64,7 @@ def _keepers(rows: KeyedRows, method: OrderMinHash) -> DataFrame:
 
         copies = skew_join(sketches.select("row", "digest"), firsts, ["digest"])
         grouped = skew_join(copies, components.toDF("first", "component"), ["first"], "left")
-        return keep(grouped.select("row", F.coalesce("component", "first").alias("keeper")))
+        return rows.keep(grouped.select("row", F.coalesce("component", "first").alias("keeper")))
 
 
 def _components(

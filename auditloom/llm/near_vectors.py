@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from auditloom.llm import cover_tree
 from auditloom.llm.cover_tree import CoverTree
-from auditloom.llm.frames import KeyedRows, Workspace, keep, let, union
+from auditloom.llm.frames import KeyedRows, Workspace, let, union
 from auditloom.operators.graphs import connected_components
 from auditloom.operators.joins import skew_join, spread
 
@@ -40,7 +40,7 @@ def group_near_vectors(embeddings: DataFrame, min_cosine: float) -> DataFrame:
     empty table gives an empty one.
     """
     rows = KeyedRows(embeddings, "vec_id", "embedding")
-    with Workspace(embeddings.sparkSession) as work:
+    with rows.workspace() as work:
         points, copies = _distinct_points(rows, work)
         summarize = partial(_summarize_links, min_cosine=min_cosine)
         found = _tree_pairs(points, min_cosine, work)
@@ -50,7 +50,8 @@ def group_near_vectors(embeddings: DataFrame, min_cosine: float) -> DataFrame:
         per_row = skew_join(copies, per_point.withColumnRenamed("node", "point"), ["point"])
         keeper = F.coalesce("component", "point", "row").alias("keeper")
         n_links = F.coalesce(F.col("linked") - 1, F.lit(0)).alias("n_links")
-        groups = keep(rows.select().join(per_row, "row", "left").select("row", n_links, keeper))
+        every_row = rows.select().join(per_row, "row", "left")
+        groups = rows.keep(every_row.select("row", n_links, keeper))
 
     ids = rows.select("vec_id").toDF("keeper", "component_id")
     is_kept = (F.col("row") == F.col("keeper")).alias("kept")
@@ -65,12 +66,12 @@ def similar_pairs(embeddings: DataFrame, min_cosine: float) -> DataFrame:
     marked ``is_copy``. Every link between different vectors is listed.
     """
     rows = KeyedRows(embeddings, "vec_id", "embedding")
-    with Workspace(embeddings.sparkSession) as work:
+    with rows.workspace() as work:
         points, copies = _distinct_points(rows, work)
         list_links = partial(_list_links, min_cosine=min_cosine)
         links = _tree_pairs(points, min_cosine, work).mapInArrow(list_links, "point long, row long")
         copies = copies.filter(F.col("row") != F.col("point")).withColumn("is_copy", F.lit(True))
-        pairs = keep(copies.unionByName(links.withColumn("is_copy", F.lit(False))))
+        pairs = rows.keep(copies.unionByName(links.withColumn("is_copy", F.lit(False))))
     for key, name in (("point", "vec_id"), ("row", "other_id")):
         pairs = skew_join(pairs, rows.select("vec_id").toDF(key, name), [key])
     return pairs.select("vec_id", "other_id", "is_copy")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from auditloom.llm import arrays, chaining
 from auditloom.llm.chaining import PassageSearch
-from auditloom.llm.frames import KeyedRows, Workspace, hashed, with_repeated_keys
+from auditloom.llm.frames import KeyedRows, hashed, with_repeated_keys
 from auditloom.llm.text import gaps_between, merge_spans, select_words, word_count
 from auditloom.operators.joins import skew_join, spread
 

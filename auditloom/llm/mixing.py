@@ -5,9 +5,9 @@
 2. The budget is cut into equal blocks, which go to the sources by the highest quotients
    target / (2 * blocks won + 1). Shards take the blocks in that order, so each shard gets a whole
    number of blocks from each source and holds the mix in small.
-3. A source's documents lie on a ring in seeded order, and its blocks are drawn one after the other
-   from a seeded block of that ring. No word is thus repeated before all are used, and at most two
-   documents of a source are cut.
+3. A source's documents are laid end to end in seeded order, epoch after epoch, and cut into the
+   blocks that fill its quotas. The seed thus selects what is taken, no word is repeated before all
+   are used, and at most one document of a source is cut short.
 
 Everything is built-in DataFrame operations. Only sizes are shuffled to plan the mix.
 """
@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.llm.frames import KeyedRows, Workspace, keep, unused_name
-from auditloom.llm.text import select_words, total_length, word_count
+from auditloom.llm.text import select_words, span, total_length, word_count
 
 # The table of sources is ranked in one task and broadcast, so a larger one is refused.
 MAX_SOURCES = 100_000
-# A source's ring is laid out in this many bits' worth of arcs, each the work of one task.
-_ARC_BITS = 12
+# A source is laid out in this many bits' worth of sections, none of which waits for another.
+_SECTION_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -108,17 +108,9 @@ class Mixture:
         shard_ends = self._seats.groupBy("place").agg(
             F.sort_array(F.collect_list(F.col("won") * block)).alias("shard_ends")
         )
-        ring = F.col("source_size")
-        ring_blocks = F.greatest(F.floor(ring / block), F.lit(1))
-        first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), ring_blocks)
-        draws = self._targets.join(shard_ends, "place").select(
-            "place",
-            "source_size",
-            "target",
-            "shard_ends",
-            (first_block * block).alias("draw_start"),
-            F.least(F.array_max("shard_ends"), ring * recipe.max_epochs).alias("drawn"),
-        )
+        drawn = F.array_max("shard_ends").alias("drawn")
+        draws = self._targets.join(shard_ends, "place")
+        draws = draws.select("place", "source_size", "target", "shard_ends", drawn)
         placed = _lay_out(self._sizes, self._targets, recipe.seed)
         planned = placed.join(F.broadcast(draws), "place").withColumn("uses", _uses(recipe))
         return planned.withColumn("taken", total_length(F.col("uses")))
@@ -185,36 +177,32 @@ def _apportion(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
 
 
 def _lay_out(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """Give each document the ``position`` of its first word on the ring of its source."""
+    """Give each document the ``position`` of its first word among those of its source."""
     places = F.broadcast(targets.select(F.col("source").alias("listed"), "place"))
     shuffled = (
         sizes.join(places, F.col("source").eqNullSafe(F.col("listed")))
         .withColumn("lot", F.xxhash64(F.lit(seed), "row"))
-        .withColumn("arc", F.shiftright("lot", 64 - _ARC_BITS))
+        .withColumn("section", F.shiftright("lot", 64 - _SECTION_BITS))
     )
 
     def words_before(window: Window) -> Column:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("size").over(so_far) - F.col("size")
 
-    arc_start = words_before(Window.partitionBy("place").orderBy("arc")).alias("arc_start")
-    arcs = shuffled.groupBy("place", "arc").agg(F.sum("size").alias("size"))
-    within_arc = words_before(Window.partitionBy("place", "arc").orderBy("lot", "row"))
-    joined = shuffled.join(arcs.select("place", "arc", arc_start), ["place", "arc"])
-    return joined.withColumn("position", F.col("arc_start") + within_arc)
+    key = ["place", "section"]
+    start = words_before(Window.partitionBy("place").orderBy("section")).alias("section_start")
+    sections = shuffled.groupBy(*key).agg(F.sum("size").alias("size")).select(*key, start)
+    within = words_before(Window.partitionBy(*key).orderBy("lot", "row"))
+    return shuffled.join(sections, key).withColumn("position", F.col("section_start") + within)
 
 
 def _uses(recipe: Recipe) -> Column:
-    """The part of a document that the drawn blocks cover on each lap around the ring."""
-
-    def use(lap: Column) -> Column:
-        ahead = F.col("position") + lap * F.col("source_size") - F.col("draw_start")
-        start = F.greatest(-ahead, F.lit(0))
-        return F.struct(
-            start.alias("start"),
-            F.least("size", F.col("drawn") - ahead).alias("end"),
-            F.size(F.filter("shard_ends", lambda end: end <= ahead + start)).alias("shard"),
-        )
+    """The part of a document that the drawn blocks cover in each epoch."""
+
+    def use(epoch: Column) -> Column:
+        ahead = F.col("position") + epoch * F.col("source_size")
+        shard = F.size(F.filter("shard_ends", lambda end: end <= ahead))
+        return span(F.lit(0), F.least("size", F.col("drawn") - ahead)).withField("shard", shard)
 
-    laps = F.sequence(F.lit(0), F.lit(recipe.max_epochs))
-    return F.filter(F.transform(laps, use), lambda each: each["start"] < each["end"])
+    epochs = F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))
+    return F.filter(F.transform(epochs, use), lambda each: each["end"] > 0)

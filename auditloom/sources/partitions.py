@@ -35,5 +35,4 @@ def prune_periods(rows: DataFrame, first_day: date, last_day: date = date.max) -
     """Leave a dated table's partitions outside some days unread. Other frames stay as they are."""
     if PERIOD not in rows.columns:
         return rows
-    period = F.col(PERIOD).cast("string")
-    return rows.filter(period.between(first_day.isoformat(), last_day.isoformat()))
+    return rows.filter(F.col(PERIOD).cast("date").between(first_day, last_day))

@@ -13,11 +13,17 @@ from itertools import combinations
 Bundle = tuple[int, ...]
 
 
-def pack(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    """Bins of indices into ``sizes``, which must lie between 1 and the capacity."""
+def pack(
+    sizes: Sequence[int], capacity: int, so_far: list[list[int]] | None = None
+) -> list[list[int]]:
+    """Bins of indices into ``sizes``, which must lie between 1 and the capacity.
+
+    The search starts from best fit, or from the bins ``so_far`` if they are fewer.
+    """
     if not all(0 < size <= capacity for size in sizes):
         raise ValueError(f"Every length must lie between 1 and {capacity}.")
-    return SwapSearch(sizes, capacity, best_fit_decreasing(sizes, capacity)).run()
+    fitted = best_fit_decreasing(sizes, capacity)
+    return SwapSearch(sizes, capacity, min(fitted, so_far or fitted, key=len)).run()
 
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:

@@ -1,8 +1,11 @@
 """Packing pieces of documents into as few fixed-length training sequences as possible.
 
-The pieces are dealt at random into groups of bounded size, so that each group has the lengths of
-the whole corpus in small, and every group is packed by :mod:`auditloom.llm.bins`. A group fills
-thousands of sequences and leaves about one of them half empty, which is all that splitting costs.
+1. The pieces are dealt at random into groups of bounded size, so that each group has the lengths of
+   the whole corpus in small, and every group is packed by :mod:`auditloom.llm.bins`.
+2. That gathers a group's free space in a few sequences. The emptiest ones of several groups form a
+   new group, where the search goes on, and so on until one group is left.
+
+Only lengths take part in this. The pieces themselves are shuffled once, to meet their places.
 """
 
 import math
@@ -11,14 +14,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from auditloom.llm import arrays, bins
-from auditloom.llm.frames import keep
+from auditloom.llm.frames import Workspace, hashed, keep, union
 from auditloom.operators.joins import spread
 
 SEQUENCE_TOKENS = 2048
 
+_PLACES = "serial long, length long, sequence_id long, offset long, is_open boolean"
+# The open sequences of this many groups meet in one group of the next pass.
+_FAN_IN = 32
+
 
 def pack_pieces(
     pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = 8192
@@ -33,27 +39,9 @@ def pack_pieces(
     """
     piece, serial = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial")
     numbered = keep(pieces.drop("sequence_id", "offset").select(piece, serial))
-    group_count = max(math.ceil(numbered.count() / group_pieces), 1)
-
-    def pack_group(table: pa.Table) -> pa.Table:
-        members = table.sort_by("serial")["piece"].combine_chunks()
-        lengths = members.field("length").fill_null(0).to_numpy()
-        sequences = bins.pack(lengths.tolist(), capacity)
-        order, firsts = np.concatenate(sequences), arrays.offsets_of(list(map(len, sequences)))
-        sequence, tokens_before = arrays.owners(firsts), arrays.offsets_of(lengths[order])
-        return pa.table(
-            {
-                "piece": members.take(order),
-                "sequence_id": sequence * group_count + table["group"][0].as_py(),
-                "offset": tokens_before[:-1] - tokens_before[firsts[sequence]],
-            }
-        )
-
-    schema = StructType([numbered.schema["piece"]])
-    schema = schema.add("sequence_id", LongType()).add("offset", LongType())
-    dealt = numbered.withColumn("group", F.pmod(F.xxhash64("serial"), F.lit(group_count)))
-    packed = spread(dealt, "group").groupBy("group").applyInArrow(pack_group, schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    length = F.coalesce("piece.length", F.lit(0)).cast("long").alias("length")
+    places = _places(numbered.select("serial", length), capacity, group_pieces)
+    return numbered.join(hashed(places), "serial").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -65,3 +53,49 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .withColumn("ids", F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)))
         .withColumn("pieces", F.transform("pieces", lambda piece: piece.dropFields("ids")))
     )
+
+
+def _places(lengths: DataFrame, capacity: int, group_pieces: int) -> DataFrame:
+    """The place of each ``serial``. A sequence is named after its first piece."""
+
+    def pack(group: pa.Table) -> pa.Table:
+        return _pack_group(group, capacity, open_pieces=group_pieces // _FAN_IN)
+
+    piece_count = lengths.count()
+    work = Workspace(lengths.sparkSession, piece_count)
+    group_count = max(math.ceil(piece_count / group_pieces), 1)
+    unsettled, settled = lengths.withColumn("sequence_id", F.col("serial")), []
+    while True:
+        lot = F.xxhash64(F.lit(len(settled)), "sequence_id")
+        dealt = spread(unsettled.withColumn("group", F.pmod(lot, F.lit(group_count))), "group")
+        packed = work.table(dealt.groupBy("group").applyInArrow(pack, _PLACES))
+        if group_count == 1:
+            return union([*settled, packed])
+        settled.append(packed.filter(~F.col("is_open")))
+        unsettled, group_count = packed.filter("is_open"), math.ceil(group_count / _FAN_IN)
+
+
+def _pack_group(group: pa.Table, capacity: int, open_pieces: int) -> pa.Table:
+    """Repack some sequences into no more than there were, and leave the emptiest of them open."""
+    group = group.sort_by("serial")
+    serials, lengths, given = (
+        group[name].to_numpy() for name in ("serial", "length", "sequence_id")
+    )
+    by_sequence = np.argsort(given, kind="stable")
+    so_far = np.split(by_sequence, arrays.run_offsets(given[by_sequence])[1:-1])
+    sizes = lengths.tolist()
+    sequences = bins.pack(sizes, capacity, [items.tolist() for items in so_far])
+    sequences.sort(key=lambda items: sum(sizes[item] for item in items))
+
+    order, firsts = np.concatenate(sequences), arrays.offsets_of(list(map(len, sequences)))
+    sequence, tokens_before = arrays.owners(firsts), arrays.offsets_of(lengths[order])
+    is_open = (np.diff(tokens_before[firsts]) < capacity) & (firsts[:-1] <= open_pieces)
+    return pa.table(
+        {
+            "serial": serials[order],
+            "length": lengths[order],
+            "sequence_id": serials[order[firsts[sequence]]],
+            "offset": tokens_before[:-1] - tokens_before[firsts[sequence]],
+            "is_open": is_open[sequence],
+        }
+    )

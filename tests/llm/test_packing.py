@@ -4,7 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, count, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +73,24 @@ def test_swaps_empty_bins_that_best_fit_leaves():
     assert len(bins.pack(thirds, 2048)) < 0.95 * len(bins.best_fit_decreasing(thirds, 2048))
 
 
+@given(st.lists(st.lists(st.integers(1, 10), min_size=1, max_size=3), max_size=8))
+def test_packing_again_never_takes_more_bins(contents):
+    full = [[*content, 31 - sum(content)] for content in contents]
+    sizes, numbers = sum(full, []), count()
+    so_far = [[next(numbers) for _ in content] for content in full]
+    assert len(bins.pack(sizes, 31, so_far)) == len(full)
+
+
+def test_groups_pool_their_free_space(spark):
+    chance = random.Random(0)
+    lengths = [chance.randint(1, 40) for _ in range(8000)]
+    pieces = frame(spark, enumerate(lengths), number=pa.int64(), length=pa.int64())
+    packed = records(pack_pieces(pieces, 256, group_pieces=200), "number")
+    assert [row["length"] for row in packed] == lengths
+    # By itself, each of the 40 groups would waste about half a sequence.
+    assert assert_gapless(packed, 256) <= -(-sum(lengths) // 256) + 1
+
+
 def test_sequences_give_back_every_document(spark):
     rows = [(n, " ".join(prose(n, n % 40))) for n in range(200)]
     rows += [rows[7], (None, "no id"), (200, None), (201, "a " * 63), (202, "a " * 20_000)]

@@ -14,7 +14,7 @@ from auditloom.llm.alignment import extend
 SEEDS = "key long, row long, at int"
 CHAINS = "row long, source_row long, at array<int>, source_at array<int>"
 _PASSAGE_COLUMNS = ("start", "end", "source_start", "source_end", "edits")
-PASSAGES = ", ".join(f"{name} long" for name in ("row", "source_doc_id", *_PASSAGE_COLUMNS))
+PASSAGES = ", ".join(f"{name} long" for name in ("row", *_PASSAGE_COLUMNS))
 
 _NO_CHAIN = (-math.inf, -1)
 
@@ -127,7 +127,10 @@ class PassageSearch:
                 yield pa.record_batch(columns, ["row", "source_row", "at", "source_at"])
 
     def passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Align chains, which come with the ``words`` and ``source_words`` around them."""
+        """Align chains, which come with the ``words`` and ``source_words`` around them.
+
+        Each passage has its chain's ``source_doc_id``, and then the columns of ``PASSAGES``.
+        """
         for chains in arrays.text_blocks(batches, "words"):
             texts = (arrays.each_binary(chains[s], np.uint32) for s in ("words", "source_words"))
             anchors = (chains[name].to_pylist() for name in ("at", "source_at"))
@@ -137,7 +140,7 @@ class PassageSearch:
                 for passage in self._align(*chain)
             ]
             index, *columns = np.array(found, np.int64).reshape(-1, 1 + len(_PASSAGE_COLUMNS)).T
-            owners = {name: chains[name].take(index) for name in ("row", "source_doc_id")}
+            owners = {name: chains[name].take(index) for name in ("source_doc_id", "row")}
             yield pa.record_batch(owners | dict(zip(_PASSAGE_COLUMNS, columns)))
 
     def _smallest_hashes(self, words: arrays.Words) -> tuple[np.ndarray, ...]:

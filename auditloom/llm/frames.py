@@ -1,11 +1,12 @@
 """What the corpus operators share on the Spark side: row keys, work tables and key counts."""
 
-from collections.abc import Callable, Iterable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from auditloom.functions import ColumnOrName
 from auditloom.operators.joins import skew_join
@@ -23,19 +24,25 @@ _STEP_SETTINGS = {
 _FILE_DOCUMENTS = 5000
 
 
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, the settings that bound the disk and memory of work on texts."""
+    with ExitStack() as restore:
+        for name, value in _STEP_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
+
+
 class Workspace(Scratch):
-    """Scratch tables, written under settings that bound the disk and memory of steps over texts."""
+    """Scratch tables, written under :func:`step_settings`."""
 
     def __init__(self, spark: SparkSession, documents: int | None = None):
         super().__init__(spark)
         self._documents = documents
 
     def table(self, frame: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
-        settings = frame.sparkSession.conf
-        with ExitStack() as restore:
-            for name, value in _STEP_SETTINGS.items():
-                restore.callback(settings.set, name, settings.get(name))
-                settings.set(name, value)
+        with step_settings(frame.sparkSession):
             return super().table(self._without_tiny_files(frame), superseding)
 
     def _without_tiny_files(self, frame: DataFrame) -> DataFrame:
@@ -58,14 +65,14 @@ class KeyedRows:
     """A table in which every row has a key of its own, called ``row``, that rises with its id.
 
     Operators work on narrow selections of it and attach their findings at the end, so no other
-    column can clash with their own. The key is the id itself unless ids are null or repeated. The
-    rows are then numbered once: by id, null last, and then by a hash of ``content``.
+    column can clash with their own. The key is the id itself if the ids are distinct integers.
+    Other rows are numbered once: by id, null last, and then by a hash of ``content``.
     """
 
     def __init__(self, rows: DataFrame, id_column: str = "doc_id", content: str = "text"):
         self._key = unused_name(rows, "row")
         self._count, distinct_ids = rows.agg(F.count("*"), F.count_distinct(id_column)).first()
-        if distinct_ids == self._count:
+        if distinct_ids == self._count and isinstance(id_type(rows, id_column), IntegralType):
             self._rows = rows.withColumn(self._key, F.col(id_column).cast("long"))
             return
         order = F.struct(F.col(id_column).isNull(), id_column, F.xxhash64(content))
@@ -96,6 +103,11 @@ class KeyedRows:
         return self._rows.drop(*replaced).join(findings, self._key, how).drop(self._key)
 
 
+def id_type(rows: DataFrame, id_column: str = "doc_id") -> DataType:
+    """The type of a table's ids, which may be integers or strings."""
+    return rows.select(id_column).schema[0].dataType
+
+
 def hashed(narrow: DataFrame) -> DataFrame:
     """Make the narrow side of a join with texts a hash table, so that the texts are not sorted."""
     return narrow.hint("shuffle_hash")

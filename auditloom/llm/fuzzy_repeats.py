@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from auditloom.llm import arrays, chaining
 from auditloom.llm.chaining import PassageSearch
-from auditloom.llm.frames import KeyedRows, hashed, with_repeated_keys
+from auditloom.llm.frames import KeyedRows, hashed, id_type, with_repeated_keys
 from auditloom.llm.text import gaps_between, merge_spans, select_words, word_count
 from auditloom.operators.joins import skew_join, spread
 
@@ -41,9 +41,10 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
 
 
 def _find_passages(rows: KeyedRows, search: PassageSearch) -> DataFrame:
-    texts = rows.texts(F.col("doc_id").cast("long"))
+    texts = rows.texts("doc_id")
+    ids = id_type(texts).simpleString()
     with rows.workspace() as work:
-        words = texts.mapInArrow(arrays.with_word_codes, "row long, doc_id long, words binary")
+        words = texts.mapInArrow(arrays.with_word_codes, f"row long, doc_id {ids}, words binary")
         seeds = work.table(rows.texts().mapInArrow(search.seeds, chaining.SEEDS))
         shared = work.table(with_repeated_keys(seeds).drop("count"), superseding=seeds)
         matches = spread(_matches_with_first(shared), "row")
@@ -52,8 +53,8 @@ def _find_passages(rows: KeyedRows, search: PassageSearch) -> DataFrame:
 
         involved = chains.select(F.explode(F.array("row", "source_row")).alias("row")).distinct()
         words = work.table(words.join(hashed(involved), "row", "left_semi"))
-        with_words = _with_words(chains, words, search)
-        return rows.keep(with_words.mapInArrow(search.passages, chaining.PASSAGES))
+        schema = f"source_doc_id {ids}, {chaining.PASSAGES}"
+        return rows.keep(_with_words(chains, words, search).mapInArrow(search.passages, schema))
 
 
 def _matches_with_first(seeds: DataFrame) -> DataFrame:

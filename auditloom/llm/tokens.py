@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from auditloom.llm import arrays
+from auditloom.llm.frames import id_type
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # How a token id is stored: unsigned, 32 bits, little-endian.
@@ -78,8 +79,9 @@ def token_pieces(
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    columns = "piece int, start long, length long, ids binary"
+    return texts.mapInArrow(cut, f"doc_id {id_type(docs).simpleString()}, {columns}")
 
 
 class Encoder:

@@ -1,18 +1,24 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the documents that the one before it kept. All but the last return documents with
-the same columns, so a run can be stopped, inspected and taken up again after any of them.
+the same columns. :func:`run_resumable` keeps every stage's table, so that a run can be stopped,
+inspected and taken up again.
 
 In every stage, each row is a document, also if its id is null or repeated. Texts are taken whole,
 however long. Further columns may have any name and be null; they pass through until packing. An
 empty table gives an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditloom.cli import main
 from auditloom.llm import exact_repeats, jobs, mixing, near_duplicates, quality
 from auditloom.llm.frames import Workspace, keep
+from auditloom.llm.stages import StageTables
+from auditloom.sources.tables import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +80,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(pack(spark, docs, sf_dir))
 
 
+def run_resumable(spark: SparkSession, data_dir: str, *, stage_dir: str) -> DataFrame:
+    """Run the stages that no earlier run has finished in ``stage_dir``, and keep their tables."""
+    tables = StageTables(spark, stage_dir, table_path(data_dir, "documents"))
+    docs = jobs.read_table(spark, data_dir)
+    for name, stage in STAGES:
+        docs = tables.table(name, partial(stage, spark, docs, data_dir))
+    return docs
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, where the documents have it, in line with a changed text."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run_resumable})

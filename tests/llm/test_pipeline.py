@@ -5,6 +5,7 @@ import sys
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from pyspark import cloudpickle
 
 import corpus_pipeline
@@ -15,6 +16,8 @@ from auditloom.llm.order_minhash import OrderMinHash
 from auditloom.llm.subwords import Training
 from auditloom.llm.suffix_array import find_factors
 from auditloom.llm.tokens import Encoder
+from auditloom.sources import files
+from tests.failures import stopped_at
 from tests.llm.corpus import edited, extras_survive, frame, prose, records, with_extras, words_in
 
 COLUMNS = {"doc_id": pa.int64(), "source": pa.string(), "text": pa.string(), "n_chars": pa.int64()}
@@ -58,6 +61,30 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    texts = [" ".join(prose(seed, 80)) + "." for seed in (1, 1, 2)] + ["too short"]
+    docs = frame(spark, [(n, "a", text, len(text)) for n, text in enumerate(texts)], **COLUMNS)
+    source, stage_dir = tmp_path / "documents.parquet", tmp_path / "stages"
+    docs.write.parquet(str(source))
+
+    def run():
+        return corpus_pipeline.run_resumable(spark, str(tmp_path), stage_dir=str(stage_dir))
+
+    # The fifth note would have marked the mix as done, whose table is written by then.
+    with stopped_at(files, "create_text", call=5):
+        run()
+    finished = [(name, lambda *_: pytest.fail("ran again")) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished[:3] + corpus_pipeline.STAGES[3:])
+    packed = records(run(), "doc_id")
+    assert [row["doc_id"] for row in packed] == [0, 2]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished)
+    assert records(run(), "doc_id") == packed
+    docs.write.parquet(str(source), mode="append")
+    with pytest.raises(ValueError, match="was begun with"):
+        run()
+
+
 def test_tasks_need_no_copy_of_the_library():
     parts = [Encoder, Training(), OrderMinHash(), PassageSearch(), find_factors, link_summary]
     load = "import pickle, sys; sys.modules['auditloom'] = None; pickle.load(sys.stdin.buffer)"

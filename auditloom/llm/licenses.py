@@ -18,9 +18,16 @@ from auditloom.sources.tables import literal_table
 # The templates' index is broadcast, so more text than this is refused.
 MAX_TEMPLATE_CHARACTERS = 10_000_000
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]es?|copying)([._-][^/]*)?$"
+_LICENSE_FILE = r"(?i)(^|/)((un|(apache|bsd|[al]?gpl|mit)[_-])?licen[cs]es?|copying)([._-][^/]*)?$"
+# The extensions of programs and their data, which may be named after licenses but grant none.
+_PROGRAM_FILE = (
+    r"(?i)\.(c|cc|cpp|cs|css|go|h|hpp|java|js|json|jsx|kt|php|py|pyc|pyi|rb|rs|scala|sh|sql|swift"
+    r"|toml|ts|tsx|xml|yaml|yml)$"
+)
+# A long license text cites others, so its title tells best which it is: its first line or two.
+_TITLES = (r"\A\s*+(.*)", r"\A\s*+(.*+\s*+.*)")
 # A line that holds one of these may be part of a notice.
-_CUES = "(?i)licen[cs]|copyright|rights|permission|warrant|redistribut|public domain"
+_CUES = "(?i)licen[cs]|copyright|rights|permission|warrant|redistribut|public domain|creative commons"
 # Such lines belong to one notice unless more than this many others lie between them.
 _NOTICE_GAP = 2
 
@@ -32,9 +39,11 @@ def scan_licenses(
 
     Paths are separated by slashes and start with whatever tells projects apart. The ``origin`` is
     ``header`` for a notice anywhere in the file, ``license_file`` for a file such as LICENSE, which
-    is also compared as a whole, ``inherited`` from the nearest directory with a license file, or
-    ``none``. ``cosine`` and ``license_path`` tell how well which file matched. A license file that
-    matches no template still hides those above it: it and its heirs have a null license.
+    is also compared as a whole and by its title, ``inherited`` from the nearest directory with a
+    license file, or ``none``. ``cosine`` and ``license_path`` tell how well which file matched. Of
+    several licenses in one file, the best match is named. A license file that matches no template
+    still hides those above it: it and its heirs have a null license. Source code, such as
+    ``license.py``, is never a license file.
 
     Ties go to the first license, then path, by code point. A null or empty text has no notice, and
     a file with a null path neither inherits nor bequeaths. Texts are searched whole. Each row gives
@@ -42,8 +51,10 @@ def scan_licenses(
     gives an empty one.
     """
     path, text = F.col("path"), F.coalesce("text", F.lit(""))
-    is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
-    whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
+    is_named_so = path.rlike(_LICENSE_FILE) & ~path.rlike(_PROGRAM_FILE)
+    is_license_file = F.coalesce(is_named_so, F.lit(False))
+    titles = (F.regexp_extract(text, title, 1) for title in _TITLES)
+    whole = F.when(is_license_file, F.array(text, *titles)).otherwise(F.array())
     passages = F.array_distinct(F.concat(_notices(text), whole)).alias("passages")
     scanned = keep(files.select("doc_id", "path", passages))
 

@@ -2,6 +2,7 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pyarrow as pa
@@ -63,6 +64,10 @@ def test_a_file_has_its_own_license_or_that_of_the_nearest_license_file(spark):
         "p/library/c.py": (CODE, "MIT", "inherited"),
         "p/vendor/LICENSE": ("Ask us first.", None, "license_file"),
         "p/vendor/d.py": (CODE, None, "inherited"),
+        "p/tools/license_check.py": (CODE, "MIT", "inherited"),
+        "p/tools/g.py": (CODE, "MIT", "inherited"),
+        "r/MIT-LICENSE.txt": (mit, "MIT", "license_file"),
+        "r/h.rb": (CODE, "MIT", "inherited"),
         "q/e.py": (CODE, None, "none"),
         "q/f.py": (f"{CODE}\nAll rights reserved.", "LicenseRef-Reserved", "header"),
     }
@@ -74,6 +79,27 @@ def test_a_file_has_its_own_license_or_that_of_the_nearest_license_file(spark):
     assert "Python" not in physical_plan(scanned)
 
 
+def test_licenses_of_one_family_are_told_apart_however_they_are_wrapped(spark):
+    notices = [(name, text) for name, own in TEMPLATES.items() for text in own]
+    wrapped = (textwrap.fill(" ".join(text.split()), 90) for _, text in notices)
+    headers = (commented(f"Copyright 2020 Ann Example\n\n{text}") for text in wrapped)
+    files = tree(spark, [(n, f"f{n}.py", header + CODE) for n, header in enumerate(headers)])
+    found = [row["license"] for row in records(scan_licenses(files), "doc_id")]
+    assert found == [name for name, _ in notices]
+
+
+def test_a_full_text_is_known_by_its_title_although_it_cites_another_license(spark):
+    titles = {
+        "Apache-2.0": "\n      Apache License\n   Version 2.0, January 2004",
+        "CC0-1.0": "Creative Commons Legal Code\r\n\r\nCC0 1.0 Universal",
+        "LGPL-2.1": "  GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999",
+    }
+    # A made-up body.
+    body = f"\n\n{CODE}\nYou may instead use the GNU General Public License, version 2.\n{CODE}"
+    files = tree(spark, [(0, f"{name}/COPYING", title + body) for name, title in titles.items()])
+    assert [row["license"] for row in records(scan_licenses(files), "path")] == list(titles)
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     mit, apache = TEMPLATES["MIT"][0], TEMPLATES["Apache-2.0"][0]
     rows = [(1, "LICENSE-MIT", mit), (2, "/LICENSE-APACHE", apache), (3, "a//b", None)]

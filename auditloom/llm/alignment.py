@@ -8,7 +8,11 @@ approximate string matching", 1985). The work is about the length plus the squar
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+# At this cost of an edit, an alignment gains wherever it has more matches than edits.
+LENIENT_COST = 2
 _UNREACHED = -(1 << 40)
 
 
@@ -62,15 +66,27 @@ def extend(
     edit_cost: float,
     max_drop: float,
 ) -> Extension:
-    """The best alignment from a pair of offsets, forward (1) or backward (-1).
+    """The best alignment from a pair of offsets, forward (1) or backward (-1)."""
+    return extensions(first, second, origin, direction, edit_cost, max_drop)[-1]
 
-    Its score is the mean of its two lengths less ``edit_cost`` for each edit. A diagonal is given
+
+def extensions(
+    first: list[int],
+    second: list[int],
+    origin: tuple[int, int],
+    direction: int,
+    edit_cost: float,
+    max_drop: float,
+) -> list[Extension]:
+    """The alignments on the way to :func:`extend`'s, each of which scores more than the last.
+
+    A score is the mean of the two lengths less ``edit_cost`` for each edit. A diagonal is given
     up once it has fallen ``max_drop`` below the best score (Zhang et al., "A greedy algorithm for
     aligning DNA sequences", 2000).
     """
     x, y = (offset - (direction < 0) for offset in origin)
     room_x, room_y = origin if direction < 0 else (len(first) - x, len(second) - y)
-    best, best_score, edits, front = Extension(0, 0, 0), 0.0, 0, {0: 0}
+    best, best_score, edits, front = [Extension(0, 0, 0)], 0.0, 0, {0: 0}
     while front:
         following: dict[int, int] = {}
         for diagonal, at in front.items():
@@ -82,10 +98,67 @@ def extend(
                 at += 1
             score = at + diagonal / 2 - edit_cost * edits
             if score > best_score:
-                best, best_score = Extension(at, at + diagonal, edits), score
+                best.append(Extension(at, at + diagonal, edits))
+                best_score = score
             if score - edit_cost >= best_score - max_drop:
                 for lane, reach in ((diagonal - 1, at + 1), (diagonal, at + 1), (diagonal + 1, at)):
                     if following.get(lane, -1) < reach:
                         following[lane] = reach
         front, edits = following, edits + 1
     return best
+
+
+def lenient_reaches(firsts: np.ndarray, seconds: np.ndarray, max_drop: float) -> np.ndarray:
+    """For pairs of rows, how far into the first the best alignment at ``LENIENT_COST`` can reach.
+
+    All pairs are aligned at once. Scores are doubled to make them whole, and each column is raised
+    by the cost of the gap that leads to it, so that gaps come down to a running maximum.
+    """
+    pairs, length = firsts.shape
+    gap, dtype = 2 * LENIENT_COST - 1, np.min_scalar_type(-8 * length)
+    ramp = gap * np.arange(length + 1, dtype=dtype)[:, None]
+    scores, best = np.zeros((length + 1, pairs), dtype), np.zeros(pairs, dtype)
+    live, reach, seconds = np.arange(pairs), np.zeros(pairs, int), np.ascontiguousarray(seconds.T)
+    for at in range(length):
+        if not len(live):
+            break
+        matched = (seconds == firsts[live, at]) * dtype.type(2 * LENIENT_COST)
+        across = scores[:-1] + matched + 1
+        scores -= gap
+        np.maximum(scores[1:], across, out=scores[1:])
+        step = 1
+        while step * gap <= 2 * max_drop and step <= length:
+            scores[step:] = np.maximum(scores[step:], scores[:-step])
+            step *= 2
+        top = (scores - ramp).max(axis=0)
+        reach[live[top >= best]] = at + 1
+        best = np.maximum(best, top)
+        kept = np.flatnonzero(top >= best - 2 * max_drop)
+        if 4 * len(kept) < 3 * len(live):
+            live, best = live[kept], best[kept]
+            scores, seconds = scores.take(kept, axis=1), seconds.take(kept, axis=1)
+    return reach
+
+
+def unordered_reaches(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """A cheap upper bound on that reach, for every row of ``firsts`` with every row of ``seconds``.
+
+    An item counts as matched if the other row holds it anywhere. A score carries its position in
+    its remainder, so that a maximum tells where it is.
+    """
+    unit = firsts.shape[1] + 1
+    held = pa.array(seconds.ravel()).dictionary_encode()
+    known, dtype = len(held.dictionary), np.min_scalar_type(-unit * unit)
+    gains = np.full((known + 1, len(seconds)), -unit - 1, dtype)
+    gains[held.indices.to_numpy(), np.arange(len(seconds)).repeat(seconds.shape[1])] = unit - 1
+    items = pc.index_in(pa.array(firsts.ravel()), held.dictionary).fill_null(known).to_numpy()
+    items, best = items.reshape(firsts.shape), np.zeros((len(firsts), len(seconds)), dtype)
+    # Blocks of this many rows stay in the processor's cache.
+    rows = max((1 << 16) // len(seconds), 1)
+    for first in range(0, len(firsts), rows):
+        block = best[first : first + rows]
+        scores = np.zeros_like(block)
+        for column in items[first : first + rows].T:
+            scores += gains.take(column, axis=0)
+            np.maximum(block, scores, out=block)
+    return -best % unit

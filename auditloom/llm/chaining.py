@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from auditloom.llm import arrays
-from auditloom.llm.alignment import extend
+from auditloom.llm.alignment import LENIENT_COST, Extension, extend
 
 SEEDS = "key long, row long, at int"
 CHAINS = "row long, source_row long, at array<int>, source_at array<int>"
@@ -65,15 +65,17 @@ def chain_scores(at: list[int], source_at: list[int], reward: int) -> tuple[list
 class PassageSearch:
     """What counts as a repeated passage, and how it is found. Words compare in lower case.
 
-    A passage has ``min_words`` words or more, and at most 1 - ``min_identity`` edits per word. Of
-    every ``seed_window`` runs of ``seed_words`` words, the one with the smallest hash is a seed,
-    and it takes two shared seeds to start an alignment. With the defaults, a passage is sure to
-    have them if 38 words in a row are intact, or 22 words twice; shorter stretches have them by
-    chance. Seeds chain over gaps of ``max_gap`` words, and an alignment may reach that far beyond
-    its chain.
+    A passage has ``min_words`` words or more, and at most 1 - ``min_identity`` edits per word.
 
-    Text with a period shorter than the window, such as one word over and over, is the exception.
-    It is seeded once per window, so it must be that much longer than ``min_words`` to be found.
+    A quick search finds most passages. Of every ``seed_window`` runs of ``seed_words`` words, the
+    one with the smallest hash is a seed, and it takes ``chain_seeds`` shared seeds to start an
+    alignment. Seeds chain over gaps of ``max_gap`` words, and an alignment may reach that far
+    beyond its chain. In the text that is left, any one shared run of ``anchor_words`` words starts
+    an alignment.
+
+    Text that repeats itself less than ``min_words`` later is left to the quick search. If its
+    period is shorter than the window, such as one word over and over, it is seeded once per window,
+    so it must be that much longer than ``min_words`` to be found.
     """
 
     min_words: int = 50
@@ -82,11 +84,26 @@ class PassageSearch:
     seed_window: int = 16
     max_gap: int = 100
     max_drop: int = 40
+    chain_seeds: int = 2
 
     def __post_init__(self) -> None:
         if not 0 < self.min_identity < 1:
             raise ValueError("The identity must lie between 0 and 1.")
 
+    @property
+    def anchor_words(self) -> int:
+        """The length of the runs by which uncovered text is matched again."""
+        return self.seed_words
+
+    @property
+    def lenient_drop(self) -> float:
+        """The drop that bridges as many edits in a row at ``LENIENT_COST`` as ``max_drop`` does."""
+        return self.max_drop / (self._edit_cost - 1) + LENIENT_COST
+
+    @property
+    def _edit_cost(self) -> float:
+        return 1 / (1 - self.min_identity)
+
     def seeds(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each seed of each ``text``, as its ``key`` and the word ``at`` which it starts.
 
@@ -117,7 +134,7 @@ class PassageSearch:
             found = [
                 (first, *chain)
                 for first, last in pairwise(arrays.run_offsets(*map(np.asarray, pairs)).tolist())
-                if last - first > 1
+                if last - first >= self.chain_seeds
                 for chain in self._chains_of(at[first:last], source_at[first:last])
             ]
             if found:
@@ -143,6 +160,14 @@ class PassageSearch:
             owners = {name: chains[name].take(index) for name in ("source_doc_id", "row")}
             yield pa.record_batch(owners | dict(zip(_PASSAGE_COLUMNS, columns)))
 
+    def passage_at(
+        self, words: list[int], source_words: list[int], origin: tuple[int, int]
+    ) -> tuple[bool, Extension, Extension]:
+        """Whether a passage runs through a pair of offsets, and its reach backward and forward."""
+        start = (words, source_words, origin)
+        back, forth = (extend(*start, way, self._edit_cost, self.max_drop) for way in (-1, 1))
+        return back.first + forth.first >= self.min_words, back, forth
+
     def _smallest_hashes(self, words: arrays.Words) -> tuple[np.ndarray, ...]:
         hashes = arrays.window_hashes(words.codes(), self.seed_words)
         chosen, owner = arrays.minimizers(hashes, self.seed_window), arrays.owners(words.offsets)
@@ -169,21 +194,20 @@ class PassageSearch:
                 xs.append(at[match])
                 ys.append(source_at[match])
                 match = previous[match]
-            if len(xs) > 1:
+            if len(xs) >= self.chain_seeds:
                 yield xs[::-1], ys[::-1]
 
     def _align(
         self, words: np.ndarray, source_words: np.ndarray, at: list[int], source_at: list[int]
     ) -> Iterator[tuple[int, ...]]:
         """Extend the first seed both ways, and again each seed that is not covered by then."""
-        texts, scoring = (words.tolist(), source_words.tolist()), 1 / (1 - self.min_identity)
+        texts = (words.tolist(), source_words.tolist())
         skipped, source_skipped = (max(side[0] - self.max_gap, 0) for side in (at, source_at))
         covered = 0
         for x, y in zip(at, source_at):
             if x < covered:
                 continue
-            origin = (x - skipped, y - source_skipped)
-            back, forth = (extend(*texts, origin, way, scoring, self.max_drop) for way in (-1, 1))
+            is_passage, back, forth = self.passage_at(*texts, (x - skipped, y - source_skipped))
             covered, edits = x + forth.first, back.edits + forth.edits
-            if back.first + forth.first >= self.min_words:
+            if is_passage:
                 yield x - back.first, covered, y - back.second, y + forth.second, edits

@@ -4,19 +4,30 @@
    that a third of all documents share gives one match per copy and never all pairs.
 2. The matches of two texts are chained in order, with costs for the gaps, through a Fenwick tree.
 3. Each chain fetches the words around it and is aligned, which finds the passage's true ends.
+4. Seeds are sparse, and a first occurrence may be a mere fragment. So every short run of words that
+   no passage covers is tried against all its earlier occurrences, and what aligns goes through
+   steps 2 and 3. This work grows with the square of the copies of a line too short to be removed.
 
 Only hashes of words are shuffled until the passages are cut out.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.llm import arrays, chaining
+from auditloom.llm import arrays, chaining, rematching
 from auditloom.llm.chaining import PassageSearch
-from auditloom.llm.frames import KeyedRows, hashed, id_type, with_repeated_keys
+from auditloom.llm.frames import KeyedRows, Workspace, hashed, id_type, union, with_repeated_keys
 from auditloom.llm.text import gaps_between, merge_spans, select_words, word_count
 from auditloom.operators.joins import skew_join, spread
 
+# There is an anchor for every word. They are shuffled in up to so many parts, one after the other,
+# to bound the disk in use. A task holds a bucket of them, or a tile with so many to a side.
+_PARTS, _PART_WORDS, _BUCKET_WORDS, _TILE_SIDE = 6, 4_000_000, 250_000, 4096
+# A gap that no text is longer than, so that chains are aligned on whole texts.
+_ANY_GAP = 1 << 28
+
 
 def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut out of each ``text`` the passages that a lower ``doc_id`` or the text itself had first.
@@ -42,19 +53,33 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
 
 def _find_passages(rows: KeyedRows, search: PassageSearch) -> DataFrame:
     texts = rows.texts("doc_id")
-    ids = id_type(texts).simpleString()
+    schema = f"row long, doc_id {id_type(texts).simpleString()}, words binary"
     with rows.workspace() as work:
-        words = texts.mapInArrow(arrays.with_word_codes, f"row long, doc_id {ids}, words binary")
         seeds = work.table(rows.texts().mapInArrow(search.seeds, chaining.SEEDS))
         shared = work.table(with_repeated_keys(seeds).drop("count"), superseding=seeds)
-        matches = spread(_matches_with_first(shared), "row")
-        in_order = matches.sortWithinPartitions("row", "source_row", "at", F.desc("source_at"))
-        chains = work.table(in_order.mapInArrow(search.chains, chaining.CHAINS), superseding=shared)
+        chains = work.table(_chained(_matches_with_first(shared), search), superseding=shared)
+        words = work.table(texts.mapInArrow(arrays.with_word_codes, schema))
+        quick = _aligned(chains, words, search, work)
+
+        unbounded = replace(search, max_gap=_ANY_GAP, chain_seeds=1)
+        chains = work.table(_chained(_matches_of_rest(words, quick, search, work), unbounded))
+        return rows.keep(quick.unionByName(_aligned(chains, words, unbounded, work)))
+
+
+def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
+    order = ("row", "source_row", "at", F.desc("source_at"))
+    in_order = spread(matches, "row").sortWithinPartitions(*order)
+    return in_order.mapInArrow(search.chains, chaining.CHAINS)
+
 
-        involved = chains.select(F.explode(F.array("row", "source_row")).alias("row")).distinct()
-        words = work.table(words.join(hashed(involved), "row", "left_semi"))
-        schema = f"source_doc_id {ids}, {chaining.PASSAGES}"
-        return rows.keep(_with_words(chains, words, search).mapInArrow(search.passages, schema))
+def _aligned(
+    chains: DataFrame, words: DataFrame, search: PassageSearch, work: Workspace
+) -> DataFrame:
+    involved = chains.select(F.explode(F.array("row", "source_row")).alias("row")).distinct()
+    words = work.table(words.join(hashed(involved), "row", "left_semi"))
+    schema = f"source_doc_id {id_type(words).simpleString()}, {chaining.PASSAGES}"
+    passages = _with_words(chains, words, search).mapInArrow(search.passages, schema)
+    return work.table(passages, superseding=words)
 
 
 def _matches_with_first(seeds: DataFrame) -> DataFrame:
@@ -65,15 +90,43 @@ def _matches_with_first(seeds: DataFrame) -> DataFrame:
     return later.select("row", "at", *source)
 
 
+def _matches_of_rest(
+    words: DataFrame, passages: DataFrame, search: PassageSearch, work: Workspace
+) -> DataFrame:
+    """Match each anchor outside the passages with its first occurrence that makes a passage."""
+    words = words.drop("doc_id")
+    count = (words.agg(F.sum(F.length("words"))).first()[0] or 0) // 4
+    parts = min(count // _PART_WORDS + 1, _PARTS)
+    marked = words.join(hashed(work.table(merge_spans(passages))), "row", "left")
+    around = _around("words", F.col("at"), F.col("at") + search.anchor_words, search)
+
+    def matches(part: int) -> DataFrame:
+        buckets = count // (parts * _BUCKET_WORDS) + 1
+        task = rematching.Rematch(search, part, parts, buckets, _TILE_SIDE)
+        anchors = marked.mapInArrow(task.anchors, rematching.BUCKETS).repartition("bucket")
+        tiles = anchors.sortWithinPartitions("bucket").mapInArrow(task.tiles, rematching.TILES)
+        tiles = work.table(tiles)
+        filled = skew_join(tiles, words, ["row"]).withColumn("words", around)
+        in_order = filled.repartition("tile").sortWithinPartitions("tile", "asks", "row", "at")
+        return work.table(in_order.mapInArrow(task.matches, rematching.MATCHES), superseding=tiles)
+
+    source = F.min(F.struct("source_row", "source_at")).alias("source")
+    firsts = union(map(matches, range(parts))).groupBy("row", "at").agg(source)
+    return firsts.select("row", "at", "source.*")
+
+
 def _with_words(chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
     """Give each chain the hashes of the words around it in both texts, four bytes to a word."""
 
     def around(codes: str, seeds: str) -> Column:
-        first = F.greatest(F.array_min(seeds) - search.max_gap, F.lit(0))
-        end = F.array_max(seeds) + search.seed_words + search.max_gap
-        return F.substring(codes, 4 * first + 1, 4 * (end - first))
+        return _around(codes, F.array_min(seeds), F.array_max(seeds) + search.seed_words, search)
 
     own = chains.join(words.drop("doc_id"), "row").withColumn("words", around("words", "at"))
     sources = words.toDF(*(f"source_{name}" for name in words.columns))
     both = skew_join(own, sources, ["source_row"])
     return both.withColumn("source_words", around("source_words", "source_at"))
+
+
+def _around(codes: str, start: Column, end: Column, search: PassageSearch) -> Column:
+    first = F.greatest(start - search.max_gap, F.lit(0))
+    return F.substring(codes, 4 * first + 1, 4 * (end + search.max_gap - first))

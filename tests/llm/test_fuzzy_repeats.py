@@ -1,5 +1,6 @@
 """Collinear chaining, alignment by extension and the removal of fuzzy repeats."""
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -27,6 +28,11 @@ def spans_of(row):
     return [(span["start"], span["end"]) for span in row["spans"]]
 
 
+def substituted(words, places, mark):
+    # The corrupted words are made up for the test.
+    return [f"{mark}-{at}" if at in places else word for at, word in enumerate(words)]
+
+
 @given(st.sets(st.tuples(st.integers(0, 40), st.integers(0, 40)), max_size=30))
 def test_the_fenwick_tree_chains_as_well_as_trying_every_predecessor(points):
     points, best = sorted(points, key=lambda point: (point[0], -point[1])), []
@@ -81,6 +87,29 @@ def test_an_edited_passage_in_many_documents_is_traced_to_its_source(spark):
             assert edit_distance(words[each["start"] : each["end"]], source) == each["edits"]
 
 
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_earlier_fragments_do_not_hide_a_passage(spark, monkeypatch, in_pieces):
+    if in_pieces:
+        for name, size in {"_PART_WORDS": 5000, "_BUCKET_WORDS": 500, "_TILE_SIDE": 7}.items():
+            monkeypatch.setattr(f"auditloom.llm.fuzzy_repeats.{name}", size)
+    passage = prose(0, 55)
+    fragments = [passage[:45], passage[10:]] * 40
+    found = cleaned(spark, fragments + [[f"a{n}", *passage, f"z{n}"] for n in range(100)])
+    assert list(map(spans_of, found)) == [[]] * 81 + [[(1, 56)]] * 99
+    assert {each["source_doc_id"] for row in found for each in row["passages"]} == {80}
+
+
+def test_fragments_hide_no_edited_long_or_partly_found_passage(spark):
+    short, long_one, partial = prose(1, 60), prose(2, 600), prose(3, 80)
+    texts = [words[at : at + 40] for words in (short, long_one) for at in range(0, len(words), 10)]
+    texts += [partial[40:], partial[:60], short, long_one, partial]
+    *earlier, first_whole, one, two, three = map(
+        spans_of, cleaned(spark, [*texts, substituted(short, {20, 40}, "x"), long_one, partial])
+    )
+    assert not any(earlier) and first_whole == [(0, 60)]
+    assert (one, two, three) == ([(0, 60)], [(0, 600)], [(0, 80)])
+
+
 def test_moved_periodic_and_very_long_text(spark):
     one, two, long_text = prose(1, 80), prose(2, 80), prose(3, 60_000)
     texts = [one + two, two + prose(4, 150) + one, long_text, ["new", *long_text[:-1], "end"]]

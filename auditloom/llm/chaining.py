@@ -3,13 +3,13 @@
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 
 from auditloom.llm import arrays
-from auditloom.llm.alignment import LENIENT_COST, Extension, extend
+from auditloom.llm.alignment import LENIENT_COST, Extension, extend, extensions
 
 SEEDS = "key long, row long, at int"
 CHAINS = "row long, source_row long, at array<int>, source_at array<int>"
@@ -66,6 +66,7 @@ class PassageSearch:
     """What counts as a repeated passage, and how it is found. Words compare in lower case.
 
     A passage has ``min_words`` words or more, and at most 1 - ``min_identity`` edits per word.
+    Toward either end it has more intact words than edits, so unrelated words do not pad it out.
 
     A quick search finds most passages. Of every ``seed_window`` runs of ``seed_words`` words, the
     one with the smallest hash is a seed, and it takes ``chain_seeds`` shared seeds to start an
@@ -92,8 +93,9 @@ class PassageSearch:
 
     @property
     def anchor_words(self) -> int:
-        """The length of the runs by which uncovered text is matched again."""
-        return self.seed_words
+        """So many words in a row are intact in every passage, however its edits are spread."""
+        lengths = range(self.min_words, self.min_words + math.ceil(self._edit_cost) + 1)
+        return min(length // (self._max_edits(length) + 1) for length in lengths)
 
     @property
     def lenient_drop(self) -> float:
@@ -104,6 +106,9 @@ class PassageSearch:
     def _edit_cost(self) -> float:
         return 1 / (1 - self.min_identity)
 
+    def _max_edits(self, length: int) -> int:
+        return math.floor(length / self._edit_cost + 1e-9)
+
     def seeds(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each seed of each ``text``, as its ``key`` and the word ``at`` which it starts.
 
@@ -166,7 +171,27 @@ class PassageSearch:
         """Whether a passage runs through a pair of offsets, and its reach backward and forward."""
         start = (words, source_words, origin)
         back, forth = (extend(*start, way, self._edit_cost, self.max_drop) for way in (-1, 1))
-        return back.first + forth.first >= self.min_words, back, forth
+        # The best alignment sheds ends that are rich in edits, though the whole may afford them.
+        fitting = [
+            (length, one, other)
+            for one, other in product(self._ends(*start, -1, back), self._ends(*start, 1, forth))
+            if (length := one.first + other.first) >= self.min_words
+            and one.edits + other.edits <= self._max_edits(length)
+        ]
+        length, back, forth = max(fitting, default=(back.first + forth.first, back, forth))
+        return length >= self.min_words, back, forth
+
+    def _ends(
+        self, own: list[int], source: list[int], origin: tuple[int, int], way: int, best: Extension
+    ) -> list[Extension]:
+        """An extension, and the ways to carry it on over more intact words than edits."""
+        room, edges = 2 * self.min_words, (at + way * reach for at, reach in zip(origin, best))
+        beyond = (
+            text[at : at + room] if way > 0 else text[max(at - room, 0) : at][::-1]
+            for text, at in zip((own, source), edges)
+        )
+        ends = extensions(*beyond, (0, 0), 1, LENIENT_COST, self.lenient_drop)
+        return [Extension(*map(sum, zip(best, end))) for end in ends]
 
     def _smallest_hashes(self, words: arrays.Words) -> tuple[np.ndarray, ...]:
         hashes = arrays.window_hashes(words.codes(), self.seed_words)

@@ -1,5 +1,7 @@
 """Collinear chaining, alignment by extension and the removal of fuzzy repeats."""
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -110,6 +112,20 @@ def test_fragments_hide_no_edited_long_or_partly_found_passage(spark):
     assert (one, two, three) == ([(0, 60)], [(0, 600)], [(0, 80)])
 
 
+def test_passages_go_down_to_the_least_identity_and_no_further(spark):
+    chance = random.Random(0)
+    sizes = [(50, 5), (50, 10), (60, 6), (60, 12), (100, 15), (100, 20)] * 20
+    cases = [(size, chance.sample(range(2, size - 2, 3), edits)) for size, edits in sizes]
+    cases += [(50, range(2, 50, 5)), (50, range(20, 30)), (50, range(4, 48, 4))]
+    sources = [prose(n, size) for n, (size, _) in enumerate(cases)]
+    copies = [
+        prose(1000 + n, 30) + substituted(sources[n], places, n) + prose(2000 + n, 30)
+        for n, (_, places) in enumerate(cases)
+    ]
+    later = [[(30, 30 + size)] if 5 * len(places) <= size else [] for size, places in cases]
+    assert list(map(spans_of, cleaned(spark, sources + copies))) == [[]] * len(cases) + later
+
+
 def test_moved_periodic_and_very_long_text(spark):
     one, two, long_text = prose(1, 80), prose(2, 80), prose(3, 60_000)
     texts = [one + two, two + prose(4, 150) + one, long_text, ["new", *long_text[:-1], "end"]]

@@ -34,21 +34,24 @@ class Recipe:
 
     ``weights`` maps sources to weights, and those left out weigh nothing. A sequence is instead
     dealt to the sources in turn, by code point with null last. ``budget`` is the size of the mix
-    as a share of all words. There are ``shards`` shards of up to ``shard_blocks`` blocks each.
+    as a share of all words. There are ``shards`` shards. A block is one word, so that rounding costs
+    a source no more in a large mix than in a small one. To get shards of up to ``shard_blocks``
+    larger blocks instead, name that number; a source due less than half a block may then get none.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_epochs: int = 3
     shards: int = 16
-    shard_blocks: int = 4096
+    shard_blocks: int | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or not all(0 <= value < math.inf for value in (*weights, self.budget)):
             raise ValueError("The weights and the budget must be given, finite and not negative.")
-        if min(self.max_epochs, self.shards, self.shard_blocks) < 1:
+        counts = (self.max_epochs, self.shards, self.shard_blocks)
+        if any(count is not None and count < 1 for count in counts):
             raise ValueError("There must be at least one epoch, shard and block.")
 
 
@@ -74,7 +77,8 @@ class Mixture:
             self._targets = keep(_targets(totals, recipe, recipe.budget * (words or 0)))
 
         mix_words = round(self._targets.agg(F.sum("target")).first()[0] or 0)
-        self.block_words = max(math.ceil(mix_words / (recipe.shards * recipe.shard_blocks)), 1)
+        block = mix_words / (recipe.shards * recipe.shard_blocks) if recipe.shard_blocks else 1
+        self.block_words = max(math.ceil(block), 1)
         self._seats = _apportion(self._targets, round(mix_words / self.block_words), recipe.shards)
 
     def quotas(self) -> DataFrame:

@@ -102,6 +102,15 @@ def test_a_tie_goes_to_the_first_source(spark):
     assert [(row["target"], row["taken"]) for row in usage] == [(1.5, 1), (1.5, 2)]
 
 
+@pytest.mark.parametrize("large", [4_000_000, 10**12])
+def test_a_small_source_gives_its_target_however_large_the_mix(spark, monkeypatch, large):
+    # Each text is made up for the test: a number that stands for so many words.
+    monkeypatch.setattr("auditloom.llm.mixing.word_count", lambda text: text.cast("long"))
+    docs = sourced(spark, [(1, "a", str(large)), (2, "b", "1"), (3, "c", "10000")])
+    usage = records(Mixture(docs, Recipe((5, 2, 1))).usage(), "doc_id")
+    assert [row["taken"] for row in usage] == [large - 20_002, 3, 30_000]
+
+
 def test_tables_without_words(spark):
     assert Mixture(sourced(spark, []), RECIPE).documents().isEmpty()
     (row,) = records(Mixture(sourced(spark, [(1, None, None)]), RECIPE).usage())

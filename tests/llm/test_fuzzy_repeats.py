@@ -2,13 +2,18 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from auditloom.llm import arrays, fuzzy_repeats
 from auditloom.llm.alignment import extend
-from auditloom.llm.chaining import chain_scores
+from auditloom.llm.chaining import PassageSearch, chain_scores
 from auditloom.llm.fuzzy_repeats import remove_passages
+from auditloom.llm.rematching import Rematch
+from auditloom.operators.joins import skew_join
 from tests.llm.corpus import (
     documents,
     edit_distance,
@@ -126,6 +131,42 @@ def test_passages_go_down_to_the_least_identity_and_no_further(spark):
     assert list(map(spans_of, cleaned(spark, sources + copies))) == [[]] * len(cases) + later
 
 
+def test_a_few_edited_copies_of_a_frequent_line_do_not_multiply_the_others():
+    copies, before = 2000, np.zeros(2000, np.int32)
+    before[[3, 1990]] = 1, 2
+    anchors = {"key": np.ones(copies, np.uint64), "row": np.arange(copies), "before": before}
+    anchors |= {"at": np.ones(copies, np.int32), "is_open": np.ones(copies, bool)}
+    packed = {name: arrays.to_binary(each, np.array([0, copies])) for name, each in anchors.items()}
+    task = Rematch(PassageSearch(), part=0, parts=1, buckets=1, tile_side=20)
+    tiles = pa.Table.from_batches(task.tiles([pa.record_batch({"bucket": [0], **packed})]))
+    assert len(tiles) < 3 * copies
+
+    tiles = tiles.to_pandas()
+    met = tiles[tiles.asks].merge(tiles[~tiles.asks], on="tile")
+    met = met[(met.row_x > met.row_y) & (met.before_x != met.before_y)]
+    wanted = np.nonzero(np.tril(before[:, None] != before))
+    assert sorted(zip(met.row_x, met.row_y)) == sorted(zip(*wanted))
+
+
+def test_the_tiles_of_a_frequent_line_never_outgrow_the_corpus_at_once(spark, monkeypatch):
+    sizes = []
+
+    def counting_join(left, *others):
+        if "tile" in left.columns:
+            sizes.append(left.count())
+        return skew_join(left, *others)
+
+    for name, value in {"_PARTS": 1, "_PART_WORDS": 1, "_TILE_SIDE": 10}.items():
+        monkeypatch.setattr(fuzzy_repeats, name, value)
+    monkeypatch.setattr(fuzzy_repeats, "skew_join", counting_join)
+    texts = [
+        [f"a{n}-{at}" for at in range(200)] + prose(0, 45) + [f"z{n}-{at}" for at in range(200)]
+        for n in range(60)
+    ]
+    assert not any(map(spans_of, cleaned(spark, texts)))
+    assert 204 * max(sizes) < 2 * sum(map(len, texts)) < 204 * sum(sizes)
+
+
 def test_moved_periodic_and_very_long_text(spark):
     one, two, long_text = prose(1, 80), prose(2, 80), prose(3, 60_000)
     texts = [one + two, two + prose(4, 150) + one, long_text, ["new", *long_text[:-1], "end"]]

@@ -18,12 +18,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.llm import suffix_array
+from auditloom.llm import arrays, suffix_array
 from auditloom.llm.frames import KeyedRows, Workspace, hashed, let, union, unused_name
 from auditloom.llm.text import SPANS, gaps_between, merge_spans, span
 from auditloom.operators.joins import skew_join, spread
 
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 50
 # Sorting a bucket takes about three times ``min_bytes`` of memory for each of its suffixes.
 MAX_BUCKET_SUFFIXES = 1 << 17
 
@@ -52,14 +53,24 @@ def mark_repeats(
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, keep_first: bool = True
+    docs: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    keep_first: bool = True,
+    min_words: int | None = None,
 ) -> DataFrame:
     """The same rows with what :func:`mark_repeats` finds cut out of ``text``.
 
     A character that is only partly repeated stays whole, and a null text stays null.
+
+    With ``min_words``, a repeat of so many words goes too, however few bytes it has. Words compare
+    by a 32-bit hash of their lower case, whatever white space parts them. Both kinds of repeat are
+    judged on the input.
     """
     rows, name = KeyedRows(docs), unused_name(docs, "spans")
     found = _repeated_spans(rows, min_bytes, keep_first, MAX_BUCKET_SUFFIXES)
+    if min_words is not None:
+        passages = _repeated_words(rows, min_words, keep_first)
+        found = rows.keep(merge_spans(passages.unionByName(found.select("row", F.inline("spans")))))
 
     def cut(content: Column) -> Column:
         def on_characters(part: Column) -> Column:
@@ -103,6 +114,24 @@ def _repeated_spans(rows: KeyedRows, min_bytes: int, keep_first: bool, limit: in
     if min_bytes < 2:
         raise ValueError("A repeat must be at least two bytes long.")
     texts = rows.texts().withColumn("text", F.col("text").cast("binary"))
+    return _spans_in(texts, rows, min_bytes, keep_first, limit)
+
+
+def _repeated_words(rows: KeyedRows, min_words: int, keep_first: bool) -> DataFrame:
+    """The byte ranges of repeats of so many words, found in texts of four bytes to a word."""
+    if min_words < 1:
+        raise ValueError("A repeat must be at least one word long.")
+    with rows.workspace() as work:
+        codes = rows.texts().mapInArrow(arrays.with_word_codes, "row long, words binary")
+        codes = work.table(codes.withColumnRenamed("words", "text"))
+        found = _spans_in(codes, rows, 4 * min_words, keep_first, MAX_BUCKET_SUFFIXES)
+    locate = partial(suffix_array.locate_words, min_words=min_words)
+    return rows.texts().join(hashed(found), "row").mapInArrow(locate, suffix_array.RANGES)
+
+
+def _spans_in(
+    texts: DataFrame, rows: KeyedRows, min_bytes: int, keep_first: bool, limit: int
+) -> DataFrame:
     sides = [("row", "start")] + ([] if keep_first else [("source_row", "source_start")])
     places = (F.struct(F.col(row).alias("row"), F.col(at).alias("start")) for row, at in sides)
     with rows.workspace() as work:

@@ -12,6 +12,7 @@ from auditloom.llm import arrays
 
 SEGMENTS = "row long, base long, key long, first int, suffixes int, anchors int"
 FACTORS = "row long, start long, length long, source_row long, source_start long"
+RANGES = "row long, start long, end long"
 
 # Suffixes bucketed, and suffixes sorted, at a time: few enough to stay in the processor's cache.
 _SLAB_SUFFIXES = 1 << 16
@@ -106,6 +107,23 @@ def _factors_of(segments: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     )
 
 
+def locate_words(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """From ``spans`` of four bytes to a word, where their whole words lie in each ``text``."""
+    for block in arrays.text_blocks(batches):
+        data, offsets = arrays.from_binary(block["text"])
+        is_space = (data == 0x20) | ((0x09 <= data) & (data <= 0x0D))
+        runs = arrays.run_offsets(is_space, arrays.owners(offsets))
+        starts, ends = (edges[~is_space[runs[:-1]]] for edges in (runs[:-1], runs[1:]))
+
+        spans, sizes = block["spans"].flatten(), pc.list_value_length(block["spans"]).to_numpy()
+        first, last = -(-spans.field("start").to_numpy() // 4), spans.field("end").to_numpy() // 4
+        owner, is_long = arrays.owners(arrays.offsets_of(sizes)), last - first >= min_words
+        owner, first, last = owner[is_long], first[is_long], last[is_long]
+        base, skipped = offsets[owner], np.searchsorted(starts, offsets[owner])
+        start, end = starts[skipped + first] - base, ends[skipped + last - 1] - base
+        yield pa.record_batch({"row": block["row"].take(owner), "start": start, "end": end})
+
+
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     """The suffix array of some positions to a depth, and the common prefixes of neighbors."""
     prefixes = sliding_window_view(data, depth)[starts]

@@ -38,11 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the later copies of any 400 bytes, and drop documents that have no text left.
+    """Cut out the later copies of any 400 bytes or 50 words, and drop documents left empty.
 
     That includes null texts and, from 400 bytes on, repeated rows. Lower ids are earlier.
     """
-    return _recounted(exact_repeats.remove_repeats(docs)).filter(F.col("text") != "")
+    cut = exact_repeats.remove_repeats(docs, min_words=exact_repeats.MIN_REPEAT_WORDS)
+    return _recounted(cut).filter(F.col("text") != "")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

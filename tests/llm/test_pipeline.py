@@ -49,6 +49,17 @@ def test_the_decisions_of_each_stage_take_effect(spark):
     assert [row["doc_id"] for row in packed] == [row["doc_id"] for row in mixed]
 
 
+def test_a_passage_of_fifty_words_goes_however_few_bytes_it_has(spark):
+    words, long_words = [f"é{n}" for n in range(50)], " ".join(f"{n:_>30}" for n in range(20))
+    passage, fragment = " ".join(words), " ".join(words[1:])
+    assert len(passage.encode()) < 400
+    texts = [f"a {passage} b {long_words}", f" ß\t{passage}\nc", f"d {fragment} e", passage]
+    texts += ["f " + "\n".join(words).upper(), f"g{long_words}h {passage} i"]
+    docs = frame(spark, [(n, "a", text, len(text)) for n, text in enumerate(texts)], **COLUMNS)
+    cut = records(corpus_pipeline.remove_repeats(spark, docs, "unused"), "doc_id")
+    assert [row["text"] for row in cut] == [texts[0], " ß\t\nc", texts[2], "f ", "gh  i"]
+
+
 def test_each_stage_takes_null_and_empty_texts(spark):
     docs = frame(spark, [(1, None, None, None), (2, None, "", 0), (3, None, "a b", 3)], **COLUMNS)
     results = (stage(spark, docs, "unused") for _, stage in corpus_pipeline.STAGES)

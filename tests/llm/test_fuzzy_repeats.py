@@ -1,18 +1,21 @@
 """Collinear chaining, alignment by extension and the removal of fuzzy repeats."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from auditloom.llm import arrays, fuzzy_repeats
 from auditloom.llm.alignment import extend
 from auditloom.llm.chaining import PassageSearch, chain_scores
 from auditloom.llm.fuzzy_repeats import remove_passages
 from auditloom.llm.rematching import Rematch
+from auditloom.llm.text import span as text_span
 from auditloom.operators.joins import skew_join
 from tests.llm.corpus import (
     documents,
@@ -64,6 +67,19 @@ def test_an_extension_is_the_best_alignment_of_any_two_prefixes(first, second):
     assert extend(first[::-1], second[::-1], (len(first), len(second)), -1, 2.0, 100) == found
 
 
+def test_looking_ahead_ends_no_extension_that_could_still_gain(monkeypatch):
+    chance, cases = random.Random(0), []
+    for kinds, costs in product((3, 30, 300) * 200, [(5.0, 40), (2.0, 12)]):
+        first = chance.choices(range(kinds), k=70)
+        at, new = chance.randrange(20), chance.choices(range(kinds), k=chance.randrange(13))
+        second = first[:at] + new + first[at + chance.randrange(13) :]
+        cases.append((first, second, (0, 0), 1, *costs))
+        cases.append((first[::-1], second[::-1], (len(first), len(second)), -1, *costs))
+    found = [extend(*case) for case in cases]
+    monkeypatch.setattr("auditloom.llm.alignment._may_gain", lambda *_: True)
+    assert found == [extend(*case) for case in cases]
+
+
 def test_verbatim_passages_go_from_exactly_fifty_words_and_the_first_stays(spark):
     lengths = [49 + n % 2 for n in range(200)]
     texts = [
@@ -167,6 +183,46 @@ def test_the_tiles_of_a_frequent_line_never_outgrow_the_corpus_at_once(spark, mo
     assert 204 * max(sizes) < 2 * sum(map(len, texts)) < 204 * sum(sizes)
 
 
+def test_the_copies_of_a_short_line_amid_unrelated_text_are_never_paired(spark, monkeypatch):
+    def join_without_tiles(left, *others):
+        assert "tile" not in left.columns or left.isEmpty()
+        return skew_join(left, *others)
+
+    monkeypatch.setattr(fuzzy_repeats, "skew_join", join_without_tiles)
+    texts = [prose(n, 60) + prose(0, 13) + prose(1000 + n, 60) for n in range(1, 500)]
+    assert not any(map(spans_of, cleaned(spark, texts)))
+
+
+def test_the_screen_changes_no_result(spark, monkeypatch):
+    def whole_texts(words, *_):
+        everything = F.array(text_span(F.lit(0), F.length("words") / 4))
+        return words.select("row", everything.alias("suspects"))
+
+    chance, line, texts = random.Random(1), prose(0, 20), []
+    # The intact runs of passages that have as many edits as they can, one between any two runs.
+    shapes = [[4, 3] * 4 + [4] * 3, [6, 1] * 5 + [5], [20] + [2] * 10, [13, *[2] * 11, 13]]
+    shapes += [[3] * 5 + [10] + [3] * 5, [20, *[0] * 9, 20]]
+    for n, runs in enumerate(shapes * 30, 1):
+        pair = [prose(1000 + n, n % 3 * 70), prose(2000 + n, n % 2 * 120)]
+        for at, size in enumerate(runs):
+            edit = chance.choice([(1, 1), (1, 1), (0, 1), (1, 0)][: 2 + n % 5]) if at else (0, 0)
+            intact = line[:size] if size >= 10 and at == 0 else prose(10_000 * n + at, size)
+            for side, words in enumerate(pair):
+                words += [f"{n}-{at}-{side}"] * edit[side] + intact
+        texts += pair
+    texts += [texts[n] + prose(3000 + n, 3) + texts[n + 1] for n in range(0, 60, 3)]
+
+    monkeypatch.setattr(fuzzy_repeats, "_SLICE_WORDS", 5000)
+    monkeypatch.setattr(fuzzy_repeats, "_PART_WORDS", 30_000)
+    monkeypatch.setattr(fuzzy_repeats, "_wave_count", lambda *_: 2)
+    screened = cleaned(spark, texts)
+    monkeypatch.undo()
+    monkeypatch.setattr(fuzzy_repeats, "_suspects", whole_texts)
+    assert screened == cleaned(spark, texts)
+    # Every fifth copy has no deletions, which can take a passage below fifty words.
+    assert all(row["spans"] for row in screened[9:360:10])
+
+
 def test_moved_periodic_and_very_long_text(spark):
     one, two, long_text = prose(1, 80), prose(2, 80), prose(3, 60_000)
     texts = [one + two, two + prose(4, 150) + one, long_text, ["new", *long_text[:-1], "end"]]

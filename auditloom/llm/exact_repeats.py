@@ -34,6 +34,7 @@ def mark_repeats(
     min_bytes: int = MIN_REPEAT_BYTES,
     keep_first: bool = True,
     max_bucket_suffixes: int = MAX_BUCKET_SUFFIXES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add the maximal ``spans`` of repeated UTF-8 bytes in each ``text``, and its ``kept_bytes``.
 
@@ -41,13 +42,22 @@ def mark_repeats(
     document of lower ``doc_id``, or further up in its own, overlaps included. Without
     ``keep_first``, the first occurrence counts too. Matches never cross documents.
 
+    With ``min_words``, passages of so many words are marked too, however few bytes they have, but
+    not taken out of ``kept_bytes``. ``repeated_words`` has the spans of all their occurrences and
+    ``copied_words`` those of all but the first, both counted in words. Words compare as in
+    :func:`remove_repeats`.
+
     A null text is an empty one and has no spans. Every row is a document, so a repeated row is a
     later copy, and null ids come last. Texts of any length are handled in slabs of fixed size.
     Columns named like a result are replaced, and an empty table gives an empty one.
     """
     rows = KeyedRows(docs)
-    marked = rows.attach(_repeated_spans(rows, min_bytes, keep_first, max_bucket_suffixes))
-    marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+    found = _repeated_spans(rows, min_bytes, keep_first, max_bucket_suffixes)
+    if min_words is not None:
+        passages = _passages(rows, min_words, max_bucket_suffixes)
+        found = rows.keep(found.join(passages, "row", "full"))
+    filled = {name: F.coalesce(name, F.array().cast(SPANS)) for name in found.drop("row").columns}
+    marked = rows.attach(found).withColumns(filled)
     content = F.coalesce("text", F.lit("")).cast("binary")
     return marked.withColumn("kept_bytes", let(content, partial(_without, spans=F.col("spans"))))
 
@@ -114,30 +124,45 @@ def _repeated_spans(rows: KeyedRows, min_bytes: int, keep_first: bool, limit: in
     if min_bytes < 2:
         raise ValueError("A repeat must be at least two bytes long.")
     texts = rows.texts().withColumn("text", F.col("text").cast("binary"))
-    return _spans_in(texts, rows, min_bytes, keep_first, limit)
+    with rows.workspace() as work:
+        return rows.keep(_covered(previous_factors(texts, min_bytes, limit, work), keep_first))
 
 
 def _repeated_words(rows: KeyedRows, min_words: int, keep_first: bool) -> DataFrame:
-    """The byte ranges of repeats of so many words, found in texts of four bytes to a word."""
-    if min_words < 1:
-        raise ValueError("A repeat must be at least one word long.")
+    """The byte ranges of repeats of so many words."""
     with rows.workspace() as work:
-        codes = rows.texts().mapInArrow(arrays.with_word_codes, "row long, words binary")
-        codes = work.table(codes.withColumnRenamed("words", "text"))
-        found = _spans_in(codes, rows, 4 * min_words, keep_first, MAX_BUCKET_SUFFIXES)
+        factors = _word_factors(rows, min_words, MAX_BUCKET_SUFFIXES, work)
+        found = rows.keep(_covered(factors, keep_first))
     locate = partial(suffix_array.locate_words, min_words=min_words)
     return rows.texts().join(hashed(found), "row").mapInArrow(locate, suffix_array.RANGES)
 
 
-def _spans_in(
-    texts: DataFrame, rows: KeyedRows, min_bytes: int, keep_first: bool, limit: int
-) -> DataFrame:
+def _passages(rows: KeyedRows, min_words: int, limit: int) -> DataFrame:
+    """The ``repeated_words`` and ``copied_words`` of each row with a repeat of so many words."""
+    whole = F.transform("spans", lambda s: span(F.ceil(s["start"] / 4), F.floor(s["end"] / 4)))
+    words = F.filter(whole, lambda s: s["end"] - s["start"] >= min_words)
+    with rows.workspace() as work:
+        factors = work.table(_word_factors(rows, min_words, limit, work))
+        every = _covered(factors, keep_first=False).select("row", words.alias("repeated_words"))
+        later = _covered(factors, keep_first=True).select("row", words.alias("copied_words"))
+        return rows.keep(every.join(later, "row", "left"))
+
+
+def _word_factors(rows: KeyedRows, min_words: int, limit: int, work: Workspace) -> DataFrame:
+    """The :func:`previous_factors` of so many words, in texts of four bytes to a word."""
+    if min_words < 1:
+        raise ValueError("A repeat must be at least one word long.")
+    codes = rows.texts().mapInArrow(arrays.with_word_codes, "row long, words binary")
+    codes = work.table(codes.withColumnRenamed("words", "text"))
+    return previous_factors(codes, 4 * min_words, limit, work)
+
+
+def _covered(factors: DataFrame, keep_first: bool) -> DataFrame:
+    """Each row's maximal ``spans`` within factors, and without ``keep_first`` their sources too."""
     sides = [("row", "start")] + ([] if keep_first else [("source_row", "source_start")])
     places = (F.struct(F.col(row).alias("row"), F.col(at).alias("start")) for row, at in sides)
-    with rows.workspace() as work:
-        factors = previous_factors(texts, min_bytes, limit, work)
-        spans = factors.select("length", F.inline(F.array(*places)))
-        return rows.keep(merge_spans(spans.withColumn("end", F.col("start") + F.col("length"))))
+    spans = factors.select("length", F.inline(F.array(*places)))
+    return merge_spans(spans.withColumn("end", F.col("start") + F.col("length")))
 
 
 def _anchor_lengths(min_bytes: int) -> Iterator[int]:

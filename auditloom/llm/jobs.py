@@ -60,13 +60,20 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without any 400 bytes that the corpus holds twice."""
-    return exact_repeats.mark_repeats(read_table(spark, data_dir), keep_first=False).select(
+    """What is left of each document without any 400 bytes that the corpus holds twice.
+
+    A repeated passage of 50 words may be shorter than that, or differ in case and white space. The
+    words in all such passages are counted too, and those of them that copy earlier text.
+    """
+    docs, min_words = read_table(spark, data_dir), exact_repeats.MIN_REPEAT_WORDS
+    return exact_repeats.mark_repeats(docs, keep_first=False, min_words=min_words).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         total_length(F.col("spans")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        total_length(F.col("repeated_words")).alias("n_repeated_words"),
+        total_length(F.col("copied_words")).alias("n_copied_words"),
     )
 
 

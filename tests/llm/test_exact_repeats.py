@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from auditloom.llm import jobs
 from auditloom.llm.exact_repeats import mark_repeats, remove_repeats
 from auditloom.llm.suffix_array import longest_previous_factors, sort_suffixes
-from tests.llm.corpus import documents, extras_survive, prose, records, with_extras
+from tests.llm.corpus import documents, extras_survive, prose, records, with_extras, words_in
 
 
 def by_every_window(texts, length, keep_first):
@@ -33,6 +33,20 @@ def by_every_window(texts, length, keep_first):
         yield [run.span() for run in re.finditer(b"\1+", removed)], kept
 
 
+def by_every_passage(texts, length, keep_first):
+    """Each text's runs of words that lie in a repeated passage."""
+    contents = [tuple(word.lower() for word in words_in(text)) for text in texts]
+    windows = [[c[at : at + length] for at in range(len(c) - length + 1)] for c in contents]
+    counts, seen = Counter(window for each in windows for window in each), set()
+    for content, own in zip(contents, windows):
+        repeated = bytearray(len(content))
+        for at, window in enumerate(own):
+            if window in seen or (counts[window] > 1 and not keep_first):
+                repeated[at : at + length] = b"\1" * length
+            seen.add(window)
+        yield [run.span() for run in re.finditer(b"\1+", repeated)]
+
+
 def marks(spark, texts, *settings):
     marked = records(mark_repeats(documents(spark, enumerate(texts)), *settings), "doc_id")
     return [([tuple(s.values()) for s in row["spans"]], row["kept_bytes"]) for row in marked]
@@ -64,6 +78,24 @@ def test_spans_equal_a_count_of_every_window(spark, keep_first, bucket_limit):
     assert marks(spark, texts, 24, keep_first, bucket_limit) == expected
 
 
+@pytest.mark.parametrize("bucket_limit", [10**6, 30])
+def test_repeated_words_equal_a_count_of_every_passage(spark, bucket_limit):
+    chance = random.Random(bucket_limit)
+    shared = [prose(-seed, 5 + seed) for seed in range(1, 9)] + [["so"] * 14, ["to", "fro"] * 9]
+
+    def made_up(seed):
+        words = prose(seed, chance.randrange(3)) + chance.choice(shared)[chance.randrange(4) :]
+        spellings = (chance.choice([word, word.capitalize()]) for word in words)
+        return "".join(word + chance.choice([" ", "\n", " \t"]) for word in spellings)
+
+    texts = [made_up(seed) + made_up(seed + 100) for seed in range(100, 160)] + [None, "", " "]
+    docs = documents(spark, enumerate(texts))
+    found = records(mark_repeats(docs, max_bucket_suffixes=bucket_limit, min_words=8), "doc_id")
+    for name, keep_first in [("repeated_words", False), ("copied_words", True)]:
+        expected = list(by_every_passage(texts, 8, keep_first))
+        assert [[tuple(s.values()) for s in row[name]] for row in found] == expected
+
+
 def test_the_length_limit_is_exact_also_in_a_very_long_text(spark):
     digits = "".join(map(str, range(1000, 1300)))
     long_text = " ".join(prose(1, 60_000))
@@ -97,5 +129,23 @@ def test_the_job_removes_every_occurrence(spark, sample_dir):
         for text, (spans, kept) in zip(texts, by_every_window(texts, 400, keep_first=False))
         for size in [len(text.encode())]
     ]
+    for keep_first in (False, True):
+        for at, spans in enumerate(by_every_passage(texts, 50, keep_first)):
+            expected[at] += (sum(end - start for start, end in spans),)
     found = records(jobs.repeated_bytes(spark, data_dir), "doc_id")
     assert [tuple(row.values())[1:] for row in found] == expected
+
+
+def test_the_job_counts_passages_of_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    passage, other = (" ".join(f"{letter}{n}" for n in range(50)) for letter in "ab")
+    rows = [(1, f"first {passage}"), (2, passage.upper().replace(" ", "\n") + " second")]
+    rows += [(3, passage.removesuffix("a49")), (4, other), (4, other), (5, None), (None, passage)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = records(jobs.repeated_bytes(spark, str(tmp_path)), "doc_id", "n_copied_words")
+    assert [row["n_repeated_words"] for row in found] == [50, 50, 0, 50, 50, 0, 50]
+    assert [row["n_copied_words"] for row in found] == [0, 50, 0, 0, 50, 0, 50]
+    assert [tuple(row.values())[:5] for row in found] == [
+        (doc_id, len(content), 0, 0, hashlib.sha256(content).hexdigest())
+        for doc_id, text in rows
+        for content in [(text or "").encode()]
+    ]

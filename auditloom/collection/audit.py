hourly_collection_cycle: number audit rows in ranges that fit a task

Symptom: A large import spilled to disk while it gave the events their ids.
Evidence: A range grew with the input up to 2,000,000 full-width rows, which its task holds twice, in the sort and in the window. On 2.2 million events that stage had the job's largest task, 117 MB, in 6 ranges.
Fix: The import asks for ranges of about 250,000 rows at most, so more input makes more tasks instead of larger ones. Ids and rows are unchanged; a large import is stored in more, smaller files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 829 s, shuffle 3.95 -> 3.96 GB, spill 0.65 -> 0.00 GB, read 1.68 -> 1.66 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 3327 -> 3450 s, shuffle 23.78 -> 23.95 GB, spill 9.01 -> 3.61 GB, read 10.95 -> 10.22 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 846 -> 815 s, shuffle 3.97 -> 3.97 GB, spill 0.67 -> 0.00 GB, read 1.68 -> 1.66 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -36,6 +36,9 @@ EVENT_COLUMNS = tuple(field.split()[0] for field in EVENT_SCHEMA.split(","))
 # A backfill is imported in runs of whole batches with up to this many raw rows together. That
 # bounds the size of each sort, and what a stop makes the next run do again.
 RUN_ROWS = 2_000_000_000
+# One task numbers about this many events at most, and writes them as one file. It holds them twice,
+# in the sort and in the window, and names and statement can take some 1,400 characters a row.
+TASK_ROWS = 250_000
 # The journal remembers what so many of the latest batches held, and any that are still delivered.
 _REMEMBERED_BATCHES = 1000
 
@@ -179,6 +182,7 @@ def assign_event_ids(
         ["batch_id", "start_time", "source_seq", "_place"],
         where=F.col("_accepted"),
         frame_rows=trace_rows,
+        range_rows=TASK_ROWS,
     )
     numbered = order.rows.select(order.row_number(first_id).alias("id"), *trace.columns)
     return numbered, order.count()

@@ -47,13 +47,15 @@ class GlobalOrder:
         *,
         where: Column | None = None,
         frame_rows: int | None = None,
+        range_rows: int = MAX_RANGE_ROWS,
     ):
         """``where`` filters like an earlier filter would, but spares the sampling its cost.
 
-        ``frame_rows`` saves counting the frame if its size is already known.
+        ``frame_rows`` saves counting the frame if its size is already known. ``range_rows`` lowers
+        the largest size of a range, for rows so wide that a task could not hold the usual number.
         """
         frame_rows = frame.count() if frame_rows is None else frame_rows
-        self._range_count = _range_count(frame, frame_rows)
+        self._range_count = _range_count(frame, frame_rows, range_rows)
         keyed = frame.withColumn("_key", F.struct(*order))
         boundaries = _draw_boundaries(keyed, frame_rows, self._range_count)
         self._ranged = _with_range(keyed if where is None else keyed.filter(where), boundaries)
@@ -96,9 +98,9 @@ class GlobalOrder:
         ]
 
 
-def _range_count(frame: DataFrame, row_count: int) -> int:
+def _range_count(frame: DataFrame, row_count: int, most_rows: int) -> int:
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    range_rows = min(max(row_count / cores, MIN_RANGE_ROWS), MAX_RANGE_ROWS)
+    range_rows = min(max(row_count / cores, MIN_RANGE_ROWS), MAX_RANGE_ROWS, most_rows)
     return min(max(math.ceil(row_count / range_rows), 2), MAX_RANGES)
 
 

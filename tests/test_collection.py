@@ -93,6 +93,27 @@ def test_a_long_run_of_copies_is_numbered_by_several_tasks(spark, tmp_path, many
     assert max(map(len, parts)) < 9000 / 4
 
 
+def test_a_task_numbers_a_bounded_share_of_a_backfill_however_few_the_cores(spark):
+    events = 1_000_000 * spark.sparkContext.defaultParallelism
+    rows, _ = assign_event_ids(trace(spark, FIRST), trace_rows=events)
+    assert events / rows.rdd.getNumPartitions() <= 250_000
+
+
+def test_small_tasks_number_and_count_odd_rows_as_large_ones_do(spark, tmp_path, monkeypatch):
+    odd = [event(login_name=None, text_data=None), event(None), event(host_name="", text_data="")]
+    odd += [event(application_name=None, text_data="é" * 1200)]
+    events = [row | {"source_seq": number} for number, row in enumerate(odd * 100)] * 2
+    data_dir = write_tables(tmp_path / "data", trace_events=events, stored_summary=[hour()])
+    large, small = tmp_path / "large", tmp_path / "small"
+    expected = rows_of(jobs.hourly_collection_cycle(spark, data_dir, store_dir=str(large)))
+
+    monkeypatch.setattr("auditloom.collection.audit.TASK_ROWS", 50)
+    assert rows_of(jobs.hourly_collection_cycle(spark, data_dir, store_dir=str(small))) == expected
+    assert rows_of(AuditTable(spark, small).read()) == rows_of(AuditTable(spark, large).read())
+    written = data_files(small / "audit_events.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in written) <= 50
+
+
 def test_ids_hold_when_the_files_are_split_anew_as_after_lost_executors(
     spark, tmp_path, many_partitions, configure
 ):

@@ -296,6 +296,28 @@ def test_reset_keeps_the_schemas_and_restarts_the_numbers(spark, tmp_path):
     assert_rows(reopened.summary.read(), [hour(hits=2).values()])
 
 
+def test_a_reset_rehearsal_imports_a_backlog_of_one_instant_in_bounded_tasks(
+    spark, tmp_path, monkeypatch
+):
+    data_dir = write_tables(tmp_path / "data", stored_summary=[hour("2024-01-01")])
+    numbers = spark.range(800_000).toDF("source_seq")
+    backlog = numbers.crossJoin(trace(spark, [event(login_name=None)]).drop("source_seq"))
+    backlog.unionByName(trace(spark, SECOND)).write.parquet(f"{data_dir}/trace_events.parquet")
+    sizes, reset = [], AuditStore.reset
+
+    def measured(store):
+        written = data_files(tmp_path / "store" / "audit_events.parquet")
+        sizes.extend(pq.read_metadata(path).num_rows for path in written)
+        reset(store)
+
+    monkeypatch.setattr(AuditStore, "reset", measured)
+    monkeypatch.setattr(jobs, "new_folder", lambda *_: str(tmp_path / "store"))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    summary = jobs.reset_collection(spark, data_dir).select("date_hour", "hits", "last_batch_id")
+    assert_rows(summary, [(at("1900-01-01"), 1, 1), (at("10:00"), 2, 1)])
+    assert sum(sizes) == 800_000 and max(sizes) <= 250_000
+
+
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(st.lists(st.sampled_from(["1900-01-01", "10:00", "23:59"]), max_size=4), max_size=3)

@@ -13,6 +13,7 @@ from auditloom.collection.events import accepted_events, is_accepted, normalize_
 from auditloom.functions.ranges import is_among
 from auditloom.functions.times import day_of, moment
 from auditloom.operators.ordering import GlobalOrder
+from auditloom.session import one_file_per_task
 from auditloom.settings import Site
 from auditloom.sources import exports, files
 from auditloom.sources.journal import Progress
@@ -123,6 +124,7 @@ class AuditTable(StoredTable):
 
         Only imports that hold such rows are rewritten, by way of staging. Their batches and ids
         stay in the journal, so they never return. The table ``expired`` keeps their number per day.
+        Rows are staged and published file by file, so a task sorts one file of an import at most.
         """
         progress, stored = self.recover(), self._read_with_partition([self.path])
         is_expired = is_among("batch_id", batch_ids) & (F.col("start_time") < moment(cutoff))
@@ -131,7 +133,9 @@ class AuditTable(StoredTable):
             touched = stored.filter(is_among("first_id", losses))
             counts = touched.filter(is_expired).groupBy("event_date")
             counts = counts.agg(F.count("*").alias("expired_rows"))
-            self._stage(touched.filter(~is_expired).unionByName(counts, allowMissingColumns=True))
+            kept = touched.filter(~is_expired)
+            with one_file_per_task(self._spark):
+                self._stage(kept.unionByName(counts, allowMissingColumns=True))
             self.expired.journal.write(Progress(last_id=self.expired.journal.read().last_id + 1))
             self.journal.write(replace(progress, staged=frozenset(losses)))
             self.recover()
@@ -146,7 +150,8 @@ class AuditTable(StoredTable):
         like = self._no_stored_rows.withColumn("expired_rows", F.lit(None).cast("long"))
         staged, is_count = self._staged(like), F.isnotnull("expired_rows")
         kept = staged.filter(~is_count).drop("expired_rows").sortWithinPartitions("first_id", "id")
-        replace_table(kept, self._folder, self._name, ["first_id"], keep_other_partitions=True)
+        with one_file_per_task(self._spark):
+            replace_table(kept, self._folder, self._name, ["first_id"], keep_other_partitions=True)
         with_rows = {first_id for (first_id,) in kept.select("first_id").distinct().collect()}
         for first_id in progress.staged - with_rows:
             self.replace_partition(first_id, self._no_rows)

@@ -1,7 +1,8 @@
 """A Spark session configured for the library's jobs, and a way to keep it busy."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,6 +41,22 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def one_file_per_task(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, the session's scans give no task more than one file.
+
+    Spark packs files into tasks by their compressed size, which can be far more rows than a task
+    that sorts them has room for.
+    """
+    open_cost = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(open_cost)
+    spark.conf.set(open_cost, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        yield
+    finally:
+        spark.conf.set(open_cost, before)
+
+
 def for_each_table(
     spark: SparkSession, names: Iterable[str], step: Callable[[str], Result]
 ) -> dict[str, Result]:

@@ -408,6 +408,24 @@ def test_expiry_survives_a_stop_and_spares_ids_summary_and_unsummarized_rows(spa
     assert balance.filter("audit_rows != summary_hits").isEmpty()
 
 
+def test_expiry_rewrites_an_import_file_by_file_and_keeps_odd_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("auditloom.collection.audit.TASK_ROWS", 20)
+    odd = [event("09:00"), event("11:00", login_name=None, text_data=None), event(None)]
+    odd += [event("12:00", host_name="", application_name=None), event("1900-01-01")]
+    odd *= 10 * spark.sparkContext.defaultParallelism
+    audit, cutoff = AuditTable(spark, tmp_path), at("11:00")
+    audit.append(trace(spark, [row | {"source_seq": n} for n, row in enumerate(odd)] * 2))
+    expected = rows_of(audit.read().filter("hour(start_time) >= 11"))
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+
+    assert audit.expire(cutoff, frozenset([1])) == len(expected) > 0
+    assert rows_of(audit.read()) == expected
+    for path in data_files(tmp_path / "audit_events.parquet"):
+        ids = pq.read_table(path)["id"].to_pylist()
+        assert len(ids) <= 20 and ids == sorted(ids)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
 def test_a_site_numbers_its_own_batches_and_imports_each_file_once(spark, tmp_path, caplog):
     inbox, site = tmp_path / "in box[1]", Site(tracer="Probe", admin_databases=["Ours"])
     inbox.mkdir()
